@@ -1,0 +1,98 @@
+"""The exponential-average recurrence over one piece of a series, as it runs inside a task.
+
+A state is one value per average and per signal line. ``gap`` counts the rows without a close
+that lie directly before the piece; it is infinite where the series has had no close yet.
+"""
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+GAP = "_gap"
+STATE = "_state"
+STEP = "_step"
+
+
+def _scan(keep: np.ndarray, add: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """``start``, then ``y[t] = keep[t] * y[t-1] + add[t]``, in log(n) vectorised passes."""
+    keep = np.vstack([np.zeros_like(start), np.broadcast_to(keep, add.shape)])
+    values = np.vstack([start, add])
+    reach = 1
+    while reach < len(values):
+        values[reach:] += keep[reach:] * values[:-reach]
+        keep[reach:] = keep[reach:] * keep[:-reach]
+        reach *= 2
+    return values
+
+
+class Smoother:
+    """Computes ``ema_<span>``, ``macd_<name>`` and ``signal_<name>`` from ``close_price``."""
+
+    def __init__(self, spans: Sequence[int], macds: Mapping[str, tuple[int, int, int]], order: Sequence[str]):
+        needed = sorted({*spans, *(span for fast, slow, _ in macds.values() for span in (fast, slow))})
+        self.columns = [
+            *(f"ema_{span}" for span in spans),
+            *(f"macd_{name}" for name in macds),
+            *(f"signal_{name}" for name in macds),
+        ]
+        self._order = [(name, "ascending") for name in order]
+        self._shown = [needed.index(span) for span in spans]
+        self._fast = [needed.index(fast) for fast, _, _ in macds.values()]
+        self._slow = [needed.index(slow) for _, slow, _ in macds.values()]
+        self._alpha = 2 / (np.array(needed) + 1)
+        self._signal_alpha = 2 / (np.array([signal for _, _, signal in macds.values()]) + 1)
+        self._width = len(needed) + len(macds)
+
+    def _states(self, close: np.ndarray, state: np.ndarray, gap: float) -> np.ndarray:
+        """The state after each row. Over a run of null closes the old average loses weight."""
+        known = ~np.isnan(close)
+        seen = np.concatenate([[0.0], close[known]])[:, None]
+        weight = (1 - self._alpha) ** np.diff(np.flatnonzero(known), prepend=-1 - gap)[:, None]
+        keep = weight / (weight + self._alpha)
+        old_averages, old_signals = np.split(state, [len(self._alpha)])
+        # Following the distance from the close, not the average, keeps a flat price exactly flat.
+        averages = (seen + _scan(keep, -keep * np.diff(seen, axis=0), old_averages))[np.cumsum(known)]
+        lines = averages[:, self._fast] - averages[:, self._slow]
+        return np.hstack([averages, _scan(1 - self._signal_alpha, self._signal_alpha * lines, old_signals)[1:]])
+
+    def smooth(self, piece: pa.Table) -> pa.Table:
+        """The piece with its new columns, continuing from its gap and state if it has them."""
+        piece = piece.sort_by(self._order)
+        close = piece["close_price"].to_numpy()
+        gap = _constant(piece, GAP, math.inf)
+        states = self._states(close, np.array(_constant(piece, STATE, [0.0] * self._width)), gap).T
+        values = [*states[self._shown], *(states[self._fast] - states[self._slow]), *states[len(self._alpha) :]]
+        too_early = np.logical_and.accumulate(np.isnan(close)) & math.isinf(gap)
+        mask = too_early if too_early[0] else None
+        added = [pa.array(np.ascontiguousarray(column), mask=mask) for column in values]
+        return pa.Table.from_arrays([*piece.columns, *added], [*piece.column_names, *self.columns])
+
+    def summarize(self, segment: pa.Table) -> pa.Table:
+        """The segment's first row with its step: the offset and matrix that carry a state across it."""
+        segment = segment.sort_by(self._order)
+        close = segment["close_price"].to_numpy()
+        gap = _constant(segment, GAP, math.inf)
+        offset = self._states(close, np.zeros(self._width), gap)[-1]
+        matrix = [self._states(0 * close, unit, gap)[-1] for unit in np.eye(self._width)]
+        return segment.slice(0, 1).append_column(STEP, pa.array([np.concatenate([offset, *matrix])]))
+
+    def chain(self, steps: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace each step by the state before it; steps come sorted by series and segment.
+
+        No reset is needed between two series: a segment with an infinite gap starts from zero.
+        """
+        state = np.zeros(self._width)
+        for batch in steps:
+            starts = []
+            maps = batch[STEP].flatten().to_numpy().reshape(-1, self._width + 1, self._width)
+            for step, gap in zip(maps, batch[GAP].to_pylist()):
+                starts.append(np.zeros(self._width) if math.isinf(gap) else state)
+                state = step[0] + starts[-1] @ step[1:]
+            yield batch.drop_columns(STEP).append_column(STATE, pa.array(starts, pa.list_(pa.float64())))
+
+
+def _constant(piece: pa.Table, name: str, default: object) -> object:
+    value = piece[name][0].as_py() if name in piece.column_names else None
+    return default if value is None else value
