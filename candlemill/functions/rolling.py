@@ -1,5 +1,7 @@
 """Indicators over the last rows of an ordered window, the current row included."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,9 +18,24 @@ def rolling_mean(value: Column, length: int, window: WindowSpec) -> Column:
     return _over_full_frame(F.avg(value), value, length, window)
 
 
-def rolling_stddev(value: Column, length: int, window: WindowSpec) -> Column:
-    """Sample standard deviation of the last ``length`` values; null unless all of them exist."""
-    return _over_full_frame(F.stddev_samp(value), value, length, window)
+def rolling_variance(value: Column, length: int, window: WindowSpec) -> Column:
+    """Population variance of the last ``length`` values; null unless all of them exist."""
+    return _over_full_frame(F.var_pop(value), value, length, window)
+
+
+def mean_of_blocks(means: Sequence[str], sizes: Sequence[int]) -> Column:
+    """The mean of several blocks of values, from the columns that hold each block's mean."""
+    return F.expr(f"({' + '.join(f'{size} * {mean}' for mean, size in zip(means, sizes))}) / {sum(sizes)}")
+
+
+def variance_of_blocks(means: Sequence[str], variances: Sequence[str]) -> Column:
+    """The population variance of equally long blocks: the variance within them plus that between them.
+
+    The means are taken relative to the first, so nothing large cancels and equal ones give exactly 0.
+    """
+    offsets = [f"({mean} - {means[0]})" for mean in means]
+    squares = " + ".join([*variances, *(f"{offset} * {offset}" for offset in offsets)])
+    return F.expr(f"({squares}) / {len(means)} - pow(({' + '.join(offsets)}) / {len(means)}, 2)")
 
 
 def change(value: Column, distance: int, window: WindowSpec) -> Column:

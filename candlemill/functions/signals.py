@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from candlemill.config import BUY_THRESHOLD, HORIZONS, SELL_THRESHOLD
 from candlemill.functions.numbers import is_true
 
-BUCKETS = ("buy", "hold", "sell")
-
 
 def reaches(probability: Column, threshold: float) -> Column:
     """Whether the probability is at least ``threshold``; a missing one is not."""

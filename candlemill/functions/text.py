@@ -10,7 +10,6 @@ _DAY = r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
 _DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
-_LAST_ELEMENT = "__last_element__"
 
 
 def parse_day(text: Column) -> Column:
@@ -43,20 +42,27 @@ def parse_json_object(text: Column, fields: str) -> Column:
     """The struct of ``fields`` (DDL) if ``text`` is exactly one JSON object.
 
     ``from_json`` stops at the end of the first value and overlooks whatever follows. The text
-    is therefore parsed as the first element of an array, and must lead up to the second.
+    is therefore parsed as the first element of an array, and must lead up to the second. It also
+    reads on after some syntax errors, which only its column for corrupt records gives away.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_LAST_ELEMENT}":true}}]'))
-    elements = F.from_json(wrapped, f"array<struct<{fields}, {_LAST_ELEMENT} boolean>>", STRICT_JSON)
-    checked = F.transform(
-        F.array(elements),
-        lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1)[_LAST_ELEMENT], F.get(pair, 0)),
-    )
-    return checked[0]
+    wrapped = F.concat(F.lit('{"__pair":['), text, F.lit(',{"__is_second":true}]}'))
+    schema = f"__pair array<struct<{fields}, __is_second boolean>>, __corrupt string"
+    parsed = F.from_json(wrapped, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "__corrupt"})
+
+    def first_if_sound(found: Column) -> Column:
+        pair = found["__pair"]
+        return F.when(found["__corrupt"].isNull() & (F.size(pair) == 2) & F.get(pair, 1)["__is_second"], F.get(pair, 0))
+
+    # As the argument of a function, the text is parsed once however often the result is used.
+    return F.transform(F.array(parsed), first_if_sound)[0]
 
 
 def format_money(amount: Column) -> Column:
-    """Like ``$1,234.50``, or ``NA`` for null."""
-    return F.coalesce(F.concat(F.lit("$"), F.format_number(amount, 2)), F.lit("NA"))
+    """Like ``$1,234.50``, rounded half to even from the exact binary value, or ``NA`` for null."""
+    # Spark prints only the digits that tell doubles apart, which from 2^46 on are too few for cents.
+    whole = F.when(F.abs(amount) >= 2**46, amount.try_cast("bigint"))
+    in_two_parts = F.concat(F.format_number(whole, 0), F.substring(F.format_number(F.abs(amount - whole), 2), 2, 3))
+    return F.coalesce(F.concat(F.lit("$"), F.coalesce(in_two_parts, F.format_number(amount, 2))), F.lit("NA"))
 
 
 def format_us_day(day: Column) -> Column:

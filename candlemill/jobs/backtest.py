@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from candlemill.config import ALL_TIME, BACKTEST_YEAR, BENCHMARK, HORIZONS, Period
 from candlemill.operators.bars import benchmark_of, stocks_of
-from candlemill.operators.buckets import Shares, with_pooled_buckets
-from candlemill.operators.curves import benchmark_curves, bucket_curves, bucket_totals
+from candlemill.operators.buckets import Shares, period_cutoffs, with_buckets
+from candlemill.operators.curves import benchmark_curves, bucket_charts, bucket_curves
 from candlemill.operators.groups import measure_groups
-from candlemill.operators.shape import stack_periods
+from candlemill.operators.shape import bars_of, unite
 from candlemill.sources.csv_files import write_csv
 
 
@@ -20,9 +20,9 @@ def backtest_curves(
     Each period has its own cut-offs and its own series, so no return reaches past its end.
     """
     stocks = stocks_of(bars, benchmark)
-    bucketed = with_pooled_buckets(stack_periods(stocks, periods), ["period"], shares=shares)
-    totals = bucket_totals(bucketed, ["period"], sizes=measure_groups(stocks, ["symbol"]))
-    buckets = bucket_curves(totals, ["period"], trim=False)
+    cutoffs = period_cutoffs(stocks, list(periods.values()), shares=shares)
+    bucketed = unite(with_buckets(bars_of(stocks, name, period), cutoffs[period]) for name, period in periods.items())
+    buckets = bucket_curves(bucketed, bucket_charts(trim=False), ["period"], sizes=measure_groups(stocks, ["symbol"]))
     comparison = benchmark_curves(benchmark_of(bars, benchmark), periods).withColumns(
         {"win_rate": F.col("win_rate_all_rows"), "horizon": F.explode(F.lit([h.name for h in HORIZONS]))}
     )

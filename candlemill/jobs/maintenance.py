@@ -1,7 +1,6 @@
 """Repairs to the stored bars: filling gaps from the quote feeds, and moving to keyed tables."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.config import BAR_COLUMNS, BAR_KEY, BAR_VALUES, PROBABILITIES
 from candlemill.functions.numbers import all_present
 from candlemill.operators.groups import first_per_key, lookup
+from candlemill.operators.shape import unite
 from candlemill.scratch import cached
 from candlemill.session import side_by_side
 from candlemill.sources.keyed_table import KeyedTable
@@ -23,8 +23,7 @@ def backfill(store: BarStore, feeds: Sequence[Feed]) -> DataFrame:
     Where several offer a bar, the earlier feed in the list wins, then its earlier download.
     """
     offers = (feed.bars.withColumns({"feed": F.lit(feed.name), "rank": F.lit(i)}) for i, feed in enumerate(feeds))
-    candidates = reduce(DataFrame.unionByName, offers)
-    return store.add_bars(first_per_key(candidates, BAR_KEY, ["rank", "feed_id", *BAR_VALUES]))
+    return store.add_bars(first_per_key(unite(offers), BAR_KEY, ["rank", "feed_id", *BAR_VALUES]))
 
 
 class SplitStore:

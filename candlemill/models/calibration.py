@@ -34,8 +34,8 @@ def fit_calibration(predictions: DataFrame) -> DataFrame:
         rows = counts.where(F.col("horizon") == horizon).select(
             array_to_vector(F.array("probability")).alias("features"), F.expr("positives / n AS label"), "n"
         )
-        regression = GeneralizedLinearRegression(family="binomial", weightCol="n", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-        model = regression.fit(rows)
+        logistic = GeneralizedLinearRegression(family="binomial", weightCol="n", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        model = logistic.fit(rows)
         if model.summary.numIterations >= MAX_ITERATIONS:
             raise RuntimeError(f"The calibration of the {horizon} horizon did not converge")
         return horizon, summary["n"], model.intercept, float(model.coefficients[0]), model.summary.numIterations

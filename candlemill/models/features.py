@@ -14,7 +14,7 @@ from candlemill.operators.shape import grid, horizon_columns, stack_horizons, wi
 
 def labelled_panel(bars: DataFrame, *keep: str, benchmark: str = BENCHMARK) -> DataFrame:
     """Every stock bar with all indicators, each horizon's labels and the ``keep`` columns."""
-    stocks = stocks_with_benchmark(bars.select(*PANEL_INPUTS, *keep), benchmark)
+    stocks = stocks_with_benchmark(bars.select(*dict.fromkeys([*PANEL_INPUTS, *keep])), benchmark)
     return with_all_indicators(with_labels(arrange(stocks, before=LOOKBACK, after=MAX_LABEL_ROWS)))
 
 

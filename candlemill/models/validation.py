@@ -6,7 +6,7 @@ Every function takes a labelled panel that has been written to a table.
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from candlemill.models.features import is_complete, training_matrix
 from candlemill.models.forest import Forests, ForestSettings, fit_forest, with_probability
 from candlemill.models.metrics import classification_metrics
 from candlemill.operators.returns import LABEL_STEMS, outcome_is_known
-from candlemill.operators.shape import constant_rows, stack_horizons, with_every_horizon
+from candlemill.operators.shape import constant_rows, stack_horizons, unite, with_every_horizon
 from candlemill.scratch import materialize
 from candlemill.session import side_by_side
 
@@ -105,12 +105,17 @@ def tune_depth(
     def validate(horizon: Horizon, depth: int) -> DataFrame:
         known, settled = panel.where(is_complete(horizon) & outcome_is_known(horizon)), horizon.column("outcome_date")
         model = fit_forest(known.where(F.col(settled) < last_year.first), horizon, replace(settings, depth=depth))
-        rows = with_probability(known.where(last_year.holds() & last_year.holds(settled)), horizon, model, "probability")
-        label = F.col(horizon.column("outperformed")).alias("label")
-        return rows.select("id", F.lit(horizon.name).alias("horizon"), F.lit(depth).alias("max_depth"), "probability", label)
+        held_out = known.where(last_year.holds() & last_year.holds(settled))
+        return with_probability(held_out, horizon, model, "probability").select(
+            "id",
+            F.lit(horizon.name).alias("horizon"),
+            F.lit(depth).alias("max_depth"),
+            "probability",
+            F.col(horizon.column("outperformed")).alias("label"),
+        )
 
     trials = (partial(validate, horizon, depth) for depth in sorted(depths, reverse=True) for horizon in HORIZONS)
-    predictions = materialize(reduce(DataFrame.unionByName, side_by_side(spark, trials)), predictions_path)
+    predictions = materialize(unite(side_by_side(spark, trials)), predictions_path)
     trial = ["horizon", "max_depth"]
     areas = classification_metrics(predictions.where(F.col("probability").isNotNull()), trial).select(*trial, "auc")
     counts = (
@@ -158,4 +163,4 @@ def walk_forward_scores(
 
     periods = [Period.year(year) for year in years or [evaluation.first.year]]
     parts = side_by_side(panel.sparkSession, (partial(score_year, h, year) for year in periods for h in HORIZONS))
-    return reduce(DataFrame.unionByName, parts)
+    return unite(parts)

@@ -1,15 +1,16 @@
 """Buy, hold and sell buckets from the quantiles of the stored probabilities."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.config import BUY_SHARE, HORIZONS, SELL_SHARE, Horizon, Period
+from candlemill.config import ALL_TIME, BUY_SHARE, HORIZONS, SELL_SHARE, Horizon, Period
 from candlemill.functions.signals import quantile_bucket
 from candlemill.operators.groups import GroupSizes, lookup, measure_groups
-from candlemill.operators.quantiles import quantiles, quantiles_before, quantiles_of_large_groups
+from candlemill.operators.quantiles import column_quantiles, quantiles, quantiles_before
 from candlemill.operators.series import arrange
 from candlemill.operators.shape import horizon_columns, stack_horizons
 
@@ -36,77 +37,65 @@ class Shares:
         return {"sell_cut": float(self.sell), "buy_cut": 1.0 - self.buy}
 
 
-def _probabilities(bars: DataFrame, by: Sequence[str], horizons: Sequence[Horizon]) -> DataFrame:
-    return stack_horizons(bars.select(*by, *(h.probability for h in horizons)), "buy_prob_ml", horizons=horizons)
+class Cutoffs(NamedTuple):
+    """The two cut-offs of ``n`` probabilities; None if there are none."""
 
+    n: int
+    sell_cut: float | None
+    buy_cut: float | None
 
-def pooled_cutoffs(
-    bars: DataFrame, by: Sequence[str] = (), horizons: Sequence[Horizon] = HORIZONS, shares: Shares = Shares()
-) -> DataFrame:
-    """Each horizon's exact cut-offs over all bars, or over a few large pools of them."""
-    values = _probabilities(bars, by, horizons)
-    return quantiles_of_large_groups(values, [*by, "horizon"], "buy_prob_ml", shares.quantiles)
 
-
-def grouped_cutoffs(
-    bars: DataFrame,
-    by: Sequence[str],
-    horizons: Sequence[Horizon] = HORIZONS,
-    shares: Shares = Shares(),
-    sizes: GroupSizes | None = None,
-) -> DataFrame:
-    """Each horizon's exact cut-offs within many groups, such as days or symbols."""
-    values = _probabilities(bars, by, horizons)
-    return quantiles(values, [*by, "horizon"], "buy_prob_ml", shares.quantiles, sizes or measure_groups(bars, by))
+def period_cutoffs(
+    bars: DataFrame, periods: Sequence[Period], horizons: Sequence[Horizon] = HORIZONS, shares: Shares = Shares()
+) -> dict[Period, dict[Horizon, Cutoffs]]:
+    """Each horizon's exact cut-offs over all bars of each period."""
+    pools = {f"{h.name}_{i}": (period, h) for i, period in enumerate(periods) for h in horizons}
+    values = bars.select(*(F.when(p.holds(), F.col(h.probability)).alias(name) for name, (p, h) in pools.items()))
+    found = {period: {} for period in periods}
+    for name, (n, cuts) in column_quantiles(values, list(shares.quantiles.values())).items():
+        period, horizon = pools[name]
+        found[period][horizon] = Cutoffs(n, *cuts)
+    return found
 
 
 def estimated_cutoffs(bars: DataFrame, shares: Shares = Shares()) -> DataFrame:
     """Each horizon's cut-offs from a mergeable sketch, in a single pass."""
+    wanted = list(shares.quantiles.values())
     estimates = {
         **horizon_columns("n", lambda h: F.count(h.probability)),
-        **horizon_columns(
-            "cuts", lambda h: F.percentile_approx(h.probability, list(shares.quantiles.values()), CUTOFF_ACCURACY)
-        ),
+        **horizon_columns("cuts", lambda h: F.percentile_approx(h.probability, wanted, CUTOFF_ACCURACY)),
     }
     stacked = stack_horizons(bars.agg(*(value.alias(name) for name, value in estimates.items())), "n", "cuts")
-    return stacked.select("horizon", "n", *(F.col("cuts")[i].alias(name) for i, name in enumerate(shares.quantiles)))
+    return stacked.select("horizon", "n", *(F.col("cuts")[i].alias(name) for i, name in enumerate(CUTS)))
 
 
-def with_buckets(
-    bars: DataFrame, cutoffs: DataFrame, by: Sequence[str] = (), horizons: Sequence[Horizon] = HORIZONS
-) -> DataFrame:
-    """Add each horizon's ``sell_cut_``, ``buy_cut_`` and ``bucket_`` from cut-offs per horizon and ``by``."""
-    if by:
-        side_by_side = cutoffs.groupBy(*by).agg(
-            *(
-                F.max(F.when(F.col("horizon") == h.name, F.col(cut))).alias(h.column(cut))
-                for h in horizons
-                for cut in CUTS
-            )
-        )
-        bars = lookup(bars, side_by_side, by)
-    else:
-        found = {(row["horizon"], cut): row[cut] for row in cutoffs.collect() for cut in CUTS}
-        bars = bars.withColumns(
-            {h.column(cut): F.lit(found.get((h.name, cut))).cast("double") for h in horizons for cut in CUTS}
-        )
+def with_buckets(bars: DataFrame, cutoffs: Mapping[Horizon, Cutoffs]) -> DataFrame:
+    """Add ``bucket_<horizon>`` from cut-offs that hold for all bars."""
     return bars.withColumns(
-        horizon_columns(
-            "bucket", lambda h: quantile_bucket(F.col(h.probability), *(F.col(h.column(c)) for c in CUTS)), horizons
-        )
+        {
+            horizon.column("bucket"): quantile_bucket(F.col(horizon.probability), F.lit(sell_cut), F.lit(buy_cut))
+            for horizon, (_, sell_cut, buy_cut) in cutoffs.items()
+        }
     )
 
 
 def with_pooled_buckets(
-    bars: DataFrame, by: Sequence[str] = (), horizons: Sequence[Horizon] = HORIZONS, shares: Shares = Shares()
+    bars: DataFrame, horizons: Sequence[Horizon] = HORIZONS, shares: Shares = Shares()
 ) -> DataFrame:
     """Bucket every bar against the probabilities of all symbols and days."""
-    return with_buckets(bars, pooled_cutoffs(bars, by, horizons, shares), by, horizons)
+    return with_buckets(bars, period_cutoffs(bars, [ALL_TIME], horizons, shares)[ALL_TIME])
 
 
-def with_daily_buckets(bars: DataFrame, shares: Shares = Shares()) -> DataFrame:
-    """Bucket every bar against the probabilities of its own day."""
-    return with_buckets(bars, grouped_cutoffs(bars, ["trade_date"], shares=shares), ["trade_date"])
+def with_grouped_buckets(
+    bars: DataFrame,
+    by: str,
+    horizons: Sequence[Horizon] = HORIZONS,
+    shares: Shares = Shares(),
+    sizes: GroupSizes | None = None,
+) -> DataFrame:
+    """Bucket every bar against its own group, such as its day or symbol, and show the cut-offs."""
+    values, sizes = _probabilities(bars, by, horizons), sizes or measure_groups(bars, [by])
+    return _join_cutoffs(bars, quantiles(values, [by, "horizon"], "buy_prob_ml", shares.quantiles, sizes), by, horizons)
 
 
 def with_point_in_time_buckets(bars: DataFrame, period: Period, shares: Shares = Shares()) -> DataFrame:
@@ -114,9 +103,21 @@ def with_point_in_time_buckets(bars: DataFrame, period: Period, shares: Shares =
     bars = bars.withColumn("month_start", F.trunc("trade_date", "month"))
     measured = bars.where(period.holds())
     months = [row["month_start"] for row in measured.select("month_start").distinct().collect()]
-    values = _probabilities(bars, ["month_start"], HORIZONS)
+    values = _probabilities(bars, "month_start", HORIZONS)
     cutoffs = quantiles_before(values, ["horizon"], "month_start", months, "buy_prob_ml", shares.quantiles)
-    return with_buckets(measured, cutoffs, ["month_start"])
+    return _join_cutoffs(measured, cutoffs, "month_start", HORIZONS)
+
+
+def _probabilities(bars: DataFrame, by: str, horizons: Sequence[Horizon]) -> DataFrame:
+    return stack_horizons(bars.select(by, *(h.probability for h in horizons)), "buy_prob_ml", horizons=horizons)
+
+
+def _join_cutoffs(bars: DataFrame, cutoffs: DataFrame, by: str, horizons: Sequence[Horizon]) -> DataFrame:
+    cuts = (F.expr(f"max(if(horizon = '{h.name}', {cut}, NULL)) AS {h.column(cut)}") for h in horizons for cut in CUTS)
+    buckets = horizon_columns(
+        "bucket", lambda h: quantile_bucket(F.col(h.probability), *(F.col(h.column(cut)) for cut in CUTS)), horizons
+    )
+    return lookup(bars, cutoffs.groupBy(by).agg(*cuts), [by]).withColumns(buckets)
 
 
 def bucket_spells(bucketed: DataFrame) -> DataFrame:

@@ -1,22 +1,29 @@
 """Performance curves: mean return and win rate for every holding period.
 
-The holding returns are up to 150 times as many as the bars, so they are visited once and summed
-on the spot. The sums are kept per combination of a bar's buckets, from which the curves of all
-horizons, trimmed or not, and the baseline follow by adding up a few thousand rows.
+There are up to 150 holding returns per bar, and they never become rows. Spark shuffles the bars
+into their series once; each task summarises the returns of its own bars as small matrices, and
+Spark adds up those summaries.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from candlemill.config import HORIZONS, MAX_CURVE_ROWS, Horizon, Period
 from candlemill.functions.numbers import share
-from candlemill.functions.signals import BUCKETS
+from candlemill.kernels import holding
+from candlemill.kernels.holding import Chart
 from candlemill.operators.groups import GroupSizes
-from candlemill.operators.returns import holding_returns
-from candlemill.operators.series import SERIES_ORDER, arrange
-from candlemill.operators.shape import grid, horizon_columns, stack_horizons, stack_periods
+from candlemill.operators.series import Series, arrange
+from candlemill.operators.shape import bars_of, grid, unite
+
+BASELINE = Chart("baseline", "baseline", MAX_CURVE_ROWS)
+
+# The returns of so many bars fit the processor's cache.
+_BLOCK_ROWS = 1_024
 
 
 def return_measures(gain: str = "forward_return") -> list[Column]:
@@ -24,76 +31,87 @@ def return_measures(gain: str = "forward_return") -> list[Column]:
     return [F.count(gain).alias("n"), F.avg(gain).alias("avg_return"), share(F.col(gain) > 0).alias("win_rate")]
 
 
-def bucket_totals(
-    bucketed: DataFrame,
+def bucket_charts(horizons: Sequence[Horizon] = HORIZONS, trim: bool = True) -> list[Chart]:
+    """One chart per horizon, with a curve for each of its buckets."""
+    return [Chart(horizon.name, horizon.column("bucket"), horizon.curve_rows, trim) for horizon in horizons]
+
+
+def summarize_returns(
+    series: Series,
+    charts: Sequence[Chart],
+    summarize: holding.Summarize,
+    summary_schema: str,
+    block_rows: int,
     by: Sequence[str] = (),
-    horizons: Sequence[Horizon] = HORIZONS,
     excess: bool = False,
-    sizes: GroupSizes | None = None,
 ) -> DataFrame:
-    """Count, sum and wins of the holding returns per ``by``, bucket combination and holding period.
+    """Partial summaries of the holding returns per ``by``, ``curve``, ``chart`` and ``holding_days``.
 
-    Each ``by`` group has its own series. With ``excess``, the benchmark's return over the same
-    days is taken off. ``reach`` is the longest curve that the bars can be held for in full.
+    ``by`` names some of the series' keys. With ``excess``, the return of ``spy_close`` over the
+    same days is taken off each return.
     """
-    max_days = max(horizon.curve_rows for horizon in horizons)
-    codes = horizon_columns("bucket", lambda h: F.array_position(F.lit(list(BUCKETS)), F.col(h.column("bucket"))), horizons)
-    keys = list(dict.fromkeys([*by, "symbol"]))
+    series.require(after=max(chart.days for chart in charts))
     prices = ["close_price", "spy_close"] if excess else ["close_price"]
-    bars = bucketed.withColumns(codes).select(*keys, *SERIES_ORDER, *prices, *codes)
-    returns = holding_returns(arrange(bars, after=max_days, keys=keys, sizes=sizes), max_days, *codes, with_benchmark=excess)
-
-    gain = F.col("forward_return") - F.col("spy_forward_return") if excess else F.col("forward_return")
-    reach = F.greatest(F.lit(0), *(F.when(F.col("rows_after") >= h.curve_rows, h.curve_rows) for h in horizons))
-    return (
-        returns.groupBy(*by, *codes, reach.alias("reach"), "holding_days")
-        .agg(F.count(gain).alias("n"), F.sum(gain).alias("gain"), F.count_if(gain > 0).alias("wins"))
-        .where(F.col("n") > 0)
+    curves = (F.when(series.is_own, F.col(chart.curve)).alias(chart.curve) for chart in charts)
+    pieces = series.packed(*prices, *curves).select(*by, "bars")
+    given = series.rows.schema
+    schema = StructType(
+        [
+            *(StructField(name, given[name].dataType) for name in by),
+            StructField("curve", given[charts[0].curve].dataType),
+            *StructType.fromDDL(f"chart string, holding_days int, {summary_schema}"),
+        ]
     )
 
+    def summarize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from holding.summarize_pieces(batch, charts, summarize, block_rows)
 
-def bucket_curves(
-    totals: DataFrame, by: Sequence[str] = (), horizons: Sequence[Horizon] = HORIZONS, trim: bool = True
-) -> DataFrame:
-    """The curve of every horizon and bucket, from :func:`bucket_totals`.
+    return pieces.mapInArrow(summarize_batches, schema)
 
-    With ``trim``, only bars that can be held for the horizon's whole curve are measured, so that
-    all points of a curve describe the same bars.
-    """
-    lengths = horizon_columns("curve_rows", lambda h: F.lit(h.curve_rows), horizons)
-    stacked = stack_horizons(totals.withColumns(lengths), "bucket", "curve_rows", horizons=horizons)
-    stacked = stacked.where(F.col("holding_days") <= F.col("curve_rows"))
-    if trim:
-        stacked = stacked.where(F.col("reach") >= F.col("curve_rows"))
-    named = stacked.withColumn("bucket", F.element_at(F.lit(list(BUCKETS)), F.col("bucket").cast("int")))
-    return overall_curve(named, [*by, "horizon", "bucket"])
-
-
-def overall_curve(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The curve of all bars whatever their buckets, from :func:`bucket_totals`."""
-    return totals.groupBy(*by, "holding_days").agg(
+
+def draw(series: Series, charts: Sequence[Chart], by: Sequence[str] = (), excess: bool = False) -> DataFrame:
+    """The charts' curves: ``n``, ``avg_return`` and ``win_rate`` at each holding period that has returns."""
+    schema = "n bigint, gain double, wins bigint"
+    totals = summarize_returns(series, charts, holding.totals, schema, _BLOCK_ROWS, by, excess)
+    return totals.groupBy(*by, "chart", "curve", "holding_days").agg(
         F.sum("n").alias("n"),
         (F.sum("gain") / F.sum("n")).alias("avg_return"),
         (F.sum("wins") / F.sum("n")).alias("win_rate"),
     )
 
 
-def holding_curve(bars: DataFrame, by: Sequence[str] = (), max_days: int = MAX_CURVE_ROWS) -> DataFrame:
+def _series_per(bars: DataFrame, by: Sequence[str], sizes: GroupSizes | None = None) -> Series:
+    series = arrange(bars, after=MAX_CURVE_ROWS, keys=list(dict.fromkeys([*by, "symbol"])), sizes=sizes)
+    return series.with_columns({BASELINE.curve: F.lit(BASELINE.name)})
+
+
+def bucket_curves(
+    bucketed: DataFrame,
+    charts: Sequence[Chart] | None = None,
+    by: Sequence[str] = (),
+    excess: bool = False,
+    sizes: GroupSizes | None = None,
+) -> DataFrame:
+    """The curve of every ``horizon`` and ``bucket``; each ``by`` group has its own series."""
+    found = draw(_series_per(bucketed, by, sizes), charts or bucket_charts(), by, excess)
+    return found.withColumnsRenamed({"chart": "horizon", "curve": "bucket"})
+
+
+def holding_curve(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The curve of simply holding any of ``bars``; each ``by`` group has its own series."""
-    keys = [*by, "symbol"]
-    series = arrange(bars.select(*keys, *SERIES_ORDER, "close_price"), after=max_days, keys=keys)
-    return holding_returns(series, max_days).groupBy(*by, "holding_days").agg(*return_measures())
+    return draw(_series_per(bars, by), [BASELINE], by).drop("chart", "curve")
 
 
-def benchmark_curves(bars: DataFrame, periods: Mapping[str, Period], max_days: int = MAX_CURVE_ROWS) -> DataFrame:
+def benchmark_curves(bars: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
     """Each period's :func:`holding_curve`, with a row for every holding period and ``win_rate_all_rows``.
 
     That second win rate divides by all bars, so a return that cannot be known yet counts as a loss.
     """
-    bars = stack_periods(bars, periods)
+    bars = unite(bars_of(bars, name, period) for name, period in periods.items())
     curves = (
-        grid(bars.sparkSession, period=list(periods), holding_days=range(1, max_days + 1))
-        .join(holding_curve(bars, ["period"], max_days), ["period", "holding_days"], "left")
+        grid(bars.sparkSession, period=list(periods), holding_days=range(1, BASELINE.days + 1))
+        .join(holding_curve(bars, ["period"]), ["period", "holding_days"], "left")
         .join(bars.groupBy("period").count(), "period", "left")
         .fillna(0, ["n"])
     )

@@ -6,12 +6,12 @@ the plain plan for those of ordinary size, and spread the hot ones over many tas
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import total
+from candlemill.operators.shape import unite
 from candlemill.scratch import materialize
 
 GROUP_LIMIT_SETTING = "spark.candlemill.maxGroupRows"
@@ -53,12 +53,13 @@ class GroupSizes:
         if self.hot_keys is None:
             return (None, rows) if self.n_hot_rows else (rows, None)
         keys = self.hot_keys.columns
-        return rows.join(self.hot_keys, keys, "left_anti"), rows.join(self.hot_keys, keys, "left_semi")
+        ordinary, hot = (rows.join(self.hot_keys, keys, how).select(*rows.columns) for how in ("anti", "semi"))
+        return ordinary, hot
 
     def route(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
         """Send each group through the transform for its size, and unite the results."""
         parts = zip(self.separate(rows), (ordinary, hot))
-        return reduce(DataFrame.unionByName, (transform(part) for part, transform in parts if part is not None))
+        return unite(transform(part) for part, transform in parts if part is not None)
 
 
 def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
@@ -100,7 +101,7 @@ def running_totals(
             .select(*keys, "_range", F.struct(*(F.sum(n).over(earlier).alias(n) for n in amounts)).alias("_start"))
         )
         sums = {name: part + F.zeroifnull(f"_start.{name}") for name, part in sums_within(*keys, "_range").items()}
-        return ranged.join(starts, [*keys, "_range"]).withColumns(sums).drop("_range", "_start")
+        return ranged.join(starts, [*keys, "_range"]).withColumns(sums).select(*hot.columns, *amounts)
 
     return sizes.route(rows, lambda ordinary: ordinary.withColumns(sums_within(*keys)), by_range)
 
@@ -143,7 +144,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     small. If it is not, both sides are plain shuffles, the only shape of join in which adaptive
     execution splits a hot key; it cannot do so directly on top of an aggregation.
     """
-    return rows.join(materialize(table), list(keys), how)
+    joined = rows.join(materialize(table), list(keys), how)
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], places: int) -> DataFrame:

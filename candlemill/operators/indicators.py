@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from candlemill.config import HORIZONS
 from candlemill.functions.numbers import is_true
-from candlemill.functions.rolling import change, relative_strength, rolling_mean, rolling_stddev
+from candlemill.functions.rolling import (
+    change,
+    mean_of_blocks,
+    relative_strength,
+    rolling_mean,
+    rolling_variance,
+    variance_of_blocks,
+)
 from candlemill.operators.series import Series, arrange
 from candlemill.operators.shape import stack_horizons
 from candlemill.operators.smoothing import smooth
@@ -22,6 +29,7 @@ TREND_MARGIN = 1e-10
 # A MACD line this close to its signal line, relative to the price, is on neither side of it.
 CROSSING_MARGIN = 1e-9
 
+BLOCK = 10
 LOOKBACK = max(AVERAGE_LENGTHS) - 1
 RULE_LOOKBACK = TREND_SLOW - 1
 
@@ -41,10 +49,34 @@ INDICATOR_SCHEMA = (
 PANEL_INPUTS = ("id", "symbol", "trade_date", "close_price", "volume")
 
 
-def with_moving_averages(series: Series) -> Series:
-    """Add ``sma_<n>``: the mean of the last n closes."""
-    window, close = series.window(before=max(AVERAGE_LENGTHS) - 1), F.col("close_price")
-    return series.with_columns({f"sma_{n}": rolling_mean(close, n, window) for n in AVERAGE_LENGTHS})
+def with_close_statistics(series: Series) -> Series:
+    """Add ``sma_<n>`` and ``volatility_<n>``: the mean and sample standard deviation of the last n closes.
+
+    Spark aggregates a sliding frame anew for every row. So only short frames slide, and a long one
+    is put together from the results for blocks of rows and from the single closes that remain.
+    """
+    window, close = series.window(before=LOOKBACK), F.col("close_price")
+    short = {
+        **{f"sma_{n}": rolling_mean(close, n, window) for n in AVERAGE_LENGTHS if n <= BLOCK},
+        **{f"_variance_{n}": rolling_variance(close, n, window) for n in VOLATILITY_LENGTHS if n <= BLOCK},
+    }
+    lags = {}
+
+    def earlier(column: str, distances: range) -> list[str]:
+        names = {distance: f"_{column}_{distance}_back" if distance else column for distance in distances}
+        lags.update({name: F.lag(column, d).over(window) for d, name in names.items() if d and name not in lags})
+        return list(names.values())
+
+    long = {}
+    for n in (n for n in AVERAGE_LENGTHS if n > BLOCK):
+        blocks, rest = range(0, n - n % BLOCK, BLOCK), range(n - n % BLOCK, n)
+        means = [*earlier(f"sma_{BLOCK}", blocks), *earlier("close_price", rest)]
+        long[f"sma_{n}"] = mean_of_blocks(means, [BLOCK] * len(blocks) + [1] * len(rest))
+        if n in VOLATILITY_LENGTHS and not rest:
+            long[f"_variance_{n}"] = variance_of_blocks(means, earlier(f"_variance_{BLOCK}", blocks))
+    deviations = {f"volatility_{n}": F.expr(f"sqrt(_variance_{n} * {n} / {n - 1})") for n in VOLATILITY_LENGTHS}
+    series = series.with_columns(short).with_columns(lags).with_columns(long).with_columns(deviations)
+    return series.drop(*lags, *(f"_variance_{n}" for n in VOLATILITY_LENGTHS))
 
 
 def with_momentum(series: Series) -> Series:
@@ -53,12 +85,6 @@ def with_momentum(series: Series) -> Series:
     return series.with_columns({f"momentum_{n}": change(close, n, window) for n in MOMENTUM_LENGTHS})
 
 
-def with_volatility(series: Series) -> Series:
-    """Add ``volatility_<n>``: the sample standard deviation of the last n closes."""
-    window, close = series.window(before=max(VOLATILITY_LENGTHS) - 1), F.col("close_price")
-    return series.with_columns({f"volatility_{n}": rolling_stddev(close, n, window) for n in VOLATILITY_LENGTHS})
-
-
 def with_rsi(series: Series) -> Series:
     """Add ``rsi_<n>`` from plain sums of the last n moves; an unknown move counts as none."""
     window = series.window(before=max(RSI_LENGTHS))
@@ -82,7 +108,7 @@ def with_rule_signal(series: Series) -> Series:
 
 def with_all_indicators(series: Series) -> DataFrame:
     """The series' bars with all forty indicator and rule columns."""
-    for add in (with_moving_averages, with_momentum, with_volatility, with_rsi, with_rule_signal):
+    for add in (with_momentum, with_rsi, with_rule_signal, with_close_statistics):
         series = add(series)
     return smooth(series, AVERAGE_LENGTHS, HORIZONS)
 

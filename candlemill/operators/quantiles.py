@@ -1,13 +1,17 @@
-"""Exact, linearly interpolated quantiles of probabilities, for groups of any size.
+"""Exact, linearly interpolated quantiles of probabilities, over any number of rows.
 
 Spark's ``percentile`` gathers a group's distinct values in one task, which only suits small
-groups. A large group is read twice instead: a histogram finds the few cells that hold the wanted
-ranks, and only the values in those cells are then ranked. Neither pass shuffles the rows.
+groups. For large ones, a histogram first finds the few cells that hold the wanted ranks, so that
+the rows are neither shuffled nor sorted. Whole columns then get finer histograms of those cells.
+Keyed groups can be too many for that, and have the values in those cells ranked by Spark.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +19,16 @@ from pyspark.sql import functions as F
 from candlemill.operators.groups import GroupSizes, measure_groups, running_totals
 from candlemill.scratch import checkpoint, materialize
 
-CELLS = 1024
+CELLS = 1_024
+FINE_CELLS = 8_192
+
+
+class _Range(NamedTuple):
+    """The values of a column from ``low`` to ``high``; without bounds, all of them."""
+
+    column: str
+    low: float = -math.inf
+    high: float = math.inf
 
 
 def probability_cell(value: Column) -> Column:
@@ -23,6 +36,64 @@ def probability_cell(value: Column) -> Column:
     return F.floor(F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0)) * CELLS).cast("int")
 
 
+def column_quantiles(rows: DataFrame, wanted: Sequence[float]) -> dict[str, tuple[int, list[float | None]]]:
+    """For every column: its number of values, and their ``wanted`` quantiles.
+
+    Each pass over the rows narrows the range around every wanted rank some thousand times, until
+    it is a single value. Probabilities with six decimals take two passes, however many they are.
+    """
+    histograms = _histograms(rows, map(_Range, rows.columns))
+    counts = {column: sum(n for _, n in histograms[_Range(column)]) for column in rows.columns}
+    searches = {
+        (column, rank): _narrow(histograms[_Range(column)], rank)
+        for column, n in counts.items()
+        if n
+        for quantile in wanted
+        for rank in (math.floor(quantile * (n - 1)), math.ceil(quantile * (n - 1)))
+    }
+    while unsettled := {key: search for key, search in searches.items() if search[0].low < search[0].high}:
+        histograms = _histograms(rows, {around for around, _ in unsettled.values()})
+        searches.update({key: _narrow(histograms[around], rank) for key, (around, rank) in unsettled.items()})
+
+    def blended(column: str, rank: float) -> float:
+        lower, upper = (searches[column, neighbour][0].low for neighbour in (math.floor(rank), math.ceil(rank)))
+        return lower + (upper - lower) * (rank - math.floor(rank))
+
+    return {column: (n, [blended(column, q * (n - 1)) if n else None for q in wanted]) for column, n in counts.items()}
+
+
+def _histograms(rows: DataFrame, ranges: Iterable[_Range]) -> dict[_Range, list[tuple[_Range, int]]]:
+    """The occupied cells of each range, in order and with their counts: at most ``FINE_CELLS`` + 1."""
+    ranges, entries = sorted(ranges), []
+    for number, (column, low, high) in enumerate(ranges):
+        if math.isfinite(low):
+            value = f"if(`{column}` >= {low}D AND `{column}` <= {high}D, `{column}`, NULL)"
+            cell = f"floor(({value} - {low}D) / {high - low}D * {FINE_CELLS})"
+        else:
+            value, cell = f"`{column}`", f"width_bucket(`{column}`, 0D, 1D, {CELLS})"
+        entries.append(f"struct({number} AS number, {value} AS value, {cell} AS cell)")
+    cells = (
+        rows.selectExpr(f"inline(array({', '.join(entries)}))")
+        .where("value IS NOT NULL")
+        .groupBy("number", "cell")
+        .agg(F.min("value"), F.max("value"), F.count("*"))
+        .drop("cell")
+    )
+    histograms = defaultdict(list)
+    for number, low, high, count in sorted(cells.collect()):
+        histograms[ranges[number]].append((_Range(ranges[number].column, low, high), count))
+    return histograms
+
+
+def _narrow(histogram: list[tuple[_Range, int]], rank: int) -> tuple[_Range, int]:
+    """The cell that holds the value of ``rank``, and that value's rank within it."""
+    for cell, count in histogram:
+        if rank < count:
+            return cell, rank
+        rank -= count
+    raise RuntimeError("The rows changed between two passes")
+
+
 def quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, wanted: Mapping[str, float], sizes: GroupSizes | None = None
 ) -> DataFrame:
@@ -35,17 +106,12 @@ def quantiles(
         )
         return found.select(*keys, "n", *(F.col("found")[i].alias(name) for i, name in enumerate(wanted)))
 
-    sizes = sizes or measure_groups(rows, keys)
-    return sizes.route(rows, in_one_task, lambda hot: quantiles_of_large_groups(hot, keys, value, wanted))
-
+    def by_histogram(hot: DataFrame) -> DataFrame:
+        values = _with_cells(hot, keys, value)
+        cells = materialize(_wanted_cells(values.groupBy(*keys, "cell").count(), keys, wanted))
+        return _interpolate(values.join(cells, [*keys, "cell"]), keys, wanted)
 
-def quantiles_of_large_groups(
-    rows: DataFrame, keys: Sequence[str], value: str, wanted: Mapping[str, float]
-) -> DataFrame:
-    """:func:`quantiles` by histogram, for groups that are expected to be large."""
-    values = _with_cells(rows, keys, value)
-    cells = materialize(_wanted_cells(values.groupBy(*keys, "cell").count(), keys, wanted))
-    return _interpolate(values.join(cells, [*keys, "cell"]), keys, wanted)
+    return (sizes or measure_groups(rows, keys)).route(rows, in_one_task, by_histogram)
 
 
 def quantiles_before(
@@ -57,7 +123,8 @@ def quantiles_before(
     rows, so each pass still handles a row once.
     """
     values = _with_cells(rows, [*keys, step], value).withColumnRenamed(step, "own_step")
-    later_steps = F.filter(F.lit(list(steps)).cast(f"array<{dict(rows.dtypes)[step]}>"), lambda s: s > F.col("own_step"))
+    all_steps = F.lit(list(steps)).cast(f"array<{dict(rows.dtypes)[step]}>")
+    later_steps = F.filter(all_steps, lambda other: other > F.col("own_step"))
     histogram = (
         values.groupBy(*keys, "own_step", "cell")
         .count()

@@ -9,7 +9,7 @@ from candlemill.config import BAR_KEY, BENCHMARK, HORIZONS, MAX_LABEL_ROWS, Hori
 from candlemill.functions.numbers import all_present, is_true, simple_return
 from candlemill.functions.rolling import forward_return
 from candlemill.operators.bars import stocks_with_benchmark
-from candlemill.operators.series import POSITION, SERIES_ORDER, Series, arrange
+from candlemill.operators.series import Series, arrange
 from candlemill.operators.shape import horizon_columns, stack_horizons
 
 LABEL_STEMS = ("outcome_date", "forward_return", "spy_forward_return", "outperformed")
@@ -54,41 +54,26 @@ def labels(
     return stack_horizons(labelled, *LABEL_STEMS, *stems).select("id", *BAR_KEY, "horizon", *LABEL_STEMS, *stems, *keep)
 
 
-def holding_returns(series: Series, max_days: int, *carry: str, with_benchmark: bool = False) -> DataFrame:
+def holding_returns(series: Series, max_days: int) -> DataFrame:
     """One row per bar and ``holding_days`` up to ``max_days`` that has a ``forward_return``.
 
-    Rows keep the series' keys, ``trade_date``, ``id`` and the ``carry`` columns. ``rows_after``
-    counts the bar's successors, up to ``max_days``.
-
-    Each piece of a series is packed into an array and unrolled inside generated code, so the
-    many rows that come out can flow into an aggregation without being stored or shuffled.
+    The rows are unrolled from each piece's array of closes, after the series' only shuffle.
     """
     series.require(after=max_days)
-    prices = list(_RETURN_OF) if with_benchmark else ["close_price"]
-    bar = F.struct(*SERIES_ORDER, *prices, *carry, series.is_own.alias("is_own"))
-    pieces = series.rows.groupBy(*series.piece_keys).agg(F.sort_array(F.collect_list(bar)).alias("bars"))
-    bars = pieces.select(
-        *series.keys,
-        *(F.col(f"bars.{price}").alias(f"all_{price}") for price in prices),
-        F.posexplode("bars").alias(POSITION, "bar"),
-    ).where(F.col("bar.is_own") & (F.col("bar.close_price") != 0))
-    bars = bars.select(
-        *series.keys,
-        "bar.*",
-        *(F.slice(f"all_{price}", F.col(POSITION) + 2, max_days).alias(f"later_{price}") for price in prices),
-    ).withColumn("rows_after", F.size("later_close_price"))
-    held = bars.select("*", F.posexplode("later_close_price").alias("day", "later_close"))
-    returns = {"forward_return": simple_return(F.col("close_price"), F.col("later_close"))}
-    if with_benchmark:
-        returns["spy_forward_return"] = simple_return(F.col("spy_close"), F.get("later_spy_close", F.col("day")))
-    return held.where(F.col("later_close").isNotNull()).select(
+    pieces = series.packed("close_price", series.is_own.alias("is_own"))
+    bars = (
+        pieces.select(*series.keys, F.col("bars.close_price").alias("closes"), F.posexplode("bars").alias("at", "bar"))
+        .select(*series.keys, "bar.*", F.slice("closes", F.col("at") + 2, max_days).alias("later_closes"))
+        .where("is_own")
+    )
+    returns = bars.select("*", F.posexplode("later_closes").alias("day", "later_close")).select(
+        "id",
         *series.keys,
-        *SERIES_ORDER,
-        *carry,
-        "rows_after",
+        "trade_date",
         (F.col("day") + 1).alias("holding_days"),
-        *(value.alias(name) for name, value in returns.items()),
+        simple_return(F.col("close_price"), F.col("later_close")).alias("forward_return"),
     )
+    return returns.where(F.col("forward_return").isNotNull())
 
 
 def with_return_columns(series: Series, max_days: int) -> Series:
@@ -99,6 +84,13 @@ def with_return_columns(series: Series, max_days: int) -> Series:
     )
 
 
+def unpivot_returns(wide: DataFrame, max_days: int) -> DataFrame:
+    """Turn the columns of :func:`with_return_columns` into the rows of :func:`holding_returns`."""
+    columns = [F.col(f"forward_return_{days}").alias(str(days)) for days in range(1, max_days + 1)]
+    rows = wide.unpivot(["id", *BAR_KEY], columns, "holding_days", "forward_return")
+    return rows.withColumn("holding_days", F.col("holding_days").cast("int")).dropna()
+
+
 def trim_tail(bars: DataFrame, n_rows: int) -> DataFrame:
     """Drop each series' last ``n_rows`` rows, leaving those that can be held for that long."""
     series = arrange(bars, after=n_rows)

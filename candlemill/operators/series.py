@@ -83,6 +83,11 @@ class Series:
         """The stretch of the series that lies in ``period``."""
         return replace(self, rows=self.rows.where(period.holds()))
 
+    def packed(self, *columns: Column | str) -> DataFrame:
+        """One row per piece, whose ``bars`` are an ordered array of its days, ids and ``columns``."""
+        bars = F.sort_array(F.collect_list(F.struct(*SERIES_ORDER, *columns)))
+        return self.rows.groupBy(*self.piece_keys).agg(bars.alias("bars"))
+
     def bars(self) -> DataFrame:
         """Every bar once, with the columns added so far."""
         return self.rows.where(self.is_own).drop(SEGMENT, POSITION, _BORROWED) if self.is_cut else self.rows

@@ -9,7 +9,7 @@ from candlemill.config import BAR_KEY, DASHBOARD_HORIZONS, EVEN_ODDS, HORIZONS,
 from candlemill.functions.text import format_iso_midnight, format_money, format_us_day, parse_day
 from candlemill.operators.bars import keep_symbols, latest_closes, with_web_domain
 from candlemill.operators.buckets import with_pooled_buckets
-from candlemill.operators.curves import bucket_curves, bucket_totals, holding_curve, overall_curve
+from candlemill.operators.curves import BASELINE, bucket_charts, bucket_curves, holding_curve
 from candlemill.operators.groups import top_per_key
 from candlemill.operators.shape import stack_horizons
 from candlemill.scratch import checkpoint, materialize
@@ -88,6 +88,13 @@ def close_freshness(stocks: DataFrame, domains: DataFrame) -> DataFrame:
     return with_web_domain(closes.drop("last_date"), domains)
 
 
+def date_bounds(signals: DataFrame) -> DataFrame:
+    """What the dashboard can be asked for: each symbol's range of days, and under null that of all."""
+    return signals.rollup("symbol").agg(
+        F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"), F.count("*").alias("n_rows")
+    )
+
+
 def recommendations(
     signals: DataFrame, domains: DataFrame, symbol: str | None = None, day: date | None = None
 ) -> DataFrame:
@@ -108,9 +115,8 @@ def recommendations(
             "is_latest_day": F.col("trade_date") == newest_day,
         }
     )
-    return stack_horizons(shown, "bucket", horizons=DASHBOARD_HORIZONS).select(
-        "line_no", "horizon", "symbol", "date_text", "bucket", "day_close", "latest_close", "web_domain", "is_latest_day"
-    )
+    details = ["date_text", "bucket", "day_close", "latest_close", "web_domain", "is_latest_day"]
+    return stack_horizons(shown, "bucket", horizons=DASHBOARD_HORIZONS).select("line_no", "horizon", "symbol", *details)
 
 
 def performance_chart(signals: DataFrame, symbol: str | None = None) -> DataFrame:
@@ -120,13 +126,14 @@ def performance_chart(signals: DataFrame, symbol: str | None = None) -> DataFram
     """
     bars = signals.withColumn("id", F.col("line_no"))
     bucketed = with_pooled_buckets(keep_symbols(bars, symbol and [symbol]), horizons=DASHBOARD_HORIZONS)
-    totals = checkpoint(bucket_totals(bucketed, horizons=DASHBOARD_HORIZONS))
-    curves = bucket_curves(totals, horizons=DASHBOARD_HORIZONS)
+    drawn = checkpoint(bucket_curves(bucketed, [*bucket_charts(DASHBOARD_HORIZONS), BASELINE]))
+    is_baseline = F.col("bucket") == BASELINE.name
+    curves = drawn.where(~is_baseline)
     lengths = curves.groupBy("horizon").agg(F.max("holding_days").alias("length"))
     baseline = (
         lengths.select("horizon", F.explode(F.sequence(F.lit(1), "length")).alias("holding_days"))
-        .join(holding_curve(bars) if symbol else overall_curve(totals), "holding_days")
-        .withColumn("bucket", F.lit("baseline"))
+        .join(holding_curve(bars) if symbol else drawn.where(is_baseline).drop("horizon"), "holding_days")
+        .withColumn("bucket", F.lit(BASELINE.name))
     )
     return curves.unionByName(baseline).select(
         "horizon",

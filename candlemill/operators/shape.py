@@ -1,6 +1,7 @@
-"""Changing the shape of rows: one column per horizon or one row, and one row per period."""
+"""Changing the shape of rows: horizons as columns or as rows, and the frames of fixed-size reports."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +26,14 @@ def stack_horizons(rows: DataFrame, *stems: str, horizons: Sequence[Horizon] = H
     return rows.selectExpr("*", f"inline(array({entries}))").drop(*wide)
 
 
-def stack_periods(bars: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
-    """One row per bar and named ``period`` that holds its day."""
-    names = F.array(*(F.when(period.holds(), name) for name, period in periods.items()))
-    return bars.withColumn("period", F.explode(names)).where(F.col("period").isNotNull())
+def bars_of(bars: DataFrame, name: str, period: Period) -> DataFrame:
+    """The bars of a period, with its name in ``period``."""
+    return bars.where(period.holds()).withColumn("period", F.lit(name))
+
+
+def unite(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more DataFrames with the same columns."""
+    return reduce(DataFrame.unionByName, parts)
 
 
 def grid(spark: SparkSession, **axes: Sequence[str | int]) -> DataFrame:

@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.config import BAR_KEY, HORIZONS, MAX_CURVE_ROWS
-from candlemill.operators.returns import holding_returns
+from candlemill.config import BAR_KEY, MAX_CURVE_ROWS
+from candlemill.kernels import holding
+from candlemill.operators.curves import bucket_charts, summarize_returns
+from candlemill.operators.groups import tasks_for
 from candlemill.operators.series import arrange
-from candlemill.operators.shape import horizon_columns, stack_horizons
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 REGISTER_BITS = 14
-# Estimated percentiles miss their rank by at most 1 / accuracy of the returns.
-RETURN_ACCURACY = 400
+
 PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+PROFILE_BLOCK_ROWS = 32_768
+# One task merges the profiles of at most so many others.
+MERGE_FAN_IN = 500
 
 
 def distinct_bars_per_day(sent_bars: DataFrame) -> DataFrame:
@@ -33,19 +36,27 @@ def distinct_bars_per_day(sent_bars: DataFrame) -> DataFrame:
     )
 
 
-def return_percentiles(bucketed: DataFrame) -> DataFrame:
-    """A bad, the median and a good return for each point of the trimmed bucket curves."""
-    buckets = [horizon.column("bucket") for horizon in HORIZONS]
-    series = arrange(bucketed.select("id", *BAR_KEY, "close_price", *buckets), after=MAX_CURVE_ROWS)
-    lengths = horizon_columns("curve_rows", lambda h: F.lit(h.curve_rows))
-    returns = stack_horizons(holding_returns(series, MAX_CURVE_ROWS, *buckets).withColumns(lengths), "bucket", "curve_rows")
-    point = ["horizon", "bucket", "holding_days"]
-    found = (
-        returns.where(F.col("curve_rows").between(F.col("holding_days"), F.col("rows_after")))
-        .groupBy(*point)
-        .agg(
-            F.count("*").alias("n"),
-            F.percentile_approx("forward_return", list(PERCENTILES.values()), RETURN_ACCURACY).alias("found"),
-        )
+def return_percentiles(bucketed: DataFrame, fan_in: int = MERGE_FAN_IN) -> DataFrame:
+    """A bad, the median and a good return for each point of the trimmed bucket curves.
+
+    Each task reduces its returns to profiles of evenly ranked values, which are merged in a tree.
+    Even with the most tasks, an estimate misses its rank by less than 0.4% of the returns.
+    ``percentile_approx`` would sort every single return, as it does beyond 128 groups per task.
+    """
+    series = arrange(bucketed, after=MAX_CURVE_ROWS)
+    point = ["chart", "curve", "holding_days"]
+    schema = "n bigint, profile array<double>"
+    profiles = summarize_returns(series, bucket_charts(), holding.profiles, schema, PROFILE_BLOCK_ROWS)
+    profiles = profiles.select(*point, F.spark_partition_id().alias("branch"), "n", "profile")
+    last_branch = max(tasks_for(bucketed.sparkSession, series.sizes.n_rows) - 1, 1)
+    while last_branch:
+        last_branch //= fan_in
+        profiles = profiles.withColumn("branch", F.expr(f"branch div {fan_in}"))
+        profiles = profiles.groupBy(*point, "branch").applyInArrow(holding.merge_profiles, profiles.schema)
+    return profiles.select(
+        F.col("chart").alias("horizon"),
+        F.col("curve").alias("bucket"),
+        "holding_days",
+        "n",
+        *(F.col("profile")[int(q * holding.PROFILE_POINTS)].alias(name) for name, q in PERCENTILES.items()),
     )
-    return found.select(*point, "n", *(F.col("found")[i].alias(name) for i, name in enumerate(PERCENTILES)))

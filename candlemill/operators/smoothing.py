@@ -10,20 +10,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
 from candlemill.config import Horizon
-from candlemill.operators import recurrence
+from candlemill.kernels.recurrence import GAP, STATE, STEP, Smoother
 from candlemill.operators.groups import lookup, tasks_for
-from candlemill.operators.recurrence import GAP, STATE, STEP, Smoother
 from candlemill.operators.series import POSITION, SEGMENT, SERIES_ORDER, Series
 
-# The recurrence travels with its tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(recurrence)
-
 
 def smooth(series: Series, spans: Sequence[int] = (), horizons: Sequence[Horizon] = ()) -> DataFrame:
     """The bars with ``ema_<span>`` and the horizons' ``macd_`` and ``signal_`` columns added.

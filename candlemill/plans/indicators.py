@@ -19,7 +19,8 @@ def _series(spark: SparkSession, data_dir: str, *more: str) -> Series:
 
 def sma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simple moving averages of the close, null until a stock has that many closes in a row."""
-    return indicators.with_moving_averages(_series(spark, data_dir)).bars().drop("close_price")
+    bars = indicators.with_close_statistics(_series(spark, data_dir)).bars()
+    return bars.select("id", *BAR_KEY, *indicators.SMA_COLUMNS)
 
 
 def ema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,8 @@ def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard deviation of the recent closes, over six lengths."""
-    return indicators.with_volatility(_series(spark, data_dir)).bars().drop("close_price")
+    bars = indicators.with_close_statistics(_series(spark, data_dir)).bars()
+    return bars.select("id", *BAR_KEY, *indicators.VOLATILITY_COLUMNS)
 
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:

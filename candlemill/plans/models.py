@@ -11,7 +11,6 @@ from candlemill.models.forest import Forests
 from candlemill.operators import curves
 from candlemill.operators.buckets import with_pooled_buckets
 from candlemill.operators.indicators import indicator_panel
-from candlemill.operators.shape import compute_once
 from candlemill.plans.inputs import read_stocks
 from candlemill.scratch import materialize, new_folder
 from candlemill.sources.tables import read_bars
@@ -37,7 +36,9 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_drift(indicator_panel(read_stocks(spark, data_dir)))
 
 
-def train_forests(spark: SparkSession, data_dir: str, path: str | None = None, training: Period = TRAINING) -> DataFrame:
+def train_forests(
+    spark: SparkSession, data_dir: str, path: str | None = None, training: Period = TRAINING
+) -> DataFrame:
     """Fit and save one forest per horizon, and report on them as loaded again."""
     panel, path = _written_panel(spark, data_dir), path or new_folder(spark, "forests")
     Forests.fit(panel, training).save(path)
@@ -75,17 +76,17 @@ def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrained_model_backtest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The out-of-sample bucket curves that fresh forests would give, before any score is stored."""
     panel = _written_panel(spark, data_dir)
-    fresh = compute_once(Forests.fit(panel).score(panel), fresh=F.struct(*PROBABILITIES))
-    fresh = fresh.select("id", *BAR_KEY, "close_price", "fresh.*")
+    fresh = Forests.fit(panel).score(panel).select("id", *BAR_KEY, "close_price", *PROBABILITIES)
     as_stored = {name: F.when(all_present(*PROBABILITIES), F.col(name)) for name in PROBABILITIES}
     written = materialize(fresh.withColumns(as_stored), path or new_folder(spark, "fresh-scores"))
-    return curves.bucket_curves(curves.bucket_totals(with_pooled_buckets(written.where(EVALUATION.holds()))))
+    return curves.bucket_curves(with_pooled_buckets(written.where(EVALUATION.holds())))
 
 
 def stored_vs_fresh_scores(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Month by month, how far the write-once probabilities lie from those of fresh forests."""
     stored = {horizon.probability: horizon.column("stored") for horizon in HORIZONS}
-    panel = materialize(features.labelled_panel(read_bars(spark, data_dir).withColumnsRenamed(stored), *stored.values()))
+    bars = read_bars(spark, data_dir).withColumnsRenamed(stored)
+    panel = materialize(features.labelled_panel(bars, *stored.values()))
     both = Forests.fit(panel).score(panel).select("id", "trade_date", *PROBABILITIES, *stored.values())
     return metrics.monthly_score_gaps(materialize(both, path or new_folder(spark, "fresh-scores")))
 

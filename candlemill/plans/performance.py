@@ -1,16 +1,16 @@
 """Backtests: what holding the stocks of each signal earned."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from candlemill.config import ALL_TIME, BACKTEST_YEAR, DASHBOARD_HORIZONS, EVALUATION
+from candlemill.config import ALL_TIME, BACKTEST_YEAR, DASHBOARD_HORIZONS, EVALUATION, HORIZONS
 from candlemill.jobs.backtest import run_backtest
 from candlemill.operators import buckets, curves, evaluation, sketches
 from candlemill.operators.bars import benchmark_of, stocks_with_benchmark
-from candlemill.operators.buckets import CUTS, Shares
+from candlemill.operators.buckets import Cutoffs, Shares
 from candlemill.operators.groups import measure_groups
+from candlemill.operators.shape import constant_rows
 from candlemill.plans.inputs import read_stocks
-from candlemill.scratch import checkpoint, new_folder
+from candlemill.scratch import new_folder
 from candlemill.sources.tables import read_bars
 
 
@@ -20,16 +20,16 @@ def _bucketed_out_of_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The out-of-sample return and win-rate curves of the buy, hold and sell buckets."""
-    return curves.bucket_curves(curves.bucket_totals(_bucketed_out_of_sample(spark, data_dir)))
+    return curves.bucket_curves(_bucketed_out_of_sample(spark, data_dir))
 
 
 def approx_signal_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The out-of-sample bucket curves from estimated cut-offs, which are shown beside them."""
     stocks = read_stocks(spark, data_dir, EVALUATION)
-    cutoffs = checkpoint(buckets.estimated_cutoffs(stocks).select("horizon", *CUTS))
-    found = curves.bucket_curves(curves.bucket_totals(buckets.with_buckets(stocks, cutoffs)))
-    # One row per horizon.
-    return found.join(F.broadcast(cutoffs), "horizon")
+    estimates = {name: Cutoffs(*found) for name, *found in buckets.estimated_cutoffs(stocks).collect()}
+    drawn = curves.bucket_curves(buckets.with_buckets(stocks, {h: estimates[h.name] for h in HORIZONS}))
+    rows = [(name, found.sell_cut, found.buy_cut) for name, found in estimates.items()]
+    return drawn.join(constant_rows(spark, rows, "horizon string, sell_cut double, buy_cut double"), "horizon")
 
 
 def approx_return_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,25 +39,23 @@ def approx_return_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's own out-of-sample bucket curves, from its own cut-offs."""
-    stocks, by = read_stocks(spark, data_dir, EVALUATION), ["symbol"]
-    sizes = measure_groups(stocks, by)
-    cutoffs = buckets.grouped_cutoffs(stocks, by, DASHBOARD_HORIZONS, sizes=sizes)
-    bucketed = buckets.with_buckets(stocks, cutoffs, by, DASHBOARD_HORIZONS)
-    totals = curves.bucket_totals(bucketed, by, DASHBOARD_HORIZONS, sizes=sizes)
-    return curves.bucket_curves(totals, by, DASHBOARD_HORIZONS)
+    stocks = read_stocks(spark, data_dir, EVALUATION)
+    sizes = measure_groups(stocks, ["symbol"])
+    bucketed = buckets.with_grouped_buckets(stocks, "symbol", DASHBOARD_HORIZONS, sizes=sizes)
+    return curves.bucket_curves(bucketed, curves.bucket_charts(DASHBOARD_HORIZONS), ["symbol"], sizes=sizes)
 
 
 def point_in_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket curves as they could have been traded: cut-offs come from earlier months only."""
     bucketed = buckets.with_point_in_time_buckets(read_stocks(spark, data_dir), EVALUATION)
     sizes = measure_groups(read_stocks(spark, data_dir, EVALUATION), ["symbol"])
-    return curves.bucket_curves(curves.bucket_totals(bucketed, sizes=sizes), trim=False)
+    return curves.bucket_curves(bucketed, curves.bucket_charts(trim=False), sizes=sizes)
 
 
 def excess_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much and how often each bucket beat the benchmark over the same days."""
     stocks = stocks_with_benchmark(read_bars(spark, data_dir).where(EVALUATION.holds()))
-    found = curves.bucket_curves(curves.bucket_totals(buckets.with_pooled_buckets(stocks), excess=True))
+    found = curves.bucket_curves(buckets.with_pooled_buckets(stocks), excess=True)
     return found.withColumnsRenamed({"avg_return": "avg_excess", "win_rate": "beat_rate"})
 
 
@@ -73,9 +71,7 @@ def benchmark_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_holding_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holding period at which each horizon's buy signals lead the baseline most."""
-    totals = checkpoint(curves.bucket_totals(_bucketed_out_of_sample(spark, data_dir)))
-    buy_curves = curves.bucket_curves(totals).where(F.col("bucket") == "buy")
-    return evaluation.best_holding_periods(buy_curves, curves.overall_curve(totals))
+    return evaluation.best_holding_periods(_bucketed_out_of_sample(spark, data_dir))
 
 
 def backtest_report(
@@ -112,7 +108,8 @@ def daily_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The out-of-sample growth and drawdown of holding each day's buckets for one day."""
-    return evaluation.bucket_growth(buckets.with_daily_buckets(read_stocks(spark, data_dir, EVALUATION)))
+    stocks = read_stocks(spark, data_dir, EVALUATION)
+    return evaluation.bucket_growth(buckets.with_grouped_buckets(stocks, "trade_date"))
 
 
 def rsi_zone_returns(spark: SparkSession, data_dir: str) -> DataFrame:

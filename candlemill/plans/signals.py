@@ -6,11 +6,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.config import ALL_TIME, BACKTEST_YEAR, BAR_KEY, BUY_THRESHOLD, EVALUATION, HORIZONS, SELL_THRESHOLD, Period
+from candlemill.config import (
+    ALL_TIME,
+    BACKTEST_YEAR,
+    BAR_KEY,
+    BUY_THRESHOLD,
+    EVALUATION,
+    HORIZONS,
+    SELL_THRESHOLD,
+    Period,
+)
 from candlemill.functions.signals import buy_flags, fixed_bucket
 from candlemill.operators import buckets, serving
 from candlemill.operators.buckets import CUTS, Shares
-from candlemill.operators.shape import horizon_columns, stack_horizons, stack_periods, with_every_horizon
+from candlemill.operators.shape import constant_rows, horizon_columns, stack_horizons
 from candlemill.plans.inputs import read_stocks
 from candlemill.scratch import materialize, new_folder
 from candlemill.sources.csv_files import parse_signal_lines
@@ -36,8 +45,9 @@ def fixed_buckets(
 def probability_quantiles(spark: SparkSession, data_dir: str, shares: Shares = Shares()) -> DataFrame:
     """The exact cut-offs of all history, of the backtest year and of the evaluation period."""
     periods = {"all": ALL_TIME, str(BACKTEST_YEAR): Period.year(BACKTEST_YEAR), "eval": EVALUATION}
-    cutoffs = buckets.pooled_cutoffs(stack_periods(read_stocks(spark, data_dir), periods), ["period"], shares=shares)
-    return with_every_horizon(cutoffs, ["n"], period=list(periods)).select("period", "horizon", "n", *CUTS)
+    found = buckets.period_cutoffs(read_stocks(spark, data_dir), list(periods.values()), shares=shares)
+    rows = [(name, horizon.name, *found[period][horizon]) for name, period in periods.items() for horizon in HORIZONS]
+    return constant_rows(spark, rows, "period string, horizon string, n bigint, sell_cut double, buy_cut double")
 
 
 def approx_probability_quantiles(spark: SparkSession, data_dir: str, shares: Shares = Shares()) -> DataFrame:
@@ -53,7 +63,7 @@ def quantile_buckets(spark: SparkSession, data_dir: str, shares: Shares = Shares
 
 def daily_buckets(spark: SparkSession, data_dir: str, shares: Shares = Shares()) -> DataFrame:
     """Buckets from each day's own cut-offs, which could have been known on that day."""
-    bucketed = buckets.with_daily_buckets(read_stocks(spark, data_dir), shares)
+    bucketed = buckets.with_grouped_buckets(read_stocks(spark, data_dir), "trade_date", shares=shares)
     return stack_horizons(bucketed, "bucket", *CUTS).select("id", *BAR_KEY, "horizon", "bucket", *CUTS)
 
 
@@ -86,6 +96,11 @@ def load_dashboard_csv(spark: SparkSession, data_dir: str, first_year: int = EVA
     return parse_signal_lines(read_table(spark, data_dir, "dashboard_lines"), first_year)
 
 
+def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols and ranges of days that the dashboard offers to choose from."""
+    return serving.date_bounds(load_dashboard_csv(spark, data_dir))
+
+
 def dashboard_recommendations(
     spark: SparkSession, data_dir: str, symbol: str | None = None, day: date | None = None
 ) -> DataFrame:

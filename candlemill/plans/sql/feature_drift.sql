@@ -1,7 +1,7 @@
 -- Each feature's mean and deviation in training and evaluation.
 WITH features AS (
     SELECT trade_date, COLUMNS('^(close_price|volume|(sma|ema|macd|signal|momentum|volatility|rsi)_.*)')::DOUBLE
-    FROM ${indicator_panel}
+    FROM (SELECT 'a row even without bars') LEFT JOIN ${indicator_panel} ON true
 ), readings AS (
     SELECT
         feature,

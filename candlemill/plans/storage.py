@@ -9,20 +9,32 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.config import BAR_COLUMNS, BAR_KEY, BAR_VALUES, BENCHMARK, BUY_FLAGS, FIRST_QUOTE_DAY, PROBABILITIES
+from candlemill.config import (
+    BAR_COLUMNS,
+    BAR_KEY,
+    BAR_VALUES,
+    BENCHMARK,
+    BUY_FLAGS,
+    FIRST_QUOTE_DAY,
+    PRICES,
+    PROBABILITIES,
+)
 from candlemill.functions.signals import buy_flags
 from candlemill.jobs import exports
 from candlemill.jobs.maintenance import SplitStore, backfill
 from candlemill.jobs.publish import publish_feed, read_archive
 from candlemill.jobs.scoring import ScoringSettings, train_and_score
 from candlemill.jobs.sync import sync_database
+from candlemill.models.features import labelled_panel
+from candlemill.models.forest import Forests
 from candlemill.operators.bars import stocks_of
 from candlemill.operators.series import with_copy_numbers
 from candlemill.plans.inputs import empty_home, home_with_stored_bars, read_decoded
 from candlemill.scratch import materialize, new_folder
-from candlemill.sources.messages import POSITION, first_arrivals, last_arrivals
+from candlemill.sources.messages import POSITION, encode_messages, first_arrivals, last_arrivals
 from candlemill.sources.quotes import Feed, document_feed, history_feed
 from candlemill.sources.relational import RelationalStore, embedded_database
+from candlemill.sources.store import scored_bars
 from candlemill.sources.tables import read_bars, read_table
 
 log = logging.getLogger(__name__)
@@ -46,6 +58,11 @@ def publish_quote_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, document_feed(read_table(spark, data_dir, "quote_documents")))
 
 
+def bars_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key and JSON text under which each stored bar would be sent again."""
+    return encode_messages(read_bars(spark, data_dir)).select("id", "msg_key", "msg_value")
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded message as a typed bar, or with the reason why it is none."""
     return read_decoded(spark, data_dir).select(*POSITION, "outcome", *BAR_COLUMNS)
@@ -75,6 +92,12 @@ def upsert_corrected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.select(*BAR_KEY, "copy_no", *BAR_VALUES, "outcome")
 
 
+def pending_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the write-back: the pending rows that the offers would score, and how."""
+    scored = scored_bars(read_bars(spark, data_dir), read_table(spark, data_dir, "score_updates"))
+    return scored.select("id", *BAR_KEY, *PROBABILITIES, "update_id")
+
+
 def score_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after an outside scorer's offers have been applied to its pending rows."""
     store = home_with_stored_bars(spark, data_dir, "writeback").store
@@ -83,7 +106,9 @@ def score_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("id", *BAR_KEY, *PROBABILITIES, *BUY_FLAGS, "ml_processed", "update_id")
 
 
-def train_score_and_store(spark: SparkSession, data_dir: str, settings: ScoringSettings = ScoringSettings()) -> DataFrame:
+def train_score_and_store(
+    spark: SparkSession, data_dir: str, settings: ScoringSettings = ScoringSettings()
+) -> DataFrame:
     """The stock rows after the scoring job has retrained, scored the pending ones and exported."""
     home = home_with_stored_bars(spark, data_dir, "scoring")
     train_and_score(home.store, home.exports, settings)
@@ -117,6 +142,12 @@ def export_signals_csv(spark: SparkSession, data_dir: str, path: str | None = No
     return exports.export_signals(read_bars(spark, data_dir), path or new_folder(spark, "signals-csv"))
 
 
+def export_features_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Export every stock row's indicators and what fresh forests make of them, and read them back."""
+    panel = materialize(labelled_panel(read_bars(spark, data_dir), *PRICES))
+    return exports.export_features(Forests.fit(panel).score(panel), path or new_folder(spark, "features-csv"))
+
+
 def export_benchmark_csv(
     spark: SparkSession, data_dir: str, path: str | None = None, benchmark: str = BENCHMARK
 ) -> DataFrame:

@@ -44,7 +44,9 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, "rows")
-    rows.write.parquet(path)
+    # Prices and what is computed from them rarely repeat; trying a dictionary doubles the time to write.
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
+    rows.write.options(**plain).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -11,7 +11,6 @@ A table has one writer at a time.
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.operators.groups import last_per_key
+from candlemill.operators.shape import unite
+from candlemill.scratch import materialize
 from candlemill.sources.folders import finished_outputs
 
 SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
@@ -56,7 +57,7 @@ class KeyedTable:
         upserts = [self._load(c.path).withColumn("_version", F.lit(c.version)) for c in changes if c.kind == UPSERT]
         if not upserts:
             return rows
-        changed = reduce(DataFrame.unionByName, upserts)
+        changed = unite(upserts)
         newest = changed if len(upserts) == 1 else last_per_key(changed, self.key, ["_version"])
         unchanged = rows.join(changed.select(*self.key), list(self.key), "left_anti")
         return unchanged.unionByName(newest.drop("_version")).select(*rows.columns)
@@ -98,12 +99,8 @@ class KeyedTable:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-                for field in StructType.fromDDL(self.schema)
-            )
-        )
+        types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
+        return rows.selectExpr(*(f"CAST({c if c in given else 'NULL'} AS {kind}) AS {c}" for c, kind in types.items()))
 
     def _load(self, *paths: str) -> DataFrame:
         if not paths:
@@ -115,7 +112,7 @@ class KeyedTable:
         version = changes[-1].version + 1 if changes else 1
         # The random part keeps a repeated attempt apart from what a stopped one left behind.
         path = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        self._conform(rows).write.parquet(path)
+        written = materialize(self._conform(rows), path)
         if kind != SNAPSHOT and len(changes) >= MAX_CHANGES:
             self.compact()
-        return self._load(path)
+        return written

@@ -4,8 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.config import BAR_COLUMNS, BAR_KEY, BAR_VALUES, PRICES
-from candlemill.functions.numbers import finite
-from candlemill.functions.text import STRICT_JSON, parse_day, parse_decimal, parse_integer, parse_json_object
+from candlemill.functions.text import (
+    STRICT_JSON,
+    parse_day,
+    parse_decimal,
+    parse_finite,
+    parse_integer,
+    parse_json_object,
+)
 from candlemill.operators.groups import first_per_key, last_per_key
 from candlemill.operators.shape import compute_once
 
@@ -19,6 +25,13 @@ ARRIVAL_ORDER = ("msg_ts", *POSITION)
 VALID = "valid"
 END_MARKER = "end_marker"
 
+# All keys in their usual order, a symbol without escapes, and numbers that cannot overflow.
+_INTEGER = r"(?:0|[1-9]\d{0,17}+)"
+_PLAIN_LAYOUT = (
+    r'\A\{"symbol": ?"[^"\\\x00-\x1f]*+", ?"date": ?"[1-9]\d{3}-\d\d-\d\d"'
+    + "".join(rf', ?"{price}": ?{_INTEGER}(?:\.\d++)?' for price in PRICES)
+    + rf', ?"volume": ?{_INTEGER}\}}\z'
+)
 # Read as text, a bare NaN or Infinity comes back in quotes.
 _NOT_FINITE = r'\A"?(?:NaN|-?Infinity)"?\z'
 # Read as text, any other JSON value starts like this; so may a string, such as the ticker 7203.
@@ -32,49 +45,73 @@ def message_fields() -> list[Column]:
 
 def encode_messages(bars: DataFrame) -> DataFrame:
     """Add ``msg_value``, the bar as JSON, and ``msg_key``, which keeps a symbol's messages in order."""
-    return bars.withColumns({"msg_key": F.col("symbol"), "msg_value": F.to_json(F.struct(*message_fields()), JSON_OUTPUT)})
+    text = F.to_json(F.struct(*message_fields()), JSON_OUTPUT)
+    return bars.withColumns({"msg_key": F.col("symbol"), "msg_value": text})
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add each message's ``outcome`` and, if that is valid, its bar's columns.
 
     The other outcomes are ``malformed``, ``end_marker``, ``missing_field``, ``bad_date`` and
-    ``bad_value``. Works on batches and streams alike. A usual message is parsed once; only one
-    with a null field, or with a symbol that may be no string, is looked at again.
+    ``bad_value``. Works on batches and streams alike.
+
+    Nearly all messages are laid out the way senders write them. One pattern proves those sound,
+    at a fraction of the cost of a JSON parser, which only sees the rest.
     """
-    text, fields = F.col("msg_value"), F.col("_fields")
-    parsed = compute_once(messages, _fields=parse_json_object(text, ", ".join(f"{key} string" for key in MESSAGE_KEYS)))
-    typed = parsed.withColumns(
-        {
-            "symbol": fields["symbol"],
-            "trade_date": parse_day(fields["date"]),
-            **{price: parse_decimal(fields[price]) for price in PRICES},
-            "volume": parse_integer(fields["volume"]),
-        }
+    text, plain, fields = F.col("msg_value"), F.col("_plain"), F.col("_fields")
+    rows = compute_once(messages, _pieces=F.when(text.rlike(_PLAIN_LAYOUT), F.split(text, '"')))
+    rows = rows.withColumn("_plain", _plain_bar(F.col("_pieces")))
+    schema = ", ".join(f"{key} string" for key in MESSAGE_KEYS)
+    rows = rows.withColumn("_fields", F.when(F.col("_pieces").isNull(), parse_json_object(text, schema)))
+
+    is_plain = F.col("_pieces").isNotNull()
+    plain_outcome = F.when(plain["trade_date"].isNull(), "bad_date").otherwise(VALID)
+    rows = compute_once(
+        rows,
+        outcome=F.when(is_plain, plain_outcome).otherwise(_outcome(text, fields)),
+        _bar=F.when(is_plain, plain).otherwise(_parsed_bar(fields)),
+    )
+    valid_only = rows.withColumn("_bar", F.when(F.col("outcome") == VALID, F.col("_bar")))
+    return valid_only.select(*messages.columns, "outcome", "_bar.*")
+
+
+def _plain_bar(pieces: Column) -> Column:
+    """The bar of a plain message that was split at its quotes, where numbers look like ``: 1.5, ``."""
+    numbers = {name: F.btrim(F.get(pieces, 10 + 2 * i), F.lit(":, }")) for i, name in enumerate(BAR_VALUES)}
+    return F.struct(
+        F.get(pieces, 3).alias("symbol"),
+        F.get(pieces, 7).try_cast("date").alias("trade_date"),
+        *(numbers[price].try_cast("double").alias(price) for price in PRICES),
+        numbers["volume"].try_cast("bigint").alias("volume"),
+    )
+
+
+def _parsed_bar(fields: Column) -> Column:
+    return F.struct(
+        fields["symbol"].alias("symbol"),
+        parse_day(fields["date"]).alias("trade_date"),
+        *(parse_finite(fields[price]).alias(price) for price in PRICES),
+        parse_integer(fields["volume"]).alias("volume"),
     )
-    judged = compute_once(typed, outcome=_outcome(text, fields))
-    is_valid = F.col("outcome") == VALID
-    bar = (F.when(is_valid, finite(F.col(name)) if name in PRICES else F.col(name)).alias(name) for name in BAR_COLUMNS)
-    return judged.select(*messages.columns, "outcome", *bar)
 
 
 def _outcome(text: Column, fields: Column) -> Column:
+    """Only a message with a null field, or with a symbol that may be no string, is parsed again."""
     keys = F.map_keys(F.from_json(text, "map<string,string>", STRICT_JSON))
-    has_null = F.expr(" OR ".join(f"_fields.{key} IS NULL" for key in MESSAGE_KEYS))
+    has_null = F.concat(*(fields[key] for key in MESSAGE_KEYS)).isNull()
     lacks_key = has_null & (F.size(F.array_except(F.lit(list(MESSAGE_KEYS)), keys)) > 0)
 
+    symbol = fields["symbol"]
     symbol_type = F.schema_of_variant(F.from_json(text, "symbol variant", STRICT_JSON)["symbol"])
-    has_bad_value = F.col("symbol").isNull() | (
-        F.col("symbol").rlike(_MAYBE_NO_STRING) & ~symbol_type.eqNullSafe("STRING")
-    )
-    has_bad_value |= F.col("volume").isNull() & fields["volume"].isNotNull()
+    has_bad_value = symbol.isNull() | (symbol.rlike(_MAYBE_NO_STRING) & ~symbol_type.eqNullSafe("STRING"))
+    has_bad_value |= parse_integer(fields["volume"]).isNull() & fields["volume"].isNotNull()
     for price in PRICES:
-        has_bad_value |= F.col(price).isNull() & ~fields[price].rlike(_NOT_FINITE)
+        has_bad_value |= parse_decimal(fields[price]).isNull() & ~fields[price].rlike(_NOT_FINITE)
 
     return (
         F.when(fields.isNull(), "malformed")
         .when(lacks_key, F.when(F.array_contains(keys, END_MARKER_KEY), END_MARKER).otherwise("missing_field"))
-        .when(F.col("trade_date").isNull(), "bad_date")
+        .when(parse_day(fields["date"]).isNull(), "bad_date")
         .when(has_bad_value, "bad_value")
         .otherwise(VALID)
     )

@@ -40,7 +40,8 @@ class FolderTopic:
         """Add messages that arrive after all earlier ones, each range of ``order`` as one partition."""
         spark = messages.sparkSession
         make_folder(spark, self.path)
-        last_time, last_offset = spark.read.schema(_SCHEMA).parquet(self.path).agg(F.max("msg_ts"), F.max("msg_offset")).first()
+        earlier = spark.read.schema(_SCHEMA).parquet(self.path)
+        last_time, last_offset = earlier.agg(F.max("msg_ts"), F.max("msg_offset")).first()
         now = datetime.now(UTC).replace(tzinfo=None)
         sent_at = max(now, last_time + timedelta(microseconds=1)) if last_time else now
         self.append(
