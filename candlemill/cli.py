@@ -22,7 +22,7 @@ from candlemill.operators.buckets import Shares
 from candlemill.operators.groups import first_per_key
 from candlemill.scratch import materialize
 from candlemill.session import build_session
-from candlemill.sources.csv_files import parse_signal_lines, read_lines, write_csv
+from candlemill.sources.csv_files import current_export, parse_signal_lines, read_lines, write_csv
 from candlemill.sources.quotes import DOCUMENTS, HISTORY, document_feed, history_feed
 from candlemill.sources.relational import RelationalStore
 from candlemill.sources.tables import read_table
@@ -128,7 +128,7 @@ def backtest(spark: SparkSession, args: argparse.Namespace) -> None:
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the signal export into the dashboard's lists and chart series."""
     exports = Home(spark, args.home).exports
-    signals = materialize(parse_signal_lines(read_lines(spark, f"{exports}/signals")))
+    signals = materialize(parse_signal_lines(read_lines(spark, current_export(spark, f"{exports}/signals"))))
     domains = read_table(spark, args.data, "symbol_domains")
     write_csv(serving.recommendations(signals, domains, args.symbol, args.day), f"{exports}/recommendations")
     write_csv(serving.performance_chart(signals, args.symbol), f"{exports}/performance")

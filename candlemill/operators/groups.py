@@ -32,6 +32,15 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return min(MAX_TASKS, max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan that has fewer parts than there are cores to all of them, before costly parsing.
+
+    Compressed text can be a small file and still much work. A large scan is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
 @dataclass(frozen=True)
 class GroupSizes:
     """What :func:`measure_groups` found.

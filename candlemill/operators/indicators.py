@@ -137,6 +137,6 @@ def macd_crossovers(bars: DataFrame) -> DataFrame:
         .withColumn("side", F.when(gap > 0, "above").otherwise("below"))
         .drop("macd", "signal")
     )
-    sides = arrange(sided, before=1, keys=("symbol", "horizon"), sizes=series.sizes)
+    sides = series.per_horizon(sided, before=1)
     crossed = sides.with_columns({"crossed": F.col("side") != F.lag("side").over(sides.window(before=1))})
     return crossed.bars().where("crossed").select("id", "symbol", "trade_date", "horizon", "side", "close_price")

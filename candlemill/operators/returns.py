@@ -1,5 +1,6 @@
 """What followed each bar: forward returns, and whether they beat the benchmark's."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -55,25 +56,24 @@ def labels(
 
 
 def holding_returns(series: Series, max_days: int) -> DataFrame:
-    """One row per bar and ``holding_days`` up to ``max_days`` that has a ``forward_return``.
-
-    The rows are unrolled from each piece's array of closes, after the series' only shuffle.
-    """
-    series.require(after=max_days)
-    pieces = series.packed("close_price", series.is_own.alias("is_own"))
-    bars = (
-        pieces.select(*series.keys, F.col("bars.close_price").alias("closes"), F.posexplode("bars").alias("at", "bar"))
-        .select(*series.keys, "bar.*", F.slice("closes", F.col("at") + 2, max_days).alias("later_closes"))
-        .where("is_own")
-    )
-    returns = bars.select("*", F.posexplode("later_closes").alias("day", "later_close")).select(
-        "id",
-        *series.keys,
-        "trade_date",
-        (F.col("day") + 1).alias("holding_days"),
-        simple_return(F.col("close_price"), F.col("later_close")).alias("forward_return"),
+    """One row per bar and ``holding_days`` up to ``max_days`` that has a ``forward_return``."""
+    # A list skips nulls, so NaN keeps the place of a missing close.
+    placeheld = F.coalesce("close_price", F.lit(math.nan))
+    later_closes = F.collect_list(placeheld).over(series.window(after=max_days).rowsBetween(1, max_days))
+    return (
+        series.with_columns({"later_closes": later_closes})
+        .bars()
+        .where(F.col("close_price") != 0)
+        .select("*", F.posexplode("later_closes").alias("day", "later_close"))
+        .where(~F.isnan("later_close"))
+        .select(
+            "id",
+            *series.keys,
+            "trade_date",
+            (F.col("day") + 1).alias("holding_days"),
+            simple_return(F.col("close_price"), F.col("later_close")).alias("forward_return"),
+        )
     )
-    return returns.where(F.col("forward_return").isNotNull())
 
 
 def with_return_columns(series: Series, max_days: int) -> Series:

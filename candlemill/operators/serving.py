@@ -104,7 +104,7 @@ def recommendations(
     """
     latest = materialize(with_web_domain(latest_closes(signals.withColumn("id", F.col("line_no"))), domains))
     newest_day = latest.agg(F.max("last_date")).scalar()
-    shown = keep_symbols(with_pooled_buckets(signals, horizons=DASHBOARD_HORIZONS), symbol and [symbol])
+    shown = keep_symbols(with_pooled_buckets(signals, horizons=DASHBOARD_HORIZONS), [symbol] if symbol else None)
     if day:
         shown = shown.where(F.col("trade_date") == day)
     about_symbol = latest.select("symbol", format_money(F.col("close_price")).alias("latest_close"), "web_domain")
@@ -125,7 +125,7 @@ def performance_chart(signals: DataFrame, symbol: str | None = None) -> DataFram
     With ``symbol``, the buckets are that symbol's own, while the baseline still covers all.
     """
     bars = signals.withColumn("id", F.col("line_no"))
-    bucketed = with_pooled_buckets(keep_symbols(bars, symbol and [symbol]), horizons=DASHBOARD_HORIZONS)
+    bucketed = with_pooled_buckets(keep_symbols(bars, [symbol] if symbol else None), horizons=DASHBOARD_HORIZONS)
     drawn = checkpoint(bucket_curves(bucketed, [*bucket_charts(DASHBOARD_HORIZONS), BASELINE]))
     is_baseline = F.col("bucket") == BASELINE.name
     curves = drawn.where(~is_baseline)

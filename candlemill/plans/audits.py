@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import audits, bars, serving, sketches
-from candlemill.plans.inputs import read_decoded, read_stocks
+from candlemill.plans.inputs import read_decoded, read_feeds, read_stocks
 from candlemill.sources.messages import valid_bars
-from candlemill.sources.quotes import document_feed, history_feed
 from candlemill.sources.tables import read_bars, read_table
 
 
@@ -46,15 +45,13 @@ def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two providers' latest closes side by side."""
-    history = history_feed(read_table(spark, data_dir, "quote_history"))
-    documents = document_feed(read_table(spark, data_dir, "quote_documents"))
+    history, documents = read_feeds(spark, data_dir)
     return audits.reconcile_feeds(history.bars, documents.bars)
 
 
 def feed_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloads, responses and entries that publishing leaves out, and why."""
-    history = history_feed(read_table(spark, data_dir, "quote_history"))
-    documents = document_feed(read_table(spark, data_dir, "quote_documents"))
+    history, documents = read_feeds(spark, data_dir)
     return history.problems.unionByName(documents.problems)
 
 

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.config import ALL_TIME, Period
 from candlemill.jobs.daily import Home
 from candlemill.operators.bars import stocks_of
+from candlemill.operators.groups import spread
 from candlemill.scratch import new_folder
 from candlemill.sources.messages import decode_messages
+from candlemill.sources.quotes import Feed, document_feed, history_feed
 from candlemill.sources.tables import read_bars, read_table
 
 
@@ -17,7 +19,17 @@ def read_stocks(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -
 
 def read_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded messages with their outcomes and bars."""
-    return decode_messages(read_table(spark, data_dir, "bar_messages"))
+    return decode_messages(spread(read_table(spark, data_dir, "bar_messages")))
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> Feed:
+    """The feed of the landed JSON responses."""
+    return document_feed(spread(read_table(spark, data_dir, "quote_documents")))
+
+
+def read_feeds(spark: SparkSession, data_dir: str) -> tuple[Feed, Feed]:
+    """The feeds of the landed downloads and of the landed JSON responses."""
+    return history_feed(read_table(spark, data_dir, "quote_history")), read_documents(spark, data_dir)
 
 
 def empty_home(spark: SparkSession, purpose: str) -> Home:

@@ -29,10 +29,10 @@ from candlemill.models.features import labelled_panel
 from candlemill.models.forest import Forests
 from candlemill.operators.bars import stocks_of
 from candlemill.operators.series import with_copy_numbers
-from candlemill.plans.inputs import empty_home, home_with_stored_bars, read_decoded
+from candlemill.plans.inputs import empty_home, home_with_stored_bars, read_decoded, read_documents, read_feeds
 from candlemill.scratch import materialize, new_folder
 from candlemill.sources.messages import POSITION, encode_messages, first_arrivals, last_arrivals
-from candlemill.sources.quotes import Feed, document_feed, history_feed
+from candlemill.sources.quotes import Feed, history_feed
 from candlemill.sources.relational import RelationalStore, embedded_database
 from candlemill.sources.store import scored_bars
 from candlemill.sources.tables import read_bars, read_table
@@ -55,7 +55,7 @@ def publish_quote_history(
 
 def publish_quote_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the landed JSON responses as bar messages, and show the archive."""
-    return _publish(spark, document_feed(read_table(spark, data_dir, "quote_documents")))
+    return _publish(spark, read_documents(spark, data_dir))
 
 
 def bars_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +77,7 @@ def dedup_first_arrival(spark: SparkSession, data_dir: str, path: str | None = N
 def backfill_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the landed quotes that the store lacks, preferring the downloads, and show them."""
     store = home_with_stored_bars(spark, data_dir, "backfill").store
-    history = history_feed(read_table(spark, data_dir, "quote_history"))
-    documents = document_feed(read_table(spark, data_dir, "quote_documents"))
-    return backfill(store, [history, documents]).select(*BAR_COLUMNS, "feed", "feed_id")
+    return backfill(store, read_feeds(spark, data_dir)).select(*BAR_COLUMNS, "feed", "feed_id")
 
 
 def upsert_corrected_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.sources.folders import MARK_COMPLETE
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -46,7 +48,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or new_folder(spark, "rows")
     # Prices and what is computed from them rarely repeat; trying a dictionary doubles the time to write.
     plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
-    rows.write.options(**plain).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+    rows.write.options(**plain, **MARK_COMPLETE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,8 +1,29 @@
-"""Folder operations on whichever file system a path belongs to: local, HDFS or an object store."""
+"""Folders on whichever file system a path belongs to, and numbered versions of an output in one.
+
+A version is one Spark write into a folder of its own, and counts from the moment Spark marks it
+complete. So an output is replaced in one step, and nothing ever has to be deleted for it.
+"""
+
+import re
+import uuid
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The write option that leaves the mark, which some clusters turn off by default.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+_VERSION_NAME = re.compile(r"(\d+)-([a-z]+)-[0-9a-f]+")
+
+
+class Version(NamedTuple):
+    """A completed write; ``kind`` is a word of its writer's choice."""
+
+    number: int
+    kind: str
+    path: str
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -15,7 +36,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def finished_outputs(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the folders in ``path`` that a Spark write has completed."""
+def versions(spark: SparkSession, path: str) -> list[Version]:
+    """The completed versions in ``path``, oldest first."""
     file_system, markers = _locate(spark, f"{path}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
+    names = (marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
+    matches = filter(None, map(_VERSION_NAME.fullmatch, names))
+    return sorted(Version(int(match[1]), match[2], f"{path}/{match[0]}") for match in matches)
+
+
+def next_version(path: str, earlier: list[Version], kind: str) -> str:
+    """The folder for the version after ``earlier``, apart from whatever a stopped attempt left behind."""
+    return f"{path}/{earlier[-1].number + 1 if earlier else 1:08d}-{kind}-{uuid.uuid4().hex[:12]}"

@@ -1,17 +1,14 @@
 """A Parquet table with a key, changed by writing new folders and never by touching old ones.
 
 Parquet files cannot be updated, and overwriting a folder that a job also reads loses data if the
-job stops halfway. Here each change is one Spark write into a folder of its own, which counts
-from the moment Spark marks it complete. A stopped job leaves the table as it was, a DataFrame
-keeps showing the rows it was read with, and a change costs what it changes.
+job stops halfway. Here each change is a version that holds only the changed rows. A stopped job
+leaves the table as it was, and a DataFrame keeps showing the rows that it was read with.
 
 A table has one writer at a time.
 """
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +17,7 @@ from pyspark.sql.types import StructType
 from candlemill.operators.groups import last_per_key
 from candlemill.operators.shape import unite
 from candlemill.scratch import materialize
-from candlemill.sources.folders import finished_outputs
+from candlemill.sources.folders import Version, next_version, versions
 
 SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
 
@@ -28,12 +25,6 @@ SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
 MAX_CHANGES = 64
 
 
-class _Change(NamedTuple):
-    version: int
-    kind: str
-    path: str
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """The table at ``path``, with the columns of ``schema`` (DDL) and one row per ``key``.
@@ -54,7 +45,7 @@ class KeyedTable:
         """The current rows."""
         changes = self._changes()
         rows = self._load(*(change.path for change in changes if change.kind != UPSERT))
-        upserts = [self._load(c.path).withColumn("_version", F.lit(c.version)) for c in changes if c.kind == UPSERT]
+        upserts = [self._load(c.path).withColumn("_version", F.lit(c.number)) for c in changes if c.kind == UPSERT]
         if not upserts:
             return rows
         changed = unite(upserts)
@@ -87,15 +78,10 @@ class KeyedTable:
         """Write the current rows as one snapshot; the folders before it are no longer read."""
         self.replace(self.read())
 
-    def _changes(self) -> list[_Change]:
+    def _changes(self) -> list[Version]:
         """The completed changes from the newest snapshot on, oldest first."""
-        changes = []
-        for name in finished_outputs(self.spark, self.path):
-            version, kind, _ = name.split("-")
-            if kind == SNAPSHOT:
-                changes.clear()
-            changes.append(_Change(int(version), kind, f"{self.path}/{name}"))
-        return changes
+        changes = versions(self.spark, self.path)
+        return changes[max((i for i, change in enumerate(changes) if change.kind == SNAPSHOT), default=0) :]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
@@ -109,10 +95,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         changes = self._changes()
-        version = changes[-1].version + 1 if changes else 1
-        # The random part keeps a repeated attempt apart from what a stopped one left behind.
-        path = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        written = materialize(self._conform(rows), path)
+        written = materialize(self._conform(rows), next_version(self.path, changes, kind))
         if kind != SNAPSHOT and len(changes) >= MAX_CHANGES:
             self.compact()
         return written

@@ -1,5 +1,7 @@
 """Bar messages: flat JSON objects with a symbol, a date, four prices and a volume."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,21 +60,26 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Nearly all messages are laid out the way senders write them. One pattern proves those sound,
     at a fraction of the cost of a JSON parser, which only sees the rest.
     """
-    text, plain, fields = F.col("msg_value"), F.col("_plain"), F.col("_fields")
-    rows = compute_once(messages, _pieces=F.when(text.rlike(_PLAIN_LAYOUT), F.split(text, '"')))
-    rows = rows.withColumn("_plain", _plain_bar(F.col("_pieces")))
-    schema = ", ".join(f"{key} string" for key in MESSAGE_KEYS)
-    rows = rows.withColumn("_fields", F.when(F.col("_pieces").isNull(), parse_json_object(text, schema)))
+    pieces, readings, verdict = _decoding_steps()
+    rows = compute_once(compute_once(messages, **pieces).withColumns(readings), **verdict)
+    valid_only = rows.withColumn("_bar", F.when(F.col("outcome") == VALID, F.col("_bar")))
+    return valid_only.select(*messages.columns, "outcome", "_bar.*")
+
 
-    is_plain = F.col("_pieces").isNotNull()
+@cache
+def _decoding_steps() -> tuple[dict[str, Column], ...]:
+    """The columns of each step, built once rather than for every batch of a stream."""
+    text, pieces, plain, fields = map(F.col, ("msg_value", "_pieces", "_plain", "_fields"))
+    is_plain, schema = pieces.isNotNull(), ", ".join(f"{key} string" for key in MESSAGE_KEYS)
     plain_outcome = F.when(plain["trade_date"].isNull(), "bad_date").otherwise(VALID)
-    rows = compute_once(
-        rows,
-        outcome=F.when(is_plain, plain_outcome).otherwise(_outcome(text, fields)),
-        _bar=F.when(is_plain, plain).otherwise(_parsed_bar(fields)),
+    return (
+        {"_pieces": F.when(text.rlike(_PLAIN_LAYOUT), F.split(text, '"'))},
+        {"_plain": _plain_bar(pieces), "_fields": F.when(~is_plain, parse_json_object(text, schema))},
+        {
+            "outcome": F.when(is_plain, plain_outcome).otherwise(_outcome(text, fields)),
+            "_bar": F.when(is_plain, plain).otherwise(_parsed_bar(fields)),
+        },
     )
-    valid_only = rows.withColumn("_bar", F.when(F.col("outcome") == VALID, F.col("_bar")))
-    return valid_only.select(*messages.columns, "outcome", "_bar.*")
 
 
 def _plain_bar(pieces: Column) -> Column:

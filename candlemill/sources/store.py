@@ -29,8 +29,14 @@ def complete_offers(updates: DataFrame) -> DataFrame:
 
 
 def missing_bars(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The candidates whose symbol and day are not stored."""
-    return candidates.join(stored.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_anti")
+    """The candidates whose symbol and day are not stored.
+
+    Pass a written table. If Spark sees that it is small, as a streaming batch is next to the
+    store, the stored keys are only scanned for matches and never shuffled.
+    """
+    key = list(BAR_KEY)
+    taken = stored.select(*key).join(candidates.select(*key), key, "left_semi").distinct()
+    return candidates.join(taken, key, "left_anti")
 
 
 def scored_bars(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -82,7 +88,8 @@ class BarStore:
 
     def add_bars(self, candidates: DataFrame) -> DataFrame:
         """Store the candidates, one per symbol and day, that are not stored yet; return those."""
-        return self._table.append(as_new_rows(missing_bars(candidates, self.read()), self.last_id()))
+        missing = missing_bars(materialize(candidates), self.read())
+        return self._table.append(as_new_rows(missing, self.last_id()))
 
     def correct_bars(self, corrections: DataFrame) -> DataFrame:
         """Give every stored copy of a bar its corrected values, and add the bars that are missing.

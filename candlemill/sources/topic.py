@@ -1,5 +1,6 @@
 """The bar topic: a Kafka topic, or a folder of Parquet files that stands in for one."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from typing import Protocol
@@ -7,7 +8,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.config import BAR_KEY
 from candlemill.sources.folders import make_folder
+from candlemill.sources.messages import encode_messages
 from candlemill.sources.tables import SCHEMAS
 
 _SCHEMA = SCHEMAS["bar_messages"]
@@ -18,8 +21,8 @@ _ROWS_PER_PARTITION = 2**33
 class Topic(Protocol):
     """Where bar messages are sent to and read from."""
 
-    def publish(self, messages: DataFrame, order: list[str]) -> None:
-        """Send ``msg_key`` and ``msg_value`` so that the messages of one key arrive by ``order``."""
+    def publish(self, bars: DataFrame, order: Sequence[str]) -> None:
+        """Send each bar as a message, so that those of one symbol and day arrive by ``order``."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest on, with the columns of ``bar_messages``."""
@@ -36,16 +39,16 @@ class FolderTopic:
         """Add messages that already have their time and position."""
         messages.write.mode("append").parquet(self.path)
 
-    def publish(self, messages: DataFrame, order: list[str]) -> None:
+    def publish(self, bars: DataFrame, order: Sequence[str]) -> None:
         """Add messages that arrive after all earlier ones, each range of ``order`` as one partition."""
-        spark = messages.sparkSession
+        spark = bars.sparkSession
         make_folder(spark, self.path)
         earlier = spark.read.schema(_SCHEMA).parquet(self.path)
         last_time, last_offset = earlier.agg(F.max("msg_ts"), F.max("msg_offset")).first()
         now = datetime.now(UTC).replace(tzinfo=None)
         sent_at = max(now, last_time + timedelta(microseconds=1)) if last_time else now
         self.append(
-            messages.orderBy(*order).select(
+            encode_messages(bars.orderBy(*order)).select(
                 F.spark_partition_id().cast("bigint").alias("msg_partition"),
                 (F.monotonically_increasing_id() % _ROWS_PER_PARTITION + (last_offset or 0) + 1).alias("msg_offset"),
                 F.lit(sent_at.isoformat()).cast("timestamp_ntz").alias("msg_ts"),
@@ -69,9 +72,9 @@ class KafkaTopic:
     # Reading a busy partition in several ranges keeps it from becoming one long task.
     max_messages_per_task: int = 1_000_000
 
-    def publish(self, messages: DataFrame, order: list[str]) -> None:
+    def publish(self, bars: DataFrame, order: Sequence[str]) -> None:
         """Send the messages. Only copies of one bar need an order, so each bar's go through one task."""
-        in_order = messages.repartition("msg_key", "trade_date").sortWithinPartitions(*order)
+        in_order = encode_messages(bars.repartition(*BAR_KEY).sortWithinPartitions(*order))
         records = in_order.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 

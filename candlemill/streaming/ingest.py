@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.config import BAR_KEY
-from candlemill.operators.groups import lookup
+from candlemill.operators.groups import lookup, spread
 from candlemill.scratch import cached
 from candlemill.session import side_by_side
 from candlemill.sources.keyed_table import KeyedTable
@@ -54,7 +54,8 @@ class Ingest:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             refused_text = F.when(F.col("outcome") != VALID, F.col("msg_value"))
-            with cached(decode_messages(batch.drop("msg_key")).withColumn("msg_value", refused_text)) as decoded:
+            decoded = decode_messages(spread(batch.drop("msg_key"))).withColumn("msg_value", refused_text)
+            with cached(decoded):
                 report.consumed += decoded.count()
                 inserted, rejected = side_by_side(
                     batch.sparkSession,
@@ -87,12 +88,8 @@ class IngestAccount:
         A valid message is judged by where its key's stored bar came from, not by whether this
         attempt inserted it, so a repeated batch arrives at the same counts and replaces its own.
         """
-        sources = (
-            self._store.read()
-            .groupBy(*BAR_KEY)
-            .agg(*(F.max(name).alias(f"source_{name}") for name in POSITION))
-            .join(decoded.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
-        )
+        stored = lookup(self._store.read(), decoded.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
+        sources = stored.groupBy(*BAR_KEY).agg(*(F.max(name).alias(f"source_{name}") for name in POSITION))
         is_source = F.expr(" AND ".join(f"{name} = source_{name}" for name in POSITION))
         fate = F.when(is_source, "inserted").when(~is_source, "repeat").otherwise("already_stored")
         is_valid = F.col("outcome") == VALID

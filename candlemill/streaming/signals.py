@@ -1,8 +1,8 @@
 """Live signals from the first bar and the first score of each symbol and day.
 
-Which message or update came first is kept as a streaming aggregation. That shrinks a hot key's
-repeats before the shuffle, and has no watermark because a first bar may be years old. Each
-function consumes what is new since its last call, and returns its table.
+A first bar or score may be years old, so no job here has a watermark. Each finds what came first
+with an aggregation, which shrinks a hot key's repeats before the shuffle. A call consumes what
+is new since the last one, and returns the job's table.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from candlemill.config import BAR_KEY, BUY_FLAGS, BUY_THRESHOLD, PROBABILITIES
 from candlemill.functions.signals import buy_flags
 from candlemill.operators.bars import with_web_domain
-from candlemill.operators.groups import last_per_key
+from candlemill.operators.groups import last_per_key, spread
 from candlemill.operators.shape import stack_horizons
+from candlemill.scratch import materialize
 from candlemill.sources.keyed_table import KeyedTable
-from candlemill.sources.messages import ARRIVAL_ORDER, decode_messages, valid_bars
+from candlemill.sources.messages import ARRIVAL_ORDER, decode_messages, first_arrivals, valid_bars
 from candlemill.sources.store import complete_offers
 from candlemill.sources.tables import KEY_SCHEMA, PROBABILITY_SCHEMA
-from candlemill.streaming.runner import drain_changes
+from candlemill.streaming.runner import drain, drain_changes
 
 _CLOSE_SCHEMA = f"{KEY_SCHEMA}, close_price double, msg_partition bigint, msg_offset bigint"
 _ALERT_SCHEMA = (
@@ -39,18 +40,29 @@ def _score() -> Column:
 
 
 def track_latest_closes(messages: DataFrame, path: str) -> DataFrame:
-    """Each symbol's close of its newest day that has one, with the message that brought it."""
-    table = KeyedTable(messages.sparkSession, f"{path}/closes", _CLOSE_SCHEMA, ["symbol"])
-    firsts = valid_bars(decode_messages(messages)).groupBy(*BAR_KEY).agg(F.min(_bar()).alias("bar"))
+    """Each symbol's close of its newest day that has one, with the message that brought it.
 
-    def keep_newer(bars: DataFrame) -> None:
-        offered = last_per_key(bars.where(F.col("close_price").isNotNull()), ["symbol"], ["trade_date"])
-        known = table.read().select("symbol", F.col("trade_date").alias("known_date"))
-        is_newer = F.col("known_date").isNull() | (F.col("trade_date") > F.col("known_date"))
-        table.upsert(offered.join(known, "symbol", "left").where(is_newer))
-
-    drain_changes(firsts.select(*BAR_KEY, "bar.*"), f"{path}/checkpoint", keep_newer)
-    return table.read()
+    A day up to the known one can never matter again. So the only other state is the few later
+    days whose first message had no close, and which no repeat may fill in.
+    """
+    closes = KeyedTable(messages.sparkSession, f"{path}/closes", _CLOSE_SCHEMA, ["symbol"])
+    blank_days = KeyedTable(messages.sparkSession, f"{path}/blank_days", KEY_SCHEMA, BAR_KEY)
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        known = closes.read().select("symbol", F.col("trade_date").alias("known_date"))
+        newer = materialize(
+            first_arrivals(decode_messages(spread(batch)))
+            .join(blank_days.read(), list(BAR_KEY), "left_anti")
+            .join(known, "symbol", "left")
+            .where(F.col("known_date").isNull() | (F.col("trade_date") > F.col("known_date")))
+        )
+        has_close = F.col("close_price").isNotNull()
+        # In this order, a batch that is repeated after either write changes nothing more.
+        blank_days.append(newer.where(~has_close))
+        closes.upsert(last_per_key(newer.where(has_close), ["symbol"], ["trade_date"]))
+
+    drain(messages, f"{path}/checkpoint", advance)
+    return closes.read()
 
 
 def raise_buy_alerts(updates: DataFrame, domains: DataFrame, path: str, threshold: float = BUY_THRESHOLD) -> DataFrame:

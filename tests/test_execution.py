@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill import plans
-from candlemill.operators.groups import lookup
+from candlemill.operators.groups import lookup, spread
 from candlemill.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 
 
@@ -33,7 +33,7 @@ def settings(spark):
 @pytest.mark.parametrize(
     "name, shuffles, python_steps",
     [
-        ("decode_messages", 0, 0),
+        ("decode_messages", 1, 0),
         ("load_dashboard_csv", 0, 0),
         ("quantile_buckets", 0, 0),
         ("volatility", 1, 0),
@@ -51,6 +51,11 @@ def test_plans_stay_lean(spark, odd_dir, name, shuffles, python_steps):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|BatchEvalPython", plan)
 
 
+def test_only_scans_with_few_parts_are_spread(spark):
+    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert "Exchange" not in physical_plan(spread(spark.range(100, numPartitions=50)))
+
+
 def test_filters_and_projections_reach_the_scan(spark, odd_dir, settings):
     settings("spark.sql.maxMetadataStringLength", 1_000)
     plan = physical_plan(plans.performance.baseline_curve(spark, odd_dir))

@@ -21,6 +21,7 @@ from candlemill.jobs.sync import SyncReport, sync_database
 from candlemill.models.forest import ForestSettings
 from candlemill.plans.inputs import read_decoded
 from candlemill.sources import keyed_table
+from candlemill.sources.csv_files import current_export
 from candlemill.sources.keyed_table import KeyedTable
 from candlemill.sources.messages import first_arrivals, last_arrivals
 from candlemill.sources.quotes import history_feed
@@ -39,9 +40,9 @@ def home(spark, odd_dir, tmp_path) -> Home:
     return home
 
 
-def csv_records(folder: str | Path) -> list[dict]:
+def csv_records(spark, export: str | Path) -> list[dict]:
     records = []
-    for part in sorted(Path(folder).glob("*.csv")):
+    for part in sorted(Path(current_export(spark, str(export))).glob("*.csv")):
         with part.open(newline="", encoding="utf-8") as lines:
             records += csv.DictReader(lines)
     return records
@@ -106,22 +107,22 @@ def test_splitting_the_store_loses_no_row(spark, odd_dir, tmp_path):
 def test_exports_are_ordered_across_their_files_and_replace_earlier_ones(spark, odd_dir, tmp_path, tiny_groups):
     bars, path = read_bars(spark, odd_dir), str(tmp_path)
     exports.export_signals(bars, path)
-    keys = [(record["symbol"], record["date"], int(record["id"])) for record in csv_records(path)]
+    keys = [(record["symbol"], record["date"], int(record["id"])) for record in csv_records(spark, path)]
     assert keys == sorted(keys) and len(keys) == bars.where("symbol != 'SPY'").count()
 
     exports.export_benchmark(bars, path, benchmark="AAA")
-    days = [record["trade_date"] for record in csv_records(path)]
+    days = [record["trade_date"] for record in csv_records(spark, path)]
     assert days == sorted(days) and len(days) == bars.where("symbol = 'AAA'").count()
 
     limit = bars.where(F.col("trade_date") > HOT_DAY).count() + 123
     exports.export_latest(bars, path, limit)
     newest = bars.orderBy(F.desc("trade_date"), "id").take(limit)
-    assert [int(record["id"]) for record in csv_records(path)] == [row["id"] for row in newest]
+    assert [int(record["id"]) for record in csv_records(spark, path)] == [row["id"] for row in newest]
 
 
 def test_the_backtest_writes_a_file_per_period_and_horizon(spark, odd_dir, tmp_path):
     plans.performance.backtest_report(spark, odd_dir, str(tmp_path), year=2022)
-    assert sorted(str(file.parent.relative_to(tmp_path)) for file in tmp_path.rglob("*.csv")) == [
+    assert sorted("/".join(file.parts[-3:-1]) for file in tmp_path.rglob("*.csv")) == [
         f"period={period}/horizon={horizon}" for period in ("2022", "all") for horizon in ("long", "medium", "short")
     ]
 
@@ -132,7 +133,8 @@ def test_scoring_stores_what_the_feature_export_shows_and_only_once(spark, odd_d
     scored = home.store.read()
     after = scored.toPandas().set_index("id").sort_index()
 
-    fresh = {int(r["id"]): [r[name] for name in PROBABILITIES] for r in csv_records(f"{home.exports}/features")}
+    features = csv_records(spark, f"{home.exports}/features")
+    fresh = {int(record["id"]): [record[name] for name in PROBABILITIES] for record in features}
     expected = before.copy()
     for _, pending in before[before["ml_processed"].eq(False)].groupby(list(BAR_KEY)):
         sources = [bar_id for bar_id in pending.index if all(fresh.get(bar_id, [""]))]
@@ -214,7 +216,8 @@ def test_the_commands_work_from_one_home(spark, odd_dir, tmp_path, capsys):
     assert "trained_horizons=[]" in run("score", *home, "--train-to", "2000-01-01")
     assert "2024-03-06T00:00:00" in run("lookup", "2024-03-06", "long", *home, "--symbol", "hot")
     run("dashboard", *home, *data, "--symbol", "AAA")
-    assert {record["web_domain"] for record in csv_records(tmp_path / "exports/recommendations")} == {"aaa.example"}
+    shown = csv_records(spark, tmp_path / "exports/recommendations")
+    assert {record["web_domain"] for record in shown} == {"aaa.example"}
     assert "HALTED" in run("plan", "symbol_coverage", *data)
     cli.main(["plans"])
     assert len(capsys.readouterr().out.splitlines()) == len(plans.catalog())
