@@ -76,6 +76,7 @@ class Horizon:
         ]
 
 
+# The three horizons, with the distances and indicator lengths that define the strategy.
 SHORT = Horizon(
     name="short",
     label_rows=5,

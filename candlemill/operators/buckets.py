@@ -138,7 +138,7 @@ def bucket_spells(bucketed: DataFrame) -> DataFrame:
     opens = ~F.col("bucket").eqNullSafe(F.col("previous_bucket"))
     closes = ~F.col("bucket").eqNullSafe(F.col("next_bucket"))
 
-    marks = series.per_horizon(rows.where(opens | closes), after=1)
+    marks = series.subseries(rows.where(opens | closes), after=1, by=["horizon"])
     end = F.struct("place", "trade_date", "next_bucket")
     marks = marks.with_columns({"end": F.when(closes, end).otherwise(F.lead(end).over(marks.window(after=1)))})
     return (

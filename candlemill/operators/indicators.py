@@ -1,6 +1,6 @@
 """The technical indicators, the rule signal, and the panel that holds them all."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.config import HORIZONS
@@ -106,11 +106,13 @@ def with_rule_signal(series: Series) -> Series:
     return series.with_columns(conditions).with_columns(verdict)
 
 
+def _with_window_indicators(series: Series) -> Series:
+    return with_close_statistics(with_rule_signal(with_rsi(with_momentum(series))))
+
+
 def with_all_indicators(series: Series) -> DataFrame:
     """The series' bars with all forty indicator and rule columns."""
-    for add in (with_momentum, with_rsi, with_rule_signal, with_close_statistics):
-        series = add(series)
-    return smooth(series, AVERAGE_LENGTHS, HORIZONS)
+    return smooth(_with_window_indicators(series), AVERAGE_LENGTHS, HORIZONS)
 
 
 def indicator_panel(bars: DataFrame, *keep: str) -> DataFrame:
@@ -119,12 +121,25 @@ def indicator_panel(bars: DataFrame, *keep: str) -> DataFrame:
     return with_all_indicators(series).select(*PANEL_INPUTS, *INDICATOR_COLUMNS, *keep)
 
 
+def indicators_since(bars: DataFrame, first_day: str, *keep: str) -> DataFrame:
+    """The rows of :func:`indicator_panel` from each symbol's day in the column ``first_day`` on."""
+    series = arrange(bars.select(*PANEL_INPUTS, first_day, *keep), after=LOOKBACK)
+    return _indicators_of_tail(series, F.col("trade_date") >= F.col(first_day), *keep)
+
+
 def newest_indicators(bars: DataFrame) -> DataFrame:
-    """Each symbol's newest bar with its indicators, and ``n_bars``, the length of its series."""
-    series = arrange(bars.select(*PANEL_INPUTS), before=LOOKBACK, after=1)
+    """Each symbol's last row of :func:`indicator_panel`, with ``n_bars``, the length of its series."""
+    series = arrange(bars.select(*PANEL_INPUTS), after=LOOKBACK + 1)
     is_newest = F.lead("id").over(series.window(after=1)).isNull()
-    panel = with_all_indicators(series.with_columns({"n_bars": series.position, "is_newest": is_newest}))
-    return panel.where("is_newest").drop("is_newest", "id")
+    return _indicators_of_tail(series.with_columns({"n_bars": series.position}), is_newest, "n_bars")
+
+
+def _indicators_of_tail(series: Series, in_tail: Column, *keep: str) -> DataFrame:
+    """Only the exponential averages go through all of the past; the windows see what the tail can reach."""
+    in_reach = F.lead("_in_tail", LOOKBACK, True).over(series.window(after=LOOKBACK))
+    marked = series.with_columns({"_in_tail": in_tail}).with_columns({"_in_reach": in_reach})
+    reached = series.subseries(smooth(marked, AVERAGE_LENGTHS, HORIZONS).where("_in_reach"), before=LOOKBACK)
+    return _with_window_indicators(reached).bars().where("_in_tail").select(*PANEL_INPUTS, *INDICATOR_COLUMNS, *keep)
 
 
 def macd_crossovers(bars: DataFrame) -> DataFrame:
@@ -137,6 +152,6 @@ def macd_crossovers(bars: DataFrame) -> DataFrame:
         .withColumn("side", F.when(gap > 0, "above").otherwise("below"))
         .drop("macd", "signal")
     )
-    sides = series.per_horizon(sided, before=1)
+    sides = series.subseries(sided, before=1, by=["horizon"])
     crossed = sides.with_columns({"crossed": F.col("side") != F.lag("side").over(sides.window(before=1))})
     return crossed.bars().where("crossed").select("id", "symbol", "trade_date", "horizon", "side", "close_price")

@@ -84,10 +84,10 @@ class Series:
         """The stretch of the series that lies in ``period``."""
         return replace(self, rows=self.rows.where(period.holds()))
 
-    def per_horizon(self, rows: DataFrame, before: int = 0, after: int = 0) -> "Series":
-        """New series, one per horizon, of rows that were selected from these; nothing is measured again."""
+    def subseries(self, rows: DataFrame, before: int = 0, after: int = 0, by: Sequence[str] = ()) -> "Series":
+        """Arrange rows that were selected from these series, split further ``by``, without measuring again."""
         # Cutting reads its input three times, which is cheap for a scan but not for a computation.
-        return arrange(materialize(rows) if self.is_cut else rows, before, after, (*self.keys, "horizon"), self.sizes)
+        return arrange(materialize(rows) if self.is_cut else rows, before, after, (*self.keys, *by), self.sizes)
 
     def packed(self, *columns: Column | str) -> DataFrame:
         """One row per piece, whose ``bars`` are an ordered array of its days, ids and ``columns``."""

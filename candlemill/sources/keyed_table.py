@@ -53,10 +53,13 @@ class KeyedTable:
         unchanged = rows.join(changed.select(*self.key), list(self.key), "left_anti")
         return unchanged.unionByName(newest.drop("_version")).select(*rows.columns)
 
-    def highest(self, column: str) -> object:
-        """The highest value of a column that changes never lower; None for an empty table."""
-        paths = [change.path for change in self._changes()]
-        return self._load(*paths).agg(F.max(column)).first()[0] if paths else None
+    def all_versions(self) -> DataFrame:
+        """The current rows along with earlier versions of them: a plain scan, for columns that never change."""
+        return self._load(*(change.path for change in self._changes()))
+
+    def highest(self, column: str) -> int | None:
+        """The highest value of a counter that changes never lower; None for an empty table."""
+        return self.all_versions().agg(F.max(column)).first()[0] if self.exists() else None
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""

@@ -77,6 +77,10 @@ class BarStore:
         """The bars as they are now; later changes do not affect the result."""
         return self._table.read()
 
+    def origins(self) -> DataFrame:
+        """The stored symbols and days, some more than once, with the message that brought each, if any."""
+        return self._table.all_versions().select(*BAR_KEY, "msg_partition", "msg_offset")
+
     def last_id(self) -> int | None:
         """The highest id so far. Bars that are added later get higher ones."""
         return self._table.highest("id")
@@ -88,7 +92,7 @@ class BarStore:
 
     def add_bars(self, candidates: DataFrame) -> DataFrame:
         """Store the candidates, one per symbol and day, that are not stored yet; return those."""
-        missing = missing_bars(materialize(candidates), self.read())
+        missing = missing_bars(materialize(candidates), self.origins())
         return self._table.append(as_new_rows(missing, self.last_id()))
 
     def correct_bars(self, corrections: DataFrame) -> DataFrame:
@@ -104,7 +108,7 @@ class BarStore:
             .where(~values.eqNullSafe(F.col("corrected")))
             .withColumns({name: F.col("corrected")[name] for name in BAR_VALUES})
         )
-        added = as_new_rows(missing_bars(corrections, stored), self.last_id())
+        added = as_new_rows(missing_bars(corrections, self.origins()), self.last_id())
         return self._table.upsert(changed.unionByName(added, allowMissingColumns=True))
 
     def write_scores(self, updates: DataFrame) -> DataFrame:

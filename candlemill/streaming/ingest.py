@@ -88,7 +88,7 @@ class IngestAccount:
         A valid message is judged by where its key's stored bar came from, not by whether this
         attempt inserted it, so a repeated batch arrives at the same counts and replaces its own.
         """
-        stored = lookup(self._store.read(), decoded.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
+        stored = lookup(self._store.origins(), decoded.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
         sources = stored.groupBy(*BAR_KEY).agg(*(F.max(name).alias(f"source_{name}") for name in POSITION))
         is_source = F.expr(" AND ".join(f"{name} = source_{name}" for name in POSITION))
         fate = F.when(is_source, "inserted").when(~is_source, "repeat").otherwise("already_stored")

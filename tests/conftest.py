@@ -9,10 +9,7 @@ from pyspark.sql import SparkSession
 from candlemill.operators.groups import GROUP_LIMIT_SETTING
 from candlemill.session import build_session
 from candlemill.sources.tables import SCHEMAS
-from tests.odd_tables import write_odd_tables, write_table
-
-# Less than the longest window and holding period, so that these reach across several segments.
-TINY_GROUP_LIMIT = 64
+from tests.odd_tables import TINY_GROUP_LIMIT, write_odd_tables, write_table
 
 
 @pytest.fixture(scope="session")

@@ -59,6 +59,14 @@ def test_a_flat_price_leaves_no_trace_of_movement(spark):
     assert len(last) == 2
 
 
+def test_other_symbols_later_rows_and_row_order_change_no_indicator(spark, odd_dir):
+    stocks = read_stocks(spark, odd_dir)
+    chosen = (F.col("symbol") == "AAA") & (F.col("trade_date") < HOT_DAY)
+    alone = indicators.indicator_panel(stocks.where(chosen))
+    among_others = indicators.indicator_panel(stocks.repartition(3, "volume")).where(chosen)
+    assert sorted(alone.collect()) == sorted(among_others.collect())
+
+
 def test_averages_carry_the_whole_past_across_segments_and_gaps(spark, tiny_groups):
     dice = np.random.default_rng(5)
     closes = {
