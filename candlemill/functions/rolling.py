@@ -1,6 +1,6 @@
 """Indicators over the last rows of an ordered window, the current row included."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -23,9 +23,10 @@ def rolling_variance(value: Column, length: int, window: WindowSpec) -> Column:
     return _over_full_frame(F.var_pop(value), value, length, window)
 
 
-def mean_of_blocks(means: Sequence[str], sizes: Sequence[int]) -> Column:
-    """The mean of several blocks of values, from the columns that hold each block's mean."""
-    return F.expr(f"({' + '.join(f'{size} * {mean}' for mean, size in zip(means, sizes))}) / {sum(sizes)}")
+def mean_of_blocks(sizes: Mapping[str, int]) -> Column:
+    """The mean of several blocks of values, from the column with each block's mean and its size."""
+    weighted = " + ".join(f"{size} * {mean}" for mean, size in sizes.items())
+    return F.expr(f"({weighted}) / {sum(sizes.values())}")
 
 
 def variance_of_blocks(means: Sequence[str], variances: Sequence[str]) -> Column:

@@ -45,18 +45,32 @@ class Smoother:
         self._signal_alpha = 2 / (np.array([signal for _, _, signal in macds.values()]) + 1)
         self._width = len(needed) + len(macds)
 
+    def _kept(self, known: np.ndarray, gap: float) -> np.ndarray:
+        """The old averages' share in the new ones at each known close; null closes before it lower that."""
+        weight = (1 - self._alpha) ** np.diff(np.flatnonzero(known), prepend=-1 - gap)[:, None]
+        return weight / (weight + self._alpha)
+
     def _states(self, close: np.ndarray, state: np.ndarray, gap: float) -> np.ndarray:
-        """The state after each row. Over a run of null closes the old average loses weight."""
+        """The state after each row."""
         known = ~np.isnan(close)
-        seen = np.concatenate([[0.0], close[known]])[:, None]
-        weight = (1 - self._alpha) ** np.diff(np.flatnonzero(known), prepend=-1 - gap)[:, None]
-        keep = weight / (weight + self._alpha)
+        seen, keep = np.concatenate([[0.0], close[known]])[:, None], self._kept(known, gap)
         old_averages, old_signals = np.split(state, [len(self._alpha)])
         # Following the distance from the close, not the average, keeps a flat price exactly flat.
         averages = (seen + _scan(keep, -keep * np.diff(seen, axis=0), old_averages))[np.cumsum(known)]
         lines = averages[:, self._fast] - averages[:, self._slow]
         return np.hstack([averages, _scan(1 - self._signal_alpha, self._signal_alpha * lines, old_signals)[1:]])
 
+    def _influence(self, known: np.ndarray, gap: float) -> np.ndarray:
+        """How much each part of the state before the rows adds to each part of the state after them."""
+        n_averages, signals = len(self._alpha), np.arange(len(self._signal_alpha))
+        in_averages = np.cumprod(np.vstack([np.ones(n_averages), self._kept(known, gap)]), axis=0)[np.cumsum(known)]
+        decay = (1 - self._signal_alpha) ** np.arange(len(known), -1, -1)[:, None]
+        in_signals = in_averages.T @ (self._signal_alpha * decay[1:])
+        matrix = np.diag(np.concatenate([in_averages[-1], decay[0]]))
+        matrix[self._fast, n_averages + signals] += in_signals[self._fast, signals]
+        matrix[self._slow, n_averages + signals] -= in_signals[self._slow, signals]
+        return matrix
+
     def smooth(self, piece: pa.Table) -> pa.Table:
         """The piece with its new columns, continuing from its gap and state if it has them."""
         piece = piece.sort_by(self._order)
@@ -75,13 +89,13 @@ class Smoother:
         close = segment["close_price"].to_numpy()
         gap = _constant(segment, GAP, math.inf)
         offset = self._states(close, np.zeros(self._width), gap)[-1]
-        matrix = [self._states(0 * close, unit, gap)[-1] for unit in np.eye(self._width)]
+        matrix = self._influence(~np.isnan(close), gap)
         return segment.slice(0, 1).append_column(STEP, pa.array([np.concatenate([offset, *matrix])]))
 
     def chain(self, steps: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace each step by the state before it; steps come sorted by series and segment.
 
-        No reset is needed between two series: a segment with an infinite gap starts from zero.
+        A series' first segment has an infinite gap, and starts from zero whatever came before.
         """
         state = np.zeros(self._width)
         for batch in steps:

@@ -109,10 +109,11 @@ def benchmark_curves(bars: DataFrame, periods: Mapping[str, Period]) -> DataFram
     That second win rate divides by all bars, so a return that cannot be known yet counts as a loss.
     """
     bars = unite(bars_of(bars, name, period) for name, period in periods.items())
+    points = grid(bars.sparkSession, period=list(periods), holding_days=range(1, BASELINE.days + 1))
+    days = F.explode(F.sequence(F.lit(1), F.lit(BASELINE.days)))
     curves = (
-        grid(bars.sparkSession, period=list(periods), holding_days=range(1, BASELINE.days + 1))
-        .join(holding_curve(bars, ["period"]), ["period", "holding_days"], "left")
-        .join(bars.groupBy("period").count(), "period", "left")
+        points.join(holding_curve(bars, ["period"]), points.columns, "left")
+        .join(bars.groupBy("period").count().withColumn("holding_days", days), points.columns, "left")
         .fillna(0, ["n"])
     )
     wins = F.rint(F.zeroifnull("win_rate") * F.col("n"))

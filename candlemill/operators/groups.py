@@ -153,7 +153,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     small. If it is not, both sides are plain shuffles, the only shape of join in which adaptive
     execution splits a hot key; it cannot do so directly on top of an aggregation.
     """
-    joined = rows.join(materialize(table), list(keys), how)
+    return lookup_written(rows, materialize(table), keys, how)
+
+
+def lookup_written(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """:func:`lookup` in a table that is read from files already."""
+    # Spark leaves a hot key whole if the next step can reuse the join's partitioning by ``keys``.
+    # With one more key in the join, no step can.
+    rows_hashed, table_hashed = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, table))
+    joined = rows_hashed.join(table_hashed, [*keys, "_key_hash"], how).drop("_key_hash")
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 

@@ -29,6 +29,7 @@ TREND_MARGIN = 1e-10
 # A MACD line this close to its signal line, relative to the price, is on neither side of it.
 CROSSING_MARGIN = 1e-9
 
+# Long frames are built from blocks of so many rows; long volatility lengths are multiples of it.
 BLOCK = 10
 LOOKBACK = max(AVERAGE_LENGTHS) - 1
 RULE_LOOKBACK = TREND_SLOW - 1
@@ -60,25 +61,28 @@ def with_close_statistics(series: Series) -> Series:
         **{f"sma_{n}": rolling_mean(close, n, window) for n in AVERAGE_LENGTHS if n <= BLOCK},
         **{f"_variance_{n}": rolling_variance(close, n, window) for n in VOLATILITY_LENGTHS if n <= BLOCK},
     }
-    lags = {}
-
-    def earlier(column: str, distances: range) -> list[str]:
-        names = {distance: f"_{column}_{distance}_back" if distance else column for distance in distances}
-        lags.update({name: F.lag(column, d).over(window) for d, name in names.items() if d and name not in lags})
-        return list(names.values())
-
-    long = {}
+    parts, long = {}, {}
     for n in (n for n in AVERAGE_LENGTHS if n > BLOCK):
-        blocks, rest = range(0, n - n % BLOCK, BLOCK), range(n - n % BLOCK, n)
-        means = [*earlier(f"sma_{BLOCK}", blocks), *earlier("close_price", rest)]
-        long[f"sma_{n}"] = mean_of_blocks(means, [BLOCK] * len(blocks) + [1] * len(rest))
+        in_blocks = n - n % BLOCK
+        means = _earlier(f"sma_{BLOCK}", range(0, in_blocks, BLOCK))
+        variances = _earlier(f"_variance_{BLOCK}", range(0, in_blocks, BLOCK))
+        rest = _earlier("close_price", range(in_blocks, n))
+        parts |= means | variances | rest
+        long[f"sma_{n}"] = mean_of_blocks(dict.fromkeys(means, BLOCK) | dict.fromkeys(rest, 1))
         if n in VOLATILITY_LENGTHS and not rest:
-            long[f"_variance_{n}"] = variance_of_blocks(means, earlier(f"_variance_{BLOCK}", blocks))
+            long[f"_variance_{n}"] = variance_of_blocks(list(means), list(variances))
+
+    lags = {name: F.lag(column, distance).over(window) for name, (column, distance) in parts.items()}
     deviations = {f"volatility_{n}": F.expr(f"sqrt(_variance_{n} * {n} / {n - 1})") for n in VOLATILITY_LENGTHS}
     series = series.with_columns(short).with_columns(lags).with_columns(long).with_columns(deviations)
     return series.drop(*lags, *(f"_variance_{n}" for n in VOLATILITY_LENGTHS))
 
 
+def _earlier(column: str, distances: range) -> dict[str, tuple[str, int]]:
+    """Names for a column's values so many rows back."""
+    return {f"_{column}_{distance}_back": (column, distance) for distance in distances}
+
+
 def with_momentum(series: Series) -> Series:
     """Add ``momentum_<n>``: the close minus the close n rows earlier."""
     window, close = series.window(before=max(MOMENTUM_LENGTHS)), F.col("close_price")

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.operators.groups import GroupSizes, measure_groups, running_totals
+from candlemill.operators.groups import GroupSizes, lookup, measure_groups, running_totals
 from candlemill.scratch import checkpoint, materialize
 
 CELLS = 1_024
@@ -108,8 +108,8 @@ def quantiles(
 
     def by_histogram(hot: DataFrame) -> DataFrame:
         values = _with_cells(hot, keys, value)
-        cells = materialize(_wanted_cells(values.groupBy(*keys, "cell").count(), keys, wanted))
-        return _interpolate(values.join(cells, [*keys, "cell"]), keys, wanted)
+        cells = _wanted_cells(values.groupBy(*keys, "cell").count(), keys, wanted)
+        return _interpolate(lookup(values, cells, [*keys, "cell"], "inner"), keys, wanted)
 
     return (sizes or measure_groups(rows, keys)).route(rows, in_one_task, by_histogram)
 

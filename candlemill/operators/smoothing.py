@@ -18,6 +18,7 @@ from candlemill.config import Horizon
 from candlemill.kernels.recurrence import GAP, STATE, STEP, Smoother
 from candlemill.operators.groups import lookup, tasks_for
 from candlemill.operators.series import POSITION, SEGMENT, SERIES_ORDER, Series
+from candlemill.scratch import materialize
 
 
 def smooth(series: Series, spans: Sequence[int] = (), horizons: Sequence[Horizon] = ()) -> DataFrame:
@@ -29,7 +30,8 @@ def smooth(series: Series, spans: Sequence[int] = (), horizons: Sequence[Horizon
     smoother = Smoother(spans, {horizon.name: tuple(horizon.macd) for horizon in horizons}, SERIES_ORDER)
     rows = series.rows
     if series.is_cut:
-        rows = lookup(rows.where(series.is_own), _starting_states(series, smoother), series.piece_keys)
+        starts = materialize(_starting_states(series, smoother))
+        rows = rows.where(series.is_own).join(starts, list(series.piece_keys), "left").select(*rows.columns, GAP, STATE)
     smoothed = rows.groupBy(*series.piece_keys).applyInArrow(
         lambda piece: smoother.smooth(piece), _extended(rows, smoother.columns, DoubleType())
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlemill.config import BAR_KEY, BAR_VALUES, PROBABILITIES
 from candlemill.functions.numbers import all_present
-from candlemill.operators.groups import first_per_key, lookup
+from candlemill.operators.groups import first_per_key, lookup, lookup_written
 from candlemill.scratch import materialize
 from candlemill.sources.keyed_table import KeyedTable
 from candlemill.sources.tables import SCHEMAS, with_finite_numbers
@@ -34,9 +34,8 @@ def missing_bars(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     Pass a written table. If Spark sees that it is small, as a streaming batch is next to the
     store, the stored keys are only scanned for matches and never shuffled.
     """
-    key = list(BAR_KEY)
-    taken = stored.select(*key).join(candidates.select(*key), key, "left_semi").distinct()
-    return candidates.join(taken, key, "left_anti")
+    taken = lookup_written(stored.select(*BAR_KEY), candidates.select(*BAR_KEY), BAR_KEY, "left_semi").distinct()
+    return candidates.join(taken, list(BAR_KEY), "left_anti")
 
 
 def scored_bars(stored: DataFrame, updates: DataFrame) -> DataFrame:

@@ -71,10 +71,11 @@ def test_a_lookup_that_is_too_large_to_broadcast_splits_its_hot_key(spark, setti
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    settings("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     rows = spark.range(100_000).withColumn("key", F.least("id", F.lit(1_000)))
-    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
-    assert len(joined.collect()) == 100_000
-    assert "skew=true" in physical_plan(joined)
+    totals = lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("count"), F.max("id"))
+    assert max(totals.collect()) == (1_000, 99_000, 99_999)
+    assert "skew=true" in physical_plan(totals)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
