@@ -12,21 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import config, plans
 from candlemill.config import Period
+from candlemill.jobs import maintenance
 from candlemill.jobs.backtest import run_backtest
-from candlemill.jobs.daily import Home, raise_failures, run_daily
+from candlemill.jobs.daily import raise_failures, run_daily
+from candlemill.jobs.home import Home
 from candlemill.jobs.publish import publish_feed
 from candlemill.jobs.scoring import ScoringSettings, train_and_score
 from candlemill.jobs.sync import sync_database
 from candlemill.operators import serving
 from candlemill.operators.buckets import Shares
 from candlemill.operators.groups import first_per_key
+from candlemill.plans.inputs import read_documents, read_feeds
 from candlemill.scratch import materialize
 from candlemill.session import build_session
 from candlemill.sources.csv_files import current_export, parse_signal_lines, read_lines, write_csv
-from candlemill.sources.quotes import DOCUMENTS, HISTORY, document_feed, history_feed
+from candlemill.sources.quotes import DOCUMENTS, HISTORY, history_feed
 from candlemill.sources.relational import RelationalStore
 from candlemill.sources.tables import read_table
 from candlemill.sources.topic import KafkaTopic, Topic
+from candlemill.streaming import monitors, signals
 from candlemill.streaming.derived import CurrentIndicators, FeatureTable, LiveScores, SettledLabels
 
 DERIVED_TABLES = {
@@ -35,8 +39,14 @@ DERIVED_TABLES = {
     "labels": SettledLabels,
     "live_scores": LiveScores,
 }
+TOPIC_WATCHERS = {
+    "latest_closes": signals.track_latest_closes,
+    "feed_runs": monitors.track_runs,
+    "feed_lateness": monitors.track_lateness,
+}
 
 OPTIONS = {
+    "table": dict(choices=[*TOPIC_WATCHERS, "live_signals"]),
     "name": dict(choices=plans.catalog(), metavar="NAME", help="a plan, as listed by the plans command"),
     "--home": dict(required=True, help="the folder in which the jobs keep their tables and exports"),
     "--data": dict(required=True, help="the folder with the input tables"),
@@ -50,6 +60,7 @@ OPTIONS = {
     "--no-ingest": dict(action="store_true"),
     "--train-from": dict(type=date.fromisoformat, default=config.TRAINING.first),
     "--train-to": dict(type=date.fromisoformat, default=config.TRAINING.last),
+    "--clean-labels": dict(action="store_true", help="train only on outcomes known within the training period"),
     "--benchmark": dict(default=config.BENCHMARK),
     "--threshold": dict(type=float, default=config.BUY_THRESHOLD),
     "--year": dict(type=int, default=config.BACKTEST_YEAR),
@@ -62,7 +73,7 @@ OPTIONS = {
     "--url": dict(required=True, help="the database's JDBC URL"),
     "--properties": dict(type=Path, help="a JSON file of JDBC properties, such as user and password"),
 }
-_SCORING = ("--train-from", "--train-to", "--benchmark", "--threshold")
+_SCORING = ("--train-from", "--train-to", "--clean-labels", "--benchmark", "--threshold")
 
 
 def _topic(home: Home, args: argparse.Namespace) -> Topic:
@@ -70,7 +81,7 @@ def _topic(home: Home, args: argparse.Namespace) -> Topic:
 
 
 def _scoring(args: argparse.Namespace) -> ScoringSettings:
-    return ScoringSettings(Period(args.train_from, args.train_to), args.benchmark, args.threshold)
+    return ScoringSettings(Period(args.train_from, args.train_to), args.benchmark, args.threshold, args.clean_labels)
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -94,7 +105,7 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.feed == HISTORY:
         feed = history_feed(read_table(spark, args.data, "quote_history"), args.start, args.end)
     else:
-        feed = document_feed(read_table(spark, args.data, "quote_documents"))
+        feed = read_documents(spark, args.data)
     print(publish_feed(feed, _topic(home, args), home.archive, home.feed_problems))
 
 
@@ -119,6 +130,33 @@ def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     raise_failures(outcomes)
 
 
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the landed quotes that the store lacks, without going through the topic."""
+    print(f"Added {maintenance.backfill(Home(spark, args.home).store, read_feeds(spark, args.data)).count()} bars")
+
+
+def writeback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give pending rows the probabilities of an outside scorer."""
+    scored = Home(spark, args.home).store.write_scores(read_table(spark, args.data, "score_updates"))
+    print(f"Scored {scored.count()} bars")
+
+
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a live table up to date with the topic, and show it."""
+    home = Home(spark, args.home)
+    messages, path = _topic(home, args).stream(spark), f"{home.path}/{args.table}"
+    if args.table in TOPIC_WATCHERS:
+        _deliver(TOPIC_WATCHERS[args.table](messages, path), args)
+    else:
+        _deliver(signals.pair_bars_with_scores(messages, home.score_stream(), path), args)
+
+
+def alerts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Raise the buy alerts of the score updates that have arrived, and show all so far."""
+    home, domains = Home(spark, args.home), read_table(spark, args.data, "symbol_domains")
+    _deliver(signals.raise_buy_alerts(home.score_stream(), domains, f"{home.path}/buy_alerts", args.threshold), args)
+
+
 def backtest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the curves of the stored signals beside the benchmark's."""
     home, shares = Home(spark, args.home), Shares(args.buy_share, args.sell_share)
@@ -158,6 +196,10 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], Sequence[str]
     ingest: ("--home", "--kafka", "--follow", "--benchmark"),
     score: ("--home", *_SCORING),
     daily: ("--home", "--data", "--kafka", "--no-publish", "--no-ingest", *_SCORING),
+    backfill: ("--home", "--data"),
+    writeback: ("--home", "--data"),
+    watch: ("table", "--home", "--kafka", "--out"),
+    alerts: ("--home", "--data", "--threshold", "--out"),
     backtest: ("--home", "--year", "--buy-share", "--sell-share", "--benchmark"),
     dashboard: ("--home", "--data", "--symbol", "--day"),
     lookup: ("day", "horizon", "--home", "--symbol", "--out"),

@@ -1,7 +1,7 @@
 """The parameters of the signal strategy: horizons, periods and thresholds."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -131,6 +131,10 @@ class Period:
         """One calendar year."""
         return cls(date(year, 1, 1), date(year, 12, 31))
 
+    def before(self, later: "Period") -> "Period":
+        """From this period's first day up to the day before ``later`` begins."""
+        return Period(self.first, later.first and later.first - timedelta(days=1))
+
     def holds(self, day: str | Column = "trade_date") -> Column:
         """Whether ``day`` lies in the period, as plain comparisons that reach the file scan."""
         day = F.col(day) if isinstance(day, str) else day

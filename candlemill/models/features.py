@@ -23,6 +23,11 @@ def is_complete(horizon: Horizon) -> Column:
     return all_present(*horizon.inputs)
 
 
+def has_clean_label(horizon: Horizon, period: Period) -> Column:
+    """Whether a row's label is no guess, and rests on no price from outside the period."""
+    return outcome_is_known(horizon) & period.holds() & period.holds(horizon.column("outcome_date"))
+
+
 def complete_horizons() -> Column:
     """For how many horizons a row has all model inputs."""
     return sum(is_complete(horizon).cast("int") for horizon in HORIZONS)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.config import EVALUATION, HORIZONS, TRAINING, Horizon, Period
-from candlemill.models.features import is_complete, training_matrix
+from candlemill.models.features import has_clean_label, is_complete, training_matrix
 from candlemill.models.forest import Forests, ForestSettings, fit_forest, with_probability
 from candlemill.models.metrics import classification_metrics
 from candlemill.operators.returns import LABEL_STEMS, outcome_is_known
@@ -99,13 +99,12 @@ def tune_depth(
     The predictions behind it are written to ``predictions_path``.
     """
     spark = panel.sparkSession
-    panel = panel.where(training.holds())
     last_year = Period(date(training.last.year, 1, 1), training.last)
+    fitting = training.before(last_year)
 
     def validate(horizon: Horizon, depth: int) -> DataFrame:
-        known, settled = panel.where(is_complete(horizon) & outcome_is_known(horizon)), horizon.column("outcome_date")
-        model = fit_forest(known.where(F.col(settled) < last_year.first), horizon, replace(settings, depth=depth))
-        held_out = known.where(last_year.holds() & last_year.holds(settled))
+        model = fit_forest(panel.where(has_clean_label(horizon, fitting)), horizon, replace(settings, depth=depth))
+        held_out = panel.where(is_complete(horizon) & has_clean_label(horizon, last_year))
         return with_probability(held_out, horizon, model, "probability").select(
             "id",
             F.lit(horizon.name).alias("horizon"),
@@ -119,11 +118,11 @@ def tune_depth(
     trial = ["horizon", "max_depth"]
     areas = classification_metrics(predictions.where(F.col("probability").isNotNull()), trial).select(*trial, "auc")
     counts = (
-        training_matrix(panel, training)
+        training_matrix(panel.where(training.holds()), training)
         .where(outcome_is_known())
         .groupBy("horizon")
         .agg(
-            F.count_if(F.col("outcome_date") < last_year.first).alias("n_fit"),
+            F.count_if(fitting.holds("outcome_date")).alias("n_fit"),
             F.count_if(last_year.holds() & last_year.holds("outcome_date")).alias("n_validation"),
         )
     )
@@ -147,10 +146,10 @@ def walk_forward_scores(
     years = sorted(row[0] for row in scored.select(F.year("trade_date")).distinct().collect())
 
     def score_year(horizon: Horizon, year: Period) -> DataFrame:
-        settled = F.col(horizon.column("outcome_date"))
-        usable = Period(first_training_day).holds() & is_complete(horizon) & outcome_is_known(horizon)
-        rows, targets = panel.where(usable & (settled < year.first)), scored.where(year.holds() & is_complete(horizon))
-        n_train, last_outcome = rows.agg(F.count("*"), F.max(settled)).first()
+        complete = panel.where(is_complete(horizon))
+        rows = complete.where(has_clean_label(horizon, Period(first_training_day).before(year)))
+        n_train, last_outcome = rows.agg(F.count("*"), F.max(horizon.column("outcome_date"))).first()
+        targets = complete.where(evaluation.holds() & year.holds())
         return with_probability(targets, horizon, fit_forest(rows, horizon, settings), "buy_prob").select(
             "id",
             "symbol",

@@ -124,13 +124,13 @@ def quantiles_before(
     """
     values = _with_cells(rows, [*keys, step], value).withColumnRenamed(step, "own_step")
     all_steps = F.lit(list(steps)).cast(f"array<{dict(rows.dtypes)[step]}>")
-    later_steps = F.filter(all_steps, lambda other: other > F.col("own_step"))
+    in_cell = Window.partitionBy(*keys, "cell").orderBy("own_step")
+    until_next_value = F.filter(all_steps, lambda s: (s > F.col("own_step")) & (s <= F.coalesce("next_step", s)))
     histogram = (
         values.groupBy(*keys, "own_step", "cell")
         .count()
-        .withColumn(step, F.explode(later_steps))
-        .groupBy(*keys, step, "cell")
-        .agg(F.sum("count").alias("count"))
+        .withColumns({"count": F.sum("count").over(in_cell), "next_step": F.lead("own_step").over(in_cell)})
+        .select(*keys, F.explode(until_next_value).alias(step), "cell", "count")
     )
     cells = materialize(_wanted_cells(histogram, [*keys, step], wanted))
     members = values.join(cells, [*keys, "cell"]).where(F.col("own_step") < F.col(step))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.config import ALL_TIME, Period
-from candlemill.jobs.daily import Home
+from candlemill.jobs.home import Home
 from candlemill.operators.bars import stocks_of
 from candlemill.operators.groups import spread
 from candlemill.scratch import new_folder

@@ -1,7 +1,8 @@
 """Bar messages: flat JSON objects with a symbol, a date, four prices and a volume."""
 
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,15 +61,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Nearly all messages are laid out the way senders write them. One pattern proves those sound,
     at a fraction of the cost of a JSON parser, which only sees the rest.
     """
-    pieces, readings, verdict = _decoding_steps()
+    pieces, readings, verdict = _decoding_steps(messages.sparkSession.sparkContext)
     rows = compute_once(compute_once(messages, **pieces).withColumns(readings), **verdict)
     valid_only = rows.withColumn("_bar", F.when(F.col("outcome") == VALID, F.col("_bar")))
     return valid_only.select(*messages.columns, "outcome", "_bar.*")
 
 
-@cache
-def _decoding_steps() -> tuple[dict[str, Column], ...]:
-    """The columns of each step, built once rather than for every batch of a stream."""
+@lru_cache(maxsize=1)
+def _decoding_steps(context: SparkContext) -> tuple[dict[str, Column], ...]:
+    """The columns of each step, built once per ``context`` rather than for every batch of a stream."""
     text, pieces, plain, fields = map(F.col, ("msg_value", "_pieces", "_plain", "_fields"))
     is_plain, schema = pieces.isNotNull(), ", ".join(f"{key} string" for key in MESSAGE_KEYS)
     plain_outcome = F.when(plain["trade_date"].isNull(), "bad_date").otherwise(VALID)

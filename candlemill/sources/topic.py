@@ -30,7 +30,11 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files, for replays and for sites without a broker."""
+    """A topic kept as Parquet files, for replays and for sites without a broker.
+
+    Messages are put in their order of arrival within a batch. So limit the files per batch only
+    where the files themselves were written in that order.
+    """
 
     path: str
     max_files_per_batch: int | None = None
@@ -64,7 +68,10 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; the session needs the ``spark-sql-kafka-0-10`` package."""
+    """A Kafka topic; the session needs the ``spark-sql-kafka-0-10`` package.
+
+    With a limit on the messages per batch, one that is read earlier counts as having arrived earlier.
+    """
 
     servers: str
     name: str = "stock_data"

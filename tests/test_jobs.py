@@ -10,15 +10,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from candlemill import cli, plans
-from candlemill.config import BAR_COLUMNS, BAR_KEY, PROBABILITIES, Period
+from candlemill.config import BAR_COLUMNS, BAR_KEY, LONG, PROBABILITIES, Period
 from candlemill.functions.signals import buy_flags
 from candlemill.jobs import exports
-from candlemill.jobs.daily import DONE, FAILED, SKIPPED, Home, raise_failures, run_daily
+from candlemill.jobs.daily import DONE, FAILED, SKIPPED, raise_failures, run_daily
+from candlemill.jobs.home import Home
 from candlemill.jobs.maintenance import SplitStore, backfill
 from candlemill.jobs.publish import publish_feed
 from candlemill.jobs.scoring import ScoringSettings, train_and_score
 from candlemill.jobs.sync import SyncReport, sync_database
+from candlemill.models.features import is_complete
 from candlemill.models.forest import ForestSettings
+from candlemill.operators.indicators import INDICATOR_COLUMNS, PANEL_INPUTS
 from candlemill.plans.inputs import read_decoded
 from candlemill.sources import keyed_table
 from candlemill.sources.csv_files import current_export
@@ -120,6 +123,12 @@ def test_exports_are_ordered_across_their_files_and_replace_earlier_ones(spark,
     assert [int(record["id"]) for record in csv_records(spark, path)] == [row["id"] for row in newest]
 
 
+def test_the_feature_export_reads_back_as_the_panel(spark, odd_dir):
+    export = plans.storage.export_features_csv(spark, odd_dir)
+    assert_matches_sql(export.select(*PANEL_INPUTS, *INDICATOR_COLUMNS), plans.sql_for("indicator_panel"), odd_dir)
+    assert export.where(is_complete(LONG) != F.col(LONG.probability).isNotNull()).isEmpty()
+
+
 def test_the_backtest_writes_a_file_per_period_and_horizon(spark, odd_dir, tmp_path):
     plans.performance.backtest_report(spark, odd_dir, str(tmp_path), year=2022)
     assert sorted("/".join(file.parts[-3:-1]) for file in tmp_path.rglob("*.csv")) == [
@@ -213,6 +222,9 @@ def test_the_commands_work_from_one_home(spark, odd_dir, tmp_path, capsys):
         run("load", *home, *data)
     assert "messages=" in run("publish", *home, *data, "--feed", "documents")
     assert "rejected=0" in run("ingest", *home, "--follow", "current_indicators")
+    assert "Added 0 bars" not in run("backfill", *home, *data)
+    assert "Scored 0 bars" not in run("writeback", *home, *data)
+    assert "|NEW " in run("watch", "latest_closes", *home)
     assert "trained_horizons=[]" in run("score", *home, "--train-to", "2000-01-01")
     assert "2024-03-06T00:00:00" in run("lookup", "2024-03-06", "long", *home, "--symbol", "hot")
     run("dashboard", *home, *data, "--symbol", "AAA")

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill import plans
-from candlemill.config import HORIZONS, LONG, MEDIUM, PROBABILITIES, SHORT, Period
+from candlemill.config import HORIZONS, LONG, MEDIUM, PROBABILITIES, SHORT, TRAINING, Period
+from candlemill.functions.numbers import is_true
 from candlemill.models import validation
 from candlemill.models.calibration import fit_calibration
-from candlemill.models.features import labelled_panel
+from candlemill.models.features import has_clean_label, labelled_panel
 from candlemill.models.forest import Forests, ForestSettings
 from candlemill.scratch import materialize
 from candlemill.sources.tables import read_bars
@@ -74,6 +75,14 @@ def test_one_label_or_no_rows_survive_saving_and_loading(spark, panel, tmp_path)
     assert {row["importance"] for row in forests.importances().collect()} == {0}
 
 
+def test_clean_labels_leave_out_guessed_and_leaking_ones(panel):
+    unclean = {h.column("outperformed"): 1 - is_true(has_clean_label(h, TRAINING)).cast("int") for h in HORIZONS}
+    rows = panel.withColumns(unclean)
+    for clean_labels in (False, True):
+        scores = Forests.fit(rows, TRAINING, SMALL_FOREST, clean_labels).score(rows)
+        assert {highest == 0 for highest in scores.agg(*map(F.max, PROBABILITIES)).first()} == {clean_labels}
+
+
 def test_the_last_saved_forests_give_the_same_probabilities_when_loaded(spark, panel, tmp_path):
     with pytest.raises(FileNotFoundError):
         Forests.load(spark, str(tmp_path))

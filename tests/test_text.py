@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from candlemill import plans
 from candlemill.config import BAR_COLUMNS
 from candlemill.functions.text import format_iso_midnight, format_money, format_us_day
-from candlemill.sources.csv_files import parse_signal_lines, read_lines
+from candlemill.sources.csv_files import parse_signal_lines, read_lines, write_csv
 from candlemill.sources.messages import MESSAGE_KEYS, decode_messages
 from candlemill.sources.tables import SCHEMAS, read_bars
 from candlemill.sources.topic import KafkaTopic, from_kafka_records
@@ -79,7 +79,7 @@ def test_days_are_formatted(spark):
 
 def test_no_damaged_line_stops_the_read(spark):
     dice, sound = random.Random(4), '1,"A, ""B""",1,2,3,4,5,2024-05-06,0.1,0.2,0.3,True'
-    lines = [sound + "," * 50_000, sound + ',"x' + "y" * 10**6, "\0", '"', "\n", "￿"]
+    lines = [sound + "," * 50_000, sound + ',"x' + "y" * 10**6, "\0", '"', "\n", "\uffff"]
     lines += [_mistyped(dice, sound) for _ in range(3_000)]
     rows = parse_signal_lines(spark.createDataFrame(list(enumerate(lines)), SCHEMAS["dashboard_lines"])).collect()
     assert [(row["line_no"], row["symbol"], row["ml_processed"]) for row in rows if row["line_no"] < 6] == [
@@ -88,6 +88,14 @@ def test_no_damaged_line_stops_the_read(spark):
     ]
 
 
+def test_any_symbol_and_price_survives_an_export(spark, tmp_path):
+    dice = random.Random(5)
+    symbols = {"".join(dice.choices(' ",\\\n\r\t#A\'é東', k=dice.randrange(6))) for _ in range(5_000)}
+    rows = [(i, symbol, dice.random() * 10.0 ** dice.randrange(-30, 30)) for i, symbol in enumerate(sorted(symbols))]
+    exported = write_csv(spark.createDataFrame(rows, "id bigint, symbol string, close_price double"), str(tmp_path))
+    assert sorted(map(tuple, exported.collect())) == rows
+
+
 def test_the_first_year_is_a_parameter(spark, odd_dir):
     assert plans.signals.load_dashboard_csv(spark, odd_dir, 2023).agg(F.min(F.year("trade_date"))).first()[0] == 2023
 
