@@ -21,7 +21,7 @@ from candlemill.jobs.scoring import ScoringSettings, train_and_score
 from candlemill.jobs.sync import sync_database
 from candlemill.operators import serving
 from candlemill.operators.buckets import Shares
-from candlemill.operators.groups import first_per_key
+from candlemill.operators.ranking import first_per_key
 from candlemill.plans.inputs import read_documents, read_feeds
 from candlemill.scratch import materialize
 from candlemill.session import build_session

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from candlemill.config import BAR_COLUMNS, BAR_KEY, BAR_VALUES, PROBABILITIES
 from candlemill.functions.numbers import all_present
-from candlemill.operators.groups import first_per_key, lookup
+from candlemill.operators.joins import lookup
+from candlemill.operators.ranking import first_per_key
 from candlemill.operators.shape import unite
 from candlemill.scratch import cached
 from candlemill.session import side_by_side

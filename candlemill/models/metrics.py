@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from candlemill.config import BENCHMARK, BUY_THRESHOLD, EVEN_ODDS
 from candlemill.functions.signals import steps_reached
-from candlemill.operators.groups import running_totals
 from candlemill.operators.quantiles import probability_cell
+from candlemill.operators.ranking import running_totals
 from candlemill.operators.returns import labels, outcome_is_known
 from candlemill.operators.shape import stack_horizons, with_every_horizon
 from candlemill.scratch import checkpoint

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from candlemill.config import BAR_KEY, BAR_VALUES, BENCHMARK, PRICES
 from candlemill.functions.numbers import all_present, total
 from candlemill.operators.bars import stocks_of
-from candlemill.operators.groups import last_per_key, lookup, running_totals
 from candlemill.operators.indicators import LOOKBACK, PANEL_INPUTS, RSI_LENGTHS
+from candlemill.operators.joins import lookup
+from candlemill.operators.ranking import last_per_key, running_totals
 from candlemill.operators.series import arrange
 from candlemill.scratch import checkpoint
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.config import BAR_COLUMNS, BENCHMARK
-from candlemill.operators.groups import number_rows
+from candlemill.operators.ranking import number_rows
 from candlemill.operators.series import SERIES_ORDER
 
 

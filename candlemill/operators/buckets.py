@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from candlemill.config import ALL_TIME, BUY_SHARE, HORIZONS, SELL_SHARE, Horizon, Period
 from candlemill.functions.signals import quantile_bucket
-from candlemill.operators.groups import GroupSizes, lookup, measure_groups
+from candlemill.operators.groups import GroupSizes, measure_groups
+from candlemill.operators.joins import lookup
 from candlemill.operators.quantiles import column_quantiles, quantiles, quantiles_before
 from candlemill.operators.series import arrange
 from candlemill.operators.shape import horizon_columns, stack_horizons

@@ -1,13 +1,14 @@
-"""Grouped work that holds up when a single key owns a large part of the rows.
+"""Sizing work: how many tasks it needs, and which of its groups are too large for one.
 
-A plain window sends each group to one task. The operators here measure the groups first, keep
-the plain plan for those of ordinary size, and spread the hot ones over many tasks.
+A plain window sends each group to one task, and a single key can own a large part of the rows.
+So operators measure their groups first, keep the plain plan for those of ordinary size, and
+spread the hot ones over many tasks.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import total
@@ -15,6 +16,7 @@ from candlemill.operators.shape import unite
 from candlemill.scratch import materialize
 
 GROUP_LIMIT_SETTING = "spark.candlemill.maxGroupRows"
+# Eighty years of trading days: only a series with very many repeats is longer.
 DEFAULT_GROUP_LIMIT = 20_000
 ROWS_PER_TASK = 1_000_000
 MAX_TASKS = 200_000
@@ -79,124 +81,3 @@ def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     if n_hot_rows in (0, n_rows):
         return GroupSizes(n_rows, n_hot_rows)
     return GroupSizes(n_rows, n_hot_rows, materialize(counts.where(is_hot).select(*keys)))
-
-
-def running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    amounts: Mapping[str, Column],
-    sizes: GroupSizes | None = None,
-) -> DataFrame:
-    """Add, per amount, its sum over the row and the rows before it in its group.
-
-    ``order`` must not have ties within a group. A hot group is cut into ranges of ``order``;
-    each range sums on its own and starts from the totals of the ranges before it.
-    """
-    sizes = sizes or measure_groups(rows, keys)
-
-    def sums_within(*group: str) -> dict[str, Column]:
-        so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
-
-    def by_range(hot: DataFrame) -> DataFrame:
-        ranged = hot.repartitionByRange(tasks_for(hot.sparkSession, sizes.n_hot_rows), *keys, *order)
-        # Spark draws the range bounds anew for every plan, so both readers need one written copy.
-        ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
-        earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-        starts = (
-            ranged.groupBy(*keys, "_range")
-            .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-            .select(*keys, "_range", F.struct(*(F.sum(n).over(earlier).alias(n) for n in amounts)).alias("_start"))
-        )
-        sums = {name: part + F.zeroifnull(f"_start.{name}") for name, part in sums_within(*keys, "_range").items()}
-        return ranged.join(starts, [*keys, "_range"]).withColumns(sums).select(*hot.columns, *amounts)
-
-    return sizes.route(rows, lambda ordinary: ordinary.withColumns(sums_within(*keys)), by_range)
-
-
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, sizes: GroupSizes | None = None
-) -> DataFrame:
-    """Number each group's rows from 1, in a 64-bit column."""
-    return running_totals(rows, keys, order, {name: F.lit(1)}, sizes)
-
-
-def mean_ranks(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], sizes: GroupSizes | None = None
-) -> DataFrame:
-    """Add ``<column>_rank``: the value's rank in its group, equal values sharing their mean rank."""
-    sizes = sizes or measure_groups(rows, keys)
-
-    def by_window(ordinary: DataFrame) -> DataFrame:
-        windows = {name: Window.partitionBy(*keys).orderBy(name) for name in columns}
-        return ordinary.withColumns(
-            {f"{name}_rank": (F.rank().over(w) + F.count("*").over(w)) / 2 for name, w in windows.items()}
-        )
-
-    def by_value_counts(hot: DataFrame) -> DataFrame:
-        ranked = hot = materialize(hot)
-        for name in columns:
-            ties = hot.groupBy(*keys, name).count()
-            ties = running_totals(ties, keys, [name], {"last_rank": F.col("count")}, sizes.of_hot_rows())
-            rank = F.col("last_rank") - (F.col("count") - 1) / 2
-            ranked = lookup(ranked, ties.select(*keys, name, rank.alias(f"{name}_rank")), [*keys, name], "inner")
-        return ranked
-
-    return sizes.route(rows, by_window, by_value_counts)
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a computed ``table`` with one row per key.
-
-    The table is written first. Spark then knows its true size and broadcasts it only if it is
-    small. If it is not, both sides are plain shuffles, the only shape of join in which adaptive
-    execution splits a hot key; it cannot do so directly on top of an aggregation.
-    """
-    return lookup_written(rows, materialize(table), keys, how)
-
-
-def lookup_written(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """:func:`lookup` in a table that is read from files already."""
-    # Spark leaves a hot key whole if the next step can reuse the join's partitioning by ``keys``.
-    # With one more key in the join, no step can.
-    rows_hashed, table_hashed = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, table))
-    joined = rows_hashed.join(table_hashed, [*keys, "_key_hash"], how).drop("_key_hash")
-    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
-
-
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], places: int) -> DataFrame:
-    """Each key's first rows by ``order``, with their ``place``.
-
-    Spark recognises a limit on a row number and applies it in every task before the shuffle.
-    """
-    placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return placed.where(F.col("place") <= places)
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
-    """Each key's whole first row by ``order``, optionally with the number of its rows.
-
-    As an aggregation it shrinks a hot key to one row per task before the shuffle.
-    """
-    return _one_per_key(rows, keys, order, F.min_by, count_as)
-
-
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
-    """Each key's whole last row by ``order``; see :func:`first_per_key`."""
-    return _one_per_key(rows, keys, order, F.max_by, count_as)
-
-
-def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    pick: Callable[[Column, Column], Column],
-    count_as: str | None,
-) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    counted = [count_as] if count_as else []
-    picked = rows.groupBy(*keys).agg(
-        pick(values, F.struct(*order)).alias("_row"), *(F.count("*").alias(name) for name in counted)
-    )
-    return picked.select(*keys, "_row.*", *counted)

@@ -16,7 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.operators.groups import GroupSizes, lookup, measure_groups, running_totals
+from candlemill.operators.groups import GroupSizes, measure_groups
+from candlemill.operators.joins import lookup
+from candlemill.operators.ranking import running_totals
 from candlemill.scratch import checkpoint, materialize
 
 CELLS = 1_024

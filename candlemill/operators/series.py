@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.config import BAR_KEY, Period
-from candlemill.operators.groups import GroupSizes, group_limit, measure_groups, number_rows, tasks_for
+from candlemill.operators.groups import GroupSizes, group_limit, measure_groups, tasks_for
+from candlemill.operators.ranking import number_rows
 from candlemill.scratch import materialize
 
 SERIES_ORDER = ("trade_date", "id")

@@ -6,22 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.config import BAR_KEY, DASHBOARD_HORIZONS, EVEN_ODDS, HORIZONS, PROBABILITIES
+from candlemill.functions.numbers import is_true
 from candlemill.functions.text import format_iso_midnight, format_money, format_us_day, parse_day
 from candlemill.operators.bars import keep_symbols, latest_closes, with_web_domain
 from candlemill.operators.buckets import with_pooled_buckets
 from candlemill.operators.curves import BASELINE, bucket_charts, bucket_curves, holding_curve
-from candlemill.operators.groups import top_per_key
+from candlemill.operators.joins import fan_out
+from candlemill.operators.ranking import top_per_key
 from candlemill.operators.shape import stack_horizons
 from candlemill.scratch import checkpoint, materialize
 
 HORIZON_NAMES = [horizon.name for horizon in HORIZONS]
 
-# A request for a whole day is answered by this many tasks, each with its share of the symbols.
-DAY_SLICES = 64
-
 
 def _request_error() -> Column:
-    is_known = F.coalesce(F.col("horizon").isin(HORIZON_NAMES), F.lit(False))
+    is_known = is_true(F.col("horizon").isin(HORIZON_NAMES))
     return F.when(~is_known, "unknown_horizon").when(parse_day(F.col("date_text")).isNull(), "bad_date")
 
 
@@ -40,13 +39,7 @@ def answer_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
     )
     scored = bars.select("id", *BAR_KEY, *PROBABILITIES).where(F.coalesce(*PROBABILITIES).isNotNull())
     for_one = asked.where(F.col("symbol") != "").join(scored, list(BAR_KEY))
-    for_all = (
-        asked.where(F.col("symbol") == "")
-        .drop("symbol")
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(DAY_SLICES - 1))))
-        .join(scored.withColumn("slice", F.pmod(F.hash("id"), F.lit(DAY_SLICES))), ["trade_date", "slice"])
-        .drop("slice")
-    )
+    for_all = fan_out(scored, asked.where(F.col("symbol") == "").drop("symbol"), ["trade_date"], "id")
     return _as_answers(for_one.unionByName(for_all), "request_id")
 
 

@@ -62,4 +62,5 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark copies a column's expression into every filter on it that it pushes down, and so
     would parse the same text many times. It cannot push a filter into a generator's output.
     """
-    return rows.select("*", F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    kept = (name for name in rows.columns if name not in columns)
+    return rows.withColumns(columns).select(*kept, F.inline_outer(F.array(F.struct(*columns))))

@@ -16,7 +16,8 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, Stru
 
 from candlemill.config import Horizon
 from candlemill.kernels.recurrence import GAP, STATE, STEP, Smoother
-from candlemill.operators.groups import lookup, tasks_for
+from candlemill.operators.groups import tasks_for
+from candlemill.operators.joins import lookup
 from candlemill.operators.series import POSITION, SEGMENT, SERIES_ORDER, Series
 from candlemill.scratch import materialize
 

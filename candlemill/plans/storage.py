@@ -31,7 +31,7 @@ from candlemill.operators.bars import stocks_of
 from candlemill.operators.series import with_copy_numbers
 from candlemill.plans.inputs import empty_home, home_with_stored_bars, read_decoded, read_documents, read_feeds
 from candlemill.scratch import materialize, new_folder
-from candlemill.sources.messages import POSITION, encode_messages, first_arrivals, last_arrivals
+from candlemill.sources.messages import MESSAGE_ID, encode_messages, first_arrivals, last_arrivals
 from candlemill.sources.quotes import Feed, history_feed
 from candlemill.sources.relational import RelationalStore, embedded_database
 from candlemill.sources.store import scored_bars
@@ -65,12 +65,12 @@ def bars_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded message as a typed bar, or with the reason why it is none."""
-    return read_decoded(spark, data_dir).select(*POSITION, "outcome", *BAR_COLUMNS)
+    return read_decoded(spark, data_dir).select(*MESSAGE_ID, "outcome", *BAR_COLUMNS)
 
 
 def dedup_first_arrival(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """A bar table rebuilt in one batch from the first valid message of each symbol and day."""
-    bars = first_arrivals(read_decoded(spark, data_dir)).select(*BAR_COLUMNS, *POSITION, "n_messages")
+    bars = first_arrivals(read_decoded(spark, data_dir)).select(*BAR_COLUMNS, *MESSAGE_ID, "n_messages")
     return materialize(bars, path or new_folder(spark, "rebuilt-bars"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.operators.groups import last_per_key
+from candlemill.operators.ranking import last_per_key
 from candlemill.operators.shape import unite
 from candlemill.scratch import materialize
 from candlemill.sources.folders import Version, next_version, versions

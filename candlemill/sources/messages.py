@@ -15,15 +15,16 @@ from candlemill.functions.text import (
     parse_integer,
     parse_json_object,
 )
-from candlemill.operators.groups import first_per_key, last_per_key
+from candlemill.operators.ranking import first_per_key, last_per_key
 from candlemill.operators.shape import compute_once
 
 MESSAGE_KEYS = ("symbol", "date", *BAR_VALUES)
 END_MARKER_KEY = "end_of_data"
 JSON_OUTPUT = {"ignoreNullFields": "false"}
 
-POSITION = ("msg_partition", "msg_offset")
-ARRIVAL_ORDER = ("msg_ts", *POSITION)
+# A message is named by its position in the topic.
+MESSAGE_ID = ("msg_partition", "msg_offset")
+ARRIVAL_ORDER = ("msg_ts", *MESSAGE_ID)
 
 VALID = "valid"
 END_MARKER = "end_marker"

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from candlemill.config import BAR_KEY, BAR_VALUES, PROBABILITIES
 from candlemill.functions.numbers import all_present
-from candlemill.operators.groups import first_per_key, lookup, lookup_written
+from candlemill.operators.joins import lookup, lookup_written
+from candlemill.operators.ranking import first_per_key
 from candlemill.scratch import materialize
 from candlemill.sources.keyed_table import KeyedTable
 from candlemill.sources.tables import SCHEMAS, with_finite_numbers

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.config import BAR_KEY
-from candlemill.operators.groups import lookup, spread
+from candlemill.operators.groups import spread
+from candlemill.operators.joins import lookup
 from candlemill.scratch import cached
 from candlemill.session import side_by_side
 from candlemill.sources.keyed_table import KeyedTable
-from candlemill.sources.messages import POSITION, VALID, decode_messages, first_arrivals, rejected_messages
+from candlemill.sources.messages import MESSAGE_ID, VALID, decode_messages, first_arrivals, rejected_messages
 from candlemill.sources.store import BarStore
 from candlemill.streaming.runner import drain
 
@@ -43,7 +44,7 @@ class Ingest:
     def __init__(self, store: BarStore, path: str):
         self.store = store
         self.path = path
-        self.rejects = KeyedTable(store.spark, f"{path}/rejects", _REJECT_SCHEMA, POSITION)
+        self.rejects = KeyedTable(store.spark, f"{path}/rejects", _REJECT_SCHEMA, MESSAGE_ID)
 
     def drain(self, messages: DataFrame, *after_batch: AfterBatch) -> IngestReport:
         """Consume all messages that have arrived since the last drain.
@@ -89,13 +90,13 @@ class IngestAccount:
         attempt inserted it, so a repeated batch arrives at the same counts and replaces its own.
         """
         stored = lookup(self._store.origins(), decoded.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
-        sources = stored.groupBy(*BAR_KEY).agg(*(F.max(name).alias(f"source_{name}") for name in POSITION))
-        is_source = F.expr(" AND ".join(f"{name} = source_{name}" for name in POSITION))
+        sources = stored.groupBy(*BAR_KEY).agg(*(F.max(name).alias(f"source_{name}") for name in MESSAGE_ID))
+        is_source = F.expr(" AND ".join(f"{name} = source_{name}" for name in MESSAGE_ID))
         fate = F.when(is_source, "inserted").when(~is_source, "repeat").otherwise("already_stored")
         is_valid = F.col("outcome") == VALID
-        valid = lookup(decoded.where(is_valid), sources, BAR_KEY).select(*POSITION, fate.alias("outcome"))
+        valid = lookup(decoded.where(is_valid), sources, BAR_KEY).select(*MESSAGE_ID, fate.alias("outcome"))
         counts = (
-            valid.unionByName(decoded.where(~is_valid).select(*POSITION, "outcome"))
+            valid.unionByName(decoded.where(~is_valid).select(*MESSAGE_ID, "outcome"))
             .groupBy("msg_partition", "outcome")
             .agg(F.count("*").alias("n_messages"), F.max("msg_offset").alias("last_offset"))
         )

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from candlemill.config import BAR_KEY, BUY_FLAGS, BUY_THRESHOLD, PROBABILITIES
 from candlemill.functions.signals import buy_flags
 from candlemill.operators.bars import with_web_domain
-from candlemill.operators.groups import last_per_key, spread
+from candlemill.operators.groups import spread
+from candlemill.operators.ranking import last_per_key
 from candlemill.operators.shape import stack_horizons
 from candlemill.scratch import materialize
 from candlemill.sources.keyed_table import KeyedTable

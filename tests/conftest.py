@@ -17,7 +17,11 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of small queries run in this one session, and many generate the same code.
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         # A zone with daylight saving shows up anything that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }

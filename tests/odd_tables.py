@@ -229,5 +229,5 @@ def _requests(dice: random.Random) -> list[dict]:
             "horizon": dice.choice(horizons),
             "symbol": dice.choice(symbols),
         }
-        for i in range(300)
+        for i in range(1_500)
     ]

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill import plans
-from candlemill.operators.groups import lookup, spread
+from candlemill.operators.groups import spread
+from candlemill.operators.joins import lookup
 from candlemill.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 
 
@@ -78,6 +79,12 @@ def test_a_lookup_that_is_too_large_to_broadcast_splits_its_hot_key(spark, setti
     assert "skew=true" in physical_plan(totals)
 
 
+def test_whole_day_lookups_are_broadcast_only_while_they_are_few(spark, odd_dir, request):
+    assert "_slice" not in physical_plan(plans.signals.signals_lookup(spark, odd_dir))
+    request.getfixturevalue("tiny_groups")
+    assert re.search("SortMergeJoin .*_slice", physical_plan(plans.signals.signals_lookup(spark, odd_dir)))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 

@@ -13,8 +13,9 @@ from candlemill.config import EVALUATION
 from candlemill.operators import indicators, serving
 from candlemill.operators.bars import symbol_history
 from candlemill.operators.buckets import Shares
-from candlemill.operators.groups import mean_ranks, measure_groups, running_totals
+from candlemill.operators.groups import measure_groups
 from candlemill.operators.quantiles import column_quantiles, quantiles
+from candlemill.operators.ranking import mean_ranks, running_totals
 from candlemill.operators.returns import unpivot_returns
 from candlemill.operators.series import arrange
 from candlemill.plans.inputs import read_stocks
