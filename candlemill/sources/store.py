@@ -18,6 +18,9 @@ from candlemill.sources.tables import SCHEMAS, with_finite_numbers
 # Where a bar and its scores came from; null on rows that were imported with them.
 ORIGIN_SCHEMA = "msg_partition bigint, msg_offset bigint, feed string, feed_id bigint, update_id bigint"
 
+# Lanes are hashed to tasks, which only evens out with several for each.
+_LANES_PER_TASK = 8
+
 
 def is_pending() -> Column:
     """Whether a bar waits for its scores. One whose flag is unknown is left alone."""
@@ -56,7 +59,7 @@ def as_new_rows(bars: DataFrame, last_id: int | None) -> DataFrame:
     The bars are dealt to lanes by their key, and each lane counts in steps of the number of
     lanes. So the ids are nearly dense and the same on a retry, without a global sort.
     """
-    lanes = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = _LANES_PER_TASK * int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lane = F.pmod(F.xxhash64(*BAR_KEY), F.lit(lanes))
     place = F.row_number().over(Window.partitionBy(lane).orderBy(*BAR_KEY)).cast("bigint")
     return bars.withColumns({"id": (place - 1) * lanes + lane + (last_id or 0) + 1, "ml_processed": F.lit(False)})

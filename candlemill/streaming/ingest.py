@@ -62,7 +62,7 @@ class Ingest:
                     batch.sparkSession,
                     [
                         lambda: self.store.add_bars(first_arrivals(decoded)).count(),
-                        lambda: self.rejects.upsert(rejected_messages(decoded)).count(),
+                        lambda: self.rejects.upsert(rejected_messages(decoded).hint("rebalance")).count(),
                     ],
                 )
                 report.inserted += inserted
