@@ -7,13 +7,9 @@ Keyed groups can be too many for that, and have the values in those cells ranked
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import or_
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from candlemill.operators.groups import GroupSizes, measure_groups
@@ -25,14 +21,6 @@ CELLS = 1_024
 FINE_CELLS = 8_192
 
 
-class _Range(NamedTuple):
-    """The values of a column from ``low`` to ``high``; without bounds, all of them."""
-
-    column: str
-    low: float = -math.inf
-    high: float = math.inf
-
-
 def probability_cell(value: Column) -> Column:
     """Which of the equal slices of 0 to 1 holds ``value``; the outer two take anything beyond."""
     return F.floor(F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0)) * CELLS).cast("int")
@@ -41,59 +29,47 @@ def probability_cell(value: Column) -> Column:
 def column_quantiles(rows: DataFrame, wanted: Sequence[float]) -> dict[str, tuple[int, list[float | None]]]:
     """For every column: its number of values, and their ``wanted`` quantiles.
 
-    Each pass over the rows narrows the range around every wanted rank some thousand times, until
-    it is a single value. Probabilities with six decimals take two passes, however many they are.
+    Each pass over the rows returns at most two cells per quantile, and the next one divides those
+    again, until each is a single value. Probabilities with six decimals take two passes, however
+    many they are.
     """
-    histograms = _histograms(rows, map(_Range, rows.columns))
-    counts = {column: sum(n for _, n in histograms[_Range(column)]) for column in rows.columns}
-    searches = {
-        (column, rank): _narrow(histograms[_Range(column)], rank)
-        for column, n in counts.items()
-        if n
-        for quantile in wanted
-        for rank in (math.floor(quantile * (n - 1)), math.ceil(quantile * (n - 1)))
-    }
-    while unsettled := {key: search for key, search in searches.items() if search[0].low < search[0].high}:
-        histograms = _histograms(rows, {around for around, _ in unsettled.values()})
-        searches.update({key: _narrow(histograms[around], rank) for key, (around, rank) in unsettled.items()})
+    cells = _find_cells(rows, {name: f"width_bucket(`{name}`, 0D, 1D, {CELLS})" for name in rows.columns}, wanted)
+    while unsettled := [name for name, found in cells.items() if any(cell.low < cell.high for cell in found)]:
+        cells |= _find_cells(rows, {name: _finer_cell(name, cells[name]) for name in unsettled}, wanted)
 
-    def blended(column: str, rank: float) -> float:
-        lower, upper = (searches[column, neighbour][0].low for neighbour in (math.floor(rank), math.ceil(rank)))
+    def blended(found: list[Row], quantile: float) -> float:
+        rank = quantile * (found[0].n - 1)
+        lower, upper = (max(c.low for c in found if c.below <= r) for r in (math.floor(rank), math.ceil(rank)))
         return lower + (upper - lower) * (rank - math.floor(rank))
 
-    return {column: (n, [blended(column, q * (n - 1)) if n else None for q in wanted]) for column, n in counts.items()}
+    return {
+        name: (found[0].n, [blended(found, quantile) for quantile in wanted]) if found else (0, [None] * len(wanted))
+        for name, found in cells.items()
+    }
 
 
-def _histograms(rows: DataFrame, ranges: Iterable[_Range]) -> dict[_Range, list[tuple[_Range, int]]]:
-    """The occupied cells of each range, in order and with their counts: at most ``FINE_CELLS`` + 1."""
-    ranges, entries = sorted(ranges), []
-    for number, (column, low, high) in enumerate(ranges):
-        if math.isfinite(low):
-            value = f"if(`{column}` >= {low}D AND `{column}` <= {high}D, `{column}`, NULL)"
-            cell = f"floor(({value} - {low}D) / {high - low}D * {FINE_CELLS})"
-        else:
-            value, cell = f"`{column}`", f"width_bucket(`{column}`, 0D, 1D, {CELLS})"
-        entries.append(f"struct({number} AS number, {value} AS value, {cell} AS cell)")
-    cells = (
+def _find_cells(rows: DataFrame, cell_of: Mapping[str, str], wanted: Sequence[float]) -> dict[str, list[Row]]:
+    """Per column, its wanted cells in order, each with its ``low`` and ``high`` value; ``cell_of`` is SQL."""
+    entries = (f"struct('{name}' AS name, `{name}` AS value, {cell} AS cell)" for name, cell in cell_of.items())
+    histogram = (
         rows.selectExpr(f"inline(array({', '.join(entries)}))")
         .where("value IS NOT NULL")
-        .groupBy("number", "cell")
-        .agg(F.min("value"), F.max("value"), F.count("*"))
-        .drop("cell")
+        .groupBy("name", "cell")
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("count"))
     )
-    histograms = defaultdict(list)
-    for number, low, high, count in sorted(cells.collect()):
-        histograms[ranges[number]].append((_Range(ranges[number].column, low, high), count))
-    return histograms
+    found = sorted(_wanted_cells(histogram, ["name"], wanted).collect())
+    return {name: [cell for cell in found if cell.name == name] for name in cell_of}
 
 
-def _narrow(histogram: list[tuple[_Range, int]], rank: int) -> tuple[_Range, int]:
-    """The cell that holds the value of ``rank``, and that value's rank within it."""
-    for cell, count in histogram:
-        if rank < count:
-            return cell, rank
-        rank -= count
-    raise RuntimeError("The rows changed between two passes")
+def _finer_cell(name: str, cells: Sequence[Row]) -> str:
+    """SQL that divides each of ``cells``, and gives every stretch of values around them a single cell."""
+    cases = []
+    for number, cell in enumerate(cells):
+        first, width = number * (FINE_CELLS + 2), cell.high - cell.low or 1.0
+        part = f"floor((`{name}` - {cell.low}D) / {width}D * {FINE_CELLS})"
+        cases.append(f"WHEN `{name}` < {cell.low}D THEN {first - 1}")
+        cases.append(f"WHEN `{name}` <= {cell.high}D THEN {first} + {part}")
+    return f"CASE {' '.join(cases)} ELSE {len(cells) * (FINE_CELLS + 2)} END"
 
 
 def quantiles(
@@ -110,7 +86,7 @@ def quantiles(
 
     def by_histogram(hot: DataFrame) -> DataFrame:
         values = _with_cells(hot, keys, value)
-        cells = _wanted_cells(values.groupBy(*keys, "cell").count(), keys, wanted)
+        cells = _wanted_cells(values.groupBy(*keys, "cell").count(), keys, wanted.values())
         return _interpolate(lookup(values, cells, [*keys, "cell"], "inner"), keys, wanted)
 
     return (sizes or measure_groups(rows, keys)).route(rows, in_one_task, by_histogram)
@@ -134,7 +110,7 @@ def quantiles_before(
         .withColumns({"count": F.sum("count").over(in_cell), "next_step": F.lead("own_step").over(in_cell)})
         .select(*keys, F.explode(until_next_value).alias(step), "cell", "count")
     )
-    cells = materialize(_wanted_cells(histogram, [*keys, step], wanted))
+    cells = materialize(_wanted_cells(histogram, [*keys, step], wanted.values()))
     members = values.join(cells, [*keys, "cell"]).where(F.col("own_step") < F.col(step))
     return _interpolate(members, [*keys, step], wanted)
 
@@ -144,23 +120,19 @@ def _with_cells(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return rows.where(number.isNotNull()).select(*keys, number.alias("value"), probability_cell(number).alias("cell"))
 
 
-def _rank_of(quantile: float) -> Column:
-    """Where a quantile lies among ``n`` sorted values that are numbered from 0."""
-    return (F.col("n") - 1) * quantile
+def _rank_of(quantile: float) -> str:
+    """SQL for where a quantile lies among ``n`` sorted values that are numbered from 0."""
+    return f"((n - 1) * {float(quantile)}D)"
 
 
-def _wanted_cells(histogram: DataFrame, keys: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
+def _wanted_cells(histogram: DataFrame, keys: Sequence[str], wanted: Iterable[float]) -> DataFrame:
     """The cells that hold a neighbour of a wanted rank, with the number of values ``below`` them."""
     group = Window.partitionBy(*keys).orderBy("cell")
-    cells = histogram.withColumns(
-        {
-            "below": F.sum("count").over(group) - F.col("count"),
-            "n": F.sum("count").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
-    below, through = F.col("below"), F.col("below") + F.col("count")
-    holds_neighbour = ((_rank_of(q) > below - 1) & (_rank_of(q) < through) for q in wanted.values())
-    return cells.where(reduce(or_, holds_neighbour)).drop("count")
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    below = F.sum("count").over(group) - F.col("count")
+    cells = histogram.withColumns({"below": below, "n": F.sum("count").over(whole)})
+    holds_neighbour = (f"({rank} > below - 1 AND {rank} < below + count)" for rank in map(_rank_of, wanted))
+    return cells.where(" OR ".join(holds_neighbour)).drop("count")
 
 
 def _interpolate(members: DataFrame, keys: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
@@ -175,4 +147,4 @@ def _interpolate(members: DataFrame, keys: Sequence[str], wanted: Mapping[str, f
         lower, upper = value_at(F.floor(rank)), value_at(F.ceil(rank))
         return lower + (upper - lower) * (rank - F.floor(rank))
 
-    return ranked.groupBy(*keys, "n").agg(*(blended(_rank_of(q)).alias(name) for name, q in wanted.items()))
+    return ranked.groupBy(*keys, "n").agg(*(blended(F.expr(_rank_of(q))).alias(name) for name, q in wanted.items()))
