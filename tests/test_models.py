@@ -91,6 +91,7 @@ def test_the_last_saved_forests_give_the_same_probabilities_when_loaded(spark, p
     forests.save(str(tmp_path))
     before, after = (f.score(panel).select("id", *PROBABILITIES) for f in (forests, Forests.load(spark, str(tmp_path))))
     assert sorted(before.collect()) == sorted(after.collect())
+    assert [tree.depth <= SMALL_FOREST.depth for tree in forests.models[SHORT].trees] == [True] * SMALL_FOREST.trees
 
 
 def test_the_training_report_counts_the_training_rows(spark, odd_dir, matrix):
