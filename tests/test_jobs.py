@@ -210,12 +210,19 @@ def test_a_database_is_written_in_bounded_transactions_and_synced_once(spark, od
         assert sync_database(database, bars, updates) == SyncReport(0, 0)
 
 
-def test_the_commands_work_from_one_home(spark, odd_dir, tmp_path, capsys):
-    def run(*arguments: str) -> str:
+@pytest.fixture
+def run(spark, capsys):
+    """Runs a command in the tests' session, and returns what it printed."""
+
+    def run_command(*arguments: str) -> str:
         args = cli.build_parser().parse_args(arguments)
         args.command(spark, args)
         return capsys.readouterr().out
 
+    return run_command
+
+
+def test_the_commands_work_from_one_home(spark, odd_dir, tmp_path, run, capsys):
     home, data = ("--home", str(tmp_path)), ("--data", odd_dir)
     run("load", *home, *data)
     with pytest.raises(SystemExit):
@@ -233,3 +240,16 @@ def test_the_commands_work_from_one_home(spark, odd_dir, tmp_path, capsys):
     assert "HALTED" in run("plan", "symbol_coverage", *data)
     cli.main(["plans"])
     assert len(capsys.readouterr().out.splitlines()) == len(plans.catalog())
+
+
+def test_the_commands_for_outside_scores_and_databases(spark, odd_dir, home, run):
+    read_table(spark, odd_dir, "score_updates").write.parquet(home.score_inbox)
+    home.topic.append(read_table(spark, odd_dir, "bar_messages"))
+    assert "hot.example" in run("alerts", "--home", home.path, "--data", odd_dir)
+    run("watch", "live_signals", "--home", home.path, "--out", f"{home.path}/shown")
+    assert_matches_sql(spark.read.parquet(f"{home.path}/shown"), plans.sql_for("stream_join_scores"), odd_dir)
+
+    with embedded_database(spark) as url:
+        RelationalStore(spark, url).create(read_bars(spark, odd_dir).limit(0).withColumns(buy_flags()))
+        n_days = home.store.read().select(*BAR_KEY).distinct().count()
+        assert f"inserted={n_days}," in run("sync", "--home", home.path, "--url", url)
