@@ -7,13 +7,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.sources.folders import MARK_COMPLETE
+from candlemill.sources.folders import MARK_COMPLETE, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors see. Only a one-machine session may leave it unset."""
@@ -33,6 +36,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/candlemill/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the copies that :func:`materialize` makes inside the block when it ends.
+
+    They go to a folder that this block makes for them, and only that folder is removed. What has
+    to outlive the block is written to a path of its own, such as a :func:`new_folder`.
+    """
+    folder = new_folder(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -45,7 +65,8 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     Unlike a checkpoint, the copy prunes columns, takes pushed filters and has a known size.
     """
     spark = rows.sparkSession
-    path = path or new_folder(spark, "rows")
+    scope = _scope_folder.get()
+    path = path or (f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "rows"))
     # Prices and what is computed from them rarely repeat; trying a dictionary doubles the time to write.
     plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
     rows.write.options(**plain, **MARK_COMPLETE).parquet(path)

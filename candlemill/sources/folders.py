@@ -25,20 +25,21 @@ class Version(NamedTuple):
     path: str
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that ``path`` belongs to, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` and its parents, unless they exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def versions(spark: SparkSession, path: str) -> list[Version]:
     """The completed versions in ``path``, oldest first."""
-    file_system, markers = _locate(spark, f"{path}/*/_SUCCESS")
+    file_system, markers = locate(spark, f"{path}/*/_SUCCESS")
     names = (marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
     matches = filter(None, map(_VERSION_NAME.fullmatch, names))
     return sorted(Version(int(match[1]), match[2], f"{path}/{match[0]}") for match in matches)
