@@ -1,13 +1,14 @@
 """Exact, linearly interpolated quantiles of probabilities, over any number of rows.
 
-Spark's ``percentile`` gathers a group's distinct values in one task, which only suits small
-groups. For large ones, a histogram first finds the few cells that hold the wanted ranks, so that
-the rows are neither shuffled nor sorted. Whole columns then get finer histograms of those cells.
-Keyed groups can be too many for that, and have the values in those cells ranked by Spark.
+A small group is sorted in one task. For a large one, a histogram first finds the few cells that
+hold the wanted ranks, so that the rows are neither shuffled nor sorted. Whole columns then get
+finer histograms of those cells. Keyed groups can be too many for that, and have the values in
+those cells ranked by Spark. Every way finds the same two neighbours and blends them alike.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from candlemill.scratch import checkpoint, materialize
 CELLS = 1_024
 FINE_CELLS = 8_192
 
+Number = TypeVar("Number", float, Column)
+
 
 def probability_cell(value: Column) -> Column:
     """Which of the equal slices of 0 to 1 holds ``value``; the outer two take anything beyond."""
@@ -40,7 +43,7 @@ def column_quantiles(rows: DataFrame, wanted: Sequence[float]) -> dict[str, tupl
     def blended(found: list[Row], quantile: float) -> float:
         rank = quantile * (found[0].n - 1)
         lower, upper = (max(c.low for c in found if c.below <= r) for r in (math.floor(rank), math.ceil(rank)))
-        return lower + (upper - lower) * (rank - math.floor(rank))
+        return _blend(lower, upper, rank - math.floor(rank))
 
     return {
         name: (found[0].n, [blended(found, quantile) for quantile in wanted]) if found else (0, [None] * len(wanted))
@@ -79,10 +82,8 @@ def quantiles(
     rows = rows.where(F.col(value).isNotNull()).select(*keys, value)
 
     def in_one_task(ordinary: DataFrame) -> DataFrame:
-        found = ordinary.groupBy(*keys).agg(
-            F.count("*").alias("n"), F.percentile(value, list(wanted.values())).alias("found")
-        )
-        return found.select(*keys, "n", *(F.col("found")[i].alias(name) for i, name in enumerate(wanted)))
+        found = ordinary.groupBy(*keys).agg(F.count("*").alias("n"), F.sort_array(F.collect_list(value)).alias("all"))
+        return found.select(*keys, "n", *_blended(lambda rank: F.col("all")[rank.cast("int")], wanted))
 
     def by_histogram(hot: DataFrame) -> DataFrame:
         values = _with_cells(hot, keys, value)
@@ -125,6 +126,20 @@ def _rank_of(quantile: float) -> str:
     return f"((n - 1) * {float(quantile)}D)"
 
 
+def _blend(lower: Number, upper: Number, fraction: Number) -> Number:
+    """The one formula of every path, so that a quantile is the same to the last bit whatever its group's size."""
+    return lower + (upper - lower) * fraction
+
+
+def _blended(value_at: Callable[[Column], Column], wanted: Mapping[str, float]) -> list[Column]:
+    """Each wanted quantile, from the values at the two whole ranks around it."""
+    ranks = {name: F.expr(_rank_of(quantile)) for name, quantile in wanted.items()}
+    return [
+        _blend(value_at(F.floor(rank)), value_at(F.ceil(rank)), rank - F.floor(rank)).alias(name)
+        for name, rank in ranks.items()
+    ]
+
+
 def _wanted_cells(histogram: DataFrame, keys: Sequence[str], wanted: Iterable[float]) -> DataFrame:
     """The cells that hold a neighbour of a wanted rank, with the number of values ``below`` them."""
     group = Window.partitionBy(*keys).orderBy("cell")
@@ -143,8 +158,4 @@ def _interpolate(members: DataFrame, keys: Sequence[str], wanted: Mapping[str, f
     def value_at(rank: Column) -> Column:
         return F.min(F.when(F.col("below") + F.col("within") > rank, F.col("value")))
 
-    def blended(rank: Column) -> Column:
-        lower, upper = value_at(F.floor(rank)), value_at(F.ceil(rank))
-        return lower + (upper - lower) * (rank - F.floor(rank))
-
-    return ranked.groupBy(*keys, "n").agg(*(blended(F.expr(_rank_of(q))).alias(name) for name, q in wanted.items()))
+    return ranked.groupBy(*keys, "n").agg(*_blended(value_at, wanted))
