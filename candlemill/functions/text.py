@@ -1,5 +1,7 @@
 """Strict conversion between text and typed values. Text that does not fit gives null."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +11,15 @@ from candlemill.functions.numbers import finite
 _DAY = r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
 _DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "true",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+# Outside of strings: what the parser takes for infinite besides Infinity and -Infinity.
+_FOREIGN_INFINITY = r'\A(?:[^"I+]++|"(?:[^"\\]++|\\.)*+"|I(?!NF)|\+(?!I))*+[I+]'
+# Keys that no text can know, and so cannot imitate.
+_PAIR, _IS_SECOND, _CORRUPT = (f"_{uuid.uuid4().hex}" for _ in range(3))
 
 
 def parse_day(text: Column) -> Column:
@@ -45,13 +55,14 @@ def parse_json_object(text: Column, fields: str) -> Column:
     is therefore parsed as the first element of an array, and must lead up to the second. It also
     reads on after some syntax errors, which only its column for corrupt records gives away.
     """
-    wrapped = F.concat(F.lit('{"__pair":['), text, F.lit(',{"__is_second":true}]}'))
-    schema = f"__pair array<struct<{fields}, __is_second boolean>>, __corrupt string"
-    parsed = F.from_json(wrapped, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "__corrupt"})
+    wrapped = F.concat(F.lit(f'{{"{_PAIR}":['), text, F.lit(f',{{"{_IS_SECOND}":true}}]}}'))
+    is_foreign = (text.contains("INF") | text.contains("+I")) & text.rlike(_FOREIGN_INFINITY)
+    schema = f"{_PAIR} array<struct<{fields}, {_IS_SECOND} boolean>>, {_CORRUPT} string"
+    parsed = F.from_json(F.when(~is_foreign, wrapped), schema, {**STRICT_JSON, "columnNameOfCorruptRecord": _CORRUPT})
 
     def first_if_sound(found: Column) -> Column:
-        pair = found["__pair"]
-        return F.when(found["__corrupt"].isNull() & (F.size(pair) == 2) & F.get(pair, 1)["__is_second"], F.get(pair, 0))
+        pair = found[_PAIR]
+        return F.when(found[_CORRUPT].isNull() & (F.size(pair) == 2) & F.get(pair, 1)[_IS_SECOND], F.get(pair, 0))
 
     # As the argument of a function, the text is parsed once however often the result is used.
     return F.transform(F.array(parsed), first_if_sound)[0]

@@ -37,7 +37,7 @@ _PLAIN_LAYOUT = (
     + rf', ?"volume": ?{_INTEGER}\}}\z'
 )
 # Read as text, a bare NaN or Infinity comes back in quotes.
-_NOT_FINITE = r'\A"?(?:NaN|-?Infinity)"?\z'
+_NOT_FINITE = r'\A("?)(?:NaN|-?Infinity)\1\z'
 # Read as text, any other JSON value starts like this; so may a string, such as the ticker 7203.
 _MAYBE_NO_STRING = r'\A(?:[-\d"\[{]|true\z|false\z)'
 
@@ -106,9 +106,14 @@ def _parsed_bar(fields: Column) -> Column:
 
 def _outcome(text: Column, fields: Column) -> Column:
     """Only a message with a null field, or with a symbol that may be no string, is parsed again."""
-    keys = F.map_keys(F.from_json(text, "map<string,string>", STRICT_JSON))
-    has_null = F.concat(*(fields[key] for key in MESSAGE_KEYS)).isNull()
-    lacks_key = has_null & (F.size(F.array_except(F.lit(list(MESSAGE_KEYS)), keys)) > 0)
+
+    def has_keys(*keys: str) -> Column:
+        """With 0 in the place of every null, only an absent key reads as null."""
+        without_nulls = F.regexp_replace(text, r"(?<=[:\s])null", "0")
+        found = F.from_json(without_nulls, ", ".join(f"{key} string" for key in keys), STRICT_JSON)
+        return F.forall(F.array(found), lambda values: F.concat(*(values[key] for key in keys)).isNotNull())
+
+    lacks_key = F.concat(*(fields[key] for key in MESSAGE_KEYS)).isNull() & ~has_keys(*MESSAGE_KEYS)
 
     symbol = fields["symbol"]
     symbol_type = F.schema_of_variant(F.from_json(text, "symbol variant", STRICT_JSON)["symbol"])
@@ -119,7 +124,7 @@ def _outcome(text: Column, fields: Column) -> Column:
 
     return (
         F.when(fields.isNull(), "malformed")
-        .when(lacks_key, F.when(F.array_contains(keys, END_MARKER_KEY), END_MARKER).otherwise("missing_field"))
+        .when(lacks_key, F.when(has_keys(END_MARKER_KEY), END_MARKER).otherwise("missing_field"))
         .when(parse_day(fields["date"]).isNull(), "bad_date")
         .when(has_bad_value, "bad_value")
         .otherwise(VALID)

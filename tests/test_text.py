@@ -11,6 +11,7 @@ from candlemill.config import BAR_COLUMNS
 from candlemill.functions.text import format_iso_midnight, format_money, format_us_day
 from candlemill.sources.csv_files import parse_signal_lines, read_lines, write_csv
 from candlemill.sources.messages import MESSAGE_KEYS, decode_messages
+from candlemill.sources.quotes import ENTRY_KEYS, SERIES_KEY, document_feed
 from candlemill.sources.tables import SCHEMAS, read_bars
 from candlemill.sources.topic import KafkaTopic, from_kafka_records
 from tests import brute_force
@@ -45,6 +46,36 @@ def test_mistyped_messages_are_judged_like_a_json_parser_would(spark):
         assert found == [*expected, *[None] * (len(found) - len(expected))], text
 
 
+def test_messages_cannot_mislead_the_parser(spark):
+    sound, deep = message_text(BAR), "[" * 1_100 + "]" * 1_100
+    cases = {
+        sound + ',{"__is_second":true}]} junk': "malformed",
+        sound + '],"__pair":[' + sound: "malformed",
+        sound[:-1] + ', "__is_second": "x", "__corrupt": 1}': "valid",
+        sound[:-1] + f', "extra": {deep}}}': "valid",
+        sound[:-1] + f', "extra": {"7" * 5_000}}}': "valid",
+        sound[:-1].replace("20.25", "null") + f', "extra": {deep}}}': "valid",
+        sound[:-1].replace("volume", "amount") + f', "extra": {deep}}}': "missing_field",
+        sound[:-1] + ', "note": "\\"+INF, or: null\\null", "volume": null}': "valid",
+        '{"end_of_data":null}': "end_marker",
+        **{sound.replace("20.25", price): "malformed" for price in ("+INF", "-INF", "+Infinity")},
+        **{sound.replace("20.25", price): "valid" for price in ("NaN", "Infinity", "-Infinity")},
+        **{sound.replace("20.25", json.dumps(price)): "bad_value" for price in ('"NaN', 'NaN"')},
+    }
+    decoded = decode_messages(spark.createDataFrame([(text,) for text in cases], "msg_value string"))
+    assert dict(decoded.select("msg_value", "outcome").collect()) == cases
+
+
+def test_an_entry_of_a_response_must_be_an_object(spark):
+    entry = dict.fromkeys(ENTRY_KEYS.values(), "7")
+    series = {"2024-01-01": {**entry, "note": 'a "b" \\'}, "2024-01-02": json.dumps(entry), "2024-01-03": [entry]}
+    payloads = [json.dumps({SERIES_KEY: series}), json.dumps({SERIES_KEY: {"2024-01-04": json.dumps(entry)}})]
+    payloads[1] = payloads[1].replace('\\"', "\\u0022")
+    feed = document_feed(spark.createDataFrame([(1, "A", None, text) for text in payloads], SCHEMAS["quote_documents"]))
+    assert [row["trade_date"] for row in feed.bars.collect()] == [date(2024, 1, 1)]
+    assert [row["reason"] for row in feed.problems.collect()] == ["bad_value"] * 3
+
+
 def test_encoded_bars_decode_to_the_same_bars(spark, odd_dir):
     messages = plans.storage.bars_to_messages(spark, odd_dir)
     assert all(tuple(json.loads(row["msg_value"])) == MESSAGE_KEYS for row in messages.collect())
@@ -88,6 +119,17 @@ def test_no_damaged_line_stops_the_read(spark):
     ]
 
 
+def test_a_line_parses_alike_however_long_its_surplus(spark):
+    dice, sound = random.Random(6), '1,"A, ""B""",1,2,3,4,5,2024-05-06,0.1,0.2,0.3,True'
+    lines = spark.createDataFrame([(n, _mistyped(dice, sound)) for n in range(4_000)], SCHEMAS["dashboard_lines"])
+
+    def parsed(n_surplus: int) -> list:
+        padded = lines.withColumn("csv_line", F.concat("csv_line", F.repeat(F.lit(",x"), n_surplus)))
+        return sorted(parse_signal_lines(padded).collect())
+
+    assert parsed(20) == parsed(25_000) != []
+
+
 def test_any_symbol_and_price_survives_an_export(spark, tmp_path):
     dice = random.Random(5)
     symbols = {"".join(dice.choices(' ",\\\n\r\t#A\'é東', k=dice.randrange(6))) for _ in range(5_000)}
