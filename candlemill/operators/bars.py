@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.config import BAR_COLUMNS, BENCHMARK
+from candlemill.operators.joins import lookup_written
 from candlemill.operators.ranking import number_rows
 from candlemill.operators.series import SERIES_ORDER
 
@@ -25,12 +26,17 @@ def benchmark_closes(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     return benchmark_of(bars, benchmark).groupBy("trade_date").agg(F.min_by("close_price", "id").alias("spy_close"))
 
 
-def stocks_with_benchmark(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
-    """The stock bars with ``spy_close``, the benchmark's close of the very same day.
+def with_benchmark_close(rows: DataFrame, bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+    """Add ``spy_close``, the close that the benchmark among ``bars`` had on the very same day.
 
     The broadcast side has one row per day, so the calendar bounds it whatever the table's size.
     """
-    return stocks_of(bars, benchmark).join(F.broadcast(benchmark_closes(bars, benchmark)), "trade_date", "left")
+    return rows.join(F.broadcast(benchmark_closes(bars, benchmark)), "trade_date", "left")
+
+
+def stocks_with_benchmark(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+    """The stock bars with ``spy_close``."""
+    return with_benchmark_close(stocks_of(bars, benchmark), bars, benchmark)
 
 
 def with_web_domain(rows: DataFrame, domains: DataFrame) -> DataFrame:
@@ -38,7 +44,7 @@ def with_web_domain(rows: DataFrame, domains: DataFrame) -> DataFrame:
 
     The list grows with the universe, so Spark is left to decide by its size whether to broadcast it.
     """
-    return rows.join(domains.select("symbol", "web_domain"), "symbol", "left").fillna("", ["web_domain"])
+    return lookup_written(rows, domains.select("symbol", "web_domain"), ["symbol"]).fillna("", ["web_domain"])
 
 
 def keep_symbols(bars: DataFrame, symbols: DataFrame | Sequence[str] | None) -> DataFrame:
@@ -46,7 +52,7 @@ def keep_symbols(bars: DataFrame, symbols: DataFrame | Sequence[str] | None) ->
     if symbols is None:
         return bars
     if isinstance(symbols, DataFrame):
-        return bars.join(symbols.select("symbol"), "symbol", "left_semi")
+        return lookup_written(bars, symbols.select("symbol"), ["symbol"], "left_semi")
     return bars.where(F.col("symbol").isin(list(symbols)))
 
 

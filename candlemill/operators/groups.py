@@ -24,9 +24,12 @@ MAX_TASKS = 200_000
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def group_limit(spark: SparkSession) -> int:
-    """The most rows that a group may have before it counts as hot."""
-    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+def group_limit(spark: SparkSession, spillable: bool = False) -> int:
+    """The most rows that a group may have before it counts as hot.
+
+    A series is held in memory. A group that is only sorted is ``spillable``, and may fill a task.
+    """
+    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(ROWS_PER_TASK if spillable else DEFAULT_GROUP_LIMIT)))
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
@@ -73,10 +76,10 @@ class GroupSizes:
         return unite(transform(part) for part, transform in parts if part is not None)
 
 
-def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+def measure_groups(rows: DataFrame, keys: Sequence[str], spillable: bool = False) -> GroupSizes:
     """Find the hot groups with a pre-aggregated count that needs only the key columns."""
     counts = rows.groupBy(*keys).count()
-    is_hot = F.col("count") > group_limit(rows.sparkSession)
+    is_hot = F.col("count") > group_limit(rows.sparkSession, spillable)
     n_rows, n_hot_rows = counts.agg(total("count"), total(F.when(is_hot, F.col("count")))).first()
     if n_hot_rows in (0, n_rows):
         return GroupSizes(n_rows, n_hot_rows)

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.groups import group_limit
 from candlemill.scratch import materialize
 
 SLICES = 64
+# No key beyond the hottest so many can own more than a thousandth of the rows.
+MAX_HOT_KEYS = 1_000
+MAX_SLICES = 1_024
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -30,6 +33,35 @@ def lookup_written(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
+def split_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], row_id: str, other_id: str) -> DataFrame:
+    """Inner join that spreads a key over many tasks if it is hot on either side, whatever the session's settings.
+
+    Each side cuts its rows of such a key into slices by their id, and every slice meets all slices
+    of the other side. Both sides are read twice, first to count their keys.
+    """
+    sides = rows.select(*keys, F.lit(True).alias("is_row")).union(others.select(*keys, F.lit(False)))
+
+    def slices(counted: Column) -> Column:
+        needed = F.ceil(F.count_if(counted) / group_limit(rows.sparkSession))
+        return F.greatest(F.least(needed, F.lit(MAX_SLICES)), F.lit(1))
+
+    grids = sides.groupBy(*keys).agg(
+        slices(F.col("is_row")).alias("_row_slice"), slices(~F.col("is_row")).alias("_other_slice"), F.count("*").alias("n")
+    )
+    hottest = grids.where(F.col("_row_slice") * F.col("_other_slice") > 1).orderBy(F.desc("n")).drop("n")
+    if not (found := hottest.take(MAX_HOT_KEYS)):
+        return rows.join(others, list(keys))
+    hot = F.broadcast(rows.sparkSession.createDataFrame(found, hottest.schema))
+
+    def sliced(side: DataFrame, side_id: str, own: str, opposite: str) -> DataFrame:
+        counted = side.join(hot, list(keys), "left").fillna(1, [own, opposite])
+        placed = counted.withColumn(own, F.pmod(F.hash(side_id), own))
+        return placed.withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)))
+
+    cell = ["_row_slice", "_other_slice"]
+    return sliced(rows, row_id, *cell).join(sliced(others, other_id, *reversed(cell)), [*keys, *cell]).drop(*cell)
+
+
 def fan_out(rows: DataFrame, others: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Inner join in which each of ``others`` asks for a whole large group of ``rows``.
 

@@ -22,7 +22,7 @@ def running_totals(
     ``order`` must not have ties within a group. A hot group is cut into ranges of ``order``;
     each range sums on its own and starts from the totals of the ranges before it.
     """
-    sizes = sizes or measure_groups(rows, keys)
+    sizes = sizes or measure_groups(rows, keys, spillable=True)
 
     def sums_within(*group: str) -> dict[str, Column]:
         so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -55,7 +55,7 @@ def mean_ranks(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], sizes: GroupSizes | None = None
 ) -> DataFrame:
     """Add ``<column>_rank``: the value's rank in its group, equal values sharing their mean rank."""
-    sizes = sizes or measure_groups(rows, keys)
+    sizes = sizes or measure_groups(rows, keys, spillable=True)
 
     def by_window(ordinary: DataFrame) -> DataFrame:
         windows = {name: Window.partitionBy(*keys).orderBy(name) for name in columns}

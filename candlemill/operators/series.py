@@ -7,7 +7,7 @@ the whole series.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -81,9 +81,18 @@ class Series:
         """The same series with fewer columns."""
         return replace(self, rows=self.rows.drop(*columns))
 
+    def transform(self, function: Callable[[DataFrame], DataFrame]) -> "Series":
+        """The same series after a step that keeps every row where it is."""
+        return replace(self, rows=function(self.rows))
+
+    def where(self, condition: Column) -> "Series":
+        """The stretch of the series for which a condition on the arranged columns holds."""
+        segments = self.segments.where(condition) if self.is_cut else None
+        return replace(self, rows=self.rows.where(condition), segments=segments)
+
     def between(self, period: Period) -> "Series":
         """The stretch of the series that lies in ``period``."""
-        return replace(self, rows=self.rows.where(period.holds()))
+        return self.where(period.holds())
 
     def subseries(self, rows: DataFrame, before: int = 0, after: int = 0, by: Sequence[str] = ()) -> "Series":
         """Arrange rows that were selected from these series, split further ``by``, without measuring again."""
@@ -141,5 +150,5 @@ def _cut(bars: DataFrame, keys: Sequence[str], sizes: GroupSizes, before: int, a
 
 def with_copy_numbers(bars: DataFrame) -> DataFrame:
     """Add ``copy_no``, which numbers the rows of one symbol and day by id, from 1."""
-    numbered = number_rows(bars, BAR_KEY, ["id"], "copy_no", measure_groups(bars, ["symbol"]))
+    numbered = number_rows(bars, BAR_KEY, ["id"], "copy_no", measure_groups(bars, ["symbol"], spillable=True))
     return numbered.withColumn("copy_no", F.col("copy_no").cast("int"))

@@ -11,7 +11,7 @@ from candlemill.functions.text import format_iso_midnight, format_money, format_
 from candlemill.operators.bars import keep_symbols, latest_closes, with_web_domain
 from candlemill.operators.buckets import with_pooled_buckets
 from candlemill.operators.curves import BASELINE, bucket_charts, bucket_curves, holding_curve
-from candlemill.operators.joins import fan_out
+from candlemill.operators.joins import fan_out, split_join
 from candlemill.operators.ranking import top_per_key
 from candlemill.operators.shape import stack_horizons
 from candlemill.scratch import checkpoint, materialize
@@ -38,7 +38,7 @@ def answer_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
         F.upper(F.coalesce("symbol", F.lit(""))).alias("symbol"),
     )
     scored = bars.select("id", *BAR_KEY, *PROBABILITIES).where(F.coalesce(*PROBABILITIES).isNotNull())
-    for_one = asked.where(F.col("symbol") != "").join(scored, list(BAR_KEY))
+    for_one = split_join(asked.where(F.col("symbol") != ""), scored, BAR_KEY, "request_id", "id")
     for_all = fan_out(scored, asked.where(F.col("symbol") == "").drop("symbol"), ["trade_date"], "id")
     return _as_answers(for_one.unionByName(for_all), "request_id")
 
@@ -101,7 +101,7 @@ def recommendations(
     if day:
         shown = shown.where(F.col("trade_date") == day)
     about_symbol = latest.select("symbol", format_money(F.col("close_price")).alias("latest_close"), "web_domain")
-    shown = shown.join(about_symbol, "symbol").withColumns(
+    shown = split_join(shown, about_symbol, ["symbol"], "line_no", "symbol").withColumns(
         {
             "date_text": format_us_day(F.col("trade_date")),
             "day_close": format_money(F.col("close_price")),
