@@ -33,16 +33,17 @@ def complete_horizons() -> Column:
     return sum(is_complete(horizon).cast("int") for horizon in HORIZONS)
 
 
-def split_name(training: Period = TRAINING) -> Column:
-    """``train`` within the training period, ``eval`` after it and ``unused`` before it."""
-    return F.when(training.holds(), "train").when(Period(training.first).holds(), "eval").otherwise("unused")
+def split_name(training: Period = TRAINING, evaluation: Period | None = None) -> Column:
+    """``train``, ``eval`` or ``unused``. Without a period of its own, evaluation is everything after training."""
+    evaluation = evaluation or Period(training.first)
+    return F.when(training.holds(), "train").when(evaluation.holds(), "eval").otherwise("unused")
 
 
-def training_matrix(panel: DataFrame, training: Period = TRAINING) -> DataFrame:
+def training_matrix(panel: DataFrame, training: Period = TRAINING, evaluation: Period | None = None) -> DataFrame:
     """One row per bar and horizon with complete inputs: its ``features``, labels and ``split``."""
     vectors = horizon_columns("features", lambda h: F.when(is_complete(h), F.array(*h.inputs)))
-    rows = stack_horizons(panel.withColumns({**vectors, "split": split_name(training)}), "features", *LABEL_STEMS)
-    rows = rows.where(F.col("features").isNotNull())
+    rows = panel.withColumns({**vectors, "split": split_name(training, evaluation)})
+    rows = stack_horizons(rows, "features", *LABEL_STEMS).where(F.col("features").isNotNull())
     return rows.select("id", "symbol", "trade_date", "horizon", "split", "features", *LABEL_STEMS)
 
 

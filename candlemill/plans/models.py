@@ -20,9 +20,11 @@ def _written_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(features.labelled_panel(read_bars(spark, data_dir)))
 
 
-def training_matrix(spark: SparkSession, data_dir: str, training: Period = TRAINING) -> DataFrame:
+def training_matrix(
+    spark: SparkSession, data_dir: str, training: Period = TRAINING, evaluation: Period | None = None
+) -> DataFrame:
     """Each horizon's complete model inputs, with their label and their part of the split."""
-    matrix = features.training_matrix(features.labelled_panel(read_bars(spark, data_dir)), training)
+    matrix = features.training_matrix(features.labelled_panel(read_bars(spark, data_dir)), training, evaluation)
     return matrix.select("id", *BAR_KEY, "horizon", "split", "features", "outperformed")
 
 
@@ -31,9 +33,11 @@ def label_leakage_audit(spark: SparkSession, data_dir: str, training: Period = T
     return features.label_leakage(features.labelled_panel(read_bars(spark, data_dir)), training)
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(
+    spark: SparkSession, data_dir: str, training: Period = TRAINING, evaluation: Period = EVALUATION
+) -> DataFrame:
     """How far each model input has moved since the training years."""
-    return features.feature_drift(indicator_panel(read_stocks(spark, data_dir)))
+    return features.feature_drift(indicator_panel(read_stocks(spark, data_dir)), training, evaluation)
 
 
 def train_forests(
@@ -52,34 +56,51 @@ def score_all_horizons(spark: SparkSession, data_dir: str, training: Period = TR
     return scored.select("id", *BAR_KEY, features.complete_horizons().alias("n_complete"), *PROBABILITIES)
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(spark: SparkSession, data_dir: str, training: Period = TRAINING) -> DataFrame:
     """The indicators that each horizon's forest relies on most."""
-    return Forests.fit(_written_panel(spark, data_dir)).importances()
+    return Forests.fit(_written_panel(spark, data_dir), training).importances()
 
 
-def forest_holdout_metrics(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def forest_holdout_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    training: Period = TRAINING,
+    evaluation: Period = EVALUATION,
+) -> DataFrame:
     """Fresh forests measured on the evaluation period, beside always guessing the commoner label."""
-    panel = _written_panel(spark, data_dir)
-    return validation.holdout_report(panel, Forests.fit(panel), path or new_folder(spark, "holdout-predictions"))
+    panel, path = _written_panel(spark, data_dir), path or new_folder(spark, "holdout-predictions")
+    return validation.holdout_report(panel, Forests.fit(panel, training), path, training, evaluation)
 
 
-def forest_tuning(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def forest_tuning(
+    spark: SparkSession, data_dir: str, path: str | None = None, training: Period = TRAINING
+) -> DataFrame:
     """Each horizon's best tree depth, judged on the last training year."""
-    return validation.tune_depth(_written_panel(spark, data_dir), path or new_folder(spark, "tuning-predictions"))
+    path = path or new_folder(spark, "tuning-predictions")
+    return validation.tune_depth(_written_panel(spark, data_dir), path, training)
 
 
-def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_scores(
+    spark: SparkSession, data_dir: str, training: Period = TRAINING, evaluation: Period = EVALUATION
+) -> DataFrame:
     """Each evaluation year scored by forests that were retrained just before it."""
-    return validation.walk_forward_scores(_written_panel(spark, data_dir))
+    return validation.walk_forward_scores(_written_panel(spark, data_dir), training.first, evaluation)
 
 
-def retrained_model_backtest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def retrained_model_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    training: Period = TRAINING,
+    evaluation: Period = EVALUATION,
+) -> DataFrame:
     """The out-of-sample bucket curves that fresh forests would give, before any score is stored."""
     panel = _written_panel(spark, data_dir)
-    fresh = Forests.fit(panel).score(panel).select("id", *BAR_KEY, "close_price", *PROBABILITIES)
+    fresh = Forests.fit(panel, training).score(panel).select("id", *BAR_KEY, "close_price", *PROBABILITIES)
     as_stored = {name: F.when(all_present(*PROBABILITIES), F.col(name)) for name in PROBABILITIES}
     written = materialize(fresh.withColumns(as_stored), path or new_folder(spark, "fresh-scores"))
-    return curves.bucket_curves(with_pooled_buckets(written.where(EVALUATION.holds())))
+    return curves.bucket_curves(with_pooled_buckets(written.where(evaluation.holds())))
 
 
 def stored_vs_fresh_scores(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -91,21 +112,23 @@ def stored_vs_fresh_scores(spark: SparkSession, data_dir: str, path: str | None
     return metrics.monthly_score_gaps(materialize(both, path or new_folder(spark, "fresh-scores")))
 
 
-def stored_score_metrics(spark: SparkSession, data_dir: str, training: Period = TRAINING) -> DataFrame:
+def stored_score_metrics(
+    spark: SparkSession, data_dir: str, training: Period = TRAINING, evaluation: Period | None = None
+) -> DataFrame:
     """Accuracy, Brier score and AUC of the stored probabilities, in and out of sample."""
     predictions = metrics.stored_predictions(read_bars(spark, data_dir).where(Period(training.first).holds()))
-    predictions = predictions.withColumn("split", features.split_name(training))
+    predictions = predictions.withColumn("split", features.split_name(training, evaluation))
     return metrics.classification_metrics(predictions, ["horizon", "split"]).drop("avg_probability")
 
 
-def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def probability_calibration(spark: SparkSession, data_dir: str, evaluation: Period = EVALUATION) -> DataFrame:
     """The stored out-of-sample probabilities in ten bands, beside how often they came true."""
-    return metrics.calibration_bands(metrics.stored_predictions(read_bars(spark, data_dir).where(EVALUATION.holds())))
+    return metrics.calibration_bands(metrics.stored_predictions(read_bars(spark, data_dir).where(evaluation.holds())))
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data_dir: str, evaluation: Period = EVALUATION) -> DataFrame:
     """What each buy threshold from 5% to 95% would have selected and earned out of sample."""
-    return metrics.threshold_sweep(metrics.stored_predictions(read_bars(spark, data_dir).where(EVALUATION.holds())))
+    return metrics.threshold_sweep(metrics.stored_predictions(read_bars(spark, data_dir).where(evaluation.holds())))
 
 
 def recalibrate_probabilities(spark: SparkSession, data_dir: str, training: Period = TRAINING) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Backtests: what holding the stocks of each signal earned."""
+"""Backtests: what holding the stocks of each signal earned. A ``period`` is the time that is evaluated."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.config import ALL_TIME, BACKTEST_YEAR, DASHBOARD_HORIZONS, EVALUATION, HORIZONS
+from candlemill.config import ALL_TIME, BACKTEST_YEAR, DASHBOARD_HORIZONS, EVALUATION, HORIZONS, Period
 from candlemill.jobs.backtest import run_backtest
 from candlemill.operators import buckets, curves, evaluation, sketches
 from candlemill.operators.bars import benchmark_of, stocks_with_benchmark
@@ -14,54 +14,54 @@ from candlemill.scratch import new_folder
 from candlemill.sources.tables import read_bars
 
 
-def _bucketed_out_of_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return buckets.with_pooled_buckets(read_stocks(spark, data_dir, EVALUATION))
+def _bucketed_out_of_sample(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    return buckets.with_pooled_buckets(read_stocks(spark, data_dir, period))
 
 
-def signal_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_performance(spark: SparkSession, data_dir: str, period: Period = EVALUATION) -> DataFrame:
     """The out-of-sample return and win-rate curves of the buy, hold and sell buckets."""
-    return curves.bucket_curves(_bucketed_out_of_sample(spark, data_dir))
+    return curves.bucket_curves(_bucketed_out_of_sample(spark, data_dir, period))
 
 
-def approx_signal_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_signal_performance(spark: SparkSession, data_dir: str, period: Period = EVALUATION) -> DataFrame:
     """The out-of-sample bucket curves from estimated cut-offs, which are shown beside them."""
-    stocks = read_stocks(spark, data_dir, EVALUATION)
+    stocks = read_stocks(spark, data_dir, period)
     estimates = {name: Cutoffs(*found) for name, *found in buckets.estimated_cutoffs(stocks).collect()}
     drawn = curves.bucket_curves(buckets.with_buckets(stocks, {h: estimates[h.name] for h in HORIZONS}))
     rows = [(name, found.sell_cut, found.buy_cut) for name, found in estimates.items()]
     return drawn.join(constant_rows(spark, rows, "horizon string, sell_cut double, buy_cut double"), "horizon")
 
 
-def approx_return_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_return_percentiles(spark: SparkSession, data_dir: str, period: Period = EVALUATION) -> DataFrame:
     """The estimated spread of the returns behind each point of the bucket curves."""
-    return sketches.return_percentiles(_bucketed_out_of_sample(spark, data_dir))
+    return sketches.return_percentiles(_bucketed_out_of_sample(spark, data_dir, period))
 
 
-def symbol_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_performance(spark: SparkSession, data_dir: str, period: Period = EVALUATION) -> DataFrame:
     """Every symbol's own out-of-sample bucket curves, from its own cut-offs."""
-    stocks = read_stocks(spark, data_dir, EVALUATION)
+    stocks = read_stocks(spark, data_dir, period)
     sizes = measure_groups(stocks, ["symbol"])
     bucketed = buckets.with_grouped_buckets(stocks, "symbol", DASHBOARD_HORIZONS, sizes=sizes)
     return curves.bucket_curves(bucketed, curves.bucket_charts(DASHBOARD_HORIZONS), ["symbol"], sizes=sizes)
 
 
-def point_in_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_performance(spark: SparkSession, data_dir: str, period: Period = EVALUATION) -> DataFrame:
     """The bucket curves as they could have been traded: cut-offs come from earlier months only."""
-    bucketed = buckets.with_point_in_time_buckets(read_stocks(spark, data_dir), EVALUATION)
-    sizes = measure_groups(read_stocks(spark, data_dir, EVALUATION), ["symbol"])
+    bucketed = buckets.with_point_in_time_buckets(read_stocks(spark, data_dir), period)
+    sizes = measure_groups(read_stocks(spark, data_dir, period), ["symbol"])
     return curves.bucket_curves(bucketed, curves.bucket_charts(trim=False), sizes=sizes)
 
 
-def excess_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def excess_return_curve(spark: SparkSession, data_dir: str, period: Period = EVALUATION) -> DataFrame:
     """By how much and how often each bucket beat the benchmark over the same days."""
-    stocks = stocks_with_benchmark(read_bars(spark, data_dir).where(EVALUATION.holds()))
+    stocks = stocks_with_benchmark(read_bars(spark, data_dir).where(period.holds()))
     found = curves.bucket_curves(buckets.with_pooled_buckets(stocks), excess=True)
     return found.withColumnsRenamed({"avg_return": "avg_excess", "win_rate": "beat_rate"})
 
 
-def baseline_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_curve(spark: SparkSession, data_dir: str, period: Period = EVALUATION) -> DataFrame:
     """What holding any stock earned out of sample, whatever its signal."""
-    return curves.holding_curve(read_stocks(spark, data_dir, EVALUATION))
+    return curves.holding_curve(read_stocks(spark, data_dir, period))
 
 
 def benchmark_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +69,9 @@ def benchmark_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.benchmark_curves(benchmark_of(read_bars(spark, data_dir)), {"all": ALL_TIME}).drop("period")
 
 
-def best_holding_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_holding_period(spark: SparkSession, data_dir: str, period: Period = EVALUATION) -> DataFrame:
     """The holding period at which each horizon's buy signals lead the baseline most."""
-    return evaluation.best_holding_periods(_bucketed_out_of_sample(spark, data_dir))
+    return evaluation.best_holding_periods(_bucketed_out_of_sample(spark, data_dir, period))
 
 
 def backtest_report(
@@ -86,9 +86,9 @@ def rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.rule_evaluation(read_bars(spark, data_dir))
 
 
-def rule_signal_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_signal_curve(spark: SparkSession, data_dir: str, period: Period = EVALUATION) -> DataFrame:
     """The out-of-sample curves of the rule's three scores."""
-    return evaluation.rule_score_curves(read_stocks(spark, data_dir), EVALUATION)
+    return evaluation.rule_score_curves(read_stocks(spark, data_dir), period)
 
 
 def monthly_bucket_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +106,9 @@ def daily_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.daily_rank_correlation(read_stocks(spark, data_dir))
 
 
-def bucket_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_growth(spark: SparkSession, data_dir: str, period: Period = EVALUATION) -> DataFrame:
     """The out-of-sample growth and drawdown of holding each day's buckets for one day."""
-    stocks = read_stocks(spark, data_dir, EVALUATION)
+    stocks = read_stocks(spark, data_dir, period)
     return evaluation.bucket_growth(buckets.with_grouped_buckets(stocks, "trade_date"))
 
 
