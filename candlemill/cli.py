@@ -29,9 +29,9 @@ from candlemill.sources.csv_files import current_export, parse_signal_lines, rea
 from candlemill.sources.quotes import DOCUMENTS, HISTORY, history_feed
 from candlemill.sources.relational import RelationalStore
 from candlemill.sources.tables import read_table
-from candlemill.sources.topic import KafkaTopic, Topic
+from candlemill.sources.topic import MAX_BATCH_MESSAGES, KafkaTopic, Topic
 from candlemill.streaming import monitors, signals
-from candlemill.streaming.derived import CurrentIndicators, FeatureTable, LiveScores, SettledLabels
+from candlemill.streaming.derived import CurrentIndicators, DerivedTable, FeatureTable, LiveScores, SettledLabels
 
 DERIVED_TABLES = {
     "features": FeatureTable,
@@ -47,11 +47,14 @@ TOPIC_WATCHERS = {
 
 OPTIONS = {
     "table": dict(choices=[*TOPIC_WATCHERS, "live_signals"]),
+    "derived": dict(choices=DERIVED_TABLES),
+    "--rebuild": dict(action="store_true", help="compute the whole table anew"),
     "name": dict(choices=plans.catalog(), metavar="NAME", help="a plan, as listed by the plans command"),
     "--home": dict(required=True, help="the folder in which the jobs keep their tables and exports"),
     "--data": dict(required=True, help="the folder with the input tables"),
     "--out": dict(help="write the result as Parquet to this new folder instead of showing its first rows"),
     "--kafka": dict(metavar="SERVERS", help="use these brokers instead of the topic folder in the home"),
+    "--max-batch": dict(type=int, default=MAX_BATCH_MESSAGES, help="the most messages per batch; 0 for no limit"),
     "--feed": dict(choices=[HISTORY, DOCUMENTS], default=HISTORY),
     "--start": dict(type=date.fromisoformat, default=config.FIRST_QUOTE_DAY, help="first day of the downloads"),
     "--end": dict(type=date.fromisoformat, help="first day of the downloads to leave out"),
@@ -73,11 +76,20 @@ OPTIONS = {
     "--url": dict(required=True, help="the database's JDBC URL"),
     "--properties": dict(type=Path, help="a JSON file of JDBC properties, such as user and password"),
 }
+_STREAMING = ("--kafka", "--max-batch")
 _SCORING = ("--train-from", "--train-to", "--clean-labels", "--benchmark", "--threshold")
 
 
+def _streaming_home(spark: SparkSession, args: argparse.Namespace) -> Home:
+    return Home(spark, args.home, args.max_batch or None)
+
+
+def _derived_table(home: Home, name: str, args: argparse.Namespace) -> DerivedTable:
+    return DERIVED_TABLES[name](home.store, f"{home.path}/{name}", args.benchmark)
+
+
 def _topic(home: Home, args: argparse.Namespace) -> Topic:
-    return KafkaTopic(args.kafka) if args.kafka else home.topic
+    return KafkaTopic(args.kafka, max_messages_per_batch=home.max_batch_messages) if args.kafka else home.topic
 
 
 def _scoring(args: argparse.Namespace) -> ScoringSettings:
@@ -101,7 +113,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send one provider's landed quotes to the topic and the archive."""
-    home = Home(spark, args.home)
+    home = _streaming_home(spark, args)
     if args.feed == HISTORY:
         feed = history_feed(read_table(spark, args.data, "quote_history"), args.start, args.end)
     else:
@@ -111,11 +123,21 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drain the topic into the store."""
-    home = Home(spark, args.home)
-    tables = [DERIVED_TABLES[name](home.store, f"{home.path}/{name}", args.benchmark) for name in args.follow]
+    home = _streaming_home(spark, args)
+    tables = [_derived_table(home, name, args) for name in args.follow]
     print(home.ingest.drain(_topic(home, args).stream(spark), *(table.after_batch for table in tables)))
 
 
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a derived table up to date with the store's new and corrected bars, and show it."""
+    table = _derived_table(Home(spark, args.home), args.derived, args)
+    if args.rebuild:
+        table.rebuild()
+    else:
+        table.refresh()
+    _deliver(table.read(), args)
+
+
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Retrain, score the pending rows and write the exports."""
     home = Home(spark, args.home)
@@ -124,7 +146,7 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish, ingest and score, in this order."""
-    home = Home(spark, args.home)
+    home = _streaming_home(spark, args)
     outcomes = run_daily(home, args.data, _topic(home, args), not args.no_publish, not args.no_ingest, _scoring(args))
     print(*outcomes, sep="\n")
     raise_failures(outcomes)
@@ -143,7 +165,7 @@ def writeback(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a live table up to date with the topic, and show it."""
-    home = Home(spark, args.home)
+    home = _streaming_home(spark, args)
     messages, path = _topic(home, args).stream(spark), f"{home.path}/{args.table}"
     if args.table in TOPIC_WATCHERS:
         _deliver(TOPIC_WATCHERS[args.table](messages, path), args)
@@ -153,7 +175,7 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Raise the buy alerts of the score updates that have arrived, and show all so far."""
-    home, domains = Home(spark, args.home), read_table(spark, args.data, "symbol_domains")
+    home, domains = _streaming_home(spark, args), read_table(spark, args.data, "symbol_domains")
     _deliver(signals.raise_buy_alerts(home.score_stream(), domains, f"{home.path}/buy_alerts", args.threshold), args)
 
 
@@ -166,7 +188,7 @@ def backtest(spark: SparkSession, args: argparse.Namespace) -> None:
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the signal export into the dashboard's lists and chart series."""
     exports = Home(spark, args.home).exports
-    signals = materialize(parse_signal_lines(read_lines(spark, current_export(spark, f"{exports}/signals"))))
+    signals = materialize(parse_signal_lines(read_lines(spark, current_export(f"{exports}/signals"))))
     domains = read_table(spark, args.data, "symbol_domains")
     write_csv(serving.recommendations(signals, domains, args.symbol, args.day), f"{exports}/recommendations")
     write_csv(serving.performance_chart(signals, args.symbol), f"{exports}/performance")
@@ -174,7 +196,8 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Look up the stored signals of one day."""
-    _deliver(serving.signals_on(Home(spark, args.home).store.read(), args.day, args.horizon, args.symbol), args)
+    bars = Home(spark, args.home).store.read(Period(args.day, args.day))
+    _deliver(serving.signals_on(bars, args.day, args.horizon, args.symbol), args)
 
 
 def sync(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -192,14 +215,15 @@ def plan(spark: SparkSession, args: argparse.Namespace) -> None:
 
 COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], Sequence[str]] = {
     load: ("--home", "--data"),
-    publish: ("--home", "--data", "--feed", "--start", "--end", "--kafka"),
-    ingest: ("--home", "--kafka", "--follow", "--benchmark"),
+    publish: ("--home", "--data", "--feed", "--start", "--end", *_STREAMING),
+    ingest: ("--home", *_STREAMING, "--follow", "--benchmark"),
+    refresh: ("derived", "--home", "--rebuild", "--benchmark", "--out"),
     score: ("--home", *_SCORING),
-    daily: ("--home", "--data", "--kafka", "--no-publish", "--no-ingest", *_SCORING),
+    daily: ("--home", "--data", *_STREAMING, "--no-publish", "--no-ingest", *_SCORING),
     backfill: ("--home", "--data"),
     writeback: ("--home", "--data"),
-    watch: ("table", "--home", "--kafka", "--out"),
-    alerts: ("--home", "--data", "--threshold", "--out"),
+    watch: ("table", "--home", *_STREAMING, "--out"),
+    alerts: ("--home", "--data", "--max-batch", "--threshold", "--out"),
     backtest: ("--home", "--year", "--buy-share", "--sell-share", "--benchmark"),
     dashboard: ("--home", "--data", "--symbol", "--day"),
     lookup: ("day", "horizon", "--home", "--symbol", "--out"),

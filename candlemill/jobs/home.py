@@ -4,18 +4,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.operators.groups import ROWS_PER_TASK
 from candlemill.sources.store import BarStore
 from candlemill.sources.tables import SCHEMAS
-from candlemill.sources.topic import FolderTopic, folder_stream
+from candlemill.sources.topic import MAX_BATCH_MESSAGES, FolderTopic, folder_stream
 from candlemill.streaming.ingest import Ingest
 
 
 @dataclass(frozen=True)
 class Home:
-    """The folder in which the jobs keep everything from one day to the next."""
+    """The folder in which the jobs keep everything from one day to the next, and how large their batches get."""
 
     spark: SparkSession
     path: str
+    max_batch_messages: int | None = MAX_BATCH_MESSAGES
 
     @property
     def store(self) -> BarStore:
@@ -25,7 +27,7 @@ class Home:
     @property
     def topic(self) -> FolderTopic:
         """The bar topic of a site without a broker."""
-        return FolderTopic(f"{self.path}/topic")
+        return FolderTopic(f"{self.path}/topic", self.max_batch_messages)
 
     @property
     def ingest(self) -> Ingest:
@@ -38,8 +40,9 @@ class Home:
         return f"{self.path}/score_updates"
 
     def score_stream(self) -> DataFrame:
-        """The updates in the inbox, as a stream."""
-        return folder_stream(self.spark, self.score_inbox, SCHEMAS["score_updates"])
+        """The updates in the inbox, as a stream. For the limit on a batch, a file counts as a task's worth."""
+        max_files = self.max_batch_messages and max(1, self.max_batch_messages // ROWS_PER_TASK)
+        return folder_stream(self.spark, self.score_inbox, SCHEMAS["score_updates"], max_files)
 
     @property
     def archive(self) -> str:

@@ -28,9 +28,15 @@ def _scan(keep: np.ndarray, add: np.ndarray, start: np.ndarray) -> np.ndarray:
 
 
 class Smoother:
-    """Computes ``ema_<span>``, ``macd_<name>`` and ``signal_<name>`` from ``close_price``."""
+    """Computes ``ema_<span>``, ``macd_<name>`` and ``signal_<name>`` from ``close_price``.
 
-    def __init__(self, spans: Sequence[int], macds: Mapping[str, tuple[int, int, int]], order: Sequence[str]):
+    One that ``resumes`` also reports the gap and the state after each row.
+    """
+
+    def __init__(
+        self, spans: Sequence[int], macds: Mapping[str, tuple[int, int, int]], order: Sequence[str], resumes: bool = False
+    ):
+        self.resumes = resumes
         needed = sorted({*spans, *(span for fast, slow, _ in macds.values() for span in (fast, slow))})
         self.columns = [
             *(f"ema_{span}" for span in spans),
@@ -80,6 +86,12 @@ class Smoother:
         values = [*states[self._shown], *(states[self._fast] - states[self._slow]), *states[len(self._alpha) :]]
         too_early = np.logical_and.accumulate(np.isnan(close)) & math.isinf(gap)
         mask = too_early if too_early[0] else None
+        if self.resumes:
+            rows = np.arange(len(close))
+            gaps = rows - np.maximum.accumulate(np.where(np.isnan(close), -1 - gap, rows))
+            offsets = np.arange(len(close) + 1, dtype=np.int32) * self._width
+            for name, after in ((GAP, pa.array(gaps)), (STATE, pa.ListArray.from_arrays(offsets, states.T.ravel()))):
+                piece = piece.set_column(piece.column_names.index(name), name, after)
         added = [pa.array(np.ascontiguousarray(column), mask=mask) for column in values]
         return pa.Table.from_arrays([*piece.columns, *added], [*piece.column_names, *self.columns])
 
@@ -95,16 +107,16 @@ class Smoother:
     def chain(self, steps: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace each step by the state before it; steps come sorted by series and segment.
 
-        A series' first segment has an infinite gap, and starts from zero whatever came before.
+        A series' first segment brings its own state, or has an infinite gap and starts from zero.
         """
         state = np.zeros(self._width)
         for batch in steps:
             starts = []
             maps = batch[STEP].flatten().to_numpy().reshape(-1, self._width + 1, self._width)
-            for step, gap in zip(maps, batch[GAP].to_pylist()):
-                starts.append(np.zeros(self._width) if math.isinf(gap) else state)
+            for step, gap, own in zip(maps, batch[GAP].to_pylist(), batch[STATE].to_pylist()):
+                starts.append(np.zeros(self._width) if math.isinf(gap) else np.array(own or state))
                 state = step[0] + starts[-1] @ step[1:]
-            yield batch.drop_columns(STEP).append_column(STATE, pa.array(starts, pa.list_(pa.float64())))
+            yield batch.drop_columns([STEP, STATE]).append_column(STATE, pa.array(starts, pa.list_(pa.float64())))
 
 
 def _constant(piece: pa.Table, name: str, default: object) -> object:

@@ -125,25 +125,13 @@ def indicator_panel(bars: DataFrame, *keep: str) -> DataFrame:
     return with_all_indicators(series).select(*PANEL_INPUTS, *INDICATOR_COLUMNS, *keep)
 
 
-def indicators_since(bars: DataFrame, first_day: str, *keep: str) -> DataFrame:
-    """The rows of :func:`indicator_panel` from each symbol's day in the column ``first_day`` on."""
-    series = arrange(bars.select(*PANEL_INPUTS, first_day, *keep), after=LOOKBACK)
-    return _indicators_of_tail(series, F.col("trade_date") >= F.col(first_day), *keep)
+def resumed_indicators(series: Series, is_new: Column) -> DataFrame:
+    """All indicators of the series' last rows, those that are new.
 
-
-def newest_indicators(bars: DataFrame) -> DataFrame:
-    """Each symbol's last row of :func:`indicator_panel`, with ``n_bars``, the length of its series."""
-    series = arrange(bars.select(*PANEL_INPUTS), after=LOOKBACK + 1)
-    is_newest = F.lead("id").over(series.window(after=1)).isNull()
-    return _indicators_of_tail(series.with_columns({"n_bars": series.position}), is_newest, "n_bars")
-
-
-def _indicators_of_tail(series: Series, in_tail: Column, *keep: str) -> DataFrame:
-    """Only the exponential averages go through all of the past; the windows see what the tail can reach."""
-    in_reach = F.lead("_in_tail", LOOKBACK, True).over(series.window(after=LOOKBACK))
-    marked = series.with_columns({"_in_tail": in_tail}).with_columns({"_in_reach": in_reach})
-    reached = series.subseries(smooth(marked, AVERAGE_LENGTHS, HORIZONS).where("_in_reach"), before=LOOKBACK)
-    return _with_window_indicators(reached).bars().where("_in_tail").select(*PANEL_INPUTS, *INDICATOR_COLUMNS, *keep)
+    The rows before them only fill the windows. For everything earlier stands the state of the
+    exponential averages that the rows carry; see :func:`smooth`.
+    """
+    return smooth(_with_window_indicators(series).where(is_new), AVERAGE_LENGTHS, HORIZONS)
 
 
 def macd_crossovers(bars: DataFrame) -> DataFrame:

@@ -27,41 +27,55 @@ def smooth(series: Series, spans: Sequence[int] = (), horizons: Sequence[Horizon
 
     This ends the series, since Spark forgets the partitioning of rows that went through Python:
     add window columns first, and drop the columns that are not needed.
+
+    If the rows have the columns ``GAP`` and ``STATE``, each series continues from its values in
+    them, or starts afresh where they are null. Every row then gets the values that hold after it.
     """
-    smoother = Smoother(spans, {horizon.name: tuple(horizon.macd) for horizon in horizons}, SERIES_ORDER)
+    resumes = STATE in series.rows.columns
+    smoother = Smoother(spans, {horizon.name: tuple(horizon.macd) for horizon in horizons}, SERIES_ORDER, resumes)
     rows = series.rows
     if series.is_cut:
         starts = materialize(_starting_states(series, smoother))
-        rows = rows.where(series.is_own).join(starts, list(series.piece_keys), "left").select(*rows.columns, GAP, STATE)
+        given = {name: F.col(name) if resumes else F.lit(None) for name in (GAP, STATE)}
+        rows = rows.where(series.is_own).join(starts, list(series.piece_keys), "left")
+        rows = rows.withColumns({name: F.coalesce(f"_start.{name}", given[name]) for name in given}).drop("_start")
     smoothed = rows.groupBy(*series.piece_keys).applyInArrow(
         lambda piece: smoother.smooth(piece), _extended(rows, smoother.columns, DoubleType())
     )
-    return replace(series, rows=smoothed).drop(GAP, STATE).bars()
+    bars = replace(series, rows=smoothed).bars()
+    return bars if resumes else bars.drop(GAP, STATE)
 
 
 def _starting_states(series: Series, smoother: Smoother) -> DataFrame:
     """One row per segment, with the gap and the state that it continues from."""
-    keys = series.piece_keys
-    closes = series.segments.where(series.is_own).select(*keys, *SERIES_ORDER, POSITION, "close_price")
+    keys, vector, own = series.piece_keys, ArrayType(DoubleType()), series.segments.where(series.is_own)
+    if not smoother.resumes:
+        own = own.withColumns({GAP: F.lit(None).cast("double"), STATE: F.lit(None).cast(vector)})
     earlier = Window.partitionBy(*series.keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    gap = F.coalesce(F.col("first_row") - 1 - F.max("last_close").over(earlier), F.lit(math.inf))
-    gaps = (
-        closes.groupBy(*keys)
+    rows_before = F.zeroifnull(F.col("first_row") - F.min("first_row").over(earlier))
+    since_last_close = F.col("first_row") - 1 - F.max("last_close").over(earlier)
+    openings = (
+        own.groupBy(*keys)
         .agg(
             F.min(POSITION).alias("first_row"),
             F.max(F.when(F.col("close_price").isNotNull(), F.col(POSITION))).alias("last_close"),
+            *(F.first(name).alias(name) for name in (GAP, STATE)),
+        )
+        .select(
+            *keys,
+            F.coalesce(since_last_close, F.col(GAP) + rows_before, F.lit(math.inf)).alias(GAP),
+            F.when(rows_before == 0, F.col(STATE)).alias(STATE),
         )
-        .select(*keys, gap.alias(GAP))
     )
-    closes = lookup(closes, gaps, keys).repartition(tasks_for(closes.sparkSession, series.sizes.n_hot_rows), *keys)
-    vector = ArrayType(DoubleType())
+    closes = lookup(own.select(*keys, *SERIES_ORDER, "close_price"), openings, keys)
     return (
-        closes.groupBy(*keys)
+        closes.repartition(tasks_for(closes.sparkSession, series.sizes.n_hot_rows), *keys)
+        .groupBy(*keys)
         .applyInArrow(lambda segment: smoother.summarize(segment), _extended(closes, [STEP], vector))
         .repartition(*series.keys)
         .sortWithinPartitions(*keys)
-        .mapInArrow(lambda steps: smoother.chain(steps), _extended(closes, [STATE], vector))
-        .select(*keys, GAP, STATE)
+        .mapInArrow(lambda steps: smoother.chain(steps), closes.schema)
+        .select(*keys, F.struct(GAP, STATE).alias("_start"))
     )
 
 

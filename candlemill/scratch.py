@@ -11,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.sources.folders import MARK_COMPLETE, locate
+from candlemill.sources.folders import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -59,6 +59,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write ``rows`` to a new folder."""
+    # Prices and what is computed from them rarely repeat; trying a dictionary doubles the time to write.
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
+    rows.write.options(**plain).partitionBy(*partition_by).parquet(path)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to a new folder and read them back.
 
@@ -67,9 +74,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     scope = _scope_folder.get()
     path = path or (f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "rows"))
-    # Prices and what is computed from them rarely repeat; trying a dictionary doubles the time to write.
-    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
-    rows.write.options(**plain, **MARK_COMPLETE).parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

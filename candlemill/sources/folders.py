@@ -1,33 +1,35 @@
 """Folders on whichever file system a path belongs to, and numbered versions of an output in one.
 
-A version is one Spark write into a folder of its own, and counts from the moment Spark marks it
-complete. So an output is replaced in one step, and nothing ever has to be deleted for it.
+A version is one Spark write into a folder of its own, and counts from the moment it gets its
+marker. That is an empty file, whose name also holds the version's notes, so both appear in one
+step. An output is thus replaced atomically, and nothing ever has to be deleted for it.
 """
 
 import re
 import uuid
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# The write option that leaves the mark, which some clusters turn off by default.
-MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
-_VERSION_NAME = re.compile(r"(\d+)-([a-z]+)-[0-9a-f]+")
+_MARKER = "_DONE"
+# Spark takes a folder named like this for a partition, so several versions can be read as one table.
+_VERSION_NAME = re.compile(r"version=(\d+)-([a-z]+)-[0-9a-f]+")
 
 
 class Version(NamedTuple):
-    """A completed write; ``kind`` is a word of its writer's choice."""
+    """A write; ``kind`` is a word of its writer's choice, and ``notes`` are counters kept with it."""
 
     number: int
     kind: str
     path: str
+    notes: Mapping[str, int]
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that ``path`` belongs to, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -37,14 +39,45 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def versions(spark: SparkSession, path: str) -> list[Version]:
-    """The completed versions in ``path``, oldest first."""
-    file_system, markers = locate(spark, f"{path}/*/_SUCCESS")
-    names = (marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
-    matches = filter(None, map(_VERSION_NAME.fullmatch, names))
-    return sorted(Version(int(match[1]), match[2], f"{path}/{match[0]}") for match in matches)
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    file_system, location = locate(spark, source)
+    if exists(spark, target) or not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"Cannot move {source} to {target}")
 
-def next_version(path: str, earlier: list[Version], kind: str) -> str:
-    """The folder for the version after ``earlier``, apart from whatever a stopped attempt left behind."""
-    return f"{path}/{earlier[-1].number + 1 if earlier else 1:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+
+def find(spark: SparkSession, path: str, pattern: str) -> list[list[str]]:
+    """What matches a glob ``pattern`` below ``path``, in order; each as its names from there on."""
+    file_system, location = locate(spark, f"{path}/{pattern}")
+    found = (entry.getPath().toString() for entry in file_system.globStatus(location) or [])
+    return sorted(name.split("/")[-1 - pattern.count("/") :] for name in found)
+
+
+def versions(spark: SparkSession, path: str) -> list[Version]:
+    """The completed versions in ``path``, oldest first."""
+    found = []
+    for folder, marker in find(spark, path, f"version=*/{_MARKER}*"):
+        number, kind = _VERSION_NAME.fullmatch(folder).groups()
+        notes = {name: int(value) for name, value in re.findall(r"\.(\w+)\.(-?\d+)", marker)}
+        found.append(Version(int(number), kind, f"{path}/{folder}", notes))
+    return found
+
+
+def next_version(path: str, earlier: list[Version], kind: str) -> Version:
+    """The version after ``earlier`` with their notes, in a folder apart from whatever a stopped attempt left."""
+    number, notes = (earlier[-1].number + 1, earlier[-1].notes) if earlier else (1, {})
+    return Version(number, kind, f"{path}/version={number:010d}-{kind}-{uuid.uuid4().hex[:12]}", notes)
+
+
+def complete(spark: SparkSession, version: Version, **notes: int | None) -> None:
+    """Make a written version count. A note only ever rises, and None leaves it as it was."""
+    raised = {name: max(value, version.notes.get(name, value)) for name, value in notes.items() if value is not None}
+    spelled = "".join(f".{name}.{value}" for name, value in {**version.notes, **raised}.items())
+    file_system, marker = locate(spark, f"{version.path}/{_MARKER}{spelled}")
+    file_system.create(marker, False).close()

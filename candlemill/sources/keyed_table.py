@@ -1,34 +1,42 @@
 """A Parquet table with a key, changed by writing new folders and never by touching old ones.
 
 Parquet files cannot be updated, and overwriting a folder that a job also reads loses data if the
-job stops halfway. Here each change is a version that holds only the changed rows. A stopped job
-leaves the table as it was, and a DataFrame keeps showing the rows that it was read with.
+job stops halfway. Here each change is a version, partitioned by calendar quarter, that adds to
+the quarters it touches or replaces them. A read is a plain scan of the current folders. A stopped
+job leaves the table as it was, and a DataFrame keeps showing the rows that it was read with.
 
 A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.operators.ranking import last_per_key
-from candlemill.operators.shape import unite
-from candlemill.scratch import materialize
-from candlemill.sources.folders import Version, next_version, versions
+from candlemill.config import ALL_TIME, Period
+from candlemill.scratch import materialize, scratch_scope, write_parquet
+from candlemill.sources.folders import Version, complete, find, next_version, versions
 
-SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
+SNAPSHOT, APPEND, REWRITE = "snapshot", "append", "rewrite"
 
-# After so many changes the table is written anew, which bounds the cost of reading it.
-MAX_CHANGES = 64
+# A quarter that has come to lie in more folders is written anew, which bounds the cost of reading it.
+MAX_FOLDERS = 64
+
+
+def quarter_of(day: str) -> Column:
+    """A day's quarter as a number like 20243."""
+    return F.year(day) * 10 + F.quarter(day)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """The table at ``path``, with the columns of ``schema`` (DDL) and one row per ``key``.
 
+    It is partitioned by the column ``day``, whose quarter must never change for a key; without
+    one it is a single partition. Every version notes the highest value of the column ``counter``.
     Writers fill columns that they are not given with null, and return the rows that they wrote.
     """
 
@@ -36,69 +44,121 @@ class KeyedTable:
     path: str
     schema: str
     key: Sequence[str]
+    day: str | None = None
+    counter: str | None = None
+
+    def version(self) -> int:
+        """The number of the last change; 0 before the first."""
+        return max((version.number for version in self._versions()), default=0)
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return bool(self._changes())
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        changes = self._changes()
-        rows = self._load(*(change.path for change in changes if change.kind != UPSERT))
-        upserts = [self._load(c.path).withColumn("_version", F.lit(c.number)) for c in changes if c.kind == UPSERT]
-        if not upserts:
-            return rows
-        changed = unite(upserts)
-        newest = changed if len(upserts) == 1 else last_per_key(changed, self.key, ["_version"])
-        unchanged = rows.join(changed.select(*self.key), list(self.key), "left_anti")
-        return unchanged.unionByName(newest.drop("_version")).select(*rows.columns)
-
-    def all_versions(self) -> DataFrame:
-        """The current rows along with earlier versions of them: a plain scan, for columns that never change."""
-        return self._load(*(change.path for change in self._changes()))
-
-    def highest(self, column: str) -> int | None:
-        """The highest value of a counter that changes never lower; None for an empty table."""
-        return self.all_versions().agg(F.max(column)).first()[0] if self.exists() else None
-
-    def replace(self, rows: DataFrame) -> DataFrame:
+        return self.version() > 0
+
+    def note(self, name: str) -> int | None:
+        """The highest value that the ``counter``, or a note given to a writer, has had. Reads no rows."""
+        return next((version.notes.get(name) for version in reversed(self._versions())), None)
+
+    def read(self, period: Period = ALL_TIME) -> DataFrame:
+        """The current rows whose ``day`` lies in ``period``."""
+        bounds = (period.first or date.min, period.last or date.max)
+        first, last = (day.year * 10 + (day.month + 2) // 3 for day in bounds)
+        folders = self._folders()
+        wanted = None if period == ALL_TIME else [quarter for quarter in folders if first <= quarter <= last]
+        return self._visible(self._scan(folders, wanted)).where(period.holds(self.day))
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows that may share a day with ``rows``, which are read for it."""
+        if self.day is None or not self.exists():
+            return self.read()
+        quarters, period = self._extent(rows)
+        nearby = self._visible(self._scan(self._folders(), quarters))
+        return nearby.where(period.holds(F.col(self.day).cast("date")))
+
+    def changes_since(self, version: int) -> DataFrame:
+        """The current rows that were added or changed after a version."""
+        return self._visible(self._scan(self._folders(after=version)).where(F.col("changed_in") > version))
+
+    def replaced_since(self, version: int) -> bool:
+        """Whether the whole table was replaced after a version, so that rows may be gone."""
+        return any(later.kind == SNAPSHOT and later.number > version for later in self._versions())
+
+    def replace(self, rows: DataFrame, **notes: int) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(rows, SNAPSHOT)
+        return self._write(self._conform(rows), SNAPSHOT, notes)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are known to be new."""
-        return self._write(rows, APPEND)
+        written = self._write(self._conform(rows), APPEND, {})
+        folders = self._folders()
+        if scattered := [quarter for quarter, paths in folders.items() if len(paths) > MAX_FOLDERS]:
+            self._write(self._scan(folders, scattered), REWRITE, {})
+        return written
 
     def append_missing(self, rows: DataFrame) -> DataFrame:
-        """Add those of ``rows`` whose keys are new, so that doing it twice adds nothing."""
-        return self.append(rows.join(self.read().select(*self.key), list(self.key), "left_anti"))
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, replacing any that have the same keys."""
-        return self._write(rows, UPSERT if self.exists() else SNAPSHOT)
-
-    def compact(self) -> None:
-        """Write the current rows as one snapshot; the folders before it are no longer read."""
-        self.replace(self.read())
-
-    def _changes(self) -> list[Version]:
-        """The completed changes from the newest snapshot on, oldest first."""
-        changes = versions(self.spark, self.path)
-        return changes[max((i for i, change in enumerate(changes) if change.kind == SNAPSHOT), default=0) :]
+        """Add those of ``rows`` whose keys are new, so that doing it twice adds nothing. They are read twice."""
+        return self.append(rows.join(self.read_around(rows).select(*self.key), list(self.key), "left_anti"))
+
+    def upsert(self, rows: DataFrame, **notes: int) -> DataFrame:
+        """Add ``rows``, replacing any that have the same keys. Only their quarters are read and written."""
+        if not self.exists():
+            return self.replace(rows, **notes)
+        with scratch_scope(self.spark):
+            changed = materialize(self._conform(rows))
+            touched = self._scan(self._folders(), self._extent(changed)[0] if self.day else None)
+            unchanged = touched.join(changed.select(*self.key), list(self.key), "left_anti")
+            return self._write(changed.unionByName(unchanged), REWRITE, notes)
+
+    def _versions(self) -> list[Version]:
+        return versions(self.spark, self.path)
+
+    def _folders(self, after: int = 0) -> dict[int, list[str]]:
+        """For each quarter, the folders of the versions ``after`` one that hold its current rows."""
+        completed, written, current = self._versions(), {}, {}
+        for version, partition in find(self.spark, self.path, "version=*/quarter=*"):
+            written.setdefault(f"{self.path}/{version}", []).append(int(partition.removeprefix("quarter=")))
+        for version in (version for version in completed if version.number > after):
+            current = {} if version.kind == SNAPSHOT else current
+            for quarter in written.get(version.path, []):
+                earlier = current.get(quarter, []) if version.kind == APPEND else []
+                current[quarter] = [*earlier, f"{version.path}/quarter={quarter}"]
+        return current
+
+    def _extent(self, rows: DataFrame) -> tuple[list[int], Period]:
+        """The quarters and the range of days that ``rows`` have; the calendar bounds both."""
+        day = F.col(self.day).cast("date")
+        quarters, first, last = rows.agg(F.collect_set(quarter_of(self.day)), F.min(day), F.max(day)).first()
+        return quarters, Period(first, last)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
         types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
-        return rows.selectExpr(*(f"CAST({c if c in given else 'NULL'} AS {kind}) AS {c}" for c, kind in types.items()))
+        columns = (f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in types.items())
+        return rows.selectExpr(*columns, "CAST(NULL AS int) AS changed_in")
 
-    def _load(self, *paths: str) -> DataFrame:
+    def _load(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            return self._conform(self.spark.range(0).drop("id").limit(0))
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        changes = self._changes()
-        written = materialize(self._conform(rows), next_version(self.path, changes, kind))
-        if kind != SNAPSHOT and len(changes) >= MAX_CHANGES:
-            self.compact()
+            return self._conform(self.spark.range(0).drop("id").limit(0)).withColumn("quarter", F.lit(0))
+        reader = self.spark.read.schema(f"{self.schema}, changed_in int, version string, quarter int")
+        return reader.option("basePath", self.path).parquet(*paths).drop("version")
+
+    def _scan(self, folders: dict[int, list[str]], quarters: Iterable[int] | None = None) -> DataFrame:
+        wanted = sorted(folders if quarters is None else folders.keys() & quarters)
+        rows = self._load([path for quarter in wanted for path in folders[quarter]])
+        return (rows if quarters is None else rows.where(F.col("quarter").isin(wanted))).drop("quarter")
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("changed_in", "quarter")
+
+    def _write(self, rows: DataFrame, kind: str, notes: dict[str, int]) -> DataFrame:
+        version = next_version(self.path, self._versions(), kind)
+        rows = rows.fillna(version.number, "changed_in")
+        rows = rows.withColumn("quarter", F.zeroifnull(quarter_of(self.day)) if self.day else F.lit(0))
+        if self.day:
+            # Spark cuts a large quarter into files of a good size, and ordered days let a scan skip most of each.
+            rows = rows.hint("rebalance", "quarter").sortWithinPartitions("quarter", self.day)
+        write_parquet(rows, version.path, "quarter")
+        written = self._visible(self._load([version.path]).where(F.col("changed_in") == version.number))
+        counted = {self.counter: written.agg(F.max(self.counter)).first()[0]} if self.counter else {}
+        complete(self.spark, version, **notes, **counted)
         return written

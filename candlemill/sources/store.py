@@ -1,17 +1,17 @@
 """The stored bar table, and the three ways in which it changes: new bars, corrections and scores.
 
 Each change is one atomic write that works out for itself what is still to be done, so any of
-them can be repeated after a stop.
+them can be repeated after a stop. It reads and writes only the quarters that it touches.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlemill.config import BAR_KEY, BAR_VALUES, PROBABILITIES
+from candlemill.config import ALL_TIME, BAR_KEY, BAR_VALUES, PROBABILITIES, Period
 from candlemill.functions.numbers import all_present
 from candlemill.operators.joins import lookup, lookup_written
 from candlemill.operators.ranking import first_per_key
-from candlemill.scratch import materialize
+from candlemill.scratch import materialize, scratch_scope
 from candlemill.sources.keyed_table import KeyedTable
 from candlemill.sources.tables import SCHEMAS, with_finite_numbers
 
@@ -66,37 +66,55 @@ def as_new_rows(bars: DataFrame, last_id: int | None) -> DataFrame:
 
 
 class BarStore:
-    """The bars of all symbols with their write-once scores, keyed by ``id``."""
+    """The bars of all symbols with their write-once scores, keyed by ``id``.
+
+    ``priced_in`` is the version that added a bar or last corrected it; null on imported ones.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._table = KeyedTable(spark, path, f"{SCHEMAS['stock_data']}, {ORIGIN_SCHEMA}", ["id"])
+        schema = f"{SCHEMAS['stock_data']}, {ORIGIN_SCHEMA}, priced_in int"
+        self._table = KeyedTable(spark, path, schema, ["id"], day="trade_date", counter="id")
 
     def exists(self) -> bool:
         """Whether anything was ever stored."""
         return self._table.exists()
 
-    def read(self) -> DataFrame:
-        """The bars as they are now; later changes do not affect the result."""
-        return self._table.read()
-
-    def origins(self) -> DataFrame:
-        """The stored symbols and days, some more than once, with the message that brought each, if any."""
-        return self._table.all_versions().select(*BAR_KEY, "msg_partition", "msg_offset")
+    def version(self) -> int:
+        """The number of the last change."""
+        return self._table.version()
 
     def last_id(self) -> int | None:
         """The highest id so far. Bars that are added later get higher ones."""
-        return self._table.highest("id")
+        return self._table.note("id")
+
+    def read(self, period: Period = ALL_TIME) -> DataFrame:
+        """The bars of a period as they are now; later changes do not affect the result."""
+        return self._table.read(period)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The bars that may share a ``trade_date`` with ``rows``, which are read for it."""
+        return self._table.read_around(rows)
+
+    def prices_changed_since(self, version: int) -> DataFrame:
+        """The bars that were added or corrected after a version."""
+        return self._table.changes_since(version).where(F.col("priced_in") > version)
+
+    def loaded_since(self, version: int) -> bool:
+        """Whether the store was filled anew after a version."""
+        return self._table.replaced_since(version)
 
     def load(self, bars: DataFrame) -> "BarStore":
         """Fill the store with the rows of an existing ``stock_data`` table."""
-        self._table.replace(with_finite_numbers(bars))
+        self._table.replace(with_finite_numbers(bars).drop("priced_in"))
         return self
 
     def add_bars(self, candidates: DataFrame) -> DataFrame:
         """Store the candidates, one per symbol and day, that are not stored yet; return those."""
-        missing = missing_bars(materialize(candidates), self.origins())
-        return self._table.append(as_new_rows(missing, self.last_id()))
+        with scratch_scope(self.spark):
+            candidates = materialize(candidates)
+            added = as_new_rows(missing_bars(candidates, self.read_around(candidates)), self.last_id())
+            return self._table.append(self._priced_now(added))
 
     def correct_bars(self, corrections: DataFrame) -> DataFrame:
         """Give every stored copy of a bar its corrected values, and add the bars that are missing.
@@ -104,16 +122,21 @@ class BarStore:
         ``corrections`` has one row per symbol and day. Scores stay as they are. Returns the rows
         that changed or were added.
         """
-        stored, corrections = self.read(), materialize(corrections)
-        values = F.struct(*BAR_VALUES)
-        changed = (
-            stored.join(corrections.select(*BAR_KEY, values.alias("corrected")), list(BAR_KEY))
-            .where(~values.eqNullSafe(F.col("corrected")))
-            .withColumns({name: F.col("corrected")[name] for name in BAR_VALUES})
-        )
-        added = as_new_rows(missing_bars(corrections, self.origins()), self.last_id())
-        return self._table.upsert(changed.unionByName(added, allowMissingColumns=True))
+        with scratch_scope(self.spark):
+            corrections, values = materialize(corrections), F.struct(*BAR_VALUES)
+            stored = self.read_around(corrections)
+            changed = (
+                lookup_written(stored, corrections.select(*BAR_KEY, values.alias("corrected")), BAR_KEY, "inner")
+                .where(~values.eqNullSafe(F.col("corrected")))
+                .withColumns({name: F.col("corrected")[name] for name in BAR_VALUES})
+            )
+            added = as_new_rows(missing_bars(corrections, stored), self.last_id())
+            return self._table.upsert(self._priced_now(changed.unionByName(added, allowMissingColumns=True)))
 
     def write_scores(self, updates: DataFrame) -> DataFrame:
-        """Score the pending bars that ``updates`` cover, and return them."""
-        return self._table.upsert(scored_bars(self.read(), updates))
+        """Score the pending bars that ``updates`` cover, and return them. The updates are read twice."""
+        with scratch_scope(self.spark):
+            return self._table.upsert(scored_bars(self.read_around(updates), updates))
+
+    def _priced_now(self, bars: DataFrame) -> DataFrame:
+        return bars.withColumn("priced_in", F.lit(self.version() + 1))

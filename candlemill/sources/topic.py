@@ -1,23 +1,38 @@
 """The bar topic: a Kafka topic, or a folder of Parquet files that stands in for one."""
 
+import re
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.config import BAR_KEY
-from candlemill.sources.folders import make_folder
-from candlemill.sources.messages import encode_messages
+from candlemill.operators.groups import ROWS_PER_TASK, measure_groups
+from candlemill.sources.folders import complete, find, locate, make_folder, move, next_version, versions
+from candlemill.sources.messages import ARRIVAL_ORDER, encode_messages
 from candlemill.sources.tables import SCHEMAS
 
+# What a batch holds at most, and so what a stop repeats: a thousand tasks' worth.
+MAX_BATCH_MESSAGES = 1_000 * ROWS_PER_TASK
+
 _SCHEMA = SCHEMAS["bar_messages"]
+# Spark does not look into a folder whose name starts with an underscore.
+_DELIVERIES = "_deliveries"
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 2**33
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
+def _utc_time(microseconds: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", microseconds, _epoch())
+
+
 class Topic(Protocol):
     """Where bar messages are sent to and read from."""
 
@@ -32,30 +47,37 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as Parquet files, for replays and for sites without a broker.
 
-    Messages are put in their order of arrival within a batch. So limit the files per batch only
-    where the files themselves were written in that order.
+    Spark takes the files in the order of their modification times. Writers set those, so that no
+    limit on a batch changes which copy of a bar comes first. On a store that keeps times of its
+    own, set the limit to None. The topic has one writer at a time.
     """
 
     path: str
-    max_files_per_batch: int | None = None
+    max_messages_per_batch: int | None = MAX_BATCH_MESSAGES
+
+    @property
+    def _file_messages(self) -> int:
+        return min(self.max_messages_per_batch or ROWS_PER_TASK, ROWS_PER_TASK)
 
     def append(self, messages: DataFrame) -> None:
-        """Add messages that already have their time and position."""
-        messages.write.mode("append").parquet(self.path)
+        """Add recorded messages, which already have their time and position."""
+        self._deliver(messages.orderBy(*ARRIVAL_ORDER))
 
     def publish(self, bars: DataFrame, order: Sequence[str]) -> None:
-        """Add messages that arrive after all earlier ones, each range of ``order`` as one partition."""
-        spark = bars.sparkSession
-        make_folder(spark, self.path)
-        earlier = spark.read.schema(_SCHEMA).parquet(self.path)
-        last_time, last_offset = earlier.agg(F.max("msg_ts"), F.max("msg_offset")).first()
-        now = datetime.now(UTC).replace(tzinfo=None)
-        sent_at = max(now, last_time + timedelta(microseconds=1)) if last_time else now
-        self.append(
-            encode_messages(bars.orderBy(*order)).select(
+        """Add messages that arrive after all earlier ones, without reading any of those."""
+        earlier = versions(bars.sparkSession, f"{self.path}/{_DELIVERIES}")
+        notes = earlier[-1].notes if earlier else {}
+        sent_at = max(time.time_ns() // 1_000, notes.get("last_time", 0) + 1)
+        # Only copies of one bar need an order. They share a task, unless they are too many for one.
+        in_order = measure_groups(bars, BAR_KEY, spillable=True).route(
+            bars, lambda few: few.repartition(*BAR_KEY).sortWithinPartitions(*order), lambda many: many.orderBy(*order)
+        )
+        offset = F.monotonically_increasing_id() % _ROWS_PER_PARTITION + notes.get("last_offset", 0) + 1
+        self._deliver(
+            encode_messages(in_order).select(
                 F.spark_partition_id().cast("bigint").alias("msg_partition"),
-                (F.monotonically_increasing_id() % _ROWS_PER_PARTITION + (last_offset or 0) + 1).alias("msg_offset"),
-                F.lit(sent_at.isoformat()).cast("timestamp_ntz").alias("msg_ts"),
+                offset.alias("msg_offset"),
+                _utc_time(F.lit(sent_at)).alias("msg_ts"),
                 "msg_key",
                 "msg_value",
             )
@@ -63,7 +85,36 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages, oldest files first."""
-        return folder_stream(spark, self.path, _SCHEMA, self.max_files_per_batch)
+        max_files = self.max_messages_per_batch and self.max_messages_per_batch // self._file_messages
+        return folder_stream(spark, self.path, _SCHEMA, max_files)
+
+    def _deliver(self, messages: DataFrame) -> None:
+        last_time = F.max(F.timestamp_diff("MICROSECOND", _epoch(), "msg_ts"))
+        deliver(messages, self.path, self._file_messages, last_time=last_time, last_offset=F.max("msg_offset"))
+
+
+def deliver(rows: DataFrame, path: str, file_rows: int = ROWS_PER_TASK, **notes: Column) -> None:
+    """Add ``rows`` to a folder that is read as a stream, so that their files are taken in order.
+
+    The files are written aside, and moved in with rising modification times. The ``notes`` are
+    aggregates of the rows, which are kept with the folder's deliveries.
+    """
+    spark, log = rows.sparkSession, f"{path}/{_DELIVERIES}"
+    delivery = next_version(log, versions(spark, log), "delivery")
+    rows.write.option("maxRecordsPerFile", file_rows).parquet(delivery.path)
+    noted = spark.read.schema(rows.schema).parquet(delivery.path).agg(*notes.values()).first() if notes else ()
+    names = sorted((name for (name,) in find(spark, delivery.path, "part-*")), key=_place_in_write)
+    first_stamp = max(time.time_ns() // 1_000_000, delivery.notes.get("next_stamp", 0))
+    complete(spark, delivery, **dict(zip(notes, noted)), next_stamp=first_stamp + len(names))
+    for stamp, name in enumerate(names, first_stamp):
+        file_system, file = locate(spark, f"{delivery.path}/{name}")
+        file_system.setTimes(file, stamp, -1)
+        move(spark, f"{delivery.path}/{name}", f"{path}/{name}")
+
+
+def _place_in_write(name: str) -> tuple[int, int]:
+    """The task that wrote a file, and the file's place among that task's."""
+    return tuple(map(int, re.match(r"part-(\d+)-.*c(\d+)\.", name).groups()))
 
 
 @dataclass(frozen=True)
@@ -75,9 +126,9 @@ class KafkaTopic:
 
     servers: str
     name: str = "stock_data"
-    max_messages_per_batch: int | None = None
+    max_messages_per_batch: int | None = MAX_BATCH_MESSAGES
     # Reading a busy partition in several ranges keeps it from becoming one long task.
-    max_messages_per_task: int = 1_000_000
+    max_messages_per_task: int = ROWS_PER_TASK
 
     def publish(self, bars: DataFrame, order: Sequence[str]) -> None:
         """Send the messages. Only copies of one bar need an order, so each bar's go through one task."""
@@ -104,11 +155,10 @@ class KafkaTopic:
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages, with their time in UTC."""
-    utc_time = F.timestamp_add("MICROSECOND", F.unix_micros("timestamp"), F.lit("1970-01-01").cast("timestamp_ntz"))
     return records.select(
         F.col("partition").cast("bigint").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
-        utc_time.alias("msg_ts"),
+        _utc_time(F.unix_micros("timestamp")).alias("msg_ts"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
     )

@@ -44,7 +44,7 @@ class Ingest:
     def __init__(self, store: BarStore, path: str):
         self.store = store
         self.path = path
-        self.rejects = KeyedTable(store.spark, f"{path}/rejects", _REJECT_SCHEMA, MESSAGE_ID)
+        self.rejects = KeyedTable(store.spark, f"{path}/rejects", _REJECT_SCHEMA, MESSAGE_ID, "msg_ts")
 
     def drain(self, messages: DataFrame, *after_batch: AfterBatch) -> IngestReport:
         """Consume all messages that have arrived since the last drain.
@@ -62,7 +62,7 @@ class Ingest:
                     batch.sparkSession,
                     [
                         lambda: self.store.add_bars(first_arrivals(decoded)).count(),
-                        lambda: self.rejects.upsert(rejected_messages(decoded).hint("rebalance")).count(),
+                        lambda: self.rejects.append_missing(rejected_messages(decoded)).count(),
                     ],
                 )
                 report.inserted += inserted
@@ -89,7 +89,8 @@ class IngestAccount:
         A valid message is judged by where its key's stored bar came from, not by whether this
         attempt inserted it, so a repeated batch arrives at the same counts and replaces its own.
         """
-        stored = lookup(self._store.origins(), decoded.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
+        origins = self._store.read_around(decoded).select(*BAR_KEY, *MESSAGE_ID)
+        stored = lookup(origins, decoded.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
         sources = stored.groupBy(*BAR_KEY).agg(*(F.max(name).alias(f"source_{name}") for name in MESSAGE_ID))
         is_source = F.expr(" AND ".join(f"{name} = source_{name}" for name in MESSAGE_ID))
         fate = F.when(is_source, "inserted").when(~is_source, "repeat").otherwise("already_stored")

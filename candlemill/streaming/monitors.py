@@ -42,7 +42,8 @@ def track_lateness(messages: DataFrame, path: str) -> DataFrame:
 
 def track_runs(messages: DataFrame, path: str) -> DataFrame:
     """Each partition's runs of messages less than an hour apart, and whether they ``finished``."""
-    table = KeyedTable(messages.sparkSession, f"{path}/hours", _ACTIVITY_SCHEMA, ["msg_partition", "hour_start"])
+    key = ["msg_partition", "hour_start"]
+    table = KeyedTable(messages.sparkSession, f"{path}/hours", _ACTIVITY_SCHEMA, key, "hour_start")
     last_message = F.max(F.struct("msg_ts", "msg_offset", (F.col("outcome") == END_MARKER).alias("is_marker")))
     hours = (
         decode_messages(messages)

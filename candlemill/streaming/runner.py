@@ -1,14 +1,41 @@
 """Running a stream until it has caught up, and replaying a recorded table as a stream."""
 
+import threading
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.scratch import materialize
+from candlemill.scratch import materialize, scratch_scope
 
 DELIVERIES = 2
 
+# No key ever expires, so state belongs on the executors' disks rather than on their heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = threading.Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the ``STATE_SETTINGS`` that the session leaves open. A query keeps those that it starts with."""
+    with _starting:
+        left_open = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in left_open:
+                spark.conf.set(name, STATE_SETTINGS[name])
+            yield
+        finally:
+            for name in left_open:
+                spark.conf.unset(name)
+
 
 def drain(
     stream: DataFrame, checkpoint_path: str, handle: Callable[[DataFrame, int], object], output_mode: str = "append"
@@ -16,9 +43,16 @@ def drain(
     """Hand everything that is new since the checkpoint to ``handle``, batch by batch, then stop.
 
     After a stop Spark hands over the unfinished batch again, so ``handle`` must be repeatable.
+    The intermediate copies that it makes are freed after each batch.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", checkpoint_path).start()
+
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_in_scope).trigger(availableNow=True)
+    with _state_on_disk(stream.sparkSession):
+        query = writer.option("checkpointLocation", checkpoint_path).start()
     try:
         query.awaitTermination()
     finally:

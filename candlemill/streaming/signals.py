@@ -67,10 +67,16 @@ def track_latest_closes(messages: DataFrame, path: str) -> DataFrame:
 
 
 def raise_buy_alerts(updates: DataFrame, domains: DataFrame, path: str, threshold: float = BUY_THRESHOLD) -> DataFrame:
-    """One alert for each horizon in which a bar's first complete score reaches ``threshold``."""
-    table = KeyedTable(updates.sparkSession, f"{path}/alerts", _ALERT_SCHEMA, [*BAR_KEY, "horizon"])
-    firsts = complete_offers(updates).groupBy(*BAR_KEY).agg(F.min(_score()).alias("score"))
-    scores = stack_horizons(firsts.select(*BAR_KEY, "score.*"), "buy_prob_ml")
+    """One alert for each horizon in which a bar's first complete score reaches ``threshold``.
+
+    Alerts cannot be taken back, so the first batch that scores a bar settles it, also if a later
+    one brings an update of higher priority.
+    """
+    table = KeyedTable(updates.sparkSession, f"{path}/alerts", _ALERT_SCHEMA, [*BAR_KEY, "horizon"], "trade_date")
+    # In a stream the current time is that of the batch, which Spark keeps for a repeat of it.
+    offers = complete_offers(updates).withColumn("batch_time", F.current_timestamp())
+    firsts = offers.groupBy(*BAR_KEY).agg(F.min(F.struct("batch_time", _score().alias("score"))).alias("claim"))
+    scores = stack_horizons(firsts.select(*BAR_KEY, "claim.score.*"), "buy_prob_ml")
     alerts = scores.withColumnRenamed("buy_prob_ml", "buy_prob").where(F.col("buy_prob") >= threshold)
     drain_changes(alerts, f"{path}/checkpoint", lambda due: table.append_missing(with_web_domain(due, domains)))
     return table.read()
@@ -84,7 +90,7 @@ def pair_bars_with_scores(
     Both streams feed one aggregation, so the state is a single row per key however often either
     side repeats, where a stream-to-stream join would keep every repeat.
     """
-    table = KeyedTable(messages.sparkSession, f"{path}/signals", _PAIR_SCHEMA, BAR_KEY)
+    table = KeyedTable(messages.sparkSession, f"{path}/signals", _PAIR_SCHEMA, BAR_KEY, "trade_date")
     bars = valid_bars(decode_messages(messages)).select(*BAR_KEY, _bar().alias("bar"))
     scores = complete_offers(updates).select(*BAR_KEY, _score().alias("score"))
     pairs = (

@@ -25,6 +25,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as Spark would run it, or has."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _is_inexact(column_type: pa.DataType) -> bool:
     return pa.types.is_floating(column_type) or pa.types.is_list(column_type)
 

@@ -4,17 +4,17 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill import plans
-from candlemill.operators.groups import spread
-from candlemill.operators.joins import lookup
-from candlemill.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
-
-
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from candlemill.config import PROBABILITIES
+from candlemill.operators import evaluation, serving
+from candlemill.operators.groups import ROWS_PER_TASK, measure_groups, spread
+from candlemill.operators.joins import lookup, split_join
+from candlemill.scratch import SHARED_FOLDER_SETTING, materialize, new_folder, scratch_scope, shared_folder
+from candlemill.session import side_by_side
+from candlemill.sources.folders import exists
+from tests.compare import physical_plan
 
 
 @pytest.fixture
@@ -95,3 +95,58 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_scope_frees_its_own_copies_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (freed,) = side_by_side(spark, [lambda: materialize(earlier)])
+        lasting = materialize(freed, new_folder(spark, "lasting"))
+    assert not any(exists(spark, file) for file in freed.inputFiles())
+    assert earlier.count() == lasting.count() == 3
+
+
+def scored_bars(spark, n_rows: int, symbol: str, day: str):
+    """Bars whose symbol and day are SQL expressions of their ``id``."""
+    columns = f"{symbol} AS symbol", f"DATE'2024-01-01' + int({day}) AS trade_date", "1D + id AS close_price"
+    probabilities = (f"id / {n_rows}D AS {name}" for name in PROBABILITIES)
+    return spark.range(n_rows).selectExpr("id", *columns, "id AS volume", *probabilities)
+
+
+def test_a_wide_day_is_ranked_by_plain_windows_until_it_outgrows_a_task(spark):
+    assert evaluation.daily_rank_correlation(scored_bars(spark, 42_000, "string(id div 2)", "id % 2")).inputFiles() == []
+    lopsided = scored_bars(spark, 3 * ROWS_PER_TASK + 3, "string(id)", "if(id % 3 = 0, -1, id % 100)")
+    assert measure_groups(lopsided, ["trade_date"], spillable=True).n_hot_rows == ROWS_PER_TASK + 1
+
+
+@pytest.fixture
+def unaided(settings, tiny_groups):
+    """Neither broadcasts nor adaptive execution come to a join's help."""
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.adaptive.enabled", False)
+    settings("spark.sql.shuffle.partitions", 16)
+
+
+def rows_per_task(rows) -> list[int]:
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("n_requests, n_bars", [(3_000, 1), (1, 3_000), (400, 400)])
+def test_lookups_split_a_key_that_is_hot_on_either_side(spark, unaided, n_requests, n_bars):
+    asked = ("id AS request_id", "'2024-01-01' AS date_text", "'long' AS horizon", "'hot' AS symbol")
+    answers = serving.answer_requests(spark.range(n_requests).selectExpr(*asked), scored_bars(spark, n_bars, "'HOT'", "0"))
+    counts = rows_per_task(answers)
+    assert sum(counts) == n_requests * n_bars > 3 * max(counts)
+
+
+def test_recommendations_split_a_hot_symbol(spark, unaided):
+    signals = scored_bars(spark, 3_000, "if(id < 2900, 'HOT', string(id))", "id % 50").withColumnRenamed("id", "line_no")
+    domains = spark.createDataFrame([("HOT", "hot.example")], "symbol string, web_domain string")
+    counts = rows_per_task(serving.recommendations(signals, domains))
+    assert sum(counts) == 2 * 3_000 > 3 * max(counts)
+
+
+def test_a_split_join_gives_the_rows_of_a_plain_one(spark, tiny_groups):
+    rows = spark.range(600).selectExpr("id AS a", "if(id < 400, id % 2, id % 50) AS key")
+    others = spark.range(500).selectExpr("id AS b", "if(id < 300, 1 + id % 2, nullif(id % 70, 9)) AS key")
+    assert sorted(split_join(rows, others, ["key"], "a", "b").collect()) == sorted(rows.join(others, "key").collect())

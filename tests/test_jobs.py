@@ -2,7 +2,6 @@
 
 import csv
 import json
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from candlemill import cli, plans
-from candlemill.config import BAR_COLUMNS, BAR_KEY, LONG, PROBABILITIES, Period
+from candlemill.config import BAR_COLUMNS, BAR_KEY, LONG, PRICES, PROBABILITIES, Period
 from candlemill.functions.signals import buy_flags
 from candlemill.jobs import exports
 from candlemill.jobs.daily import DONE, FAILED, SKIPPED, raise_failures, run_daily
@@ -23,10 +22,9 @@ from candlemill.models.features import is_complete
 from candlemill.models.forest import ForestSettings
 from candlemill.operators.indicators import INDICATOR_COLUMNS, PANEL_INPUTS
 from candlemill.plans.inputs import read_decoded
-from candlemill.sources import keyed_table
 from candlemill.sources.csv_files import current_export
 from candlemill.sources.keyed_table import KeyedTable
-from candlemill.sources.messages import first_arrivals, last_arrivals
+from candlemill.sources.messages import ARRIVAL_ORDER, first_arrivals, last_arrivals
 from candlemill.sources.quotes import history_feed
 from candlemill.sources.relational import RelationalStore, embedded_database
 from candlemill.sources.tables import read_bars, read_table
@@ -43,22 +41,21 @@ def home(spark, odd_dir, tmp_path) -> Home:
     return home
 
 
-def csv_records(spark, export: str | Path) -> list[dict]:
+def csv_records(export: str | Path) -> list[dict]:
     records = []
-    for part in sorted(Path(current_export(spark, str(export))).glob("*.csv")):
+    for part in sorted(Path(current_export(str(export))).glob("*.csv")):
         with part.open(newline="", encoding="utf-8") as lines:
             records += csv.DictReader(lines)
     return records
 
 
-def test_a_keyed_table_through_its_changes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_CHANGES", 4)
-    table = KeyedTable(spark, str(tmp_path / "a table"), "k int, v string", ["k"])
+def test_a_keyed_table_through_its_changes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "a table"), "k int, v string", ["k"], counter="k")
 
     def rows(*pairs):
         return spark.createDataFrame(pairs, table.schema)
 
-    assert not table.exists() and table.read().collect() == [] and table.highest("k") is None
+    assert not table.exists() and table.read().collect() == [] and table.note("k") is None
     table.append(rows((1, "a"), (2, "b")))
     at_first = table.read()
     table.upsert(rows((2, "c"), (3, "d")))
@@ -68,7 +65,8 @@ def test_a_keyed_table_through_its_changes(spark, tmp_path, monkeypatch):
     for value in ("f", None, "g"):
         table.upsert(rows((2, value)))
         assert sorted(table.read().collect()) == [(1, "a"), (2, value), (3, "d"), (4, "e")]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    assert table.note("k") == 4 and table.changes_since(table.version() - 1).collect() == [(2, "g")]
     table.replace(rows((9, "z")))
     assert table.read().collect() == [(9, "z")]
     assert sorted(at_first.collect()) == [(1, "a"), (2, "b")]
@@ -85,6 +83,18 @@ def test_publishing_fills_the_topic_and_appends_to_the_archive(spark, odd_dir, h
     assert len({(row["msg_partition"], row["msg_offset"]) for row in topic}) == 100
 
 
+def test_publishing_reads_no_earlier_message_and_orders_the_copies_of_a_hot_bar(spark, tmp_path, tiny_groups):
+    topic = Home(spark, str(tmp_path)).topic
+    prices = (f"1D AS {price}" for price in PRICES)
+    bars = spark.range(600).selectExpr("string(id % 2 * id) AS symbol", "DATE'2024-01-01' AS trade_date", *prices, "id AS volume")
+    topic.publish(bars.where("volume < 300").repartition(3), ["volume"])
+    # A file that is no Parquet, made up for the test: reading the topic would fail on it.
+    (tmp_path / "topic/unreadable").write_text("no messages")
+    topic.publish(bars.where("volume >= 300").repartition(3), ["volume"])
+    sent = spark.read.parquet(f"{topic.path}/part-*").where("msg_key = '0'").orderBy(*ARRIVAL_ORDER).collect()
+    assert [json.loads(row["msg_value"])["volume"] for row in sent] == list(range(0, 600, 2))
+
+
 def test_every_change_to_the_store_can_be_repeated(spark, odd_dir, home):
     store, updates = home.store, read_table(spark, odd_dir, "score_updates")
     changes = [
@@ -110,17 +120,19 @@ def test_splitting_the_store_loses_no_row(spark, odd_dir, tmp_path):
 def test_exports_are_ordered_across_their_files_and_replace_earlier_ones(spark, odd_dir, tmp_path, tiny_groups):
     bars, path = read_bars(spark, odd_dir), str(tmp_path)
     exports.export_signals(bars, path)
-    keys = [(record["symbol"], record["date"], int(record["id"])) for record in csv_records(spark, path)]
+    keys = [(record["symbol"], record["date"], int(record["id"])) for record in csv_records(path)]
     assert keys == sorted(keys) and len(keys) == bars.where("symbol != 'SPY'").count()
 
     exports.export_benchmark(bars, path, benchmark="AAA")
-    days = [record["trade_date"] for record in csv_records(spark, path)]
+    days = [record["trade_date"] for record in csv_records(path)]
     assert days == sorted(days) and len(days) == bars.where("symbol = 'AAA'").count()
 
     limit = bars.where(F.col("trade_date") > HOT_DAY).count() + 123
     exports.export_latest(bars, path, limit)
     newest = bars.orderBy(F.desc("trade_date"), "id").take(limit)
-    assert [int(record["id"]) for record in csv_records(spark, path)] == [row["id"] for row in newest]
+    assert [int(record["id"]) for record in csv_records(path)] == [row["id"] for row in newest]
+    assert spark.read.csv(f"{path}/current", header=True, multiLine=True, escape='"').count() == limit
+    assert spark.read.csv(path, header=True, multiLine=True, escape='"', recursiveFileLookup=True).count() == limit
 
 
 def test_the_feature_export_reads_back_as_the_panel(spark, odd_dir):
@@ -142,7 +154,7 @@ def test_scoring_stores_what_the_feature_export_shows_and_only_once(spark, odd_d
     scored = home.store.read()
     after = scored.toPandas().set_index("id").sort_index()
 
-    features = csv_records(spark, f"{home.exports}/features")
+    features = csv_records(f"{home.exports}/features")
     fresh = {int(record["id"]): [record[name] for name in PROBABILITIES] for record in features}
     expected = before.copy()
     for _, pending in before[before["ml_processed"].eq(False)].groupby(list(BAR_KEY)):
@@ -197,12 +209,13 @@ def test_the_daily_run_outlives_a_failed_stage_and_can_be_repeated(odd_dir, home
 def test_a_database_is_written_in_bounded_transactions_and_synced_once(spark, odd_dir):
     bars, updates = first_arrivals(read_decoded(spark, odd_dir)), read_table(spark, odd_dir, "score_updates")
     with embedded_database(spark) as url:
-        database = RelationalStore(spark, url, transaction_rows=100)
+        database = RelationalStore(spark, url, transaction_rows=100, max_connections=2)
         database.create(read_bars(spark, odd_dir).limit(0).withColumns(buy_flags()))
 
-        days = spark.range(250).select(F.date_add(F.lit(date(1990, 1, 1)), F.col("id").cast("int")).alias("trade_date"))
-        chunks = database.chunked(days, ["trade_date"], 250).groupBy(F.spark_partition_id()).count()
-        assert sorted(row["count"] for row in chunks.collect()) == [50, 100, 100]
+        chunks = database.chunked(spark.range(500, numPartitions=1)).groupBy("lane", "chunk").count().collect()
+        lanes, numbers, sizes = zip(*chunks)
+        assert set(lanes) == {0, 1} and len(set(numbers)) == len(numbers) <= 6
+        assert (sum(sizes), max(sizes)) == (500, 100)
 
         report = sync_database(database, bars, updates)
         assert report.inserted == bars.count()
@@ -230,12 +243,13 @@ def test_the_commands_work_from_one_home(spark, odd_dir, tmp_path, run, capsys):
     assert "messages=" in run("publish", *home, *data, "--feed", "documents")
     assert "rejected=0" in run("ingest", *home, "--follow", "current_indicators")
     assert "Added 0 bars" not in run("backfill", *home, *data)
+    assert "|NEW " in run("refresh", "current_indicators", *home)
     assert "Scored 0 bars" not in run("writeback", *home, *data)
     assert "|NEW " in run("watch", "latest_closes", *home)
     assert "trained_horizons=[]" in run("score", *home, "--train-to", "2000-01-01")
     assert "2024-03-06T00:00:00" in run("lookup", "2024-03-06", "long", *home, "--symbol", "hot")
     run("dashboard", *home, *data, "--symbol", "AAA")
-    shown = csv_records(spark, tmp_path / "exports/recommendations")
+    shown = csv_records(tmp_path / "exports/recommendations")
     assert {record["web_domain"] for record in shown} == {"aaa.example"}
     assert "HALTED" in run("plan", "symbol_coverage", *data)
     cli.main(["plans"])

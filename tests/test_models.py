@@ -1,5 +1,6 @@
 """The forests and the calibration: exact where counts are concerned, and as good as brute force."""
 
+import os
 from datetime import date
 
 import numpy as np
@@ -22,14 +23,42 @@ from tests.compare import assert_matches_sql, run_sql
 SMALL_FOREST = ForestSettings(trees=10)
 
 
-@pytest.fixture(scope="module")
-def matrix(odd_dir) -> pd.DataFrame:
+def labelled_matrix(data_dir: str) -> pd.DataFrame:
     sql = f"""
         SELECT *, forward_return IS NOT NULL AND spy_forward_return IS NOT NULL AS is_known
         FROM ({plans.sql_for("training_matrix")}) NATURAL JOIN ({plans.sql_for("outperform_labels")})
         ORDER BY id
     """
-    return run_sql(sql, odd_dir).to_pandas(date_as_object=False)
+    return run_sql(sql, data_dir).to_pandas(date_as_object=False)
+
+
+def textbook_scores(training: pd.DataFrame, asked: pd.DataFrame, depth: int = 5) -> np.ndarray:
+    inputs, label = np.stack(training["features"]), training["outperformed"].to_numpy()
+    return brute_force.forest_probability(inputs, label, np.stack(asked["features"]), depth)
+
+
+def close_to_textbook(scores: np.ndarray, asked: pd.DataFrame):
+    """What an area under the curve must equal, if a textbook forest gave ``scores`` to at least 5,000 rows."""
+    assert len(asked) >= 5_000
+    return pytest.approx(brute_force.auc(scores, asked["outperformed"].to_numpy()), abs=0.06)
+
+
+@pytest.fixture(scope="module")
+def matrix(odd_dir) -> pd.DataFrame:
+    return labelled_matrix(odd_dir)
+
+
+@pytest.fixture(scope="module")
+def large_dir(spark, tmp_path_factory) -> str:
+    """About a fifth of the symbols of the largest sample."""
+    folder, bars = tmp_path_factory.mktemp("large"), read_bars(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1")
+    bars.where("symbol = 'SPY' OR crc32(symbol) % 5 = 0").write.parquet(str(folder / "stock_data.parquet"))
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def large_matrix(large_dir) -> dict[str, pd.DataFrame]:
+    return dict(iter(labelled_matrix(large_dir).groupby("horizon")))
 
 
 @pytest.fixture(scope="module")
@@ -119,8 +148,8 @@ def test_holdout_measures_agree_with_the_written_predictions(spark, odd_dir, mat
         assert measures == pytest.approx([len(label), label.sum(), *rates, brute_force.auc(p, label)])
 
 
-def test_tuning_validates_on_the_last_training_year(panel, matrix, tmp_path):
-    report = validation.tune_depth(panel, str(tmp_path / "predictions"), settings=SMALL_FOREST).toPandas()
+def test_tuning_validates_on_the_last_training_year(spark, odd_dir, matrix, tmp_path):
+    report = plans.models.forest_tuning(spark, odd_dir, str(tmp_path / "predictions")).toPandas()
     written = pd.read_parquet(tmp_path / "predictions").groupby(["horizon", "max_depth"])
     assert len(report) == 9
     for row in report.itertuples():
@@ -147,6 +176,36 @@ def test_walking_forward_trains_on_settled_outcomes_only(panel, matrix):
         assert (rows["buy_prob"].max() > 0) == (year > 2024)
 
 
+def test_full_forests_fit_and_hold_out_like_textbook_ones(spark, large_dir, large_matrix):
+    fits = dict(plans.models.train_forests(spark, large_dir).select("horizon", "train_auc").collect())
+    holdouts = dict(plans.models.forest_holdout_metrics(spark, large_dir).select("horizon", "auc").collect())
+    for horizon, rows in large_matrix.items():
+        is_training, is_measured = rows["split"] == "train", (rows["split"] == "eval") & rows["is_known"]
+        scores = textbook_scores(rows[is_training], rows)
+        assert fits[horizon] == close_to_textbook(scores[is_training], rows[is_training])
+        assert holdouts[horizon] == close_to_textbook(scores[is_measured], rows[is_measured])
+
+
+def test_full_forests_walk_forward_like_textbook_ones(spark, large_dir, large_matrix):
+    found = plans.models.walk_forward_scores(spark, large_dir).toPandas().set_index(["horizon", "id"])["buy_prob"]
+    for horizon, rows in large_matrix.items():
+        known, asked = rows[(rows["split"] != "unused") & rows["is_known"]], rows[rows["split"] == "eval"]
+        years = dict(iter(asked.groupby(asked["trade_date"].dt.year)))
+        scores = [textbook_scores(known[known["outcome_date"].dt.year < year], years[year]) for year in years]
+        asked = pd.concat(years.values())
+        area = brute_force.auc(found[horizon].loc[asked["id"]].to_numpy(), asked["outperformed"].to_numpy())
+        assert area == close_to_textbook(np.concatenate(scores), asked)
+
+
+def test_importances_are_those_of_the_saved_forests(spark, odd_dir, tmp_path):
+    ranking = plans.models.forest_feature_importance(spark, odd_dir).toPandas().sort_values("input_no")
+    plans.models.train_forests(spark, odd_dir, str(tmp_path))
+    for horizon, forest in Forests.load(spark, str(tmp_path)).models.items():
+        shares = ranking.loc[ranking["horizon"] == horizon.name, "importance"].to_numpy()
+        assert shares.sum() == pytest.approx(1) and shares.min() >= 0
+        assert shares == pytest.approx(forest.featureImportances.toArray(), abs=0.05)
+
+
 def test_the_retrained_backtest_is_that_of_the_written_probabilities(spark, odd_dir, tmp_path):
     curves = plans.models.retrained_model_backtest(spark, odd_dir, str(tmp_path / "fresh"))
     fresh = spark.read.parquet(str(tmp_path / "fresh")).select("id", *PROBABILITIES)

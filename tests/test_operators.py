@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill import plans
-from candlemill.config import EVALUATION
+from candlemill.config import EVALUATION, Period
 from candlemill.operators import indicators, serving
 from candlemill.operators.bars import symbol_history
 from candlemill.operators.buckets import Shares
 from candlemill.operators.groups import measure_groups
 from candlemill.operators.quantiles import column_quantiles, quantiles
-from candlemill.operators.ranking import mean_ranks, running_totals
+from candlemill.operators.ranking import last_per_key, mean_ranks, running_totals
 from candlemill.operators.returns import unpivot_returns
 from candlemill.operators.series import arrange
 from candlemill.plans.inputs import read_stocks
@@ -52,7 +52,8 @@ def test_indicators_of_a_worked_example(spark):
 
 
 def test_a_flat_price_leaves_no_trace_of_movement(spark):
-    last = indicators.newest_indicators(bars_with_closes(spark, A=[207_194.88] * 130, B=[0.1] * 130)).collect()
+    panel = indicators.indicator_panel(bars_with_closes(spark, A=[207_194.88] * 130, B=[0.1] * 130))
+    last = last_per_key(panel, ["symbol"], ["trade_date"], count_as="n_bars").collect()
     for row in last:
         assert {row[name] for name in (*indicators.VOLATILITY_COLUMNS, *indicators.MACD_COLUMNS)} == {0}
         assert {row[name] for name in indicators.EMA_COLUMNS} == {row["close_price"]}
@@ -128,6 +129,35 @@ def test_quantiles_of_uneven_groups(uneven_groups):
         np.testing.assert_allclose(found[name], frame.groupby("key")["value"].quantile(quantile), atol=1e-12)
 
 
+def test_quantiles_are_the_same_to_the_last_bit_on_every_path(spark, request):
+    dice, wanted = np.random.default_rng(8), {"sell_cut": 0.2, "buy_cut": 0.8}
+    neighbouring = [0.7 + np.spacing(0.7) * dice.integers(200, size=size) for size in range(102, 122)]
+    groups = [*neighbouring, *(dice.random(size) for size in range(102, 122))]
+    rows = spark.createDataFrame([(key, float(v)) for key, values in enumerate(groups) for v in values], "key int, v double")
+    in_one_task = sorted(quantiles(rows, ["key"], "v", wanted).collect())
+    request.getfixturevalue("tiny_groups")
+    assert sorted(quantiles(rows, ["key"], "v", wanted).collect()) == in_one_task
+    for key in (1, 21):
+        assert column_quantiles(rows.where(rows.key == key).select("v"), [0.2, 0.8])["v"][1] == list(in_one_task[key][2:])
+
+
+@pytest.mark.parametrize("name", ["daily_buckets", "symbol_performance", "daily_rank_correlation", "indicator_panel"])
+def test_both_sides_of_the_group_limit_agree_on_awkward_rows(spark, odd_dir, request, name):
+    whole = plans.catalog()[name](spark, odd_dir).toArrow()
+    request.getfixturevalue("tiny_groups")
+    assert_same_rows(plans.catalog()[name](spark, odd_dir).toArrow(), whole)
+
+
+def test_the_evaluated_period_is_a_parameter(spark, odd_dir, tmp_path):
+    half_year = Period(date(2024, 7, 1), date(2024, 12, 31))
+    matrix = plans.models.training_matrix(spark, odd_dir, evaluation=half_year)
+    found = matrix.where(EVALUATION.holds()).select(half_year.holds(), "split").distinct().collect()
+    assert set(found) == {(True, "eval"), (False, "unused")}
+    read_bars(spark, odd_dir).where(half_year.holds()).write.parquet(str(tmp_path / "stock_data.parquet"))
+    curves = plans.performance.signal_performance(spark, odd_dir, half_year)
+    assert assert_matches_sql(curves, plans.sql_for("signal_performance"), str(tmp_path)) > 0
+
+
 def test_column_quantiles_of_awkward_distributions(spark):
     dice = np.random.default_rng(8)
     frame = pd.DataFrame(
