@@ -74,10 +74,11 @@ def _byte_alphabet() -> list[str]:
 def _is_plain_byte_level(settings: dict) -> bool:
     model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
     variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    matching = ("single_word", "lstrip", "rstrip")
     return (
         (model.get("type"), splitter.get("type"), splitter.get("use_regex", True)) == ("BPE", "ByteLevel", True)
         and not (settings.get("normalizer") or splitter.get("add_prefix_space") or any(map(model.get, variants)))
-        and not any(token.get(flag) for token in settings["added_tokens"] for flag in ("single_word", "lstrip", "rstrip"))
+        and not any(token.get(flag) for token in settings["added_tokens"] for flag in matching)
     )
 
 
@@ -128,8 +129,8 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids = encoder(texts)
         return pa.StructArray.from_arrays([ids, byte_pairs.decode(ids, token_bytes)], ["ids", "decoded"])
 
-    both = documents.withColumn("ids", map_texts(F.col("text"), there_and_back, "struct<ids: array<int>, decoded: string>"))
-    return both.withColumns({"ids": F.col("ids")["ids"], "decoded": F.col("ids")["decoded"]})
+    both = map_texts(F.col("text"), there_and_back, "struct<ids: array<int>, decoded: string>")
+    return documents.withColumn("ids", both).withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
 
 
 def digests() -> list[Column]:

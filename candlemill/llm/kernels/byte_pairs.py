@@ -19,7 +19,7 @@ MAX_REMEMBERED_BYTES = 4_000_000
 
 
 class Merges:
-    """The merges of a vocabulary, by rank: ``left`` and ``right`` become ``merged``. ``none`` is the rank of any other pair."""
+    """A vocabulary's ``(left, right, merged)`` ids in the order of their ranks. Any other pair has rank ``none``."""
 
     def __init__(self, byte_ids: Sequence[int], merges: Sequence[tuple[int, int, int]]) -> None:
         left, right, self.merged = np.array(merges, np.int64).reshape(-1, 3).T
@@ -71,7 +71,8 @@ def merge_batch(pieces: Sequence[bytes], merges: Merges) -> list[bytes]:
     positions = np.arange(width)
     ids = np.full((len(pieces), width), -1)
     ids[positions < lengths[:, None]] = merges.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
-    before, after = (np.tile(line, (len(pieces), 1)) for line in ((positions - 1) % width, np.minimum(positions + 1, width - 1)))
+    before = np.tile((positions - 1) % width, (len(pieces), 1))
+    after = np.tile(np.minimum(positions + 1, width - 1), (len(pieces), 1))
     tree = np.hstack([np.zeros_like(ids), merges.rank_of(ids, ids[:, after[0]]) * width + positions])
     for node in range(width - 1, 0, -1):
         tree[:, node] = np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1])

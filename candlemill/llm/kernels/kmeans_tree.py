@@ -35,7 +35,7 @@ def _k_means(vectors: np.ndarray, count: int, random: np.random.Generator) -> np
 
 
 class Tree(NamedTuple):
-    """Nodes by number, the root first. A node's ``children`` are consecutive, and ``leaves`` are in depth-first order."""
+    """Nodes by number, the root first. A node's ``children`` are consecutive; ``leaves`` are in depth-first order."""
 
     centres: np.ndarray
     children: list[range]
@@ -128,7 +128,8 @@ def nearest(
     scored again, adding from the first component to the last, and equal vectors tie exactly.
     """
     best = np.full((len(queries.ids), k), -np.inf)
-    margin = ROUNDING_MARGIN * np.linalg.norm(queries.values, axis=1) * np.linalg.norm(stored.values, axis=1).max(initial=0)
+    longest = np.linalg.norm(stored.values, axis=1).max(initial=0)
+    margin = ROUNDING_MARGIN * longest * np.linalg.norm(queries.values, axis=1)
     listed = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     for visitors, members in bins:
         for some in np.array_split(visitors, 1 + len(visitors) * len(members) // SCORES_AT_ONCE):

@@ -6,6 +6,7 @@ inner and outer branch overlap by a shell of that width, every close pair shares
 the branches never have to be compared with each other.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import repeat
 from typing import NamedTuple
@@ -55,7 +56,7 @@ def tree_metrics(max_distance: int) -> list[tuple[Metric, Metric]]:
 
 
 class Split(NamedTuple):
-    """The inner branch has the points up to ``radius + reach`` from the vantage point, the outer those beyond ``radius``."""
+    """The inner branch reaches ``radius + reach`` from the vantage point, and the outer starts beyond ``radius``."""
 
     metric: Metric
     vantage: int
@@ -94,8 +95,11 @@ def grow_top(sample: np.ndarray, metrics: Sequence[Metric], points_per_shard: in
         points = parts.pop(len(nodes))
         split = choose_split(points, metrics, random) if len(points) > points_per_shard else None
         first_child = len(nodes) + len(parts) + 1
-        nodes.append(Node(split, first_child) if split else Node(None, blocks=max(1, -(-len(points) // points_per_shard))))
-        parts.update(enumerate(split.branches(points) if split else (), first_child))
+        if split:
+            nodes.append(Node(split, first_child))
+            parts.update(enumerate(split.branches(points), first_child))
+        else:
+            nodes.append(Node(None, blocks=max(1, math.ceil(len(points) / points_per_shard))))
     return nodes
 
 

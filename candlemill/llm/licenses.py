@@ -55,7 +55,8 @@ def inverse_frequencies(documents: DataFrame, templates: Sequence[Template] = TE
     vocabulary = sorted({word for template in templates for word in _words_of(template.wording)})
     present = F.array_intersect(_words(F.col("text")), _constant(vocabulary, "array<string>"))
     # The empty word stands in every document, and so counts them in the same pass.
-    counts = dict(documents.select(F.explode(F.array_append(present, "")).alias("word")).groupBy("word").count().collect())
+    occurrences = documents.select(F.explode(F.array_append(present, "")).alias("word"))
+    counts = dict(occurrences.groupBy("word").count().collect())
     return {word: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
 
 
@@ -111,8 +112,10 @@ def _candidates(words: Column, index: LicenseIndex) -> Column:
         table = _constant(postings, _POSTINGS)
 
         def of_place(place: Column) -> Column:
-            found = F.coalesce(F.try_element_at(table, words[place]), F.array())
-            return F.transform(found, lambda post: (place - post["offset"]).cast("long") * n_templates + post["template"])
+            return F.transform(
+                F.coalesce(F.try_element_at(table, words[place]), F.array()),
+                lambda posting: (place - posting["offset"]).cast("long") * n_templates + posting["template"],
+            )
 
         return F.flatten(F.transform(places, of_place))
 

@@ -8,8 +8,19 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.llm import archive, bpe, extraction, licenses, line_dedup, mixing, neighbours, quality, simhash, toxicity
-from candlemill.operators.groups import spread
+from candlemill.llm import (
+    archive,
+    bpe,
+    extraction,
+    licenses,
+    line_dedup,
+    mixing,
+    neighbours,
+    quality,
+    simhash,
+    toxicity,
+)
+from candlemill.llm.tables import on_all_cores, read
 from candlemill.scratch import new_folder
 
 HELD_OUT_ONE_IN = 5
@@ -21,20 +32,15 @@ def sql_for(name: str) -> str:
     return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet`` with all its columns."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
-    pages = spread(read(spark, data_dir, "pages"))
+    pages = on_all_cores(read(spark, data_dir, "pages"))
     return extraction.extract_main_text(pages).select("page_id", "url", "text", "n_chars")
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences of every document; the ``base`` columns are about the four plain mentions alone."""
-    scanned = licenses.scan_licenses(spread(read(spark, data_dir, "documents")))
+    scanned = licenses.scan_licenses(on_all_cores(read(spark, data_dir, "documents")))
     mentions = F.col("mentions")
     return scanned.withColumn("mentions", F.filter("matches", lambda match: match["mention"])).select(
         "doc_id",
@@ -64,7 +70,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, by a model that never saw the labels of the held-out fifth."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
     model = toxicity.fit_toxicity(documents, read(spark, data_dir, "labels").where(~_is_held_out()))
-    scored = toxicity.score_toxicity(spread(documents), model)
+    scored = toxicity.score_toxicity(on_all_cores(documents), model)
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
@@ -76,12 +82,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality counts of every document, and whether its language and source's thresholds keep it."""
-    return quality.judge(spread(read(spark, data_dir, "documents"))).drop("n_lines")
+    return quality.judge(on_all_cores(read(spark, data_dir, "documents"))).drop("n_lines")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document, and the smallest id in its group of near copies."""
-    groups = simhash.near_duplicate_groups(spread(read(spark, data_dir, "documents")))
+    groups = simhash.near_duplicate_groups(on_all_cores(read(spark, data_dir, "documents")))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
@@ -94,10 +100,24 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, with digests of its ids and of the decoded text."""
-    documents = spread(read(spark, data_dir, "documents").select("doc_id", "text"))
+    documents = on_all_cores(read(spark, data_dir, "documents").select("doc_id", "text"))
     return bpe.round_trip(documents, bpe.load_vocabulary()).select("doc_id", *bpe.digests())
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One epoch of documents in random order, with each source's share following the root of its size."""
     return mixing.mix_sources(read(spark, data_dir, "documents"))
+
+
+ALL = (
+    page_texts,
+    license_report,
+    archived_captures,
+    toxicity_scores,
+    deduplicated_lines,
+    quality_verdicts,
+    near_duplicates,
+    nearest_embeddings,
+    token_digests,
+    mixed_documents,
+)

@@ -91,8 +91,10 @@ def _search_shards(points: DataFrame, settings: SimHash, spanning: bool) -> Data
     def search(key: tuple, shard: pa.Table) -> pa.Table:
         members = shard["fingerprint"].to_numpy().view(np.uint64)
         found = vantage_tree.close_pairs(members, vantage_tree.tree_metrics(max_distance)[key[0].as_py()], max_distance)
-        pairs = vantage_tree.spanning_links(members, found) if spanning else np.vstack([np.empty((0, 2), np.uint64), *found])
-        return pa.table({"low": pairs.view(np.int64).min(axis=1), "high": pairs.view(np.int64).max(axis=1)})
+        if spanning:
+            found = [vantage_tree.spanning_links(members, found)]
+        pairs = np.vstack([np.empty((0, 2), np.uint64), *found]).view(np.int64)
+        return pa.table({"low": pairs.min(axis=1), "high": pairs.max(axis=1)})
 
     return _shards(points, settings).groupBy("tree", "shard", "cell").applyInArrow(search, "low long, high long")
 
@@ -104,8 +106,8 @@ def close_pairs(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataF
 
 
 def _fingerprinted(documents: DataFrame, settings: SimHash) -> DataFrame:
-    key = document_key(F.col("doc_id"), F.col("text"))
-    return materialize(documents.select(key.alias("document"), fingerprint(F.col("text"), settings).alias("fingerprint")))
+    key = document_key(F.col("doc_id"), F.col("text")).alias("document")
+    return materialize(documents.select(key, fingerprint(F.col("text"), settings).alias("fingerprint")))
 
 
 def _rooted(fingerprinted: DataFrame, settings: SimHash) -> DataFrame:
@@ -141,7 +143,8 @@ def keep_one_per_group(documents: DataFrame, settings: SimHash = SimHash()) -> D
 
     Null ids come last, and ties go by a hash of the text.
     """
-    firsts = _rooted(_fingerprinted(documents, settings), settings).groupBy("root").agg(F.min("document").alias("document"))
+    rooted = _rooted(_fingerprinted(documents, settings), settings)
+    firsts = rooted.groupBy("root").agg(F.min("document").alias("document"))
     keyed = documents.select(document_key(F.col("doc_id"), F.col("text")).alias("document"), F.struct("*").alias("row"))
     # Spark drops the later repeats of a row within each task, before the shuffle.
     repeat = F.row_number().over(Window.partitionBy("document").orderBy("row.doc_id"))

@@ -163,7 +163,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     if model.trees is None:
         scored = rows.withColumn("score", F.lit(model.constant))
     else:
-        described = rows.withColumn("features", array_to_vector(map_texts(F.col("row.text"), features, "array<double>")))
-        scored = model.calibration.transform(_with_tree_score(described, model.trees))
+        vector = array_to_vector(map_texts(F.col("row.text"), features, "array<double>"))
+        scored = model.calibration.transform(_with_tree_score(rows.withColumn("features", vector), model.trees))
     row = F.col("row").withField("score", F.col("score")).withField("predicted", (F.col("score") >= 0.5).cast("int"))
     return scored.select(row.alias("row")).select("row.*")

@@ -25,7 +25,8 @@ def _header(first_line: str, fields: Mapping[str, Column]) -> Column:
 
 def http_head(fields: Mapping[str, Column], payload_bytes: Column, stored_bytes: Column) -> Column:
     """The head of a record of an HTML response, of which ``stored_bytes`` follow. Null fields are left out."""
-    http = _header("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": payload_bytes})
+    html = F.lit("text/html; charset=utf-8")
+    http = _header("HTTP/1.1 200 OK", {"Content-Type": html, "Content-Length": payload_bytes})
     block = {
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.octet_length(http) + stored_bytes,

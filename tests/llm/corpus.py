@@ -61,7 +61,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     chance = random.Random(0)
     return {
         "documents": [*ordinary, *odd, *repeats, (None, prose(201, 20, 5), None, "src1", 0), (None,)],
-        "pages": [(1, "http://a.example/", article), (2, None, article), (2, None, article), (3, "x\r\n\r\ny", ""), (None,)],
+        "pages": [(1, "http://a.example/", article), *[(2, None, article)] * 2, (3, "x\r\n\r\ny", ""), (None,)],
         "labels": [*((n, 1, n % 2) for n in range(40)), (1, 1, 0), (41, None, None), (None, 1, 1)],
         "embeddings": [
             *((n, [chance.gauss(0, 1) for _ in range(4)], 0) for n in range(50)),

@@ -14,8 +14,8 @@ from tests.llm.corpus import frame, with_clashing_columns
 
 
 def record(number: int, block: bytes, content_type: bytes = b"application/http;msgtype=response") -> bytes:
-    header = b"WARC/1.0\r\nwarc-record-id:  <urn:x:%d>\r\nX-Note: caf\xe9\r\ncontent-type:\t%b\r\n" % (number, content_type)
-    return header + b"Content-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
+    header = b"WARC/1.0\r\nwarc-record-id:  <urn:x:%d>\r\nX-Note: caf\xe9\r\n" % number
+    return header + b"content-type:\t%b\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (content_type, len(block), block)
 
 
 BINARY = bytes(range(256)) + b"\r\n\r\nWARC/1.0\r\n\r\n"
@@ -90,9 +90,10 @@ def test_files_with_a_gzip_member_per_record_are_read_and_cut_ones_refused():
 
 def test_large_repeated_pages_revisit_the_largest_id(spark, tmp_path):
     large, small = "é" * 500, "x" * 999
-    rows = [(1, "a b\r\nWARC-Type: x", large), *[(7, None, large)] * 2, (None, "u", large), (2, "u", small), (3, "u", small)]
+    rows = [(1, "a b\r\nWARC-Type: x", large), *[(7, None, large)] * 2, (None, "u", large)]
+    rows += [(2, "u", small), (3, "u", small), (4, "u", None), (5, "u", "")]
     path = str(tmp_path / "it's an archive")
-    archive.archive_pages(with_clashing_columns(frame(spark, "pages", [*rows, (4, "u", None), (5, "u", "")])), path)
+    archive.archive_pages(with_clashing_columns(frame(spark, "pages", rows)), path)
     records = archive.restore_records(spark, path)
 
     def sha1(text):

@@ -29,11 +29,11 @@ def library_ids(library, texts) -> list[list[int]]:
     return [encoding.ids for encoding in library.encode_batch([text or "" for text in texts], add_special_tokens=False)]
 
 
-TRICKY = st.sampled_from(["<|endoftext|>", "<|", "'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "aaa", "é", "12", "===", "the"])
+TRICKY = ["<|endoftext|>", "<|", "'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "aaa", "é", "12", "===", "the"]
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(parts=st.lists(st.one_of(TRICKY, st.text(max_size=5))))
+@given(parts=st.lists(st.one_of(st.sampled_from(TRICKY), st.text(max_size=5))))
 def test_any_text_gets_the_librarys_ids_and_decodes_to_itself(vocabulary, library, parts):
     text = "".join(parts)
     ids = vocabulary.encoder([text])
@@ -44,7 +44,8 @@ def test_any_text_gets_the_librarys_ids_and_decodes_to_itself(vocabulary, librar
 def test_every_character_is_split_as_the_library_splits_it(vocabulary, library):
     for last, pattern in ((0xFFFF, vocabulary.encoder.narrow), (0x33FFF, vocabulary.encoder.wide)):
         text = "".join(f"a{chr(code)}1{chr(code)}!" for code in range(last + 1) if not 0xD800 <= code <= 0xDFFF)
-        assert [found.span() for found in pattern.finditer(text)] == [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+        expected = [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert [found.span() for found in pattern.finditer(text)] == expected
 
 
 def test_a_batch_of_trees_merges_as_single_trees_do(vocabulary):

@@ -14,6 +14,7 @@ from tests.llm.corpus import frame, prose, with_clashing_columns
 
 FIRST, SECOND, THIRD, CHATTER = (f"{prose(n, 30)} {prose(-n, 25)}" for n in range(1, 5))
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
+SCRAPS = [*"< > </ /> <! <![ <? <!-- & &# ; = ' p a li td div h1 svg script br x .".split(), " ", "\n"]
 LINKS = "<a href=/a>Home</a> <a href=/b>World news</a> <a href=/c>Sport</a>"
 
 
@@ -30,9 +31,9 @@ def blocks(page: str) -> list[str]:
         f"<table><tr><td>{LINKS}<td>{FIRST}<br>{SECOND}<br><br>{THIRD}<tr><td>Write to us, any time.</table>",
         f"<div>{LINKS}</div><div><div>{FIRST}</div><div>{SECOND}</div><div>{THIRD}</div></div><div><p>Bye.</div>",
         f"<main>{STORY}<section id=comments>{f'<article><p>{CHATTER}</p></article>' * 30}</section></main>",
-        f"<article><p>{FIRST}<div class='adSlot'>{CHATTER}</div><p>{SECOND}<form>Sign up, now.</form><p>{THIRD}</article>",
+        f"<article><p>{FIRST}<div class='adSlot'>{CHATTER}</div><p>{SECOND}<form>Join, now.</form><p>{THIRD}</article>",
         f"<form><div class=sidebar-layout><main>{STORY}</main><div class=sidebar>{CHATTER}</div></div></form>",
-        f"<article class='post tag-social'>{STORY}<ul><li>{LINKS}<li>{LINKS}</ul><footer>Filed here.</footer></article>",
+        f"<article class='post tag-social'>{STORY}<ul><li>{LINKS}<li>{LINKS}</ul><footer>Filed.</footer></article>",
         f"<div role=dialog>{CHATTER}</div><p hidden>{CHATTER}</p><script>a='</p>x'</script><style>p{{}}</style>{STORY}",
     ],
     ids="semantic nameless meaningless table div-paragraphs comments inserts wrapped link-list unseen".split(),
@@ -54,8 +55,8 @@ def test_an_article_keeps_its_own_headline():
 
 
 def test_inline_markup_references_and_white_space_are_resolved():
-    page = "<p> A &amp;amp; <b>b</b><i>c</i>\n\t<a href=x>d</a>&#x20AC;&nbsp;&lt;p&gt; 1 < 2, <!-- no -->yes. <p><b>Open"
-    assert blocks(page) == ["A &amp; bc d€ <p> 1 < 2, yes.", "Open"]
+    page = "<p> A &amp;amp; <b>b</b><i>c</i>\n\t<a href=x>d</a>&#x20AC;&nbsp;&lt;p&gt; 1 < 2, <!-- no -->yes. "
+    assert blocks(page + "<p><b>Open") == ["A &amp; bc d€ <p> 1 < 2, yes.", "Open"]
 
 
 def test_a_page_of_furniture_has_no_text():
@@ -69,7 +70,7 @@ def test_long_and_deeply_nested_pages_are_read_whole():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ /> <! <![ <? <!-- & &# ; = ' p a li td div h1 svg script br x . \n".split(" ") + [" "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_tidy_lines(parts):
     assert all(line and line == " ".join(line.split()) for line in blocks("".join(parts)))
 

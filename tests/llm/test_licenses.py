@@ -25,7 +25,10 @@ def test_mentions_are_found_at_exactly_their_places(spark):
         words = re.findall(licenses.WORD, (text or "").encode().lower().decode())
         phrases = {mention.label: mention.wording.strip("[]").lower().split() for mention in MENTIONS}
         return [
-            (at, label) for at in range(len(words)) for label, phrase in phrases.items() if words[at:][: len(phrase)] == phrase
+            (at, label)
+            for at in range(len(words))
+            for label, phrase in phrases.items()
+            if words[at:][: len(phrase)] == phrase
         ]
 
     found = [[(match.start, match.label) for match in matches if match.mention] for matches in scan(spark, texts)]
@@ -60,7 +63,8 @@ def test_the_index_posts_the_words_that_are_rare_in_the_corpus(spark):
     idf = licenses.inverse_frequencies(documents(spark, ["the common", "the licence", "the common", None]), [template])
     index = licenses.build_index(idf, [template])
     assert [list(postings) for postings in index.postings] == [["odd"], ["licence"], ["common"]]
-    assert [len(found) for found in scan(spark, ["The odd common licence applies", "an odd common licence"], index)] == [1, 0]
+    whole, partial = scan(spark, ["The odd common licence applies", "an odd common licence"], index)
+    assert (len(whole), len(partial)) == (1, 0)
     with pytest.raises(ValueError, match="key phrases"):
         licenses.build_index(idf, [Template("own", "the odd licence")])
 

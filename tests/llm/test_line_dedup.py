@@ -52,4 +52,5 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_very_long_texts_are_cleaned_to_their_end(spark):
     texts = ["\n".join(f"a\nb\nc\n{number}" for number in range(30_000)), "same\n" * 50_000 + "end"]
-    assert [row.text for row in sorted(remove_repeated_lines(documents(spark, texts)).collect())] == one_by_one(texts, 3)
+    found = sorted(remove_repeated_lines(documents(spark, texts)).collect())
+    assert [row.text for row in found] == one_by_one(texts, 3)

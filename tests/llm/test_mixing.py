@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import accumulate, count
+from itertools import accumulate, count, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,9 +22,10 @@ def test_the_inversion_is_that_of_the_distribution_function(spark):
         masses = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
         return next(k for k, reached in enumerate(accumulate(masses)) if reached > probability) if mean else 0
 
-    cases = [(p, mean) for p in (1e-9, 0.1, 0.3678, 0.3679, 0.5, 0.9, 0.999999) for mean in (0.0, 1e-6, 1.0, 7.5, 5000.0)]
+    cases = list(product((1e-9, 0.1, 0.3678, 0.3679, 0.5, 0.9, 0.999999), (0.0, 1e-6, 1.0, 7.5, 5000.0)))
     rows = spark.createDataFrame(cases, "p double, mean double")
-    assert [row[0] for row in rows.select(poisson_quantile(F.col("p"), F.col("mean"))).collect()] == [exact(*c) for c in cases]
+    found = rows.select(poisson_quantile(F.col("p"), F.col("mean"))).collect()
+    assert found == [(exact(*case),) for case in cases]
 
 
 @pytest.mark.parametrize(
@@ -45,8 +46,9 @@ def test_copies_are_numbered_and_in_one_order_whatever_the_plan(corpus, request)
     rows = mix_sources(corpus).collect()
     assert [row.shuffle_key for row in rows] == sorted(row.shuffle_key for row in rows)
     assert sum(one.doc_id == other.doc_id for one, other in zip(rows, rows[1:])) < 10
+    drawn = {(row.doc_id, row.n_copies) for row in rows}
     assert sorted((row.doc_id, row.copy_no) for row in rows) == sorted(
-        (doc_id, copy_no + 1) for doc_id, n_copies in {(row.doc_id, row.n_copies) for row in rows} for copy_no in range(n_copies)
+        (doc_id, copy_no + 1) for doc_id, n_copies in drawn for copy_no in range(n_copies)
     )
     assert mix_sources(corpus, Mix(seed=1)).collect() != rows
     request.getfixturevalue("nothing_is_small")

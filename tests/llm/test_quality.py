@@ -42,13 +42,17 @@ def two_kinds_of_source(spark):
     rows = [(n, prose(n), "en", "web") for n in range(200)]
     rows += [(200 + n, with_symbols(n), "en", "code") for n in range(25)]
     rows += [(300 + n, with_symbols(n), "xx", f"tiny{n}") for n in range(25)]
-    rows += [(400, with_symbols(0), "en", "web"), (401, with_symbols(1), "en", None), (402, with_symbols(2), None, None)]
+    rows += [(400, with_symbols(0), "en", "web"), (401, with_symbols(1), "en", None), (402, with_symbols(2))]
     rows += [(403, prose(0, 49), "en", "web"), (404, "a b c " * 30, "en", "web"), (405, None, "yy", "web")]
     rows += [*[(406, prose(0, 50), None, None)] * 2, (None, prose(7), "en", None)]
     return with_clashing_columns(frame(spark, "documents", rows))
 
 
-REJECTED = dict.fromkeys([400, 401, 402], "symbols_per_word") | {403: "too_short", 404: "too_repetitive", 405: "too_short"}
+REJECTED = {
+    **dict.fromkeys([400, 401, 402], "symbols_per_word"),
+    **dict.fromkeys([403, 405], "too_short"),
+    404: "too_repetitive",
+}
 
 
 def test_thresholds_follow_the_source_then_the_language_then_the_corpus(two_kinds_of_source):
@@ -57,10 +61,11 @@ def test_thresholds_follow_the_source_then_the_language_then_the_corpus(two_kind
     assert {row.doc_id for row in verdicts if row.base_failed} == {403, 404, 405}
 
 
-def test_filtering_keeps_whole_rows_also_when_thresholds_are_too_many_to_broadcast(two_kinds_of_source, nothing_is_small):
+def test_filtering_keeps_whole_rows_also_without_a_broadcast(two_kinds_of_source, nothing_is_small):
     kept = quality.keep_good_documents(two_kinds_of_source, RULES)
     assert kept.dtypes == two_kinds_of_source.dtypes
-    assert Counter(kept.collect()) == Counter(row for row in two_kinds_of_source.collect() if row.doc_id not in REJECTED)
+    expected = Counter(row for row in two_kinds_of_source.collect() if row.doc_id not in REJECTED)
+    assert Counter(kept.collect()) == expected
 
 
 def test_a_value_on_the_fence_passes(spark):

@@ -16,7 +16,6 @@ ONE_ROW_EACH = {
     queries.near_duplicates: "documents",
     queries.token_digests: "documents",
 }
-ALL = [*ONE_ROW_EACH, queries.nearest_embeddings, queries.mixed_documents]
 
 
 @pytest.mark.parametrize(
@@ -37,7 +36,7 @@ def test_a_query_matches_its_sql(spark, request, query, sql, folder):
     assert_same_rows(query(spark, data_dir).select(expected.column_names).toArrow(), expected)
 
 
-@pytest.mark.parametrize("query", ALL)
+@pytest.mark.parametrize("query", queries.ALL)
 def test_a_query_takes_awkward_and_empty_tables(spark, awkward_corpus_dir, empty_corpus_dir, query):
     awkward, empty = query(spark, awkward_corpus_dir), query(spark, empty_corpus_dir)
     assert empty.collect() == []

@@ -37,20 +37,26 @@ def points() -> np.ndarray:
     """Random points with neighbours at every small distance, and a cluster too dense to split."""
     chance = random.Random(0)
     centres = [chance.getrandbits(64) for _ in range(1200)]
-    neighbours = [centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 6))) for centre in centres]
+    bits = [1 << bit for bit in range(64)]
+    neighbours = [centre ^ sum(chance.sample(bits, chance.randint(1, 6))) for centre in centres]
     dense = [centres[0] ^ (number & 31) ^ (number >> 5 << 40) for number in range(1024)]
     return np.array(centres + neighbours + dense, np.uint64)
 
 
-@pytest.mark.parametrize("text", ["", " \n", "One", "ONE\x0btwo", "a b c d", "É \xa0 É x", "a " * 70_000, prose(1, 500)], ids=len)
+@pytest.mark.parametrize(
+    "text", ["", " \n", "One", "ONE\x0btwo", "a b c d", "É \xa0 É x", "a " * 70_000, prose(1, 500)], ids=len
+)
 def test_fingerprints_are_the_majority_of_each_bit(text):
     assert vantage_tree.fingerprint(text, 3) % 2**64 == bit_by_bit(text)
 
 
-@pytest.mark.parametrize("settings", [simhash.SimHash(), simhash.SimHash(max_distance=5, max_shard_points=100, max_sample=500)])
+@pytest.mark.parametrize(
+    "settings", [simhash.SimHash(), simhash.SimHash(max_distance=5, max_shard_points=100, max_sample=500)]
+)
 def test_the_trees_find_exactly_the_close_pairs(spark, points, settings):
     fingerprints = spark.createDataFrame([(point,) for point in points.view(np.int64).tolist()], "fingerprint long")
-    assert sorted(simhash.close_pairs(fingerprints, settings).collect()) == sorted(all_close_pairs(points, settings.max_distance))
+    found = simhash.close_pairs(fingerprints, settings).collect()
+    assert sorted(found) == sorted(all_close_pairs(points, settings.max_distance))
 
 
 def test_a_shard_that_cannot_be_split_is_searched_in_blocks(spark, points, monkeypatch):
@@ -68,7 +74,7 @@ def test_spanning_links_connect_what_all_pairs_do(points):
 
 def test_chains_of_near_copies_have_the_groups_of_a_full_comparison(spark, corpus_dir, tmp_path):
     texts = [row.text for row in queries.read(spark, corpus_dir, "documents").collect()]
-    texts += [" ".join(prose(seed, 1200).split()[start : start + 1000]) for seed in range(3) for start in range(0, 200, 3)]
+    texts += [" ".join(prose(seed, 1200).split()[at : at + 1000]) for seed in range(3) for at in range(0, 200, 3)]
     random.Random(0).shuffle(texts)
     prints = {doc_id: vantage_tree.fingerprint(text, 3) for doc_id, text in enumerate(texts)}
     first_ids = {fingerprint: doc_id for doc_id, fingerprint in reversed(prints.items())}
@@ -81,8 +87,8 @@ def test_chains_of_near_copies_have_the_groups_of_a_full_comparison(spark, corpu
 
 def test_odd_rows_and_clashing_columns(spark, nothing_is_small):
     long = prose(1, 20_000)
-    rows = [(9, long), (4, long + " more"), (None, long.upper()), *[(5, prose(2))] * 2, (5, prose(3)), (7, None), (8, "")]
-    corpus = with_clashing_columns(frame(spark, "documents", [*rows, (None, prose(4))]))
+    rows = [(9, long), (4, long + " more"), (None, long.upper()), *[(5, prose(2))] * 2, (5, prose(3))]
+    corpus = with_clashing_columns(frame(spark, "documents", [*rows, (7, None), (8, ""), (None, prose(4))]))
     groups = simhash.near_duplicate_groups(corpus).orderBy("doc_id", "component_id").select("doc_id", "component_id")
     assert groups.collect() == [(None, None), (None, 4), (4, 4), *[(5, 5)] * 3, (7, 7), (8, 7), (9, 4)]
     kept = simhash.keep_one_per_group(corpus)

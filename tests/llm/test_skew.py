@@ -39,4 +39,5 @@ def test_a_long_chain_a_star_and_a_ring_become_components(spark):
     star = [(500, leaf) for leaf in range(100, 400)]
     links = [*zip(chain, chain[1:]), *star, (601, 602), (602, 603), (603, 601), (602, 601), (700, 700), (None, 800)]
     roots = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
-    assert roots == dict.fromkeys(range(-19, 40), -20) | dict.fromkeys([*range(101, 400), 500], 100) | {602: 601, 603: 601}
+    members = {-20: range(-19, 40), 100: [*range(101, 400), 500], 601: [602, 603]}
+    assert roots == {node: root for root, nodes in members.items() for node in nodes}

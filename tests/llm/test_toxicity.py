@@ -4,7 +4,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from candlemill.llm import queries
 from candlemill.llm.kernels import toxic_signals
@@ -35,10 +34,12 @@ def test_features_measure_what_they_name():
 def model(spark):
     """Toxic texts have a word that no seed lexicon knows, and one of them has very many near copies."""
     texts = [prose(n, 40) + (" snarglefoot snarglepuss" if n % 4 == 0 else "") for n in range(300)]
-    texts += [f"{prose(0, 200)} snarglefoot teapot {n}" for n in range(100)] + [f"{prose(-n)} teapot" for n in range(1, 9)]
+    texts += [f"{prose(0, 200)} snarglefoot teapot {n}" for n in range(100)]
+    texts += [f"{prose(-n)} teapot" for n in range(1, 9)]
     labels = [(n, 1, int("snargle" in text)) for n, text in enumerate(texts)]
     labels = frame(spark, "labels", [*labels, (0, 1, 0), (1, 1, None), (2, 1, 7), (None, 1, 1)])
-    return fit_toxicity(with_clashing_columns(documents(spark, texts)), with_clashing_columns(labels), Training(n_trees=5))
+    corpus = with_clashing_columns(documents(spark, texts))
+    return fit_toxicity(corpus, with_clashing_columns(labels), Training(n_trees=5))
 
 
 def test_the_lexicon_learns_insults_but_not_the_words_of_copies(model):
@@ -65,7 +66,7 @@ def test_fewer_than_two_classes_give_a_constant(spark, labels, score):
 def test_held_out_documents_are_scored_accurately_and_in_proportion(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = queries.toxicity_scores(spark, data_dir).join(queries.read(spark, data_dir, "labels"), "doc_id")
-    score, predicted, toxic = np.array(scored.where(F.col("held_out")).select("score", "predicted", "toxic").collect()).T
+    score, predicted, toxic = np.array(scored.where("held_out").select("score", "predicted", "toxic").collect()).T
     assert len(toxic) > 500
     assert predicted[toxic == 1].mean() > 0.9
     assert toxic[predicted == 1].mean() > 0.9
