@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.llm import bpe, line_dedup, mixing, quality, simhash
-from candlemill.llm.queries import read
-from candlemill.operators.groups import spread
+from candlemill.llm.tables import on_all_cores, read
 from candlemill.scratch import materialize, new_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the base rules or lie beyond the fences of their language and source."""
-    return quality.keep_good_documents(spread(docs))
+    return quality.keep_good_documents(on_all_cores(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
