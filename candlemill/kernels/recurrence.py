@@ -34,7 +34,7 @@ class Smoother:
     """
 
     def __init__(
-        self, spans: Sequence[int], macds: Mapping[str, tuple[int, int, int]], order: Sequence[str], resumes: bool = False
+        self, spans: Sequence[int], macds: Mapping[str, tuple[int, int, int]], order: Sequence[str], resumes: bool
     ):
         self.resumes = resumes
         needed = sorted({*spans, *(span for fast, slow, _ in macds.values() for span in (fast, slow))})

@@ -3,20 +3,22 @@
 Every function takes a labelled panel that has been written to a table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.config import EVALUATION, HORIZONS, TRAINING, Horizon, Period
+from candlemill.config import BUY_SHARE, EVALUATION, HORIZONS, TRAINING, Horizon, Period
 from candlemill.models.features import has_clean_label, is_complete, training_matrix
 from candlemill.models.forest import Forests, ForestSettings, fit_forest, with_probability
 from candlemill.models.metrics import classification_metrics
+from candlemill.operators.joins import lookup
+from candlemill.operators.quantiles import quantiles
 from candlemill.operators.returns import LABEL_STEMS, outcome_is_known
-from candlemill.operators.shape import constant_rows, stack_horizons, unite, with_every_horizon
+from candlemill.operators.shape import constant_rows, horizon_columns, stack_horizons, unite, with_every_horizon
 from candlemill.scratch import materialize
 from candlemill.session import side_by_side
 
@@ -163,3 +165,42 @@ def walk_forward_scores(
     periods = [Period.year(year) for year in years or [evaluation.first.year]]
     parts = side_by_side(panel.sparkSession, (partial(score_year, h, year) for year in periods for h in HORIZONS))
     return unite(parts)
+
+
+def compare_periods(
+    panel: DataFrame, forests: Forests, periods: Mapping[str, Period], scores_path: str, buy_share: float = BUY_SHARE
+) -> DataFrame:
+    """Per period and horizon, how well the ``stored_<horizon>`` and the fresh probabilities predict and earn.
+
+    Both are measured on the same rows: those with complete inputs, a stored probability and a known
+    outcome. The fresh probabilities of all rows are written to ``scores_path``.
+    """
+
+    def excess(horizon: Horizon) -> Column:
+        is_measured = is_complete(horizon) & F.col(horizon.column("stored")).isNotNull()
+        stock, benchmark = (F.col(horizon.column(stem)) for stem in ("forward_return", "spy_forward_return"))
+        return F.when(is_measured, stock - benchmark)
+
+    stems, group = ("buy_prob_ml", "stored", "outperformed", "excess"), ["period", "horizon", "origin"]
+    scored = forests.score(panel).withColumns(horizon_columns("excess", excess))
+    scored = scored.select("id", "trade_date", *(horizon.column(stem) for stem in stems for horizon in HORIZONS))
+    in_periods = F.array_compact(F.array(*(F.when(period.holds(), name) for name, period in periods.items())))
+    origins = F.create_map(F.lit("stored"), F.col("stored"), F.lit("fresh"), F.col("buy_prob_ml"))
+    predictions = (
+        stack_horizons(materialize(scored, scores_path), *stems)
+        .withColumns({"period": F.explode(in_periods), "label": F.col("outperformed")})
+        .select("period", "horizon", "label", "excess", F.explode(origins).alias("origin", "probability"))
+        .dropna()
+    )
+    cuts = quantiles(predictions, group, "probability", {"buy_cut": 1 - buy_share}).drop("n")
+    bought = lookup(predictions, cuts, group).where(F.col("probability") >= F.col("buy_cut"))
+    earnings = bought.groupBy(*group).agg(F.avg("excess").alias("buy_excess"))
+    measures = {
+        f"{origin}_{measure}": F.max(F.when(F.col("origin") == origin, F.col(measure)))
+        for origin in ("stored", "fresh")
+        for measure in ("auc", "buy_excess")
+    }
+    columns = {"n": F.max("n"), "n_positive": F.max("n_positive"), **measures}
+    by_origin = classification_metrics(predictions, group).join(earnings, group)
+    report = by_origin.groupBy("period", "horizon").agg(*(value.alias(name) for name, value in columns.items()))
+    return with_every_horizon(report, ["n", "n_positive"], period=list(periods)).select("period", "horizon", *columns)

@@ -100,7 +100,10 @@ def with_rsi(series: Series) -> Series:
 def with_rule_signal(series: Series) -> Series:
     """Add the rule: one point for an uptrend, one for above-average volume, and buy at two."""
     window, close, volume = series.window(before=RULE_LOOKBACK), F.col("close_price"), F.col("volume")
-    fast, slow = rolling_mean(close, TREND_FAST, window), rolling_mean(close, TREND_SLOW, window)
+    fast, slow = (
+        F.col(f"sma_{n}") if f"sma_{n}" in series.rows.columns else rolling_mean(close, n, window)
+        for n in (TREND_FAST, TREND_SLOW)
+    )
     conditions = {
         "uptrend": is_true(fast - slow > TREND_MARGIN * F.abs(slow)),
         "vol_confirm": is_true(volume > rolling_mean(volume, VOLUME_LENGTH, window)),
@@ -111,7 +114,7 @@ def with_rule_signal(series: Series) -> Series:
 
 
 def _with_window_indicators(series: Series) -> Series:
-    return with_close_statistics(with_rule_signal(with_rsi(with_momentum(series))))
+    return with_rule_signal(with_close_statistics(with_rsi(with_momentum(series))))
 
 
 def with_all_indicators(series: Series) -> DataFrame:

@@ -46,7 +46,9 @@ def split_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], row_id:
         return F.greatest(F.least(needed, F.lit(MAX_SLICES)), F.lit(1))
 
     grids = sides.groupBy(*keys).agg(
-        slices(F.col("is_row")).alias("_row_slice"), slices(~F.col("is_row")).alias("_other_slice"), F.count("*").alias("n")
+        slices(F.col("is_row")).alias("_row_slice"),
+        slices(~F.col("is_row")).alias("_other_slice"),
+        F.count("*").alias("n"),
     )
     hottest = grids.where(F.col("_row_slice") * F.col("_other_slice") > 1).orderBy(F.desc("n")).drop("n")
     if not (found := hottest.take(MAX_HOT_KEYS)):

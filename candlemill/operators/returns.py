@@ -1,6 +1,7 @@
 """What followed each bar: forward returns, and whether they beat the benchmark's."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -55,6 +56,20 @@ def labels(
     return stack_horizons(labelled, *LABEL_STEMS, *stems).select("id", *BAR_KEY, "horizon", *LABEL_STEMS, *stems, *keep)
 
 
+def overturned_labels(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Per ``id``, each horizon's current label and how many differ from the earlier ones. An absent label is 0."""
+
+    def label(horizon: Horizon, is_current: bool) -> Column:
+        is_meant = (F.col("horizon") == horizon.name) & (F.col("is_current") == is_current)
+        return F.max(F.when(is_meant, F.col("outperformed")).otherwise(0))
+
+    both = earlier.withColumn("is_current", F.lit(False)).unionByName(current.withColumn("is_current", F.lit(True)))
+    return both.groupBy("id").agg(
+        *(label(horizon, True).alias(horizon.column("outperformed")) for horizon in HORIZONS),
+        sum(F.abs(label(horizon, True) - label(horizon, False)) for horizon in HORIZONS).alias("n_overturned"),
+    )
+
+
 def holding_returns(series: Series, max_days: int) -> DataFrame:
     """One row per bar and ``holding_days`` up to ``max_days`` that has a ``forward_return``."""
     # A list skips nulls, so NaN keeps the place of a missing close.
@@ -76,19 +91,18 @@ def holding_returns(series: Series, max_days: int) -> DataFrame:
     )
 
 
-def with_return_columns(series: Series, max_days: int) -> Series:
-    """Add ``forward_return_1`` to ``forward_return_<max_days>``: the holding returns side by side."""
+def with_return_columns(series: Series, max_days: int, stem: str = "forward_return") -> Series:
+    """Add ``<stem>_1`` to ``<stem>_<max_days>``: the holding returns side by side."""
     window, close = series.window(after=max_days), F.col("close_price")
-    return series.with_columns(
-        {f"forward_return_{days}": forward_return(close, days, window) for days in range(1, max_days + 1)}
-    )
+    returns = {f"{stem}_{days}": forward_return(close, days, window) for days in range(1, max_days + 1)}
+    return series.with_columns(returns)
 
 
-def unpivot_returns(wide: DataFrame, max_days: int) -> DataFrame:
-    """Turn the columns of :func:`with_return_columns` into the rows of :func:`holding_returns`."""
-    columns = [F.col(f"forward_return_{days}").alias(str(days)) for days in range(1, max_days + 1)]
-    rows = wide.unpivot(["id", *BAR_KEY], columns, "holding_days", "forward_return")
-    return rows.withColumn("holding_days", F.col("holding_days").cast("int")).dropna()
+def unpivot_returns(wide: DataFrame, keys: Sequence[str], stem: str = "forward_return") -> DataFrame:
+    """A row with the ``keys``, ``holding_days`` and ``forward_return`` for each value in a ``<stem>_<days>`` column."""
+    named = filter(None, (re.fullmatch(rf"{stem}_(\d+)", name) for name in wide.columns))
+    rows = wide.unpivot(list(keys), [F.col(name[0]).alias(name[1]) for name in named], "holding_days", "forward_return")
+    return rows.withColumn("holding_days", F.col("holding_days").cast("int")).dropna(subset="forward_return")
 
 
 def trim_tail(bars: DataFrame, n_rows: int) -> DataFrame:

@@ -1,5 +1,8 @@
 """Training the forests, and measuring them and the stored probabilities."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +18,20 @@ from candlemill.plans.inputs import read_stocks
 from candlemill.scratch import materialize, new_folder
 from candlemill.sources.tables import read_bars
 
+COMPARED_PERIODS = {"eval": EVALUATION, "2024": Period.year(2024), "recent": Period(date(2025, 1, 1))}
+
+_STORED = {horizon.probability: horizon.column("stored") for horizon in HORIZONS}
+
 
 def _written_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(features.labelled_panel(read_bars(spark, data_dir)))
 
 
+def _written_panel_with_stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    bars = read_bars(spark, data_dir).withColumnsRenamed(_STORED)
+    return materialize(features.labelled_panel(bars, *_STORED.values()))
+
+
 def training_matrix(
     spark: SparkSession, data_dir: str, training: Period = TRAINING, evaluation: Period | None = None
 ) -> DataFrame:
@@ -105,13 +117,23 @@ def retrained_model_backtest(
 
 def stored_vs_fresh_scores(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Month by month, how far the write-once probabilities lie from those of fresh forests."""
-    stored = {horizon.probability: horizon.column("stored") for horizon in HORIZONS}
-    bars = read_bars(spark, data_dir).withColumnsRenamed(stored)
-    panel = materialize(features.labelled_panel(bars, *stored.values()))
-    both = Forests.fit(panel).score(panel).select("id", "trade_date", *PROBABILITIES, *stored.values())
+    panel = _written_panel_with_stored_scores(spark, data_dir)
+    both = Forests.fit(panel).score(panel).select("id", "trade_date", *PROBABILITIES, *_STORED.values())
     return metrics.monthly_score_gaps(materialize(both, path or new_folder(spark, "fresh-scores")))
 
 
+def evaluate_periods(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    training: Period = TRAINING,
+    periods: Mapping[str, Period] = COMPARED_PERIODS,
+) -> DataFrame:
+    """Whether fresh forests predict and earn more than the stored probabilities, period by period."""
+    panel, path = _written_panel_with_stored_scores(spark, data_dir), path or new_folder(spark, "fresh-scores")
+    return validation.compare_periods(panel, Forests.fit(panel, training), periods, path)
+
+
 def stored_score_metrics(
     spark: SparkSession, data_dir: str, training: Period = TRAINING, evaluation: Period | None = None
 ) -> DataFrame:

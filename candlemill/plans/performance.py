@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.config import ALL_TIME, BACKTEST_YEAR, DASHBOARD_HORIZONS, EVALUATION, HORIZONS, Period
 from candlemill.jobs.backtest import run_backtest
-from candlemill.operators import buckets, curves, evaluation, sketches
+from candlemill.operators import buckets, curves, evaluation, sketches, trades
 from candlemill.operators.bars import benchmark_of, stocks_with_benchmark
 from candlemill.operators.buckets import Cutoffs, Shares
 from candlemill.operators.groups import measure_groups
@@ -59,6 +59,12 @@ def excess_return_curve(spark: SparkSession, data_dir: str, period: Period = EVA
     return found.withColumnsRenamed({"avg_return": "avg_excess", "win_rate": "beat_rate"})
 
 
+def signal_trades(spark: SparkSession, data_dir: str, period: Period = EVALUATION) -> DataFrame:
+    """Every trade of following the signals out of sample, from buy to sell, beside the benchmark's return."""
+    stocks = stocks_with_benchmark(read_bars(spark, data_dir).where(period.holds()))
+    return trades.signal_trades(buckets.with_pooled_buckets(stocks))
+
+
 def baseline_curve(spark: SparkSession, data_dir: str, period: Period = EVALUATION) -> DataFrame:
     """What holding any stock earned out of sample, whatever its signal."""
     return curves.holding_curve(read_stocks(spark, data_dir, period))

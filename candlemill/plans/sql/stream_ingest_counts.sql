@@ -1,9 +1,2 @@
 -- What becomes of each partition's messages.
-WITH fates AS (
-    SELECT msg_partition, msg_offset, outcome FROM ${decoded_messages} WHERE outcome <> 'valid'
-    UNION ALL
-    SELECT msg_partition, msg_offset, if(is_stored, 'already_stored', if(arrival = 1, 'inserted', 'repeat'))
-    FROM ${sent_bars}
-    LEFT JOIN (SELECT DISTINCT symbol, trade_date, true AS is_stored FROM stock_data) USING (symbol, trade_date)
-)
-SELECT msg_partition, outcome, count(*) AS n_messages, max(msg_offset) AS last_offset FROM fates GROUP BY ALL
+SELECT msg_partition, outcome, count(*) AS n_messages, max(msg_offset) AS last_offset FROM ${message_fates} GROUP BY ALL

@@ -19,6 +19,7 @@ from candlemill.sources.tables import SCHEMAS
 MAX_BATCH_MESSAGES = 1_000 * ROWS_PER_TASK
 
 _SCHEMA = SCHEMAS["bar_messages"]
+_MIN_FILES_PER_BATCH = 8
 # Spark does not look into a folder whose name starts with an underscore.
 _DELIVERIES = "_deliveries"
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
@@ -57,7 +58,8 @@ class FolderTopic:
 
     @property
     def _file_messages(self) -> int:
-        return min(self.max_messages_per_batch or ROWS_PER_TASK, ROWS_PER_TASK)
+        """Several files to a batch, so that the short last files of a write leave it well filled."""
+        return min(max((self.max_messages_per_batch or MAX_BATCH_MESSAGES) // _MIN_FILES_PER_BATCH, 1), ROWS_PER_TASK)
 
     def append(self, messages: DataFrame) -> None:
         """Add recorded messages, which already have their time and position."""

@@ -12,19 +12,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.config import BAR_KEY
-from candlemill.operators.groups import spread
+from candlemill.functions.numbers import total
+from candlemill.operators.groups import GroupSizes, spread
 from candlemill.operators.joins import lookup
-from candlemill.scratch import cached
+from candlemill.operators.ranking import running_totals
+from candlemill.scratch import cached, materialize
 from candlemill.session import side_by_side
 from candlemill.sources.keyed_table import KeyedTable
-from candlemill.sources.messages import MESSAGE_ID, VALID, decode_messages, first_arrivals, rejected_messages
+from candlemill.sources.messages import (
+    ARRIVAL_ORDER,
+    END_MARKER,
+    MESSAGE_ID,
+    VALID,
+    decode_messages,
+    first_arrivals,
+    rejected_messages,
+)
 from candlemill.sources.store import BarStore
 from candlemill.streaming.runner import drain
 
 log = logging.getLogger(__name__)
 
+INSERTED, REPEAT, ALREADY_STORED = "inserted", "repeat", "already_stored"
+STEP_BARS = 5_000
+
 _REJECT_SCHEMA = "msg_partition bigint, msg_offset bigint, msg_ts timestamp_ntz, msg_value string, reason string"
 _COUNT_SCHEMA = "batch_id bigint, msg_partition bigint, outcome string, n_messages bigint, last_offset bigint"
+_STEP_COUNTS = ("n_messages", "n_inserted", "n_skipped", "n_rejected")
+_STEP_SCHEMA = (
+    f"batch_id bigint, step_no bigint, {', '.join(f'{name} bigint' for name in _STEP_COUNTS)}, "
+    "last_msg_ts timestamp_ntz, last_partition bigint, last_offset bigint"
+)
+_STEP_END = ("last_msg_ts", "last_partition", "last_offset")
 
 AfterBatch = Callable[[DataFrame, int], object]
 
@@ -75,6 +94,22 @@ class Ingest:
         return report
 
 
+def message_fates(decoded: DataFrame, store: BarStore) -> DataFrame:
+    """The arrival and ``outcome`` of each message of a stored batch: inserted, repeat or already_stored if valid.
+
+    A valid message is judged by where its key's stored bar came from, not by whether this attempt
+    inserted it, so a repeated batch arrives at the same outcomes.
+    """
+    origins = store.read_around(decoded).select(*BAR_KEY, *MESSAGE_ID)
+    stored = lookup(origins, decoded.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
+    sources = stored.groupBy(*BAR_KEY).agg(*(F.max(name).alias(f"source_{name}") for name in MESSAGE_ID))
+    is_source = F.expr(" AND ".join(f"{name} = source_{name}" for name in MESSAGE_ID))
+    fate = F.when(is_source, INSERTED).when(~is_source, REPEAT).otherwise(ALREADY_STORED)
+    is_valid = F.col("outcome") == VALID
+    valid = lookup(decoded.where(is_valid), sources, BAR_KEY).select(*ARRIVAL_ORDER, fate.alias("outcome"))
+    return valid.unionByName(decoded.where(~is_valid).select(*ARRIVAL_ORDER, "outcome"))
+
+
 class IngestAccount:
     """A running count of what an ingest did with the messages of each partition."""
 
@@ -84,23 +119,9 @@ class IngestAccount:
         self._counts = KeyedTable(ingest.store.spark, f"{ingest.path}/counts", _COUNT_SCHEMA, key)
 
     def record(self, decoded: DataFrame, batch_id: int) -> None:
-        """Count a batch whose bars are stored.
-
-        A valid message is judged by where its key's stored bar came from, not by whether this
-        attempt inserted it, so a repeated batch arrives at the same counts and replaces its own.
-        """
-        origins = self._store.read_around(decoded).select(*BAR_KEY, *MESSAGE_ID)
-        stored = lookup(origins, decoded.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
-        sources = stored.groupBy(*BAR_KEY).agg(*(F.max(name).alias(f"source_{name}") for name in MESSAGE_ID))
-        is_source = F.expr(" AND ".join(f"{name} = source_{name}" for name in MESSAGE_ID))
-        fate = F.when(is_source, "inserted").when(~is_source, "repeat").otherwise("already_stored")
-        is_valid = F.col("outcome") == VALID
-        valid = lookup(decoded.where(is_valid), sources, BAR_KEY).select(*MESSAGE_ID, fate.alias("outcome"))
-        counts = (
-            valid.unionByName(decoded.where(~is_valid).select(*MESSAGE_ID, "outcome"))
-            .groupBy("msg_partition", "outcome")
-            .agg(F.count("*").alias("n_messages"), F.max("msg_offset").alias("last_offset"))
-        )
+        """Count a batch whose bars are stored. A repeated batch replaces its own counts."""
+        fates = message_fates(decoded, self._store).groupBy("msg_partition", "outcome")
+        counts = fates.agg(F.count("*").alias("n_messages"), F.max("msg_offset").alias("last_offset"))
         self._counts.upsert(counts.withColumn("batch_id", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
@@ -110,3 +131,38 @@ class IngestAccount:
             .groupBy("msg_partition", "outcome")
             .agg(F.sum("n_messages").alias("n_messages"), F.max("last_offset").alias("last_offset"))
         )
+
+
+class StepLog:
+    """How far an ingest has come through its backlog, in steps that each end with the ``step_bars``-th new bar.
+
+    A batch logs its share of each step once its bars are stored, so steps do not depend on where batches end.
+    """
+
+    def __init__(self, ingest: Ingest, step_bars: int = STEP_BARS):
+        self._store, self._step_bars = ingest.store, step_bars
+        key = ["batch_id", "step_no"]
+        self._shares = KeyedTable(ingest.store.spark, f"{ingest.path}/steps", _STEP_SCHEMA, key, "last_msg_ts")
+
+    def record(self, decoded: DataFrame, batch_id: int) -> None:
+        """Log a batch whose bars are stored, unless an earlier attempt did."""
+        inserted, skipped = F.col("outcome") == INSERTED, F.col("outcome").isin(ALREADY_STORED, REPEAT, END_MARKER)
+        earlier = self._shares.read().where(F.col("batch_id") < batch_id).agg(total("n_inserted")).first()[0]
+        # The whole batch is one order, so it is always counted in ranges.
+        sizes = GroupSizes(*[decoded.count()] * 2)
+        fates = message_fates(decoded, self._store)
+        counted = running_totals(fates, [], ARRIVAL_ORDER, {"so_far": inserted.cast("int")}, sizes)
+        counts = F.count("*"), F.count_if(inserted), F.count_if(skipped), F.count_if(~inserted & ~skipped)
+        last = F.max(F.struct(*(F.col(part).alias(name) for part, name in zip(ARRIVAL_ORDER, _STEP_END))))
+        shares = (
+            counted.withColumn("before", F.col("so_far") - inserted.cast("int") + earlier)
+            .groupBy(F.expr(f"before div {self._step_bars} + 1").alias("step_no"))
+            .agg(*(count.alias(name) for count, name in zip(counts, _STEP_COUNTS)), last.alias("last"))
+        )
+        self._shares.append_missing(materialize(shares.select("*", "last.*", F.lit(batch_id).alias("batch_id"))))
+
+    def read(self) -> DataFrame:
+        """Each step's counts and last message. The newest step may be unfinished."""
+        steps = self._shares.read().groupBy("step_no")
+        steps = steps.agg(*(F.sum(name).alias(name) for name in _STEP_COUNTS), F.max(F.struct(*_STEP_END)).alias("end"))
+        return steps.select("step_no", *_STEP_COUNTS, "end.*")

@@ -114,7 +114,8 @@ def scored_bars(spark, n_rows: int, symbol: str, day: str):
 
 
 def test_a_wide_day_is_ranked_by_plain_windows_until_it_outgrows_a_task(spark):
-    assert evaluation.daily_rank_correlation(scored_bars(spark, 42_000, "string(id div 2)", "id % 2")).inputFiles() == []
+    wide_days = scored_bars(spark, 42_000, "string(id div 2)", "id % 2")
+    assert evaluation.daily_rank_correlation(wide_days).inputFiles() == []
     lopsided = scored_bars(spark, 3 * ROWS_PER_TASK + 3, "string(id)", "if(id % 3 = 0, -1, id % 100)")
     assert measure_groups(lopsided, ["trade_date"], spillable=True).n_hot_rows == ROWS_PER_TASK + 1
 
@@ -134,8 +135,8 @@ def rows_per_task(rows) -> list[int]:
 @pytest.mark.parametrize("n_requests, n_bars", [(3_000, 1), (1, 3_000), (400, 400)])
 def test_lookups_split_a_key_that_is_hot_on_either_side(spark, unaided, n_requests, n_bars):
     asked = ("id AS request_id", "'2024-01-01' AS date_text", "'long' AS horizon", "'hot' AS symbol")
-    answers = serving.answer_requests(spark.range(n_requests).selectExpr(*asked), scored_bars(spark, n_bars, "'HOT'", "0"))
-    counts = rows_per_task(answers)
+    requests = spark.range(n_requests).selectExpr(*asked)
+    counts = rows_per_task(serving.answer_requests(requests, scored_bars(spark, n_bars, "'HOT'", "0")))
     assert sum(counts) == n_requests * n_bars > 3 * max(counts)
 
 

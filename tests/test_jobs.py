@@ -85,8 +85,8 @@ def test_publishing_fills_the_topic_and_appends_to_the_archive(spark, odd_dir, h
 
 def test_publishing_reads_no_earlier_message_and_orders_the_copies_of_a_hot_bar(spark, tmp_path, tiny_groups):
     topic = Home(spark, str(tmp_path)).topic
-    prices = (f"1D AS {price}" for price in PRICES)
-    bars = spark.range(600).selectExpr("string(id % 2 * id) AS symbol", "DATE'2024-01-01' AS trade_date", *prices, "id AS volume")
+    key = "string(id % 2 * id) AS symbol", "DATE'2024-01-01' AS trade_date"
+    bars = spark.range(600).selectExpr(*key, *(f"1D AS {price}" for price in PRICES), "id AS volume")
     topic.publish(bars.where("volume < 300").repartition(3), ["volume"])
     # A file that is no Parquet, made up for the test: reading the topic would fail on it.
     (tmp_path / "topic/unreadable").write_text("no messages")

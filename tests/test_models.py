@@ -215,6 +215,21 @@ def test_the_retrained_backtest_is_that_of_the_written_probabilities(spark, odd_
     assert_matches_sql(curves, plans.sql_for("signal_performance"), str(tmp_path))
 
 
+def test_periods_compare_stored_and_written_probabilities_on_the_same_rows(spark, odd_dir, matrix, tmp_path):
+    report = plans.models.evaluate_periods(spark, odd_dir, str(tmp_path / "fresh")).collect()
+    origins = read_bars(spark, odd_dir).toPandas().set_index("id"), pd.read_parquet(tmp_path / "fresh").set_index("id")
+    assert len(report) == 9
+    for name, horizon, *measures in report:
+        period, rows = plans.models.COMPARED_PERIODS[name], matrix[matrix["horizon"] == horizon].set_index("id")
+        rows = rows[rows["is_known"] & rows["trade_date"].dt.date.between(period.first, period.last or date.max)]
+        rows = rows[origins[0].loc[rows.index, f"buy_prob_ml_{horizon}"].notna()]
+        label, excess = rows["outperformed"].to_numpy(), rows["forward_return"] - rows["spy_forward_return"]
+        expected = [len(rows), label.sum()]
+        for p in (origin.loc[rows.index, f"buy_prob_ml_{horizon}"] for origin in origins):
+            expected += [brute_force.auc(p.to_numpy(), label), excess[p >= p.quantile(0.8)].mean()]
+        assert measures == pytest.approx(expected)
+
+
 def test_score_gaps_agree_with_the_written_probabilities(spark, odd_dir, tmp_path):
     gaps = plans.models.stored_vs_fresh_scores(spark, odd_dir, str(tmp_path / "fresh"))
     sql = f"""
@@ -239,6 +254,7 @@ def test_score_gaps_agree_with_the_written_probabilities(spark, odd_dir, tmp_pat
         ("train_forests", 3),
         ("forest_holdout_metrics", 3),
         ("forest_tuning", 9),
+        ("evaluate_periods", 9),
         ("recalibrate_probabilities", 3),
         ("score_all_horizons", 0),
         ("forest_feature_importance", 0),

@@ -133,12 +133,14 @@ def test_quantiles_are_the_same_to_the_last_bit_on_every_path(spark, request):
     dice, wanted = np.random.default_rng(8), {"sell_cut": 0.2, "buy_cut": 0.8}
     neighbouring = [0.7 + np.spacing(0.7) * dice.integers(200, size=size) for size in range(102, 122)]
     groups = [*neighbouring, *(dice.random(size) for size in range(102, 122))]
-    rows = spark.createDataFrame([(key, float(v)) for key, values in enumerate(groups) for v in values], "key int, v double")
+    pairs = [(key, float(value)) for key, values in enumerate(groups) for value in values]
+    rows = spark.createDataFrame(pairs, "key int, v double")
     in_one_task = sorted(quantiles(rows, ["key"], "v", wanted).collect())
     request.getfixturevalue("tiny_groups")
     assert sorted(quantiles(rows, ["key"], "v", wanted).collect()) == in_one_task
     for key in (1, 21):
-        assert column_quantiles(rows.where(rows.key == key).select("v"), [0.2, 0.8])["v"][1] == list(in_one_task[key][2:])
+        _, pooled = column_quantiles(rows.where(rows.key == key).select("v"), [0.2, 0.8])["v"]
+        assert tuple(pooled) == in_one_task[key][2:]
 
 
 @pytest.mark.parametrize("name", ["daily_buckets", "symbol_performance", "daily_rank_correlation", "indicator_panel"])
@@ -189,7 +191,8 @@ def test_shares_and_cutoffs_are_parameters(spark, odd_dir):
 
 def test_wide_returns_unpivot_to_the_long_ones(spark, odd_dir, tiny_groups):
     wide = plans.outcomes.wide_returns(spark, odd_dir).where(EVALUATION.holds())
-    assert_matches_sql(unpivot_returns(wide, 150), plans.sql_for("forward_return_grid"), odd_dir)
+    long = unpivot_returns(wide.select(*reversed(wide.columns)), ["id", "symbol", "trade_date"])
+    assert_matches_sql(long, plans.sql_for("forward_return_grid"), odd_dir)
 
 
 def test_histories_of_a_list_and_of_all_symbols(spark, odd_dir):

@@ -15,6 +15,7 @@ from candlemill.sources import keyed_table
 from candlemill.sources.keyed_table import KeyedTable
 from candlemill.sources.store import BarStore, missing_bars
 from candlemill.sources.tables import SCHEMAS
+from candlemill.streaming import derived
 from candlemill.streaming.derived import CurrentIndicators, FeatureTable, SettledLabels
 from tests.compare import assert_same_rows, physical_plan
 
@@ -46,14 +47,16 @@ def quarters_read(rows) -> set[str]:
 
 def test_one_days_ingest_and_lookup_read_one_partition(spark, store):
     new = bars(spark, [("A", NEW_DAY, 1.0)]).select(*BAR_COLUMNS)
-    for rows in (missing_bars(new, store.read_around(new)), signals_on(store.read(Period(NEW_DAY, NEW_DAY)), NEW_DAY, "long")):
+    looked_up = signals_on(store.read(Period(NEW_DAY, NEW_DAY)), NEW_DAY, "long")
+    for rows in (missing_bars(new, store.read_around(new)), looked_up):
         assert re.search(r"PartitionFilters: \[[^]]*quarter#\d+ = 20242", physical_plan(rows))
         assert quarters_read(rows) == {"quarter=20242"}
 
 
 def test_a_write_back_rewrites_one_partition_and_leaves_a_plain_scan(spark, store):
     before = set(store.read().inputFiles())
-    scored = store.write_scores(spark.createDataFrame([(1, "A", DAYS[0], 0.1, 0.2, 0.3, None)], SCHEMAS["score_updates"]))
+    update = (1, "A", DAYS[0], 0.1, 0.2, 0.3, None)
+    scored = store.write_scores(spark.createDataFrame([update], SCHEMAS["score_updates"]))
     assert scored.count() == store.read().where("ml_processed").count() == 1
     assert {Path(file).parent.name for file in before ^ set(store.read().inputFiles())} == {"quarter=20231"}
     assert not re.search("Join|Exchange|Union", physical_plan(store.read()))
@@ -87,6 +90,18 @@ def test_a_new_day_feeds_the_windows_only_what_they_reach(spark, store, tmp_path
     assert not any("2023" in name for name in quarters_read(stocks) if name.startswith("quarter="))
 
 
+def test_a_refresh_that_stopped_before_its_bookmarks_is_done_again(spark, store, tmp_path, monkeypatch):
+    table = FeatureTable(store, str(tmp_path / "derived"))
+    table.refresh()
+    store.correct_bars(bars(spark, [("A", DAYS[400], 40.0)]))
+    with monkeypatch.context() as patched, pytest.raises(NameError):
+        patched.delattr(derived, "_bookmarks_of")
+        table.refresh()
+    store.add_bars(bars(spark, [("A", NEW_DAY, 12.0)]))
+    table.refresh()
+    assert_same_rows(table.read().toArrow(), indicator_panel(stocks_of(store.read())).toArrow())
+
+
 @pytest.mark.parametrize(
     "kind, cut", [(FeatureTable, False), (FeatureTable, True), (CurrentIndicators, False), (SettledLabels, False)]
 )
