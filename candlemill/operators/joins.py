@@ -1,17 +1,19 @@
 """Joins in which one key may own a large part of the rows."""
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.groups import group_limit
 from candlemill.scratch import materialize
+from candlemill.session import side_by_side
 
 SLICES = 64
-# No key beyond the hottest so many can own more than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-MAX_SLICES = 1_024
+# A bucket of keys is hot from so many times the mean, and no slice of one has over a thousandth of all rows.
+KEY_BUCKETS, HOT_FACTOR = 4_096, 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -37,30 +39,28 @@ def split_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], row_id:
     """Inner join that spreads a key over many tasks if it is hot on either side, whatever the session's settings.
 
     Each side cuts its rows of such a key into slices by their id, and every slice meets all slices
-    of the other side. Both sides are read twice, first to count their keys.
+    of the other side. Both sides are read twice: first their keys are counted, in a fixed number of
+    hash buckets, so that next to nothing is shuffled for it.
     """
-    sides = rows.select(*keys, F.lit(True).alias("is_row")).union(others.select(*keys, F.lit(False)))
-
-    def slices(counted: Column) -> Column:
-        needed = F.ceil(F.count_if(counted) / group_limit(rows.sparkSession))
-        return F.greatest(F.least(needed, F.lit(MAX_SLICES)), F.lit(1))
-
-    grids = sides.groupBy(*keys).agg(
-        slices(F.col("is_row")).alias("_row_slice"),
-        slices(~F.col("is_row")).alias("_other_slice"),
-        F.count("*").alias("n"),
-    )
-    hottest = grids.where(F.col("_row_slice") * F.col("_other_slice") > 1).orderBy(F.desc("n")).drop("n")
-    if not (found := hottest.take(MAX_HOT_KEYS)):
+    spark, bucket = rows.sparkSession, F.pmod(F.hash(*keys), F.lit(KEY_BUCKETS))
+
+    def hot_buckets(side: DataFrame) -> dict[int, int]:
+        counts = dict(side.groupBy(bucket).count().collect())
+        fair = max(group_limit(spark), HOT_FACTOR * sum(counts.values()) / KEY_BUCKETS)
+        return {number: math.ceil(n_rows / fair) for number, n_rows in counts.items() if n_rows > fair}
+
+    cell = ["_row_slice", "_other_slice"]
+    hot = dict(zip(cell, side_by_side(spark, (partial(hot_buckets, side) for side in (rows, others)))))
+    if not any(hot.values()):
         return rows.join(others, list(keys))
-    hot = F.broadcast(rows.sparkSession.createDataFrame(found, hottest.schema))
+
+    def n_slices(name: str) -> Column:
+        return F.coalesce(*(F.when(bucket == number, slices) for number, slices in hot[name].items()), F.lit(1))
 
     def sliced(side: DataFrame, side_id: str, own: str, opposite: str) -> DataFrame:
-        counted = side.join(hot, list(keys), "left").fillna(1, [own, opposite])
-        placed = counted.withColumn(own, F.pmod(F.hash(side_id), own))
-        return placed.withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)))
+        placed = side.withColumn(own, F.pmod(F.xxhash64(side_id), n_slices(own)).cast("int"))
+        return placed.withColumn(opposite, F.explode(F.sequence(F.lit(0), n_slices(opposite) - 1)))
 
-    cell = ["_row_slice", "_other_slice"]
     return sliced(rows, row_id, *cell).join(sliced(others, other_id, *reversed(cell)), [*keys, *cell]).drop(*cell)
 
 

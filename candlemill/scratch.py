@@ -36,12 +36,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/candlemill/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts as long as the innermost :func:`scratch_scope`, or for good outside of any."""
+    scope = _scope_folder.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "rows")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the copies that :func:`materialize` makes inside the block when it ends.
 
     They go to a folder that this block makes for them, and only that folder is removed. What has
-    to outlive the block is written to a path of its own, such as a :func:`new_folder`.
+    to outlive the block is written to a :func:`scratch_path` that was taken before it.
     """
     folder = new_folder(spark, "scope")
     token = _scope_folder.set(folder)
@@ -72,8 +78,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     Unlike a checkpoint, the copy prunes columns, takes pushed filters and has a known size.
     """
     spark = rows.sparkSession
-    scope = _scope_folder.get()
-    path = path or (f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "rows"))
+    path = path or scratch_path(spark)
     write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
