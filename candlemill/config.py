@@ -139,7 +139,10 @@ class Period:
         """Whether ``day`` lies in the period, as plain comparisons that reach the file scan."""
         day = F.col(day) if isinstance(day, str) else day
         inside = F.lit(True)
-        if self.first:
+        if self.first and self.first.year == 1582:
+            # On its way to the scan a bound passes through Java's old calendar, which lacks ten days of that year.
+            inside &= F.date_diff(day, F.lit(self.first.isoformat())) >= 0
+        elif self.first:
             inside &= day >= self.first
         if self.last:
             inside &= day <= self.last

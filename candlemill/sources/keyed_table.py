@@ -124,10 +124,13 @@ class KeyedTable:
                 current[quarter] = [*earlier, f"{version.path}/quarter={quarter}"]
         return current
 
+    def _quarter(self) -> Column:
+        return F.zeroifnull(quarter_of(self.day)) if self.day else F.lit(0)
+
     def _extent(self, rows: DataFrame) -> tuple[list[int], Period]:
         """The quarters and the range of days that ``rows`` have; the calendar bounds both."""
         day = F.col(self.day).cast("date")
-        quarters, first, last = rows.agg(F.collect_set(quarter_of(self.day)), F.min(day), F.max(day)).first()
+        quarters, first, last = rows.agg(F.collect_set(self._quarter()), F.min(day), F.max(day)).first()
         return quarters, Period(first, last)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -152,8 +155,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, notes: dict[str, int]) -> DataFrame:
         version = next_version(self.path, self._versions(), kind)
-        rows = rows.fillna(version.number, "changed_in")
-        rows = rows.withColumn("quarter", F.zeroifnull(quarter_of(self.day)) if self.day else F.lit(0))
+        rows = rows.fillna(version.number, "changed_in").withColumn("quarter", self._quarter())
         if self.day:
             # Spark cuts a large quarter into files of a good size, and ordered days let a scan skip most of each.
             rows = rows.hint("rebalance", "quarter").sortWithinPartitions("quarter", self.day)

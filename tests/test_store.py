@@ -70,6 +70,11 @@ def test_the_last_id_is_known_without_reading_rows(spark, store, monkeypatch):
     assert store.last_id() == added["id"] > 1497
 
 
+def test_bars_of_any_year_are_stored_once(spark, store):
+    for day in (date.min, date(1582, 10, 10), date.max):
+        assert [store.add_bars(bars(spark, [("A", day, 1.0)])).count() for _ in range(2)] == [1, 0]
+
+
 def test_only_a_scattered_quarter_is_written_anew(spark, store, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 2)
     untouched = store.read(Period.year(2023)).inputFiles()
