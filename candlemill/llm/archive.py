@@ -129,20 +129,15 @@ def restore_records(spark: SparkSession, path: str) -> DataFrame:
     buckets = spark.read.schema("buckets int").parquet(f"{path}/layout").first()[0]
     heads = spark.read.schema("head binary, address binary").parquet(f"{path}/heads")
     payloads = _read_payloads(spark, path, buckets)
-    is_hot = F.col("n_copies") > max(1, heads.count() / buckets)
+    n_slices = F.ceil(F.col("n_copies") / max(1, heads.count() / buckets))
+    hot_payloads = payloads.withColumn("n_slices", n_slices).where(F.col("n_slices") > 1)
     # The copies add up to the number of heads at most, so fewer payloads are hot than there are buckets.
-    hot_addresses = F.broadcast(payloads.where(is_hot).select("address"))
+    hot_addresses = F.broadcast(hot_payloads.select("address", "n_slices"))
 
     addressed = heads.where(F.col("address").isNotNull())
     ordinary = addressed.join(hot_addresses, "address", "anti").join(payloads, "address", "left")
-    hot = (
-        addressed.join(hot_addresses, "address", "semi")
-        .withColumn("slice", F.pmod(F.hash("head"), F.lit(buckets)))
-        .join(
-            payloads.where(is_hot).withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))),
-            ["address", "slice"],
-        )
-    )
+    sliced = addressed.join(hot_addresses, "address").withColumn("slice", 1 + F.pmod(F.hash("head"), "n_slices"))
+    hot = sliced.join(hot_payloads.withColumn("slice", F.explode(F.sequence(F.lit(1), n_slices))), ["address", "slice"])
     damaged = F.raise_error(F.concat(F.lit("The archive has no intact payload at "), F.hex("address")))
     verified = F.when(address_of(F.col("payload")) == F.col("address"), F.col("payload")).otherwise(damaged)
     record = warc.assemble(F.col("head"), verified).alias("record")

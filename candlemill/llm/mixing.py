@@ -22,6 +22,7 @@ from candlemill.llm.skew import lookup, shuffle_partitions
 from candlemill.scratch import materialize
 
 CHARACTERS_PER_PARTITION = 256_000_000
+COPIES_PER_BLOCK = 100
 
 
 @dataclass(frozen=True)
@@ -88,6 +89,25 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
     return F.aggregate(counts, state(-mean, F.exp(-mean), F.lit(0).cast("long")), step)["count"]
 
 
+def _copies(counted: DataFrame, top_rate: float, parts: int) -> DataFrame:
+    """Each row ``n_copies`` times, with its ``copy_no``.
+
+    A small source with a large weight would have all its copies made by the few tasks that read
+    it. Its documents are dealt out first, once for each block of copies.
+    """
+
+    def numbers(first: Column, last: Column, step: int = 1) -> Column:
+        return F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))))
+
+    n_copies, first, is_heavy = F.col("n_copies"), F.col("copy_no"), F.col("rate") > COPIES_PER_BLOCK
+    light = counted.where(~is_heavy).withColumn("copy_no", numbers(F.lit(1), n_copies))
+    if top_rate <= COPIES_PER_BLOCK:
+        return light
+    blocks = counted.where(is_heavy).withColumn("copy_no", numbers(F.lit(1), n_copies, COPIES_PER_BLOCK))
+    in_block = numbers(first, F.least(first + COPIES_PER_BLOCK - 1, n_copies))
+    return light.union(blocks.repartition(parts, "draw", "copy_no").withColumn("copy_no", in_block))
+
+
 def _shuffled_copies(documents: DataFrame, mix: Mix) -> DataFrame:
     rates = repetition_rates(documents, mix)
     drawn = documents.select(
@@ -97,18 +117,16 @@ def _shuffled_copies(documents: DataFrame, mix: Mix) -> DataFrame:
     )
     rated = lookup(drawn, rates.select(group_key(F.col("source")).alias("group"), "rate"), "group", F.col("draw"))
     counted = rated.withColumn("n_copies", poisson_quantile(unit_interval(F.col("draw")), F.col("rate")))
-    copy_numbers = F.when(F.col("n_copies") > 0, F.sequence(F.lit(1), "n_copies"))
-    copies = counted.withColumn("copy_no", F.explode(copy_numbers))
-    copies = copies.withColumn("shuffle_key", unit_interval(F.xxhash64("draw", "copy_no")))
 
-    expected_size = rates.agg(F.sum(F.col("size") * F.col("rate"))).first()[0] or 0
+    expected_size, top_rate = rates.agg(F.sum(F.col("size") * F.col("rate")), F.max("rate")).fillna(0).first()
     parts = max(shuffle_partitions(documents.sparkSession), math.ceil(expected_size / CHARACTERS_PER_PARTITION))
+    copies = _copies(counted, top_rate, parts).withColumn("shuffle_key", unit_interval(F.xxhash64("draw", "copy_no")))
     # Keys are even, so equal ranges of them are equal partitions. A sort would read the texts again to learn that.
     return copies.repartitionById(parts, (F.col("shuffle_key") * parts).cast("int")).sortWithinPartitions("shuffle_key")
 
 
 def mix_sources(documents: DataFrame, mix: Mix = Mix(), with_draws: bool = True) -> DataFrame:
-    """The copies of all documents in one random order, after a single shuffle.
+    """The copies of all documents in one random order.
 
     ``with_draws`` adds the source's ``rate``, the document's ``n_copies``, the ``copy_no`` from 1
     and the ``shuffle_key``, by which the partitions and the rows in them are ordered.

@@ -55,6 +55,13 @@ def test_copies_are_numbered_and_in_one_order_whatever_the_plan(corpus, request)
     assert mix_sources(corpus.repartition(7)).collect() == rows
 
 
+def test_one_document_can_fill_half_the_corpus(spark, corpus):
+    lone = frame(spark, "documents", [(-1, "x" * 10, "en", "lone")])
+    copies = mix_sources(corpus.union(lone), Mix(weights={"big": 1, "lone": 1})).where("doc_id = -1").collect()
+    assert abs(len(copies) - 4400) < 4 * math.sqrt(4400)
+    assert sorted(row.copy_no for row in copies) == list(range(1, copies[0].n_copies + 1))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None, None, "a"), (2, "", None, "a"), (None, "x", None, "a"), *[(3, "y" * 200_000, None, None)] * 2]
     odd = with_clashing_columns(frame(spark, "documents", rows))
