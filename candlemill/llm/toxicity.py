@@ -92,8 +92,11 @@ def _learn_lexicons(examples: DataFrame, training: Training) -> list[dict[str, f
     # Where most examples are toxic, common words are too; a term must do clearly better than they.
     min_weight = max(MIN_TERM_WEIGHT, (examples.agg(F.avg("label")).first()[0] or 0) ** 0.5)
     found = examples.select("label", "fold", map_texts(F.col("text"), terms_of, "array<string>").alias("terms"))
+    # A seed word explains why its text is toxic, so the words around it get none of the blame.
+    is_explained = (F.col("label") == 1) & F.arrays_overlap("terms", F.lit(sorted(toxic_signals.SEED_LEXICON)))
     weighed = (
-        found.select("label", "fold", F.explode("terms").alias("term"))
+        found.where(~is_explained)
+        .select("label", "fold", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.array(*map(weight_without, range(FOLDS + 1))).alias("weights"), F.sum("label").alias("n_toxic"))
         .where(F.array_max("weights") >= min_weight)
