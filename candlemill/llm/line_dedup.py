@@ -102,7 +102,8 @@ def _with_cuts(documents: DataFrame, window_lines: int) -> DataFrame:
     keyed = documents.select(document_key(F.col("doc_id"), F.col("text")).alias("document"), F.struct("*").alias("row"))
     text, spans = F.col("row.text").cast("string"), F.col("spans")
     shortened = F.when(spans.isNull(), text).otherwise(_cut_out(text, spans))
-    return keyed.join(repeated_spans(documents, window_lines), "document", "left").select(
+    # The spans grow with the corpus and their rows have no fixed width, so they are never broadcast.
+    return keyed.join(repeated_spans(documents, window_lines).hint("merge"), "document", "left").select(
         F.col("row").withField("text", shortened).alias("row"), F.coalesce(spans, F.array()).alias("spans")
     )
 
