@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.skew import salted_lookup, with_group_summary
-from candlemill.scratch import materialize, new_folder, scratch_scope
+from candlemill.scratch import materialize, scratch_path, scratch_scope
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -42,8 +42,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered = links.toDF("one", "other").select(
         F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
     )
+    result_path = scratch_path(spark)
     with scratch_scope(spark):
         edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
         while not _are_stars(edges):
             edges = materialize(_small_star(materialize(_large_star(edges))))
-        return materialize(edges.toDF("node", "root"), new_folder(spark, "components"))
+        return materialize(edges.toDF("node", "root"), result_path)

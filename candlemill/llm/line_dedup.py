@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.columns import document_key, indexes, let
 from candlemill.llm.skew import with_group_summary
-from candlemill.scratch import materialize, new_folder, scratch_scope
+from candlemill.scratch import materialize, scratch_path, scratch_scope
 
 WINDOW_LINES = 3
 BLANKS = " \t\n\x0b\x0c\r"
@@ -81,10 +81,11 @@ def repeated_spans(documents: DataFrame, window_lines: int = WINDOW_LINES) -> Da
         document_key(F.col("doc_id"), text).alias("document"),
         let(F.split(text, "\n"), lambda lines: _windows(lines, window_lines)).alias("windows"),
     )
+    result_path = scratch_path(spark)
     with scratch_scope(spark):
         # The plain generator would compute every array a second time, to filter out the empty ones.
         hashed = materialize(windows.select("document", F.inline_outer("windows")).dropna(subset="first_line"))
-        return materialize(_merge_into_spans(_later_occurrences(hashed)), new_folder(spark, "spans"))
+        return materialize(_merge_into_spans(_later_occurrences(hashed)), result_path)
 
 
 def _cut_out(text: Column, spans: Column) -> Column:

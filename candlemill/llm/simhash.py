@@ -23,7 +23,7 @@ from candlemill.llm.components import connected_components
 from candlemill.llm.kernels import vantage_tree
 from candlemill.llm.kernels.texts import map_texts
 from candlemill.llm.skew import salted_lookup, shuffle_partitions, with_group_summary
-from candlemill.scratch import materialize, new_folder, scratch_scope
+from candlemill.scratch import materialize, scratch_path, scratch_scope
 
 MIN_SHARD_POINTS = 256
 SAMPLED_PER_SHARD = 32
@@ -117,11 +117,12 @@ def _rooted(fingerprinted: DataFrame, settings: SimHash) -> DataFrame:
     as many links as it has members.
     """
     spark = fingerprinted.sparkSession
+    result_path = scratch_path(spark)
     with scratch_scope(spark):
         points = materialize(fingerprinted.groupBy("fingerprint").agg(F.min("document").alias("document")))
         roots = connected_components(_search_shards(points.select("fingerprint"), settings, spanning=True))
         rooted = points.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        return materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")), new_folder(spark, "roots"))
+        return materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")), result_path)
 
 
 def _id_of(document: str) -> Column:
