@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm import bpe, line_dedup, mixing, quality, simhash
 from candlemill.llm.tables import on_all_cores, read
-from candlemill.scratch import materialize, new_folder, scratch_scope
+from candlemill.scratch import materialize, scratch_path, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,11 +49,16 @@ STAGES = [
 ]
 
 
+def _written_after(spark: SparkSession, sf_dir: str, n_stages: int) -> DataFrame:
+    """What the first stages keep. Once it is written, the copies that led to it are freed."""
+    if not n_stages:
+        return read(spark, sf_dir, "documents")
+    (_, stage), path = STAGES[n_stages - 1], scratch_path(spark)
+    with scratch_scope(spark):
+        return materialize(stage(spark, _written_after(spark, sf_dir, n_stages - 1), sf_dir), path)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the data folder's documents."""
-    docs = read(spark, sf_dir, "documents")
-    *earlier, (_, last_stage) = STAGES
-    for name, stage in earlier:
-        with scratch_scope(spark):
-            docs = materialize(stage(spark, docs, sf_dir), new_folder(spark, name))
-    return last_stage(spark, docs, sf_dir)
+    _, last_stage = STAGES[-1]
+    return last_stage(spark, _written_after(spark, sf_dir, len(STAGES) - 1), sf_dir)
