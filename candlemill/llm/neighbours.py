@@ -35,7 +35,7 @@ class Search:
     """What to find, and the bounds of what the driver and a task hold.
 
     The tree is fitted on at most ``max_sample`` rows, ``leaf_rows`` of them to a leaf. Recall is
-    measured on at most ``calibration_queries`` queries. A task compares about ``cell_rows``
+    measured on at most ``calibration_queries`` queries. A task compares up to about ``cell_rows``
     indexed rows with about as many queries at a time.
     """
 
@@ -150,6 +150,8 @@ def calibrate(index: Index, queries: DataFrame, search: Search = Search()) -> Ca
 
 def _shards(index: Index, cell_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """The shard of each leaf, and into how many slices each shard is cut. Only a lone, crowded leaf needs several."""
+    # A small index still gets enough shards to keep every core busy.
+    cell_rows = min(cell_rows, 1 + index.sizes.sum() // (2 * index.rows.sparkSession.sparkContext.defaultParallelism))
     shard_of, held = np.zeros(len(index.sizes), np.int32), [0]
     for leaf in index.tree.leaves:
         if held[-1] and held[-1] + index.sizes[leaf] > cell_rows:
@@ -174,6 +176,7 @@ def _visits(index: Index, queries: DataFrame, shard_of: np.ndarray, n_leaves: in
             for start in range(0, len(batch), QUERIES_AT_ONCE):
                 yield pa.array(map(itinerary, matrix(batch.slice(start, QUERIES_AT_ONCE), dimensions)), stops)
 
+    queries = queries.repartition(shuffle_partitions(queries.sparkSession), "vec_id")
     planned = materialize(queries.withColumn("stops", traverse("embedding")))
     return planned.select("vec_id", "embedding", F.inline("stops"))
 
