@@ -49,8 +49,6 @@ def document_key(doc_id: Column, text: Column) -> Column:
 
     Keys sort by id, null last, and then by a hash of the text.
     """
-    return F.struct(
-        doc_id.isNull().alias("unnamed"),
-        F.coalesce(doc_id.cast("long"), F.lit(0)).alias("doc_id"),
-        F.xxhash64(text.cast("string")).alias("text_hash"),
-    )
+    parts = doc_id.isNull(), F.coalesce(doc_id.cast("long"), F.lit(0)), F.xxhash64(text.cast("string"))
+    # With the very type that a key has when it is read from Parquet, a join can reuse a shuffle by it.
+    return F.struct(*parts).cast("struct<unnamed: boolean, doc_id: long, text_hash: long>")
