@@ -99,6 +99,11 @@ class Vectors(NamedTuple):
     ids: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch, dimensions: int) -> "Vectors":
+        """The columns ``vec_id`` and ``embedding``."""
+        return cls(rows["vec_id"].to_numpy(), matrix(rows["embedding"], dimensions))
+
 
 def first_copies(vectors: Vectors, count: int) -> np.ndarray:
     """The rows that are among the ``count`` smallest ids of their vector. Later copies lose every tie to them."""

@@ -29,6 +29,8 @@ from candlemill.scratch import materialize
 
 QUERIES_AT_ONCE = 256
 
+_CELL = ("shard", "slice", "block")
+
 
 @dataclass(frozen=True)
 class Search:
@@ -82,8 +84,7 @@ def _one_per_id(vectors: DataFrame, dimensions: int) -> DataFrame:
 def _sample(vectors: DataFrame, n_rows: int, limit: int, dimensions: int) -> Vectors:
     """At most ``limit`` of ``n_rows`` rows, chosen by a hash of their ids."""
     drawn = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(n_rows, limit))) < limit)
-    rows = drawn.orderBy("vec_id").limit(limit).toArrow()
-    return Vectors(rows["vec_id"].to_numpy(), matrix(rows["embedding"], dimensions))
+    return Vectors.of(drawn.orderBy("vec_id").limit(limit).toArrow(), dimensions)
 
 
 def build_index(vectors: DataFrame, search: Search = Search()) -> Index:
@@ -116,7 +117,7 @@ def _true_leaves(index: Index, probes: Vectors, k: int) -> dict[int, np.ndarray]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            stored = Vectors(batch["vec_id"].to_numpy(), matrix(batch["embedding"], dimensions))
+            stored = Vectors.of(batch, dimensions)
             everything = [(np.arange(len(probes.ids)), first_copies(stored, k + 1))]
             probe, row, score = nearest(probes, stored, everything, k)
             columns = [probes.ids[probe], stored.ids[row], score, batch["leaf"].take(row)]
@@ -176,12 +177,14 @@ def _visits(index: Index, queries: DataFrame, shard_of: np.ndarray, n_leaves: in
             for start in range(0, len(batch), QUERIES_AT_ONCE):
                 yield pa.array(map(itinerary, matrix(batch.slice(start, QUERIES_AT_ONCE), dimensions)), stops)
 
-    queries = queries.repartition(shuffle_partitions(queries.sparkSession), "vec_id")
+    queries = queries.repartition(shuffle_partitions(queries.sparkSession), F.xxhash64("vec_id"))
     planned = materialize(queries.withColumn("stops", traverse("embedding")))
     return planned.select("vec_id", "embedding", F.inline("stops"))
 
 
-def find_neighbours(index: Index, queries: DataFrame, search: Search = Search(), n_leaves: int | None = None) -> DataFrame:
+def find_neighbours(
+    index: Index, queries: DataFrame, search: Search = Search(), n_leaves: int | None = None
+) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` nearest rows found for each query.
 
     The score is the exact inner product in double precision. Without ``n_leaves``, the number of
@@ -203,14 +206,15 @@ def find_neighbours(index: Index, queries: DataFrame, search: Search = Search(),
         placed = side.join(grid, "shard").withColumn(one, F.pmod(F.xxhash64("vec_id"), one))
         cells = placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(every) - 1)))
         # A cell is far more work than its bytes suggest, so its partitions must not be merged by size.
-        return cells.repartition(shuffle_partitions(spark), "shard", "slice", "block").groupBy("shard", "slice", "block")
+        return cells.repartition(shuffle_partitions(spark), *_CELL).groupBy(*_CELL)
 
     def scan_cell(asked: pa.Table, held: pa.Table) -> pa.Table:
-        askers, stored = (Vectors(side["vec_id"].to_numpy(), matrix(side["embedding"], dimensions)) for side in (asked, held))
+        askers, stored = Vectors.of(asked, dimensions), Vectors.of(held, dimensions)
         leaves, contenders = asked["leaves"].combine_chunks(), first_copies(stored, k + 1)
         visitors = group_rows(leaves.flatten().to_numpy(), leaves.value_parent_indices().to_numpy())
         members = group_rows(held["leaf"].to_numpy()[contenders], contenders)
-        query, row, score = nearest(askers, stored, ((visitors[leaf], members[leaf]) for leaf in visitors.keys() & members), k)
+        bins = ((visitors[leaf], members[leaf]) for leaf in visitors.keys() & members)
+        query, row, score = nearest(askers, stored, bins, k)
         return pa.table({"query_id": askers.ids[query], "vec_id": stored.ids[row], "score": score})
 
     cells = in_cells(visits, "block", "slice").cogroup(in_cells(index.rows.join(homes, "leaf"), "slice", "block"))
