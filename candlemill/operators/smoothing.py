@@ -36,9 +36,9 @@ def smooth(series: Series, spans: Sequence[int] = (), horizons: Sequence[Horizon
     rows = series.rows
     if series.is_cut:
         starts = materialize(_starting_states(series, smoother))
-        given = {name: F.col(name) if resumes else F.lit(None) for name in (GAP, STATE)}
-        rows = rows.where(series.is_own).join(starts, list(series.piece_keys), "left")
-        rows = rows.withColumns({name: F.coalesce(f"_start.{name}", given[name]) for name in given}).drop("_start")
+        start = (F.coalesce(f"_start.{name}", name if resumes else F.lit(None)).alias(name) for name in (GAP, STATE))
+        joined = rows.where(series.is_own).join(starts, list(series.piece_keys), "left")
+        rows = joined.select(*rows.drop(GAP, STATE).columns, *start)
     smoothed = rows.groupBy(*series.piece_keys).applyInArrow(
         lambda piece: smoother.smooth(piece), _extended(rows, smoother.columns, DoubleType())
     )
