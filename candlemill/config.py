@@ -138,14 +138,14 @@ class Period:
     def holds(self, day: str | Column = "trade_date") -> Column:
         """Whether ``day`` lies in the period, as plain comparisons that reach the file scan."""
         day = F.col(day) if isinstance(day, str) else day
+        # As dates, bounds pass through Java's old calendar, which refuses years before 1000. It also
+        # lacks ten days of 1582, so a first day in that year is kept from the scan.
+        first, last = (F.lit(bound and bound.isoformat()).cast("date") for bound in (self.first, self.last))
         inside = F.lit(True)
-        if self.first and self.first.year == 1582:
-            # On its way to the scan a bound passes through Java's old calendar, which lacks ten days of that year.
-            inside &= F.date_diff(day, F.lit(self.first.isoformat())) >= 0
-        elif self.first:
-            inside &= day >= self.first
+        if self.first:
+            inside &= F.date_diff(day, first) >= 0 if self.first.year == 1582 else day >= first
         if self.last:
-            inside &= day <= self.last
+            inside &= day <= last
         return inside
 
 
