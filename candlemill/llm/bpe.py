@@ -83,7 +83,7 @@ def _is_plain_byte_level(settings: dict) -> bool:
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
-    """Read a vocabulary file on the driver; by default ``DEFAULT_FILE`` in the folder ``$TOKENIZER_DIR``."""
+    """Read a local vocabulary file, which executors need not have; by default ``$TOKENIZER_DIR/DEFAULT_FILE``."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
     settings = json.loads(file.read_text(encoding="utf-8"))
     if not _is_plain_byte_level(settings):

@@ -34,7 +34,7 @@ _CELL = ("shard", "slice", "block")
 
 @dataclass(frozen=True)
 class Search:
-    """What to find, and the bounds of what the driver and a task hold.
+    """What to find, and the bounds of what any one process holds.
 
     The tree is fitted on at most ``max_sample`` rows, ``leaf_rows`` of them to a leaf. Recall is
     measured on at most ``calibration_queries`` queries. A task compares up to about ``cell_rows``
