@@ -1,7 +1,7 @@
 """A hierarchical k-means tree, its best-bin-first traversal, and exact ranking within visited bins."""
 
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import islice
 from typing import NamedTuple
 
@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 
 LLOYD_ROUNDS = 10
+# Uneven clusters take more nodes than even ones; a tree may have this many for each leaf's worth of rows.
+NODES_PER_LEAF = 4
 SCORES_AT_ONCE = 2_000_000
 # Far more than the relative rounding error of a matrix product.
 ROUNDING_MARGIN = 1e-11
@@ -41,6 +43,45 @@ class Tree(NamedTuple):
     children: list[range]
     leaves: list[int]
 
+    def to_table(self) -> pa.Table:
+        """One row per node; ``turn`` is a leaf's place in the depth-first order."""
+        turns = {leaf: turn for turn, leaf in enumerate(self.leaves)}
+        nodes = range(len(self.children))
+        return pa.table(
+            {
+                "node": nodes,
+                "centre": list(self.centres),
+                "first_child": [below.start for below in self.children],
+                "n_children": [len(below) for below in self.children],
+                "turn": [turns.get(node) for node in nodes],
+            }
+        )
+
+    @classmethod
+    def from_table(cls, nodes: pa.Table) -> "Tree":
+        """The tree whose rows :meth:`to_table` gave, in any order."""
+        nodes = nodes.sort_by("node")
+        spans = zip(nodes["first_child"].to_pylist(), nodes["n_children"].to_pylist())
+        return cls(
+            matrix(nodes["centre"], len(nodes["centre"][0])),
+            [range(first, first + count) for first, count in spans],
+            nodes.drop_null().sort_by("turn")["node"].to_pylist(),
+        )
+
+    def with_subtrees(self, subtrees: Mapping[int, "Tree"]) -> "Tree":
+        """This tree with some leaves turned into the roots of ``subtrees``."""
+        centres, children, leaves = [self.centres], list(self.children), []
+        for leaf in self.leaves:
+            if leaf not in subtrees or not subtrees[leaf].children[0]:
+                leaves.append(leaf)
+                continue
+            subtree, shift = subtrees[leaf], len(children) - 1
+            children[leaf], *lower = (range(below.start + shift, below.stop + shift) for below in subtree.children)
+            children += lower
+            centres.append(subtree.centres[1:])
+            leaves += [node + shift for node in subtree.leaves]
+        return Tree(np.vstack(centres), children, leaves)
+
     def assign(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always going to the closest centre."""
         reached, pending = np.zeros(len(vectors), np.int32), [(0, np.arange(len(vectors)))]
@@ -49,7 +90,7 @@ class Tree(NamedTuple):
             reached[rows] = node
             if (below := self.children[node]) and len(rows):
                 chosen = below.start + _closest(vectors[rows], self.centres[below.start : below.stop])
-                pending.extend((child, rows[chosen == child]) for child in below)
+                pending.extend(group_rows(chosen, rows).items())
         return reached
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
@@ -63,6 +104,13 @@ class Tree(NamedTuple):
             else:
                 yield node
 
+    def turns(self, query: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """How many best bins come before each of ``leaves``."""
+        wanted = set(leaves.tolist())
+        met = ((leaf, turn) for turn, leaf in enumerate(self.best_bins(query)) if leaf in wanted)
+        turn_of = dict(islice(met, len(wanted)))
+        return np.array([turn_of[leaf] for leaf in leaves.tolist()])
+
     def visit(self, query: np.ndarray, n_leaves: int, sizes: np.ndarray, min_rows: int) -> np.ndarray:
         """The first ``n_leaves`` best bins, and as many more as it takes to hold ``min_rows`` rows."""
         bins = self.best_bins(query)
@@ -75,12 +123,15 @@ class Tree(NamedTuple):
 
 
 def grow(sample: np.ndarray, branching: int, leaf_rows: int) -> Tree:
-    """Cluster the sample, and each cluster again, until none has more than ``leaf_rows`` rows that differ."""
-    random = np.random.default_rng(0)
+    """Cluster the sample, and each cluster again, until none has more than ``leaf_rows`` rows that differ.
+
+    Clusters stay whole once the tree has used up its nodes.
+    """
+    random, max_nodes = np.random.default_rng(0), NODES_PER_LEAF * len(sample) // leaf_rows
     centres, children, leaves, pending = [np.zeros(sample.shape[1])], [range(0)], [], [(0, sample)]
     while pending:
         node, vectors = pending.pop()
-        count = min(branching, -(-len(vectors) // leaf_rows))
+        count = min(branching, -(-len(vectors) // leaf_rows), max_nodes - len(centres))
         found = _k_means(vectors, count, random) if count > 1 else ()
         labels = _closest(vectors, found) if len(found) > 1 else ()
         if len(np.unique(labels)) < 2:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.columns import group_key, text_or_empty
+from candlemill.llm.columns import group_key, text_or_empty, unit_interval
 from candlemill.llm.skew import lookup, shuffle_partitions
 from candlemill.scratch import materialize
 
@@ -65,11 +65,6 @@ def repetition_rates(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
     )
 
 
-def unit_interval(hashed: Column) -> Column:
-    """A 64-bit hash as an evenly distributed number from 0 to just below 1."""
-    return F.shiftrightunsigned(hashed, 11) / float(2**53)
-
-
 def poisson_quantile(probability: Column, mean: Column) -> Column:
     """The smallest count at which the Poisson distribution function exceeds ``probability``.
 

@@ -1,10 +1,14 @@
 """Approximate nearest neighbours by inner product, in a hierarchical k-means tree (Muja and Lowe, 2014).
 
-The tree is fitted on a bounded sample, and every row is indexed in it. A query visits leaves best
-bin first. How many is calibrated: a bounded sample of the queries is answered by brute force over
-all rows, and the visits are widened until they reach the wanted share of those answers. Neighbouring
-leaves form shards. A query travels once to each shard that it visits; crowded leaves are cut into
-slices and popular shards get their queries in blocks, so that every task has bounded input.
+The top of the tree is fitted on a bounded sample. Wherever many rows then share a leaf, a task
+continues the tree on a bounded sample of that leaf, so the tree gets finer as the table grows.
+Every row is indexed in it.
+
+A query visits leaves best bin first. How many is calibrated: a bounded sample of the queries is
+answered by brute force over all rows, and the visits are widened until they reach the wanted share
+of those answers. Neighbouring leaves form shards. A query travels once to each shard that it
+visits; leaves that stay crowded are cut into slices and popular shards get their queries in blocks,
+so that every task has bounded input.
 
 Vectors that are null or zero, hold null or non-finite components, have a null id or are not of the
 most common length take no part. Of rows that share an id, the greatest vector stands for it. A
@@ -22,23 +26,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.llm.columns import unit_interval
 from candlemill.llm.kernels import kmeans_tree
 from candlemill.llm.kernels.kmeans_tree import Tree, Vectors, first_copies, group_rows, matrix, nearest
 from candlemill.llm.skew import shuffle_partitions
-from candlemill.scratch import materialize
+from candlemill.scratch import materialize, scratch_path, scratch_scope
 
 QUERIES_AT_ONCE = 256
 
 _CELL = ("shard", "slice", "block")
+_SUBTREE_NODES = "node long, centre array<double>, first_child long, n_children long, turn long, root int"
 
 
 @dataclass(frozen=True)
 class Search:
     """What to find, and the bounds of what any one process holds.
 
-    The tree is fitted on at most ``max_sample`` rows, ``leaf_rows`` of them to a leaf. Recall is
-    measured on at most ``calibration_queries`` queries. A task compares up to about ``cell_rows``
-    indexed rows with about as many queries at a time.
+    The top of the tree, and each subtree below it, is fitted on at most ``max_sample`` rows,
+    ``leaf_rows`` of them to a leaf. Subtrees aim at ``bin_rows`` indexed rows to a leaf, or as many
+    more as keep all their centres within ``max_subtree_bytes``. Recall is measured on at most
+    ``calibration_queries`` queries. A task compares up to about ``cell_rows`` indexed rows with
+    about as many queries at a time.
     """
 
     k: int = 20
@@ -48,6 +56,8 @@ class Search:
     max_sample: int = 32_768
     calibration_queries: int = 256
     cell_rows: int = 8_192
+    bin_rows: int = 1_024
+    max_subtree_bytes: int = 128 << 20
 
 
 class Index(NamedTuple):
@@ -87,25 +97,59 @@ def _sample(vectors: DataFrame, n_rows: int, limit: int, dimensions: int) -> Vec
     return Vectors.of(drawn.orderBy("vec_id").limit(limit).toArrow(), dimensions)
 
 
-def build_index(vectors: DataFrame, search: Search = Search()) -> Index:
-    """Index the ``embedding`` of every ``vec_id``."""
-    lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-    dimensions = (lengths.orderBy(F.desc("count"), "length").first() or [1])[0]
-    distinct = materialize(_one_per_id(vectors, dimensions))
-    sample = _sample(distinct, distinct.count(), search.max_sample, dimensions)
-    tree = kmeans_tree.grow(sample.values[first_copies(sample, 1)], search.branching, search.leaf_rows)
-
+def _with_leaf(vectors: DataFrame, tree: Tree) -> DataFrame:
     @F.arrow_udf("int")
     def leaf_of(embeddings: pa.Array) -> pa.Array:
-        return pa.array(tree.assign(matrix(embeddings, dimensions)))
+        return pa.array(tree.assign(matrix(embeddings, tree.centres.shape[1])))
+
+    return vectors.withColumn("leaf", leaf_of("embedding"))
+
 
-    rows = materialize(distinct.withColumn("leaf", leaf_of("embedding")))
+def _counted(tree: Tree, rows: DataFrame) -> Index:
     sizes = np.zeros(len(tree.children), np.int64)
     counts = rows.groupBy("leaf").count().toArrow()
     sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
     return Index(tree, rows, sizes)
 
 
+def _subtrees(top: Index, search: Search) -> dict[int, Tree]:
+    """A tree for each leaf that holds several bins' worth of rows, fitted in a task on a sample of them."""
+    dimensions, branching, leaf_rows = top.dimensions, search.branching, search.leaf_rows
+    max_bins = max(1, search.max_subtree_bytes // (kmeans_tree.NODES_PER_LEAF * top.tree.centres[0].nbytes))
+    n_bins = top.sizes // max(search.bin_rows, math.ceil(top.sizes.sum() / max_bins))
+    crowded = np.flatnonzero(n_bins > 1)
+    if not len(crowded):
+        return {}
+
+    def grow(key: tuple, drawn: pa.Table) -> pa.Table:
+        sample = Vectors.of(drawn.sort_by("vec_id")[: drawn["quota"][0].as_py()], dimensions)
+        nodes = kmeans_tree.grow(sample.values[first_copies(sample, 1)], branching, leaf_rows).to_table()
+        return nodes.append_column("root", pa.repeat(key[0], len(nodes)))
+
+    quotas = np.minimum(n_bins[crowded] * leaf_rows, search.max_sample)
+    wanted = pa.table({"leaf": crowded.astype(np.int32), "quota": quotas, "share": quotas / top.sizes[crowded]})
+    # The top's sample bounds its leaves, and so this broadcast.
+    offered = top.rows.join(F.broadcast(top.rows.sparkSession.createDataFrame(wanted)), "leaf")
+    drawn = offered.where(unit_interval(F.xxhash64("leaf", "vec_id")) < F.col("share"))
+    nodes = drawn.groupBy("leaf").applyInArrow(grow, _SUBTREE_NODES).toArrow().combine_chunks()
+    by_root = group_rows(nodes["root"].to_numpy(), np.arange(len(nodes)))
+    return {root: Tree.from_table(nodes.take(rows)) for root, rows in by_root.items()}
+
+
+def build_index(vectors: DataFrame, search: Search = Search()) -> Index:
+    """Index the ``embedding`` of every ``vec_id``."""
+    spark = vectors.sparkSession
+    lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
+    dimensions = (lengths.orderBy(F.desc("count"), "length").first() or [1])[0]
+    rows_path = scratch_path(spark)
+    with scratch_scope(spark):
+        distinct = materialize(_one_per_id(vectors, dimensions))
+        sample = _sample(distinct, distinct.count(), search.max_sample, dimensions)
+        top = kmeans_tree.grow(sample.values[first_copies(sample, 1)], search.branching, search.leaf_rows)
+        tree = top.with_subtrees(_subtrees(_counted(top, _with_leaf(distinct, top)), search))
+        return _counted(tree, materialize(_with_leaf(distinct, tree), rows_path))
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
@@ -134,13 +178,7 @@ def calibrate(index: Index, queries: DataFrame, search: Search = Search()) -> Ca
     truth = _true_leaves(index, probes, search.k)
     if not truth:
         return Calibration(len(index.tree.leaves), 1.0)
-
-    def turns_of_true_leaves(probe_id: int, probe: np.ndarray) -> np.ndarray:
-        turn = np.zeros(len(index.sizes), int)
-        turn[list(index.tree.best_bins(probe))] = np.arange(len(index.tree.leaves))
-        return turn[truth[probe_id]]
-
-    turns = [turns_of_true_leaves(*probe) for probe in zip(*probes) if probe[0] in truth]
+    turns = [index.tree.turns(probe, truth[probe_id]) for probe_id, probe in zip(*probes) if probe_id in truth]
     n_leaves = 1
     while True:
         recalls = np.array([(needed < n_leaves).mean() for needed in turns])

@@ -11,6 +11,7 @@ from candlemill.llm.neighbours import Search, build_index, calibrate, find_neigh
 from tests.llm.corpus import frame, with_clashing_columns
 
 SMALL_CELLS = Search(k=5, branching=4, leaf_rows=16, max_sample=400, calibration_queries=60, cell_rows=100)
+COARSE_TOP = replace(SMALL_CELLS, branching=16, max_sample=100, bin_rows=20)
 
 
 def brute_force(vectors: dict[int, list[float]], query_ids, k: int) -> list[tuple]:
@@ -49,13 +50,33 @@ def test_clustered_vectors_of_any_length_need_few_leaves(spark):
     assert recall(found, brute_force(vectors, range(0, 3000, 10), 5)) >= 0.9
 
 
-def test_visiting_all_leaves_is_exact_although_a_third_of_the_vectors_tie(spark):
+def test_subtrees_refine_a_coarse_top_within_their_bytes_and_spare_comparisons(spark):
+    random = np.random.default_rng(3)
+    values = random.normal(size=(200, 12))[random.integers(200, size=4000)] + 0.1 * random.normal(size=(4000, 12))
+    vectors = dict(enumerate((values / np.linalg.norm(values, axis=1, keepdims=True)).tolist()))
+    rows = frame(spark, "embeddings", vectors.items())
+    asked = rows.where("vec_id % 20 = 0")
+    top, tight, deep = (build_index(rows, replace(COARSE_TOP, max_subtree_bytes=size)) for size in (0, 20_000, 10**6))
+
+    def compared_rows(index) -> float:
+        n_leaves = calibrate(index, asked, COARSE_TOP).n_leaves
+        return np.mean([index.sizes[index.tree.visit(query, n_leaves, index.sizes, 0)].sum() for query in values[::20]])
+
+    assert len(top.tree.leaves) < len(tight.tree.leaves) < len(deep.tree.leaves)
+    assert tight.tree.centres.nbytes - top.tree.centres.nbytes <= 20_000
+    assert deep.sizes[deep.tree.leaves].sum() == 4000
+    assert compared_rows(deep) < compared_rows(top) / 2
+    assert recall(find_neighbours(deep, asked, COARSE_TOP).collect(), brute_force(vectors, range(0, 4000, 20), 5)) >= 0.9
+
+
+@pytest.mark.parametrize("search", [SMALL_CELLS, COARSE_TOP], ids=["top-only", "with-subtrees"])
+def test_visiting_all_leaves_is_exact_although_a_third_of_the_vectors_tie(spark, search):
     values = np.random.default_rng(2).normal(size=(900, 7))
     values[::3] = values[0]
     vectors = dict(enumerate(values.tolist()))
     rows = frame(spark, "embeddings", vectors.items())
-    index = build_index(rows, SMALL_CELLS)
-    found = find_neighbours(index, rows.where("vec_id % 4 = 0"), SMALL_CELLS, len(index.tree.leaves))
+    index = build_index(rows, search)
+    found = find_neighbours(index, rows.where("vec_id % 4 = 0"), search, len(index.tree.leaves))
     assert sorted(found.collect()) == brute_force(vectors, range(0, 900, 4), 5)
 
 
