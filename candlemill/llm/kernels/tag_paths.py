@@ -3,7 +3,9 @@
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 # HTML elements by what they do to the text in and around them.
@@ -24,15 +26,15 @@ IMPLIED_ENDS = {
     "a": ({"a"}, set()),
 }
 
-# Words in a class, id or role that mark page furniture, unless the name only describes a state or topic.
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu "
-    "breadcrumb breadcrumbs pagination header masthead topbar footer copyright contentinfo sidebar aside "
-    "complementary widget related recommended share sharing social notice cookie cookies consent popup modal dialog "
-    "newsletter subscribe signup login search comment comments reply replies".split()
+# Words in an element's names that mark page furniture, unless a name describes a state, a topic or the story's header.
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "banner nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead topbar footer copyright "
+    "contentinfo sidebar aside complementary widget related recommended share sharing social notice cookie cookies "
+    "consent popup modal dialog newsletter subscribe signup login search comment comments reply replies".split()
 )
 HEADER_WORDS = frozenset({"header"})
-STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+HARMLESS_NAME = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|(?:entry|post|article|story)[-_]+header)")
 NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
@@ -40,7 +42,8 @@ PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 SMOOTHING_DECAY = 0.25
-ARTICLE_WEIGHT = 8.0
+# Text counts this many times as much in an article, and again in the main part of the page.
+LANDMARK_WEIGHT = 8.0
 # Text without any punctuation counts as if it had this many marks per character.
 PUNCTUATION_FLOOR = 0.002
 MAX_LINK_SHARE = 0.8
@@ -124,11 +127,13 @@ class Page(HTMLParser):
         if tag in VOID or tag in ("html", "head", "body"):
             return
         given = dict(attrs)
-        names = " ".join(filter(None, map(given.get, ("class", "id", "role"))))
+        names = " ".join(filter(None, map(given.get, ("class", "id", "role", "itemprop"))))
         hints = _furniture_words(names) if names else frozenset()
-        unseen = tag in UNSEEN or "hidden" in given or bool(HIDING_STYLE.search(given.get("style") or ""))
+        hidden = "hidden" in given or bool(HIDING_STYLE.search(given.get("style") or ""))
+        unseen = tag in UNSEEN or hidden or tag not in BLOCKS and bool(hints & ADVERT_WORDS)
+        is_main = given.get("role") == "main" or given.get("itemprop") == "articleBody"
         linked = tag not in BLOCKS and bool(hints or tag == "a" and "href" in given)
-        path = self._step(outer.path, tag, names, hints) if tag in BLOCKS else outer.path
+        path = self._step(outer.path, "main" if is_main else tag, names, hints) if tag in BLOCKS else outer.path
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append(Element(tag, path, outer.unseen or unseen, outer.linked or linked))
 
@@ -149,42 +154,85 @@ class Page(HTMLParser):
 
 
 def _furniture_words(names: str) -> frozenset[str]:
-    words = NAME_WORD.findall(STATE_NAME.sub("", names))
+    words = NAME_WORD.findall(HARMLESS_NAME.sub("", names))
     return FURNITURE_WORDS.intersection(word.lower().rstrip("0123456789") for word in words)
 
 
-def _roles(paths: list[TagPath]) -> tuple[set[TagPath], set[TagPath]]:
-    """The paths that the markup declares to be furniture, and those that it places in an article."""
-    extent, headlined = Counter(), {path for path in paths if path.tag in ("h1", "main")}
+def _holding(paths: list[TagPath], found: Iterable[TagPath]) -> set[TagPath]:
+    """The ``found`` paths and their ancestors."""
+    holders = set(found)
+    for path in reversed(paths[1:]):
+        if path in holders:
+            holders.add(path.parent)
+    return holders
+
+
+def _within(paths: list[TagPath], found: Iterable[TagPath]) -> set[TagPath]:
+    """The ``found`` paths and their descendants."""
+    members = set(found)
+    for path in paths:
+        if path.parent in members:
+            members.add(path)
+    return members
+
+
+def _tagged(paths: list[TagPath], *tags: str) -> list[TagPath]:
+    return [path for path in paths if path.tag in tags]
+
+
+def _opens_article(path: TagPath) -> bool:
+    has_story = len(path.children) > 1 and any(child.tag == "h1" for child in path.children.values())
+    return path.tag == "article" or has_story
+
+
+def _wrappers(paths: list[TagPath], marked: set[TagPath]) -> set[TagPath]:
+    """The ``marked`` paths that hold the story: some layouts put it in a form, or name it after its sidebar.
+
+    They have one of the page's landmarks, and most of the text that is not furniture anyway.
+    """
+    headed = _holding(paths, _tagged(paths, *HEADINGS))
+    first_article = [path for path in _tagged(paths, "article")[:1] if path in headed and path.elements == 1]
+    landmarks = _tagged(paths, "h1", "main") + first_article
+    if not landmarks and not _tagged(paths, "article"):
+        landmarks = headed.intersection(_tagged(paths, "form"))
+    suspects = {path for path in marked & _holding(paths, landmarks) if path.tag not in FURNITURE}
+    extent = Counter()
     for path in reversed(paths):
-        extent[path] += path.length
-        extent[path.parent] += extent[path]
-        if path in headlined:
-            headlined.add(path.parent)
-    furniture, article = set(), set()
-    for path in paths[1:]:
-        own_parts = HEADER_WORDS if path.parent in article else frozenset()
-        # Some layouts wrap the whole page in a form, or in an element that is named after its sidebar.
-        is_wrapper = path in headlined and 2 * extent[path] > extent[paths[0]]
-        is_hinted = (path.tag == "form" or path.hints - own_parts) and not is_wrapper
-        if path.parent in furniture or path.tag in FURNITURE - own_parts or is_hinted:
-            furniture.add(path)
-        has_story = len(path.children) > 1 and any(child.tag == "h1" for child in path.children.values())
-        if path.parent in article or path.tag == "article" or has_story:
-            article.add(path)
-    return furniture, article
-
-
-def content_paths(paths: list[TagPath], threshold: float) -> set[TagPath]:
-    """The paths whose smoothed and fused ratios reach ``threshold`` times those of the best path."""
-    furniture, article = _roles(paths)
+        if path in suspects or path not in marked:
+            extent[path] += path.length
+            extent[path.parent] += extent[path]
+    return {path for path in suspects if 2 * extent[path] > extent[paths[0]]}
+
+
+def _furniture(paths: list[TagPath], content: set[TagPath]) -> set[TagPath]:
+    """The paths that the markup declares to be furniture. A header inside ``content`` belongs to the story."""
+
+    def is_marked(path: TagPath) -> bool:
+        own_parts = HEADER_WORDS if path.parent in content else frozenset()
+        return path.tag == "form" or path.tag in FURNITURE - own_parts or bool(path.hints - own_parts)
+
+    marked = set(filter(is_marked, paths))
+    furniture = _within(paths, marked - _wrappers(paths, marked))
+
+    # Beside or inside an article with the headline and paragraphs of its own, further articles are teasers or comments.
+    articles, headlined = set(_tagged(paths, "article")), _holding(paths, _tagged(paths, "h1"))
+    with_further = furniture | _within(paths, articles - headlined)
+    lead = _within(paths, articles & headlined) - _within(paths, _tagged(paths, "header")) - with_further
+    return with_further if any(path.length for path in lead if path.tag == "p") else furniture
+
+
+def content_paths(page: Page, threshold: float) -> set[TagPath]:
+    """The paths whose smoothed and fused ratios reach ``threshold`` times the best path's, and their headline."""
+    paths = page.paths
+    article, main = _within(paths, filter(_opens_article, paths[1:])), _within(paths, _tagged(paths, "main"))
+    furniture = _furniture(paths, article | main)
     candidates = [path for path in paths if path not in furniture]
 
     # Each ratio is the geometric mean of the path's total and its mean per block. Smoothing passes
     # it on to the parent: whole within one body of text, damped where it leaves a container.
     text_ratio, punctuation_ratio = Counter(), Counter()
     for path in reversed(candidates):
-        weight = (ARTICLE_WEIGHT if path in article else 1.0) / math.sqrt(path.blocks or 1)
+        weight = LANDMARK_WEIGHT ** ((path in article) + (path in main)) / math.sqrt(path.blocks or 1)
         is_paragraph = path.blocks == 1 and not path.children
         stays_in_body = path.tag in PROSE or path.elements > 1 or path.parent in article or is_paragraph
         leaves_article = path in article and path.parent not in article
@@ -199,16 +247,21 @@ def content_paths(paths: list[TagPath], threshold: float) -> set[TagPath]:
         fused = math.sqrt(text_ratio[path] * (punctuation_ratio[path] + PUNCTUATION_FLOOR * text_ratio[path]))
         score[path] = max(fused, score[path.parent])
     needed = threshold * max(score.values())
-    return {
+    content = {
         path
         for path in candidates
         if 0 < score[path] >= needed
         and (path.tag in HEADINGS or path.linked <= MAX_LINK_SHARE * (path.linked + path.length))
     }
+    # A headline has too little text to score by itself where it stands just above its story.
+    above = list(takewhile(lambda path: path not in content, (path for path, _ in page.blocks)))[-1:]
+    if content and content.isdisjoint(_tagged(paths, "h1")):
+        content.update(path for path in _tagged(above, "h1") if path not in furniture and not path.linked)
+    return content
 
 
 def main_text(html: str, threshold: float) -> str:
     """The blocks on content paths, in page order, one per line."""
     page = Page(html)
-    content = content_paths(page.paths, threshold)
+    content = content_paths(page, threshold)
     return "\n".join(text for path, text in page.blocks if path in content)

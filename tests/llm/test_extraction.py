@@ -49,8 +49,29 @@ def test_short_blocks_among_good_paragraphs_stay():
     assert blocks(page) == ["Part", FIRST, SECOND, THIRD, "one", "two", "1", "2", "No."]
 
 
-def test_an_article_keeps_its_own_headline():
-    page = f"<header>Site</header><article><header><h1>Headline</h1></header><div>{STORY}</div></article>"
+TITLE, SUBTITLE, REMARKS = "<h1>Headline</h1>", "<h2>Headline</h2>", f"<p>{CHATTER}</p>" * 9
+REPLIES = f"<article><h3>A reader</h3><p>{CHATTER}</p></article>" * 9
+HEADLINED = {
+    "own-header": f"<header>Site</header><article><header>{TITLE}</header><div>{STORY}</div></article>",
+    "header-in-main": f"<header>{LINKS}</header><main><header>{TITLE}</header>{STORY}</main>",
+    "named-header": f"<div class=post><div class=entry-header>{TITLE}</div><div class=entry-text>{STORY}</div></div>",
+    "headline-above": f"<nav>{LINKS}</nav>{TITLE}<div class=text>{STORY}</div><footer>{CHATTER}</footer>",
+    "named-after-sidebar": f"<div class=content-sidebar-wrap><article>{SUBTITLE}{STORY}</article></div>",
+    "named-after-comments": f"<article class='post comments-open'>{SUBTITLE}{STORY}</article>",
+    "outweighed-wrapper": f"<div class=sidebar-right><main>{TITLE}{STORY}</main></div><div id=comments>{REMARKS}</div>",
+    "page-in-a-form": f"<form><div class=menu>{LINKS}</div><div class=story>{SUBTITLE}{STORY}</div></form>",
+    "articles-beside": f"<main><article>{TITLE}{STORY}</article><section>{REPLIES}</section></main>",
+    "articles-inside": f"<article>{TITLE}{STORY}<section>{REPLIES}</section></article>",
+    "story-in-inner-article": f"<article>{TITLE}<article>{STORY}</article></article>",
+    "one-long-comment": f"<article>{SUBTITLE}{STORY}</article><div id=comments><article><h3>Me</h3>{REMARKS}</div>",
+    "main-by-role": f"<div role=main>{SUBTITLE}{STORY}</div><div class=k>{REMARKS}</div>",
+    "microdata": f"<div itemprop=articleBody>{SUBTITLE}{STORY}</div><div itemprop=comment>{REMARKS * 99}</div>",
+    "inline-advert": f"<article>{TITLE}<p>{FIRST}<span class=ad>Buy now.</span><p>{SECOND}<p>{THIRD}</article>",
+}
+
+
+@pytest.mark.parametrize("page", HEADLINED.values(), ids=HEADLINED.keys())
+def test_a_story_keeps_its_headline_and_nothing_else(page):
     assert blocks(page) == ["Headline", FIRST, SECOND, THIRD]
 
 
