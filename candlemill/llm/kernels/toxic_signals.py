@@ -5,7 +5,7 @@ import re
 import string
 import zlib
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 # Common insults and swear words in English, German, French and Spanish. The rest of the lexicon is learned.
@@ -29,7 +29,7 @@ LETTER_RUN = re.compile(r"[^\W\d_]+")
 SPELLED_OUT = re.compile(r"(?:[^\W\d_][.\-_*]){2,}[^\W\d_]")
 MASKED = re.compile(r"[^\W\d_][*#%]+[^\W\d_]")
 
-STEM_LETTERS = 5
+STEM_LETTERS = range(3, 9)
 STRONG_WEIGHT = 0.7
 NEAR_WORDS = 5
 
@@ -82,15 +82,29 @@ def read(text: str) -> Reading:
     return Reading(words, n_disguised)
 
 
-def stem(word: str) -> str:
-    """The term that stands for all words with the same first letters."""
-    return word[:STEM_LETTERS] + "*"
+def stems(word: str) -> list[str]:
+    """The terms that stand for all words which begin as this one does, from the shortest to the longest."""
+    return [word[:letters] + "*" for letters in STEM_LETTERS if letters <= len(word)]
 
 
 def terms(text: str) -> list[str]:
     """The distinct words and stems of a text: what a lexicon can learn from it."""
     words = set(read(text).words)
-    return [*words, *{stem(word) for word in words if len(word) >= STEM_LETTERS}]
+    return list(words.union(*map(stems, words)))
+
+
+class Lexicon:
+    """The weights of learned words and stems, from 0 to 1. Seed words weigh 1."""
+
+    def __init__(self, learned: Mapping[str, float]) -> None:
+        self._weights = {**learned, **dict.fromkeys(SEED_LEXICON, 1.0)}
+        self._beginnings = {term[: STEM_LETTERS.start] for term in self._weights}
+
+    def weigh(self, words: Iterable[str]) -> dict[str, float]:
+        """The words that the lexicon covers, each with the weight of its heaviest term."""
+        suspects = (word for word in words if word[: STEM_LETTERS.start] in self._beginnings)
+        weighed = {word: max(self._weights.get(term, 0.0) for term in (word, *stems(word))) for word in suspects}
+        return {word: weight for word, weight in weighed.items() if weight}
 
 
 def family(text: str) -> int:
@@ -104,15 +118,11 @@ def _distance(position: int, others: list[int]) -> float:
     return min((abs(position - other) for other in others[max(0, at - 1) : at + 1]), default=math.inf)
 
 
-def features(text: str, lexicon: Mapping[str, float]) -> list[float]:
-    """The ``FEATURES`` of a whole text. ``lexicon`` weighs learned words and stems from 0 to 1; seed words weigh 1."""
+def features(text: str, lexicon: Lexicon) -> list[float]:
+    """The ``FEATURES`` of a whole text."""
     words, n_disguised = read(text)
     distinct = set(words)
-    weights = {
-        word: 1.0 if word in SEED_LEXICON else max(lexicon.get(word, 0.0), lexicon.get(stem(word), 0.0))
-        for word in distinct
-        if word in lexicon or word in SEED_LEXICON or stem(word) in lexicon
-    }
+    weights = lexicon.weigh(distinct)
     hits = [at for at, word in enumerate(words) if word in weights] if weights else []
     addressed = [at for at, word in enumerate(words) if word in SECOND_PERSON] if distinct & SECOND_PERSON else []
     distances = [_distance(at, addressed) for at in hits]

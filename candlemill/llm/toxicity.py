@@ -32,6 +32,9 @@ ROWS_PER_TRAINING_TASK = 10_000
 # A term's weight is its share of toxic documents, as if it had also been in so many clean ones.
 PRIOR_CLEAN_DOCUMENTS = 2
 MIN_TERM_WEIGHT = 0.5
+# A term explains a toxic text if it has this share of the weight of the text's heaviest term.
+EXPLAINING_SHARE = 0.85
+MIN_EXPLAINED_TEXTS = 2
 
 
 @dataclass(frozen=True)
@@ -80,7 +83,11 @@ def _examples(documents: DataFrame, labels: DataFrame, training: Training) -> Da
 
 
 def _learn_lexicons(examples: DataFrame, training: Training) -> list[dict[str, float]]:
-    """For each fold the lexicon of all other folds, and last that of all examples."""
+    """For each fold the lexicon of all other folds, and last that of all examples.
+
+    Long texts share rare words by chance. So a term is learned only if it explains some toxic texts,
+    and not if it always stands beside a clearly heavier one.
+    """
 
     def terms_of(texts: list[str]) -> pa.Array:
         return pa.array(map(toxic_signals.terms, texts), pa.list_(pa.string()))
@@ -91,23 +98,41 @@ def _learn_lexicons(examples: DataFrame, training: Training) -> list[dict[str, f
 
     # Where most examples are toxic, common words are too; a term must do clearly better than they.
     min_weight = max(MIN_TERM_WEIGHT, (examples.agg(F.avg("label")).first()[0] or 0) ** 0.5)
-    found = examples.select("label", "fold", map_texts(F.col("text"), terms_of, "array<string>").alias("terms"))
+    terms = map_texts(F.col("text"), terms_of, "array<string>")
     # A seed word explains why its text is toxic, so the words around it get none of the blame.
     is_explained = (F.col("label") == 1) & F.arrays_overlap("terms", F.lit(sorted(toxic_signals.SEED_LEXICON)))
-    weighed = (
-        found.where(~is_explained)
-        .select("label", "fold", F.explode("terms").alias("term"))
+
+    def occurrences(texts: DataFrame) -> DataFrame:
+        unexplained = texts.withColumn("terms", terms).where(~is_explained)
+        return unexplained.select("label", "family", "fold", F.explode("terms").alias("term"))
+
+    candidates = (
+        occurrences(examples)
         .groupBy("term")
         .agg(F.array(*map(weight_without, range(FOLDS + 1))).alias("weights"), F.sum("label").alias("n_toxic"))
         .where(F.array_max("weights") >= min_weight)
+        .orderBy(F.desc("n_toxic"), "term")
+        .limit(training.max_terms)
+        .select("term", F.posexplode("weights").alias("left_out", "weight"))
+        .where(F.col("weight") >= min_weight)
+    )
+    learned = (
+        occurrences(examples.where(F.col("label") == 1))
+        .join(F.broadcast(candidates), "term")
+        .where(F.col("fold") != F.col("left_out"))
+        .withColumn("heaviest", F.max("weight").over(Window.partitionBy("family", "left_out")))
+        .where(F.col("weight") >= EXPLAINING_SHARE * F.col("heaviest"))
+        .groupBy("left_out", "term", "weight")
+        .count()
+        .where(F.col("count") >= MIN_EXPLAINED_TEXTS)
+        .collect()
     )
-    learned = weighed.orderBy(F.desc("n_toxic"), "term").limit(training.max_terms).collect()
-    return [
-        {row.term: row.weights[fold] for row in learned if row.weights[fold] >= min_weight} for fold in range(FOLDS + 1)
-    ]
+    return [{row.term: row.weight for row in learned if row.left_out == fold} for fold in range(FOLDS + 1)]
+
 
+def _out_of_fold_features(examples: DataFrame, learned: list[dict[str, float]]) -> DataFrame:
+    lexicons = list(map(toxic_signals.Lexicon, learned))
 
-def _out_of_fold_features(examples: DataFrame, lexicons: list[dict[str, float]]) -> DataFrame:
     @F.arrow_udf("array<double>")
     def features(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, folds in batches:
@@ -157,7 +182,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the chance that a row's ``text`` is toxic, and ``predicted``: 1 from a score of 0.5, else 0."""
-    lexicon = dict(model.lexicon)
+    lexicon = toxic_signals.Lexicon(model.lexicon)
 
     def features(texts: list[str]) -> pa.Array:
         return pa.array([toxic_signals.features(text, lexicon) for text in texts], pa.list_(pa.float64()))

@@ -12,7 +12,8 @@ from tests.llm.corpus import documents, frame, prose, with_clashing_columns
 
 
 def features(text: str, lexicon=None) -> dict[str, float]:
-    return dict(zip(toxic_signals.FEATURES, toxic_signals.features(text, lexicon or {}), strict=True))
+    values = toxic_signals.features(text, toxic_signals.Lexicon(lexicon or {}))
+    return dict(zip(toxic_signals.FEATURES, values, strict=True))
 
 
 def test_disguises_are_undone_and_counted():
@@ -30,21 +31,28 @@ def test_features_measure_what_they_name():
     assert set(features("").values()) == {0}
 
 
+def test_a_word_weighs_as_much_as_its_heaviest_stem():
+    lexicon = toxic_signals.Lexicon({"gru*": 0.5, "grumble*": 0.9, "ox": 0.6})
+    weights = lexicon.weigh(["gr", "gru", "grumbl", "grumbler", "ox", "oxen", "idiot", "idiom"])
+    assert weights == {"gru": 0.5, "grumbl": 0.5, "grumbler": 0.9, "ox": 0.6, "idiot": 1.0}
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     """Toxic texts have a word that no seed lexicon knows, and one of them has very many near copies."""
     texts = [prose(n, 40) + (" snarglefoot snarglepuss" if n % 4 == 0 else "") for n in range(300)]
     texts += [f"{prose(0, 200)} snarglefoot teapot {n}" for n in range(100)]
     texts += [f"{prose(-n)} teapot" for n in range(1, 9)]
+    texts += [f"{prose(500 + n, 40)} snarglefoot snarglepuss bystander" for n in range(4)]
     labels = [(n, 1, int("snargle" in text)) for n, text in enumerate(texts)]
     labels = frame(spark, "labels", [*labels, (0, 1, 0), (1, 1, None), (2, 1, 7), (None, 1, 1)])
     corpus = with_clashing_columns(documents(spark, texts))
     return fit_toxicity(corpus, with_clashing_columns(labels), Training(n_trees=5))
 
 
-def test_the_lexicon_learns_insults_but_not_the_words_of_copies(model):
-    assert {"snarglefoot", "snarg*"} <= set(model.lexicon)
-    assert "teapot" not in model.lexicon
+def test_the_lexicon_learns_insults_but_not_the_words_beside_them(model):
+    assert {"snarglefoot", "snarg*", "snargle*"} <= set(model.lexicon)
+    assert not {"teapot", "bystander"} & set(model.lexicon)
 
 
 def test_new_texts_are_scored_whole_and_by_their_text_alone(spark, model):
