@@ -66,7 +66,8 @@ def test_subtrees_refine_a_coarse_top_within_their_bytes_and_spare_comparisons(s
     assert tight.tree.centres.nbytes - top.tree.centres.nbytes <= 20_000
     assert deep.sizes[deep.tree.leaves].sum() == 4000
     assert compared_rows(deep) < compared_rows(top) / 2
-    assert recall(find_neighbours(deep, asked, COARSE_TOP).collect(), brute_force(vectors, range(0, 4000, 20), 5)) >= 0.9
+    found = find_neighbours(deep, asked, COARSE_TOP).collect()
+    assert recall(found, brute_force(vectors, range(0, 4000, 20), 5)) >= 0.9
 
 
 @pytest.mark.parametrize("search", [SMALL_CELLS, COARSE_TOP], ids=["top-only", "with-subtrees"])
