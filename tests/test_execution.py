@@ -141,7 +141,8 @@ def test_lookups_split_a_key_that_is_hot_on_either_side(spark, unaided, n_reques
 
 
 def test_recommendations_split_a_hot_symbol(spark, unaided):
-    signals = scored_bars(spark, 3_000, "if(id < 2900, 'HOT', string(id))", "id % 50").withColumnRenamed("id", "line_no")
+    bars = scored_bars(spark, 3_000, "if(id < 2900, 'HOT', string(id))", "id % 50")
+    signals = bars.withColumnRenamed("id", "line_no")
     domains = spark.createDataFrame([("HOT", "hot.example")], "symbol string, web_domain string")
     counts = rows_per_task(serving.recommendations(signals, domains))
     assert sum(counts) == 2 * 3_000 > 3 * max(counts)
