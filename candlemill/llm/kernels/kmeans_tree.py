@@ -11,6 +11,8 @@ import pyarrow as pa
 LLOYD_ROUNDS = 10
 # Uneven clusters take more nodes than even ones; a tree may have this many for each leaf's worth of rows.
 NODES_PER_LEAF = 4
+# A bin's best rows are expected this many standard deviations beyond its centre, in the query's direction.
+REACH_DEVIATIONS = 3.0
 SCORES_AT_ONCE = 2_000_000
 # Far more than the relative rounding error of a matrix product.
 ROUNDING_MARGIN = 1e-11
@@ -37,9 +39,13 @@ def _k_means(vectors: np.ndarray, count: int, random: np.random.Generator) -> np
 
 
 class Tree(NamedTuple):
-    """Nodes by number, the root first. A node's ``children`` are consecutive; ``leaves`` are in depth-first order."""
+    """Nodes by number, the root first. A node's ``children`` are consecutive; ``leaves`` are in depth-first order.
+
+    ``spreads`` has the standard deviation of each node's rows along an average direction.
+    """
 
     centres: np.ndarray
+    spreads: np.ndarray
     children: list[range]
     leaves: list[int]
 
@@ -51,6 +57,7 @@ class Tree(NamedTuple):
             {
                 "node": nodes,
                 "centre": list(self.centres),
+                "spread": self.spreads,
                 "first_child": [below.start for below in self.children],
                 "n_children": [len(below) for below in self.children],
                 "turn": [turns.get(node) for node in nodes],
@@ -64,13 +71,14 @@ class Tree(NamedTuple):
         spans = zip(nodes["first_child"].to_pylist(), nodes["n_children"].to_pylist())
         return cls(
             matrix(nodes["centre"], len(nodes["centre"][0])),
+            nodes["spread"].to_numpy(),
             [range(first, first + count) for first, count in spans],
             nodes.drop_null().sort_by("turn")["node"].to_pylist(),
         )
 
     def with_subtrees(self, subtrees: Mapping[int, "Tree"]) -> "Tree":
         """This tree with some leaves turned into the roots of ``subtrees``."""
-        centres, children, leaves = [self.centres], list(self.children), []
+        centres, spreads, children, leaves = [self.centres], [self.spreads], list(self.children), []
         for leaf in self.leaves:
             if leaf not in subtrees or not subtrees[leaf].children[0]:
                 leaves.append(leaf)
@@ -79,8 +87,9 @@ class Tree(NamedTuple):
             children[leaf], *lower = (range(below.start + shift, below.stop + shift) for below in subtree.children)
             children += lower
             centres.append(subtree.centres[1:])
+            spreads.append(subtree.spreads[1:])
             leaves += [node + shift for node in subtree.leaves]
-        return Tree(np.vstack(centres), children, leaves)
+        return Tree(np.vstack(centres), np.concatenate(spreads), children, leaves)
 
     def assign(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always going to the closest centre."""
@@ -94,12 +103,17 @@ class Tree(NamedTuple):
         return reached
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, as a priority queue of unexplored branches yields them: largest inner product first."""
-        queue = [(0.0, 0)]
+        """All leaves, as a priority queue of unexplored branches yields them: largest likely inner product first.
+
+        By its centre alone, a wide branch would wait behind all the narrow bins of its neighbour.
+        """
+        queue, reach = [(0.0, 0)], REACH_DEVIATIONS * np.linalg.norm(query)
         while queue:
             node = heapq.heappop(queue)[1]
             if below := self.children[node]:
-                for entry in zip((-self.centres[below.start : below.stop] @ query).tolist(), below):
+                span = slice(below.start, below.stop)
+                promises = self.centres[span] @ query + reach * self.spreads[span]
+                for entry in zip((-promises).tolist(), below):
                     heapq.heappush(queue, entry)
             else:
                 yield node
@@ -129,8 +143,10 @@ def grow(sample: np.ndarray, branching: int, leaf_rows: int) -> Tree:
     """
     random, max_nodes = np.random.default_rng(0), NODES_PER_LEAF * len(sample) // leaf_rows
     centres, children, leaves, pending = [np.zeros(sample.shape[1])], [range(0)], [], [(0, sample)]
+    spreads = {}
     while pending:
         node, vectors = pending.pop()
+        spreads[node] = np.linalg.norm(vectors - centres[node]) / max(vectors.size, 1) ** 0.5
         count = min(branching, -(-len(vectors) // leaf_rows), max_nodes - len(centres))
         found = _k_means(vectors, count, random) if count > 1 else ()
         labels = _closest(vectors, found) if len(found) > 1 else ()
@@ -141,7 +157,7 @@ def grow(sample: np.ndarray, branching: int, leaf_rows: int) -> Tree:
         pending.extend((child, vectors[labels == label]) for label, child in enumerate(children[node]))
         centres.extend(found)
         children.extend([range(0)] * len(found))
-    return Tree(np.array(centres), children, leaves)
+    return Tree(np.array(centres), np.array([spreads[node] for node in range(len(centres))]), children, leaves)
 
 
 class Vectors(NamedTuple):

@@ -35,7 +35,7 @@ from candlemill.scratch import materialize, scratch_path, scratch_scope
 QUERIES_AT_ONCE = 256
 
 _CELL = ("shard", "slice", "block")
-_SUBTREE_NODES = "node long, centre array<double>, first_child long, n_children long, turn long, root int"
+_NODES = "node long, centre array<double>, spread double, first_child long, n_children long, turn long"
 
 
 @dataclass(frozen=True)
@@ -131,7 +131,7 @@ def _subtrees(top: Index, search: Search) -> dict[int, Tree]:
     # The top's sample bounds its leaves, and so this broadcast.
     offered = top.rows.join(F.broadcast(top.rows.sparkSession.createDataFrame(wanted)), "leaf")
     drawn = offered.where(unit_interval(F.xxhash64("leaf", "vec_id")) < F.col("share"))
-    nodes = drawn.groupBy("leaf").applyInArrow(grow, _SUBTREE_NODES).toArrow().combine_chunks()
+    nodes = drawn.groupBy("leaf").applyInArrow(grow, f"{_NODES}, root int").toArrow().combine_chunks()
     by_root = group_rows(nodes["root"].to_numpy(), np.arange(len(nodes)))
     return {root: Tree.from_table(nodes.take(rows)) for root, rows in by_root.items()}
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from candlemill.llm import queries
+from candlemill.llm.kernels.kmeans_tree import Tree
 from candlemill.llm.neighbours import Search, build_index, calibrate, find_neighbours
 from tests.llm.corpus import frame, with_clashing_columns
 
@@ -50,6 +51,13 @@ def test_clustered_vectors_of_any_length_need_few_leaves(spark):
     assert recall(found, brute_force(vectors, range(0, 3000, 10), 5)) >= 0.9
 
 
+def test_a_wide_branch_is_opened_before_the_poor_bins_of_its_neighbour():
+    centres = np.array([[0.0], [0.8], [0.5], [0.9], [0.7], [0.85], [0.15]])
+    spreads = np.array([0, 0.1, 0.2, 0, 0, 0, 0])
+    tree = Tree(centres, spreads, [range(1, 3), range(3, 5), range(5, 7), *[range(0)] * 4], [3, 4, 5, 6])
+    assert list(tree.best_bins(np.array([3.0]))) == [3, 5, 4, 6]
+
+
 def test_subtrees_refine_a_coarse_top_within_their_bytes_and_spare_comparisons(spark):
     random = np.random.default_rng(3)
     values = random.normal(size=(200, 12))[random.integers(200, size=4000)] + 0.1 * random.normal(size=(4000, 12))
