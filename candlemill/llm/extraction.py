@@ -2,7 +2,7 @@
 
 Within a page, the text length and punctuation of all blocks are added up per root-to-leaf tag path.
 These ratios are smoothed over related paths, fused into one score and held against the best path's.
-Paths that the markup declares to be furniture, such as menus, adverts and reader comments, score
+Paths that the markup shows to be furniture, such as menus, adverts and runs of signed comments, score
 nothing. A page needs no other page, so nothing is shuffled.
 """
 

@@ -35,6 +35,7 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
 )
 HEADER_WORDS = frozenset({"header"})
 HARMLESS_NAME = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|(?:entry|post|article|story)[-_]+header)")
+STORY_NAME = re.compile(r"(?<!\S)(?:entry|post|article|story)[-_]*(?:body|content|text)(?!\S)", re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
@@ -42,21 +43,24 @@ PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 SMOOTHING_DECAY = 0.25
-# Text counts this many times as much in an article, and again in the main part of the page.
+# Text counts this many times as much in an article, again under a headline, and again in the page's main part.
 LANDMARK_WEIGHT = 8.0
 # Text without any punctuation counts as if it had this many marks per character.
 PUNCTUATION_FLOOR = 0.002
 MAX_LINK_SHARE = 0.8
+MAX_BYLINE_LENGTH = 60
 
 
 class TagPath:
     """One sequence of block elements from the root, with totals over the blocks of text that end it.
 
     Inline markup does not lengthen a path, so that a paragraph is kept or dropped as a whole.
+    ``first`` and ``last`` count the blocks of the page that come before its first and its last element.
     """
 
-    def __init__(self, parent: "TagPath | None", tag: str, hints: frozenset[str]) -> None:
-        self.parent, self.tag, self.hints = parent, tag, hints
+    def __init__(self, parent: "TagPath | None", tag: str, hints: frozenset[str], named: bool, first: int) -> None:
+        self.parent, self.tag, self.hints, self.named = parent, tag, hints, named
+        self.first = self.last = first
         self.children: dict[tuple, TagPath] = {}
         self.elements = self.blocks = self.length = self.linked = self.punctuation = 0
 
@@ -75,7 +79,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__()
-        self.paths = [TagPath(None, "body", frozenset())]
+        self.paths = [TagPath(None, "body", frozenset(), False, 0)]
         self.blocks: list[tuple[TagPath, str]] = []
         self._open = [Element("", self.paths[0], False, False)]
         self._depths: dict[str, list[int]] = {}
@@ -109,10 +113,11 @@ class Page(HTMLParser):
         """The path one element further. Containers differ by their names or, lacking any, by their place."""
         kind = (re.sub(r"\d+", "", names) or len(parent.children)) if tag in CONTAINERS else None
         if (tag, kind, hints) not in parent.children:
-            self.paths.append(TagPath(parent, tag, hints))
+            self.paths.append(TagPath(parent, tag, hints, bool(names), len(self.blocks)))
             parent.children[tag, kind, hints] = self.paths[-1]
         path = parent.children[tag, kind, hints]
         path.elements += 1
+        path.last = len(self.blocks)
         return path
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -154,7 +159,7 @@ class Page(HTMLParser):
 
 
 def _furniture_words(names: str) -> frozenset[str]:
-    words = NAME_WORD.findall(HARMLESS_NAME.sub("", names))
+    words = [] if STORY_NAME.search(names) else NAME_WORD.findall(HARMLESS_NAME.sub("", names))
     return FURNITURE_WORDS.intersection(word.lower().rstrip("0123456789") for word in words)
 
 
@@ -180,9 +185,62 @@ def _tagged(paths: list[TagPath], *tags: str) -> list[TagPath]:
     return [path for path in paths if path.tag in tags]
 
 
-def _opens_article(path: TagPath) -> bool:
-    has_story = len(path.children) > 1 and any(child.tag == "h1" for child in path.children.values())
-    return path.tag == "article" or has_story
+def _headline(path: TagPath) -> TagPath | None:
+    """The ``h1`` among several children. One that is all link is more often the name of the site."""
+    headlines = (child for child in path.children.values() if child.tag == "h1" and child.length)
+    return next(headlines, None) if len(path.children) > 1 else None
+
+
+def _is_byline(path: TagPath) -> bool:
+    """Whether a path has short lines with links, which are not marked up as paragraphs."""
+    return path.tag != "p" and path.linked > 0 and path.linked + path.length <= MAX_BYLINE_LENGTH * path.blocks
+
+
+def _is_signed(path: TagPath) -> bool:
+    """Whether each of a container's elements has one byline and some other text."""
+    parts = [part for part in (path, *path.children.values()) if part.blocks and part.tag not in HEADINGS]
+    n_bylines = sum(part.blocks for part in parts if _is_byline(part))
+    has_texts = sum(part.blocks for part in parts) >= 2 * n_bylines
+    return n_bylines == path.elements and has_texts and not _headline(path)
+
+
+def _threads(paths: list[TagPath]) -> set[TagPath]:
+    """Runs of signed posts of one form that follow some prose, with their container if it only adds a heading."""
+
+    def form(post: TagPath) -> object:
+        return post if post.named else tuple(child.tag for child in post.children.values())
+
+    prose = (path for path in paths if path.length > path.linked and path.tag not in HEADINGS and not _is_byline(path))
+    first_prose, found = min((path.first for path in prose), default=math.inf), set()
+    for path in {container.parent for container in _tagged(paths, "div")}:
+        parts = [child for child in path.children.values() if child.tag not in HEADINGS]
+        signed = [part for part in _tagged(parts, "div") if part.first > first_prose and _is_signed(part)]
+        alike = Counter(form(post) for post in signed)
+        if posts := [post for post in signed if post.elements > 1 or alike[form(post)] > 1]:
+            is_bare = path.parent and posts == parts and not path.blocks and not _headline(path)
+            found.update([path] if is_bare else posts)
+    return found
+
+
+def _margins(paths: list[TagPath], text_ratio: Counter) -> set[TagPath]:
+    """Where a headline stands directly in what frames the whole page: the containers above it and below its story.
+
+    Nameless containers that follow a story in a container may be more of it.
+    """
+    frame, filled = paths[0], _holding(paths, (path for path in paths if path.blocks))
+    while len(parts := [child for child in frame.children.values() if child in filled]) == 1 and parts[0].tag == "div":
+        frame = parts[0]
+    headline = _headline(frame)
+    if not headline or not headline.first:
+        return set()
+    below = [part for part in parts if part.last > headline.first and part.tag not in HEADINGS]
+    story = max(below, key=text_ratio.__getitem__, default=headline)
+    end = max(part.last for part in (story, *below) if part is story or part.tag == "p")
+    return {
+        part
+        for part in _tagged(parts, *CONTAINERS)
+        if part.last < headline.first or part.first > end and (part.named or story.tag not in CONTAINERS)
+    }
 
 
 def _wrappers(paths: list[TagPath], marked: set[TagPath]) -> set[TagPath]:
@@ -205,7 +263,7 @@ def _wrappers(paths: list[TagPath], marked: set[TagPath]) -> set[TagPath]:
 
 
 def _furniture(paths: list[TagPath], content: set[TagPath]) -> set[TagPath]:
-    """The paths that the markup declares to be furniture. A header inside ``content`` belongs to the story."""
+    """The paths that the markup shows to be furniture. A header inside ``content`` belongs to the story."""
 
     def is_marked(path: TagPath) -> bool:
         own_parts = HEADER_WORDS if path.parent in content else frozenset()
@@ -213,6 +271,7 @@ def _furniture(paths: list[TagPath], content: set[TagPath]) -> set[TagPath]:
 
     marked = set(filter(is_marked, paths))
     furniture = _within(paths, marked - _wrappers(paths, marked))
+    furniture |= _within(paths, _threads([path for path in paths if path not in furniture]))
 
     # Beside or inside an article with the headline and paragraphs of its own, further articles are teasers or comments.
     articles, headlined = set(_tagged(paths, "article")), _holding(paths, _tagged(paths, "h1"))
@@ -224,7 +283,9 @@ def _furniture(paths: list[TagPath], content: set[TagPath]) -> set[TagPath]:
 def content_paths(page: Page, threshold: float) -> set[TagPath]:
     """The paths whose smoothed and fused ratios reach ``threshold`` times the best path's, and their headline."""
     paths = page.paths
-    article, main = _within(paths, filter(_opens_article, paths[1:])), _within(paths, _tagged(paths, "main"))
+    headlined = _within(paths, filter(_headline, paths[1:]))
+    declared, main = (_within(paths, _tagged(paths, tag)) for tag in ("article", "main"))
+    article = declared | headlined
     furniture = _furniture(paths, article | main)
     candidates = [path for path in paths if path not in furniture]
 
@@ -232,7 +293,8 @@ def content_paths(page: Page, threshold: float) -> set[TagPath]:
     # it on to the parent: whole within one body of text, damped where it leaves a container.
     text_ratio, punctuation_ratio = Counter(), Counter()
     for path in reversed(candidates):
-        weight = LANDMARK_WEIGHT ** ((path in article) + (path in main)) / math.sqrt(path.blocks or 1)
+        landmarks = (path in declared) + (path in headlined) + (path in main)
+        weight = LANDMARK_WEIGHT**landmarks / math.sqrt(path.blocks or 1)
         is_paragraph = path.blocks == 1 and not path.children
         stays_in_body = path.tag in PROSE or path.elements > 1 or path.parent in article or is_paragraph
         leaves_article = path in article and path.parent not in article
@@ -242,10 +304,10 @@ def content_paths(page: Page, threshold: float) -> set[TagPath]:
             ratio[path.parent] += passed_on * ratio[path]
 
     # A path also scores what its ancestors do, which keeps the headings, lists and tables among good paragraphs.
-    score = Counter()
+    score, margins = Counter(), _margins(paths, text_ratio)
     for path in candidates:
         fused = math.sqrt(text_ratio[path] * (punctuation_ratio[path] + PUNCTUATION_FLOOR * text_ratio[path]))
-        score[path] = max(fused, score[path.parent])
+        score[path] = fused if path in margins else max(fused, score[path.parent])
     needed = threshold * max(score.values())
     content = {
         path

@@ -51,6 +51,7 @@ def test_short_blocks_among_good_paragraphs_stay():
 
 TITLE, SUBTITLE, REMARKS = "<h1>Headline</h1>", "<h2>Headline</h2>", f"<p>{CHATTER}</p>" * 9
 REPLIES = f"<article><h3>A reader</h3><p>{CHATTER}</p></article>" * 9
+THREAD = "<h3>Your views</h3>" + f"<div><div><a href=/u>A reader</a> on Monday</div><p>{CHATTER}</p></div>" * 9
 HEADLINED = {
     "own-header": f"<header>Site</header><article><header>{TITLE}</header><div>{STORY}</div></article>",
     "header-in-main": f"<header>{LINKS}</header><main><header>{TITLE}</header>{STORY}</main>",
@@ -67,6 +68,14 @@ HEADLINED = {
     "main-by-role": f"<div role=main>{SUBTITLE}{STORY}</div><div class=k>{REMARKS}</div>",
     "microdata": f"<div itemprop=articleBody>{SUBTITLE}{STORY}</div><div itemprop=comment>{REMARKS * 99}</div>",
     "inline-advert": f"<article>{TITLE}<p>{FIRST}<span class=ad>Buy now.</span><p>{SECOND}<p>{THIRD}</article>",
+    "body-named-after-sharing": f"<article>{TITLE}<div class='article-body share-enabled'>{STORY}</div></article>",
+    "nameless-thread-beside": f"<div>{SUBTITLE}{STORY}</div><div>{THREAD}</div>",
+    "nameless-thread-inside": f"<div>{TITLE}{STORY}<div>{THREAD}</div></div>",
+    "thread-of-one-class": f"<div>{TITLE}{STORY}<div>{THREAD.replace('<div><div>', '<div class=k><div>')}</div></div>",
+    "remarks-in-main": f"<main><article>{TITLE}{STORY}</article><section>{REMARKS * 9}</section></main>",
+    "site-name": f"<div><h1><a href=/>Site</a></h1><p>{CHATTER[:90]}</div><div>{SUBTITLE}{STORY}</div>",
+    "flat": f"<div>{LINKS}</div><div>We count visits.</div>{TITLE}{STORY}<div><p>Made with care, since 1999.</div>",
+    "one-frame": f"<div><div>We count visits.</div>{TITLE}<div class=kq>{STORY}</div><div class=zz>Bye.</div></div>",
 }
 
 
@@ -75,6 +84,27 @@ def test_a_story_keeps_its_headline_and_nothing_else(page):
     assert blocks(page) == ["Headline", FIRST, SECOND, THIRD]
 
 
+@pytest.mark.parametrize(
+    "story",
+    [
+        f"<div>{STORY}</div><div><p>See <a href=/a>this</a>.</div><div><p>See <a href=/a>this</a>.</div>",
+        f"{STORY}<div class=box>See <a href=/a>this</a>.</div><p>See this.",
+        f"{STORY}<ul>{'<li>See <a href=/a>this</a>.' * 2}</ul>",
+    ],
+    ids=["sections", "box-between-paragraphs", "list"],
+)
+def test_the_short_last_parts_of_a_story_in_the_frame_of_the_page_stay(story):
+    page = f"<div><div>{LINKS}</div>{TITLE}{story}</div>"
+    assert blocks(page) == ["Headline", FIRST, SECOND, THIRD, "See this.", "See this."]
+
+
+def test_signed_texts_that_follow_no_story_are_no_comments():
+    byline = "<div>By <a href=/w>a writer</a></div>"
+    page = f"<div class=notice>{CHATTER}</div><div>{byline}{STORY}</div><div><div>{LINKS}</div><p>All ours.</div>"
+    assert blocks(page) == ["By a writer", FIRST, SECOND, THIRD]
+    assert blocks(f"<div class=post>{byline}<p>{FIRST}</div>" * 2) == ["By a writer", FIRST] * 2
+
+
 def test_inline_markup_references_and_white_space_are_resolved():
     page = "<p> A &amp;amp; <b>b</b><i>c</i>\n\t<a href=x>d</a>&#x20AC;&nbsp;&lt;p&gt; 1 < 2, <!-- no -->yes. "
     assert blocks(page + "<p><b>Open") == ["A &amp; bc d€ <p> 1 < 2, yes.", "Open"]
