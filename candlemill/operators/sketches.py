@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlemill.config import BAR_KEY, MAX_CURVE_ROWS
 from candlemill.kernels import holding
 from candlemill.operators.curves import bucket_charts, summarize_returns
-from candlemill.operators.groups import tasks_for
+from candlemill.operators.groups import WIDE_ROWS_PER_TASK, tasks_for
 from candlemill.operators.series import arrange
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -48,7 +48,7 @@ def return_percentiles(bucketed: DataFrame, fan_in: int = MERGE_FAN_IN) -> DataF
     schema = "n bigint, profile array<double>"
     profiles = summarize_returns(series, bucket_charts(), holding.profiles, schema, PROFILE_BLOCK_ROWS)
     profiles = profiles.select(*point, F.spark_partition_id().alias("branch"), "n", "profile")
-    last_branch = max(tasks_for(bucketed.sparkSession, series.sizes.n_rows) - 1, 1)
+    last_branch = max(tasks_for(bucketed.sparkSession, series.sizes.n_rows, WIDE_ROWS_PER_TASK) - 1, 1)
     while last_branch:
         last_branch //= fan_in
         profiles = profiles.withColumn("branch", F.expr(f"branch div {fan_in}"))
