@@ -6,7 +6,8 @@ not import from it.
 
 from pyspark import cloudpickle
 
-from candlemill.kernels import holding, recurrence
+from candlemill.kernels import holding, recurrence, splits
 
 cloudpickle.register_pickle_by_value(holding)
 cloudpickle.register_pickle_by_value(recurrence)
+cloudpickle.register_pickle_by_value(splits)
