@@ -4,7 +4,6 @@ Every function takes a labelled panel that has been written to a table.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlemill.config import BUY_SHARE, EVALUATION, HORIZONS, TRAINING, Horizon, Period
 from candlemill.models.features import has_clean_label, is_complete, training_matrix
-from candlemill.models.forest import Forests, ForestSettings, fit_forest, with_probability
+from candlemill.models.forest import Forests, ForestSettings, fit_depths, fit_forest, with_probability
 from candlemill.models.metrics import classification_metrics
 from candlemill.operators.joins import lookup
 from candlemill.operators.quantiles import quantiles
@@ -103,11 +102,12 @@ def tune_depth(
     spark = panel.sparkSession
     last_year = Period(date(training.last.year, 1, 1), training.last)
     fitting = training.before(last_year)
+    fits = (partial(fit_depths, panel.where(has_clean_label(h, fitting)), h, depths, settings) for h in HORIZONS)
+    models = dict(zip(HORIZONS, side_by_side(spark, fits)))
 
     def validate(horizon: Horizon, depth: int) -> DataFrame:
-        model = fit_forest(panel.where(has_clean_label(horizon, fitting)), horizon, replace(settings, depth=depth))
         held_out = panel.where(is_complete(horizon) & has_clean_label(horizon, last_year))
-        return with_probability(held_out, horizon, model, "probability").select(
+        return with_probability(held_out, horizon, models[horizon][depth], "probability").select(
             "id",
             F.lit(horizon.name).alias("horizon"),
             F.lit(depth).alias("max_depth"),
