@@ -12,6 +12,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 PROFILE_POINTS = 400
 _PROFILE_RANKS = (np.arange(PROFILE_POINTS) + 0.5) / PROFILE_POINTS
 
+# Pieces are unpacked about so many bars at a time, however many a batch brings.
+UNPACKED_BARS = 100_000
+
 Summarize = Callable[[np.ndarray], dict[str, np.ndarray | pa.Array]]
 
 
@@ -36,6 +39,15 @@ def summarize_pieces(
     A piece has its ordered ``bars`` and any columns to group by. A bar whose curve is null only
     lends its close. Where bars have ``spy_close``, its return is taken off theirs.
     """
+    lengths = pieces["bars"].value_lengths().to_numpy()
+    _, firsts, counts = np.unique((np.cumsum(lengths) - 1) // UNPACKED_BARS, return_index=True, return_counts=True)
+    for first, count in zip(firsts, counts):
+        yield from _summarize_slice(pieces.slice(first, count), charts, summarize, block_rows)
+
+
+def _summarize_slice(
+    pieces: pa.RecordBatch, charts: Sequence[Chart], summarize: Summarize, block_rows: int
+) -> Iterator[pa.RecordBatch]:
     by = [name for name in pieces.column_names if name != "bars"]
     bars = pa.Table.from_struct_array(pieces["bars"].flatten())
     lengths = pieces["bars"].value_lengths().to_numpy()
