@@ -20,6 +20,7 @@ ORIGIN_SCHEMA = "msg_partition bigint, msg_offset bigint, feed string, feed_id b
 
 # Lanes are hashed to tasks, which only evens out with several for each.
 _LANES_PER_TASK = 8
+_FEW_CANDIDATES = 250_000
 
 
 def is_pending() -> Column:
@@ -32,14 +33,16 @@ def complete_offers(updates: DataFrame) -> DataFrame:
     return with_finite_numbers(updates, PROBABILITIES).where(all_present(*PROBABILITIES))
 
 
-def missing_bars(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+def missing_bars(candidates: DataFrame, stored: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """The candidates whose symbol and day are not stored.
 
-    Pass a written table. If Spark sees that it is small, as a streaming batch is next to the
-    store, the stored keys are only scanned for matches and never shuffled.
+    Pass a written table, or as ``source`` the cached rows that the candidates are picked from. If those
+    are few, as a streaming batch is next to the store, only the stored keys that match are shuffled.
     """
-    taken = lookup_written(stored.select(*BAR_KEY), candidates.select(*BAR_KEY), BAR_KEY, "left_semi").distinct()
-    return candidates.join(taken, list(BAR_KEY), "left_anti")
+    offered, taken = (candidates if source is None else source).select(*BAR_KEY), stored.select(*BAR_KEY)
+    if offered.count() <= _FEW_CANDIDATES:
+        taken = taken.join(F.broadcast(offered), list(BAR_KEY), "left_semi")
+    return candidates.join(taken.distinct(), list(BAR_KEY), "left_anti")
 
 
 def scored_bars(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -109,11 +112,16 @@ class BarStore:
         self._table.replace(with_finite_numbers(bars).drop("priced_in"))
         return self
 
-    def add_bars(self, candidates: DataFrame) -> DataFrame:
-        """Store the candidates, one per symbol and day, that are not stored yet; return those."""
+    def add_bars(self, candidates: DataFrame, source: DataFrame | None = None) -> DataFrame:
+        """Store the candidates, one per symbol and day, that are not stored yet; return those.
+
+        If they are picked from cached rows, pass those as ``source``. That spares the candidates
+        a written copy and a second shuffle.
+        """
         with scratch_scope(self.spark):
-            candidates = materialize(candidates)
-            added = as_new_rows(missing_bars(candidates, self.read_around(candidates)), self.last_id())
+            if source is None:
+                source = candidates = materialize(candidates)
+            added = as_new_rows(missing_bars(candidates, self.read_around(source), source), self.last_id())
             return self._table.append(self._priced_now(added))
 
     def correct_bars(self, corrections: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from candlemill.sources.messages import (
     decode_messages,
     first_arrivals,
     rejected_messages,
+    valid_bars,
 )
 from candlemill.sources.store import BarStore
 from candlemill.streaming.runner import drain
@@ -80,7 +81,7 @@ class Ingest:
                 inserted, rejected = side_by_side(
                     batch.sparkSession,
                     [
-                        lambda: self.store.add_bars(first_arrivals(decoded)).count(),
+                        lambda: self.store.add_bars(first_arrivals(decoded), valid_bars(decoded)).count(),
                         lambda: self.rejects.append_missing(rejected_messages(decoded)).count(),
                     ],
                 )
