@@ -37,3 +37,18 @@ def test_bars_that_are_picked_from_a_batch_are_stored_without_a_copy(store, deco
     assert added.select("symbol", "msg_offset").collect() == [("C", 2)]
     monkeypatch.setattr(store_module, "_FEW_CANDIDATES", 0)
     assert store.add_bars(first_arrivals(decoded), valid_bars(decoded)).isEmpty()
+
+
+def test_a_correction_does_not_shuffle_the_store_by_id(spark, tmp_path, monkeypatch):
+    unaided = spark.newSession()
+    unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    store, write, plans = BarStore(unaided, str(tmp_path)).load(bars(unaided, "AB")), KeyedTable._write, []
+
+    def write_and_note(table, rows, *args):
+        plans.append(physical_plan(rows))
+        return write(table, rows, *args)
+
+    monkeypatch.setattr(KeyedTable, "_write", write_and_note)
+    store.correct_bars(bars(unaided, "BC"))
+    assert sorted(store.read().select("symbol", "volume").collect()) == [("A", 0), ("B", 0), ("C", 1)]
+    assert "hashpartitioning" not in plans[0]
