@@ -101,8 +101,8 @@ def message_fates(decoded: DataFrame, store: BarStore) -> DataFrame:
     A valid message is judged by where its key's stored bar came from, not by whether this attempt
     inserted it, so a repeated batch arrives at the same outcomes.
     """
-    origins = store.read_around(decoded).select(*BAR_KEY, *MESSAGE_ID)
-    stored = lookup(origins, decoded.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
+    origins = store.read_around(decoded).where(F.col("msg_offset").isNotNull()).select(*BAR_KEY, *MESSAGE_ID)
+    stored = lookup(origins, decoded.select("symbol").distinct(), ["symbol"], "left_semi")
     sources = stored.groupBy(*BAR_KEY).agg(*(F.max(name).alias(f"source_{name}") for name in MESSAGE_ID))
     is_source = F.expr(" AND ".join(f"{name} = source_{name}" for name in MESSAGE_ID))
     fate = F.when(is_source, INSERTED).when(~is_source, REPEAT).otherwise(ALREADY_STORED)

@@ -39,6 +39,15 @@ def test_bars_that_are_picked_from_a_batch_are_stored_without_a_copy(store, deco
     assert store.add_bars(first_arrivals(decoded), valid_bars(decoded)).isEmpty()
 
 
+def test_fates_look_up_only_the_bars_that_messages_brought(store, decoded, monkeypatch):
+    store.add_bars(first_arrivals(decoded))
+    tables = []
+    monkeypatch.setattr(joins, "materialize", lambda table: tables.append(table) or table)
+    fates = sorted(message_fates(decoded, store).collect())
+    assert [row["outcome"] for row in fates] == ["already_stored", "already_stored", "inserted", "repeat"]
+    assert tables[-1].count() == 1
+
+
 def test_a_correction_does_not_shuffle_the_store_by_id(spark, tmp_path, monkeypatch):
     unaided = spark.newSession()
     unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
