@@ -6,9 +6,10 @@ not import from it.
 
 from pyspark import cloudpickle
 
-from candlemill.kernels import frames, holding, recurrence, splits
+from candlemill.kernels import frames, holding, recurrence, splits, votes
 
 cloudpickle.register_pickle_by_value(frames)
 cloudpickle.register_pickle_by_value(holding)
 cloudpickle.register_pickle_by_value(recurrence)
 cloudpickle.register_pickle_by_value(splits)
+cloudpickle.register_pickle_by_value(votes)
