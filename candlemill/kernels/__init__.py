@@ -6,8 +6,9 @@ not import from it.
 
 from pyspark import cloudpickle
 
-from candlemill.kernels import frames, holding, recurrence, splits, votes
+from candlemill.kernels import csv_lines, frames, holding, recurrence, splits, votes
 
+cloudpickle.register_pickle_by_value(csv_lines)
 cloudpickle.register_pickle_by_value(frames)
 cloudpickle.register_pickle_by_value(holding)
 cloudpickle.register_pickle_by_value(recurrence)
