@@ -6,11 +6,12 @@ not import from it.
 
 from pyspark import cloudpickle
 
-from candlemill.kernels import csv_lines, frames, holding, recurrence, splits, votes
+from candlemill.kernels import csv_lines, frames, holding, recurrence, splits, tallies, votes
 
 cloudpickle.register_pickle_by_value(csv_lines)
 cloudpickle.register_pickle_by_value(frames)
 cloudpickle.register_pickle_by_value(holding)
 cloudpickle.register_pickle_by_value(recurrence)
 cloudpickle.register_pickle_by_value(splits)
+cloudpickle.register_pickle_by_value(tallies)
 cloudpickle.register_pickle_by_value(votes)

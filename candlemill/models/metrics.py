@@ -1,17 +1,21 @@
 """Exact measures of predictions: rows with a ``probability`` and a ``label`` of 0 or 1."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlemill.config import BENCHMARK, BUY_THRESHOLD, EVEN_ODDS
 from candlemill.functions.signals import steps_reached
+from candlemill.kernels import tallies
+from candlemill.operators.groups import measure_groups, tasks_for
 from candlemill.operators.quantiles import probability_cell
 from candlemill.operators.ranking import running_totals
 from candlemill.operators.returns import labels, outcome_is_known
 from candlemill.operators.shape import stack_horizons, with_every_horizon
-from candlemill.scratch import checkpoint
+from candlemill.scratch import materialize
 
 CALIBRATION_BANDS = 10
 SWEEP_STEPS = 20
@@ -39,16 +43,8 @@ def classification_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataF
     within its cell of the probability scale, and then those of all lower cells.
     """
     p, positives, negatives = F.col("probability"), F.col("positives"), F.col("negatives")
-    counts = checkpoint(label_counts(predictions, keys).withColumn("cell", probability_cell(p)))
-    counts = running_totals(counts, [*keys, "cell"], ["probability"], {"negatives_so_far": negatives})
-    cells = counts.groupBy(*keys, "cell").agg(
-        F.sum(positives).alias("positives"),
-        F.sum(negatives).alias("negatives"),
-        F.sum((positives + negatives) * p).alias("probability"),
-        F.sum(F.when(p >= EVEN_ODDS, positives).otherwise(negatives)).alias("right"),
-        F.sum(positives * (1 - p) * (1 - p) + negatives * p * p).alias("squared_error"),
-        F.sum(positives * (F.col("negatives_so_far") - negatives / 2)).alias("ordered_within"),
-    )
+    in_cells = predictions.select(*keys, probability_cell(p).alias("cell"), "probability", "label")
+    cells = _cell_sums(in_cells, [*keys, "cell"])
     in_lower_cells = F.sum(negatives).over(Window.partitionBy(*keys).orderBy("cell")) - negatives
     cells = cells.withColumn("ordered", F.col("ordered_within") + positives * in_lower_cells.cast("double"))
     n = F.sum(positives + negatives)
@@ -62,6 +58,36 @@ def classification_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataF
     )
 
 
+def _cell_sums(predictions: DataFrame, keys: list[str]) -> DataFrame:
+    """The sums behind the measures, per cell. Only a cell with too many probabilities for one task moves as rows."""
+
+    def step(rows: DataFrame, kernel: Callable, added: str) -> DataFrame:
+        schema = StructType([*predictions.select(*keys).schema, *StructType.fromDDL(added)])
+        return rows.mapInArrow(partial(kernel, keys=keys), schema.toNullable())
+
+    def in_one_task(ordinary: DataFrame) -> DataFrame:
+        by_cell = ordinary.repartition(tasks_for(ordinary.sparkSession, sizes.n_rows), *keys).groupBy(*keys)
+        cells = by_cell.agg(F.collect_list("tally").alias("tallies"))
+        return step(cells, partial(tallies.add_up, threshold=EVEN_ODDS), tallies.SUM_SCHEMA)
+
+    def by_range(hot: DataFrame) -> DataFrame:
+        p, positives, negatives = F.col("probability"), F.col("positives"), F.col("negatives")
+        totals = F.sum(positives).alias("positives"), F.sum(negatives).alias("negatives")
+        counts = materialize(step(hot, tallies.unpack, tallies.COUNT_SCHEMA).groupBy(*keys, p).agg(*totals))
+        counts = running_totals(counts, keys, ["probability"], {"negatives_so_far": negatives})
+        return counts.groupBy(*keys).agg(
+            *totals,
+            F.sum((positives + negatives) * p).alias("probability"),
+            F.sum(F.when(p >= EVEN_ODDS, positives).otherwise(negatives)).alias("right"),
+            F.sum(positives * (1 - p) * (1 - p) + negatives * p * p).alias("squared_error"),
+            F.sum(positives * (F.col("negatives_so_far") - negatives / 2)).alias("ordered_within"),
+        )
+
+    packed = materialize(step(predictions, tallies.pack, "tally binary"))
+    sizes = measure_groups(packed, keys, spillable=True, weight=F.expr(f"length(tally) div {tallies.ENTRY_BYTES}"))
+    return sizes.route(packed, in_one_task, by_range)
+
+
 def calibration_bands(predictions: DataFrame) -> DataFrame:
     """Per horizon and tenth of the probability scale, what was predicted and what happened."""
     band = steps_reached(F.col("probability"), CALIBRATION_BANDS)

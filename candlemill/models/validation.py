@@ -23,6 +23,8 @@ from candlemill.session import side_by_side
 
 TUNING_DEPTHS = (3, 5, 8)
 
+_ORIGINS = {"stored": "stored", "fresh": "buy_prob_ml"}
+
 
 def _predictions(forests: Forests, rows: DataFrame) -> DataFrame:
     stacked = stack_horizons(forests.score(rows), "buy_prob_ml", *LABEL_STEMS)
@@ -184,23 +186,39 @@ def compare_periods(
     stems, group = ("buy_prob_ml", "stored", "outperformed", "excess"), ["period", "horizon", "origin"]
     scored = forests.score(panel).withColumns(horizon_columns("excess", excess))
     scored = scored.select("id", "trade_date", *(horizon.column(stem) for stem in stems for horizon in HORIZONS))
-    in_periods = F.array_compact(F.array(*(F.when(period.holds(), name) for name, period in periods.items())))
-    origins = F.create_map(F.lit("stored"), F.col("stored"), F.lit("fresh"), F.col("buy_prob_ml"))
-    predictions = (
-        stack_horizons(materialize(scored, scores_path), *stems)
-        .withColumns({"period": F.explode(in_periods), "label": F.col("outperformed")})
-        .select("period", "horizon", "label", "excess", F.explode(origins).alias("origin", "probability"))
-        .dropna()
-    )
+    predictions = _numbered_predictions(materialize(scored, scores_path), list(periods.values()))
     cuts = quantiles(predictions, group, "probability", {"buy_cut": 1 - buy_share}).drop("n")
     bought = lookup(predictions, cuts, group).where(F.col("probability") >= F.col("buy_cut"))
     earnings = bought.groupBy(*group).agg(F.avg("excess").alias("buy_excess"))
     measures = {
-        f"{origin}_{measure}": F.max(F.when(F.col("origin") == origin, F.col(measure)))
-        for origin in ("stored", "fresh")
+        f"{origin}_{measure}": F.max(F.when(F.col("origin") == number, F.col(measure)))
+        for number, origin in enumerate(_ORIGINS)
         for measure in ("auc", "buy_excess")
     }
     columns = {"n": F.max("n"), "n_positive": F.max("n_positive"), **measures}
     by_origin = classification_metrics(predictions, group).join(earnings, group)
     report = by_origin.groupBy("period", "horizon").agg(*(value.alias(name) for name, value in columns.items()))
+    names = {"period": list(periods), "horizon": [horizon.name for horizon in HORIZONS]}
+    report = report.withColumns({key: F.lit(listed)[F.col(key)] for key, listed in names.items()})
     return with_every_horizon(report, ["n", "n_positive"], period=list(periods)).select("period", "horizon", *columns)
+
+
+def _numbered_predictions(scored: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """A row per measured bar, ``period``, ``horizon`` and ``origin``.
+
+    These three are numbers, since several passes group all rows by them and names cost more to compare.
+    """
+    entries = (
+        F.struct(
+            F.lit(place).alias("horizon"),
+            F.lit(number).alias("origin"),
+            F.col(horizon.column(stem)).alias("probability"),
+            F.col(horizon.column("outperformed")).alias("label"),
+            F.col(horizon.column("excess")).alias("excess"),
+        )
+        for place, horizon in enumerate(HORIZONS)
+        for number, stem in enumerate(_ORIGINS.values())
+    )
+    in_periods = F.posexplode(F.array(*(period.holds() for period in periods)).cast("array<boolean>"))
+    rows = scored.select("*", in_periods.alias("period", "is_inside")).where("is_inside")
+    return rows.select("period", F.inline(F.array(*entries))).dropna()
